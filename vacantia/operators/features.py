@@ -2,12 +2,13 @@
 
 import datetime
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vacantia.functions.degrees import DEGREE_PHRASES, Phrases, degree_level
-from vacantia.functions.parsing import to_full_time
+from vacantia.functions.parsing import to_date, to_full_time
 from vacantia.functions.pay import BAND_LIMITS, PAY, PERIODS_PER_YEAR, pay_band, periods_per_year
 from vacantia.operators.cleaning import clean_labels, parse_dates, parse_money, parse_positions
 from vacantia.schema import (
@@ -22,6 +23,18 @@ from vacantia.schema import (
 )
 
 
+class Extent(NamedTuple):
+    """The number of rows in an export and its newest posting date."""
+
+    rows: int
+    newest: datetime.date | None
+
+
+def extent(raw: DataFrame) -> Extent:
+    """Measure raw postings in one pass, for jobs that would otherwise ask again and again."""
+    return Extent(*raw.agg(F.count("*"), F.max(to_date("posting_date"))).first())
+
+
 def add_annual_salary(
     rows: DataFrame, periods: Mapping[str, float] = PERIODS_PER_YEAR
 ) -> DataFrame:

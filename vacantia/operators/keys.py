@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vacantia.functions.times import epoch_micros
 from vacantia.operators.features import prepare
 from vacantia.operators.ordered import Ordering
 from vacantia.schema import POSTING_KEY
@@ -32,5 +33,4 @@ def keyed_changes(changes: DataFrame, *columns: str) -> DataFrame:
 
 def change_timeline() -> Ordering:
     """Each posting's changes in the order in which they were made, in blocks of a minute."""
-    minute = F.expr("timestampdiff(MINUTE, TIMESTAMP_NTZ '1970-01-01', changed_at)")
-    return Ordering(POSTING_KEY, CHANGE_ORDER, minute)
+    return Ordering(POSTING_KEY, CHANGE_ORDER, F.floor(epoch_micros("changed_at") / 60_000_000))

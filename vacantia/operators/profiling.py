@@ -91,8 +91,9 @@ def distinct_values(table: DataFrame, column: str) -> DataFrame:
 
 def preview(table: DataFrame, columns: Sequence[str], rows: int = 5) -> DataFrame:
     """The same few rows on every run: the lowest by those of the columns that the table has."""
-    shown = [named(column) for column in columns if column in table.columns]
-    return table.select(*shown).orderBy(*map(F.asc_nulls_last, shown), F.lit(0)).limit(rows)
+    present = [column for column in columns if column in table.columns]
+    shown = [named(column) for column in present or table.columns[:1]]
+    return table.select(*shown).orderBy(*map(F.asc_nulls_last, shown)).limit(rows)
 
 
 def approx_cardinality(table: DataFrame) -> DataFrame:

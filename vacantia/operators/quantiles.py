@@ -2,15 +2,15 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vacantia.operators.ordered import Ordering, magnitude_block
+from vacantia.sources.scratch import stage
 
-
-def by_amount(by: Sequence[str], amount: str) -> Ordering:
-    """The ascending order of each group's distinct amounts."""
-    return Ordering(by, [amount], magnitude_block(amount))
+# The most entries, of 24 bytes each, in the index of a cumulative histogram.
+INDEX_SIZE = 2**18
 
 
 def histogram(rows: DataFrame, by: Sequence[str], amount: str) -> DataFrame:
@@ -20,7 +20,8 @@ def histogram(rows: DataFrame, by: Sequence[str], amount: str) -> DataFrame:
 
 def cumulative(counts: DataFrame, by: Sequence[str], amount: str, **weights: Column) -> DataFrame:
     """Add ``running_rows`` and ``total_rows`` to a histogram, and likewise for other weights."""
-    return by_amount(by, amount).running_totals(counts, rows=F.col("rows"), **weights)
+    ascending = Ordering(by, [amount], magnitude_block(amount))
+    return ascending.running_totals(counts, rows=F.col("rows"), **weights)
 
 
 def quantile(amount: str, fraction: float) -> Column:
@@ -32,3 +33,46 @@ def quantile(amount: str, fraction: float) -> Column:
     )
     weight = F.expr(f"max({position} - floor({position}))")
     return F.least(F.greatest(low * (1 - weight) + high * weight, low), high)
+
+
+class SortedAmounts:
+    """Exact ranks and order statistics of one column, for algorithms that ask again and again.
+
+    The cumulative histogram stays on the cluster, cut into at most ``index_size`` equal pages.
+    Only the last entry of each page is held here, and a lookup fetches the pages it falls in.
+    """
+
+    def __init__(self, rows: DataFrame, amount: str, index_size: int = INDEX_SIZE):
+        counts = cumulative(histogram(rows, [], amount), [], amount, entries=F.lit(1))
+        page_size = f"ceil(total_entries / {index_size})"
+        self._entries = stage(
+            counts.selectExpr(
+                f"{amount} AS amount",
+                "running_rows - rows AS below",
+                "running_rows AS through",
+                f"(running_entries - 1) div {page_size} AS page",
+                f"running_entries % {page_size} = 0 OR running_entries = total_entries AS indexed",
+            )
+        )
+        self._index = self._fetch(F.col("indexed"))
+        self.rows = int(self._index["through"].max(initial=0))
+
+    def rows_below(self, amounts: np.ndarray) -> np.ndarray:
+        """For each amount, the number of rows with a smaller one."""
+        entries = self._around("amount", amounts)
+        return np.append(entries["below"], self.rows)[entries["amount"].searchsorted(amounts)]
+
+    def at(self, places: np.ndarray) -> np.ndarray:
+        """The amounts at some places, from 1, in ascending order."""
+        entries = self._around("through", places)
+        return entries["amount"][entries["through"].searchsorted(places)]
+
+    def _around(self, column: str, targets: np.ndarray) -> dict[str, np.ndarray]:
+        index = self._index
+        if (index["through"] - index["below"]).sum() == self.rows:
+            return index
+        return self._fetch(F.col("page").isin(index[column].searchsorted(targets).tolist()))
+
+    def _fetch(self, chosen: Column) -> dict[str, np.ndarray]:
+        entries = self._entries.where(chosen).toArrow().sort_by("amount")
+        return {name: entries[name].to_numpy() for name in ("amount", "below", "through")}

@@ -15,7 +15,7 @@ def _highest_first(amount: Column, label: str) -> list[Column]:
 def ranked_few(rows: DataFrame, amount: Column, label: str) -> DataFrame:
     """:func:`ranked` within one task, for rows whose number is fixed by a limit or a rule list."""
     rank = F.row_number().over(Window.orderBy(*_highest_first(amount, label)))
-    return rows.withColumn("rank", rank)
+    return rows.withColumn("rank", rank).orderBy("rank")
 
 
 def ranked(rows: DataFrame, amount: Column, label: str, limit: int | None = None) -> DataFrame:

@@ -5,11 +5,10 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vacantia.functions.parsing import to_date
 from vacantia.functions.pay import pay_statistics
 from vacantia.operators import profiling
 from vacantia.operators.cleaning import drop_columns, sanitize_names
-from vacantia.operators.features import prepare
+from vacantia.operators.features import extent, prepare
 from vacantia.schema import CURATED_NAME, DERIVED_COLUMNS, SCHEDULE_COLUMN, passthrough_name
 from vacantia.sources import folders
 from vacantia.sources.csv_export import explaining_header_drift, read_export
@@ -45,17 +44,6 @@ def curate(postings: DataFrame, age: bool = True, as_of: datetime.date | None =
     return published(prepare(postings, age=age, as_of=as_of))
 
 
-def extent(postings: DataFrame) -> tuple[int, datetime.date | None]:
-    """The number of raw rows and their newest posting date, from one pass."""
-    return tuple(postings.agg(F.count("*"), F.max(to_date("posting_date"))).first())
-
-
-def check_apart(spark: SparkSession, input_folder: str, output_folder: str) -> None:
-    """Refuse an output folder whose replacement would take the input with it."""
-    if folders.lies_within(spark, input_folder, output_folder):
-        raise ValueError(f"The input {input_folder} lies within the output {output_folder}")
-
-
 def publish_curated(
     postings: DataFrame, output_folder: str, files: int | None = None, by_year: bool = False
 ) -> DataFrame:
@@ -78,7 +66,7 @@ def curate_export(
     spark: SparkSession, input_folder: str, output_folder: str, files: int | None = None
 ) -> DataFrame:
     """Curate a folder of CSV files into a Parquet folder and return what was written."""
-    check_apart(spark, input_folder, output_folder)
+    folders.check_apart(spark, input_folder, output_folder)
     with explaining_header_drift():
         return publish_curated(read_export(spark, input_folder), output_folder, files)
 

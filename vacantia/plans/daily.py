@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from vacantia.functions.pay import PAY
 from vacantia.functions.text import is_missing
-from vacantia.plans.curation import curate, extent
+from vacantia.operators.features import extent
+from vacantia.plans.curation import curate
 from vacantia.plans.kpis import kpi_tables
 from vacantia.plans.profiles import profile_export
 from vacantia.plans.reports import kpi_input, stacked

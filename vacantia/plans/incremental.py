@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vacantia.functions.pay import PAY, valid_pay
+from vacantia.functions.times import epoch_micros
 from vacantia.operators.cleaning import drop_columns
 from vacantia.operators.features import add_age, prepare
 from vacantia.operators.keys import CHANGE_ORDER, has_key, mark_withdrawals
@@ -140,9 +141,9 @@ class CategoryStats:
 
 def split_deliveries(changes: DataFrame, count: int) -> list[DataFrame]:
     """Cut a backlog of changes into ``count`` deliveries of equal spans of ``published_at``."""
-    second = F.expr("timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01', published_at)")
-    first, last = (bound or 0 for bound in changes.agg(F.min(second), F.max(second)).first())
-    delivery = F.floor((second - first) / ((last - first) // count + 1))
+    sent = epoch_micros("published_at")
+    first, last = (bound or 0 for bound in changes.agg(F.min(sent), F.max(sent)).first())
+    delivery = F.least(F.floor((sent - first) / (last - first + 1) * count), F.lit(count - 1))
     return [changes.where(delivery == number) for number in range(count)]
 
 

@@ -44,17 +44,16 @@ def approx_frequent_skills(postings: DataFrame, error: float = 0.001) -> DataFra
             F.count("*").alias("mentions"),
         )
     )
-    merged = sketches.selectExpr(
-        f"approx_top_k_combine(sketch, {counters}) AS sketch", "sum(mentions) AS total_mentions"
+    # Combining no sketches at all is an error; grouped by a constant, it gives no row instead.
+    merged = sketches.groupBy(F.lit(True)).agg(
+        F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"),
+        F.sum("mentions").alias("total_mentions"),
     )
-    return (
-        merged.where("total_mentions > 0")
-        .selectExpr(
-            f"inline(approx_top_k_estimate(sketch, {reportable})) AS (skill, approx_mentions)",
-            "total_mentions",
-        )
-        .where(F.col("approx_mentions") >= 1.5 * error * F.col("total_mentions"))
+    estimates = merged.selectExpr(
+        f"inline(approx_top_k_estimate(sketch, {reportable})) AS (skill, approx_mentions)",
+        "total_mentions",
     )
+    return estimates.where(F.col("approx_mentions") >= 1.5 * error * F.col("total_mentions"))
 
 
 def monthly_job_sketches(postings: DataFrame) -> DataFrame:

@@ -3,6 +3,10 @@
 from pyspark.sql import SparkSession
 
 
+class OverlapError(ValueError):
+    """A job was asked to replace a folder that holds its own input."""
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -20,11 +24,12 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
-def lies_within(spark: SparkSession, path: str, folder: str) -> bool:
-    """Whether ``path`` is ``folder`` itself or somewhere below it."""
+def check_apart(spark: SparkSession, input_folder: str, output_folder: str) -> None:
+    """Refuse an output folder whose replacement would take the input with it."""
 
     def absolute(name: str) -> str:
         file_system, location = _locate(spark, name)
         return file_system.makeQualified(location).toString().rstrip("/") + "/"
 
-    return absolute(path).startswith(absolute(folder))
+    if absolute(input_folder).startswith(absolute(output_folder)):
+        raise OverlapError(f"The input {input_folder} lies within the output {output_folder}")
