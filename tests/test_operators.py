@@ -126,7 +126,8 @@ def test_every_text_finds_its_commonest_neighbour(spark, rng):
     assert_same_rows(tuples(commoner_neighbours(table)), expected)
 
 
-def test_phrases_are_found_only_as_whole_words(spark, rng):
+@pytest.mark.parametrize("max_broadcast", [10, 1000])
+def test_phrases_are_found_only_as_whole_words(spark, rng, max_broadcast):
     def gibberish(length):
         return "".join(rng.choices("aab1 .\né🔧?", k=length))
 
@@ -141,8 +142,7 @@ def test_phrases_are_found_only_as_whole_words(spark, rng):
     found = find_phrases(
         frame(spark, "number bigint, text string", [*enumerate(texts), (99, None)]),
         frame(spark, "phrase string", [(phrase,) for phrase in phrases]),
-        shortest=2,
-        longest=5,
+        max_broadcast,
     )
     assert set(tuples(found, "number", "phrase")) == expected
 

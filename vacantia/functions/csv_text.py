@@ -1,17 +1,17 @@
 """Split CSV that is held in a column, where every value has a header of its own.
 
 Spark's CSV reader needs one schema for all files and does not tell how many fields a record
-had, so deliveries with drifting headers are split by pattern instead. The quantifiers are
-possessive, which keeps matching linear and off the call stack however long a field is.
+had, so deliveries with drifting headers are split by pattern instead. The patterns never
+backtrack, which keeps matching linear and off the call stack however long a field is.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_QUOTED_TEXT = '(?:[^"]++|"")*+'
-_FIELD = f'(?:"{_QUOTED_TEXT}"?+)?+[^,\r\n]*+'
-_RECORD = f"(?:\\A\ufeff)?+(?=[^\r\n])({_FIELD}(?:,{_FIELD})*+)"
-_QUOTED_FIELD = f'(?s)^"({_QUOTED_TEXT})"?+(.*+)'
+_QUOTED_TEXT = '(?>[^"]*)(?:""[^"]*)*+'
+_FIELD = f'(?>(?:"{_QUOTED_TEXT}"?)?[^,\\r\\n]*)'
+_RECORD = rf"(?:\A﻿)?+(?=[^\r\n])({_FIELD}(?:,{_FIELD})*+)"
+_QUOTED_FIELD = f'(?s)^"({_QUOTED_TEXT})"?(.*)'
 
 
 def records(csv_text: Column | str) -> Column:
@@ -36,6 +36,7 @@ def written_fields(record: Column | str) -> Column:
 
 def unquote(field: Column) -> Column:
     """A written field's value. An unclosed quote runs to the end; text after a closed one stays."""
-    inside = F.replace(F.regexp_extract(field, _QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
+    quote = F.lit('"')
+    inside = F.replace(F.regexp_extract(field, _QUOTED_FIELD, 1), F.lit('""'), quote)
     after = F.regexp_extract(field, _QUOTED_FIELD, 2)
-    return F.when(F.startswith(field, F.lit('"')), F.concat(inside, after)).otherwise(field)
+    return F.when(F.startswith(field, quote), F.concat(inside, after)).otherwise(field)

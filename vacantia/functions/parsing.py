@@ -5,8 +5,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DECIMAL = r"^\s*+([+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+)\s*+\z"
-_LEADING_DATE = r"^ *+((?!0000)\d{4}-\d{1,2}-\d{1,2})"
+_DECIMAL = r"^\s*([+-]?(?>\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)\s*\z"
+_LEADING_DATE = r"^ *((?!0000)\d{4}-\d\d?-\d\d?)"
 
 
 def to_money(text: Column | str) -> Column:

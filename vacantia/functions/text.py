@@ -25,8 +25,3 @@ def fingerprint(*values: Column | str) -> Column:
         F.xxhash64(F.lit(1), content).alias("high"),
         F.xxhash64(F.lit(2), content).alias("low"),
     )
-
-
-def words(text: Column | str) -> Column:
-    """The lower-cased runs of letters and digits in a text; null text has none."""
-    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"[\p{L}\p{N}]+"), 0)

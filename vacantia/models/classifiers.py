@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vacantia.functions.degrees import DEGREE_LEVELS, UNSPECIFIED, degree_level
-from vacantia.functions.text import words
 from vacantia.functions.times import MICROS_PER_DAY, epoch_micros
+from vacantia.functions.vectors import word_counts
 from vacantia.models import text
 from vacantia.operators.features import extent, prepare
 from vacantia.sources.scratch import checkpoint
@@ -15,9 +15,6 @@ from vacantia.sources.tables import read_postings, read_table
 
 log = logging.getLogger(__name__)
 
-# The first pair of words in a qualification text counts this often, and each next one once less.
-_OPENING = 8
-
 
 def category_classifier(postings: DataFrame) -> text.Predictions:
     """Suggest a category for every posting from its title, description and skills."""
@@ -27,7 +24,7 @@ def category_classifier(postings: DataFrame) -> text.Predictions:
     rows = prepare(postings, *columns, as_of=extent(postings).newest)
     rows = rows.withColumn("split", text.split(labelled, recent, "unlabelled"))
     predictions = checkpoint(
-        text.classify(rows, text.posting_terms(), "job_category").selectExpr(
+        text.classify(rows, text.posting_vector(text.HASHED_TERMS), "job_category").selectExpr(
             "job_id", "split", "job_category", "predicted AS predicted_category"
         )
     )
@@ -37,16 +34,12 @@ def category_classifier(postings: DataFrame) -> text.Predictions:
     return text.Predictions(predictions, result)
 
 
-def _qualification_terms() -> Column:
+def _qualification_vector() -> Column:
     """All pairs of neighbouring words in a text, the opening ones counted several times.
 
     The requirement leads the text, whereas degrees named later are mostly alternatives.
     """
-    sequence = words("minimum_qual_requirements")
-    pairs = F.zip_with(F.array_prepend(sequence, ""), sequence, lambda a, b: F.concat_ws(" ", a, b))
-    return F.flatten(
-        F.transform(pairs, lambda pair, i: F.array_repeat(pair, F.greatest(_OPENING - i, F.lit(1))))
-    )
+    return word_counts("minimum_qual_requirements", text.HASHED_TERMS, pairs=True, opening=8)
 
 
 def degree_classifier(reviews: DataFrame) -> text.Predictions:
@@ -57,7 +50,7 @@ def degree_classifier(reviews: DataFrame) -> text.Predictions:
     labelled = F.col("reviewed_level").isin(*DEGREE_LEVELS)
     rows = reviews.withColumn("split", text.split(labelled, recent, "unlabelled"))
     predictions = checkpoint(
-        text.classify(rows, _qualification_terms(), "reviewed_level").select(
+        text.classify(rows, _qualification_vector(), "reviewed_level").select(
             "review_id",
             "split",
             "reviewed_level",

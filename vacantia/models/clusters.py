@@ -5,7 +5,7 @@ from pyspark.ml.feature import IDF, Normalizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vacantia.models.text import POSTING_TEXTS, hashed, posting_terms
+from vacantia.models.text import POSTING_TEXTS, posting_vector
 from vacantia.operators.features import prepare
 from vacantia.sources.scratch import checkpoint
 from vacantia.sources.tables import read_postings, spread
@@ -20,7 +20,7 @@ def role_clusters(
     """Give every posting a ``cluster_id`` by k-means over unit-length TF-IDF vectors."""
     shown = ("job_id", "job_category")
     rows = spread(prepare(postings, *shown, *POSTING_TEXTS))
-    counts = checkpoint(hashed(rows, posting_terms(), _DIMENSIONS).select(*shown, "features"))
+    counts = checkpoint(rows.select(*shown, posting_vector(_DIMENSIONS).alias("features")))
     if counts.isEmpty():
         return counts.select(*shown, F.lit(0).alias("cluster_id"))
 

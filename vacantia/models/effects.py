@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from vacantia.functions.pay import PAY
 from vacantia.operators.cleaning import keep_valid_pay
 from vacantia.operators.features import prepare
-from vacantia.sources.scratch import checkpoint
+from vacantia.sources.scratch import stage, stage_measured
 from vacantia.sources.tables import read_postings
 
 PENALTY = 1.0
@@ -45,17 +45,15 @@ def _solve_in_memory(cells: DataFrame) -> DataFrame:
 
 
 def _solve_by_joins(cells: DataFrame) -> DataFrame:
-    def total(rows: DataFrame, term: str) -> float:
-        return rows.selectExpr(f"coalesce(sum({term}), 0)").first()[0]
-
     links = cells.selectExpr("stack(2, agency, title, title, agency) AS (node, opposite)", "*")
     nodes = links.groupBy("node").agg(
         (F.sum("rows") + PENALTY).alias("diagonal"),
         F.sum("excess").alias("residual"),
         F.lit(0.0).alias("effect"),
     )
-    nodes = checkpoint(nodes.withColumn("direction", F.expr("residual / diagonal")))
-    error = first_error = total(nodes, "residual * direction")
+    downhill, squares = F.expr("residual / diagonal"), F.expr("sum(residual * residual / diagonal)")
+    nodes = stage(nodes.withColumn("direction", downhill))
+    error = first_error = nodes.agg(squares).first()[0]
     while error > _TOLERANCE**2 * first_error:
         pulls = (
             links.join(nodes.selectExpr("node AS opposite", "direction"), "opposite")
@@ -63,29 +61,32 @@ def _solve_by_joins(cells: DataFrame) -> DataFrame:
             .agg(F.expr("sum(rows * direction) AS pull"))
         )
         image = F.expr("diagonal * direction + pull AS image")
-        nodes = checkpoint(nodes.join(pulls, "node").select(*nodes.columns, image))
-        step = error / total(nodes, "direction * image")
+        nodes, measured = stage_measured(
+            nodes.join(pulls, "node").select(*nodes.columns, image),
+            curvature=F.expr("sum(direction * image)"),
+        )
+        step = error / measured["curvature"]
         nodes = nodes.withColumns(
             {
                 "effect": F.col("effect") + step * F.col("direction"),
                 "residual": F.col("residual") - step * F.col("image"),
             }
         ).drop("image")
-        error, last_error = total(nodes, "residual * residual / diagonal"), error
-        direction = F.expr("residual / diagonal") + error / last_error * F.col("direction")
-        nodes = nodes.withColumn("direction", direction)
+        error, last_error = nodes.agg(squares).first()[0], error
+        nodes = nodes.withColumn("direction", downhill + error / last_error * F.col("direction"))
     return nodes.select("node", "effect")
 
 
 def adjusted_agency_pay(postings: DataFrame, max_local_cells: int = MAX_LOCAL_CELLS) -> DataFrame:
     """Each agency's plain mean pay, and what it would pay for the market's mix of titles."""
     paid = keep_valid_pay(prepare(postings, "agency", "civil_service_title", PAY))
-    cells = checkpoint(
-        paid.groupBy("agency", "civil_service_title").agg(
-            F.count("*").alias("rows"), F.sum(PAY).alias("pay_sum")
-        )
+    pairs = paid.groupBy("agency", "civil_service_title")
+    cells, overall = stage_measured(
+        pairs.agg(F.count("*").alias("rows"), F.sum(PAY).alias("pay_sum")),
+        cells=F.count("*"),
+        mean=F.expr("coalesce(sum(pay_sum) / sum(rows), 0)"),
     )
-    cell_count, mean = cells.selectExpr("count(*)", "coalesce(sum(pay_sum) / sum(rows), 0)").first()
+    cell_count, mean = overall["cells"], overall["mean"]
 
     agency_node = F.xxhash64(F.lit("agency"), "agency")
     equations = cells.select(

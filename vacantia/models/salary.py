@@ -4,11 +4,11 @@ import logging
 import math
 
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vacantia.functions.pay import PAY
-from vacantia.functions.text import words
+from vacantia.functions.vectors import word_counts
 from vacantia.models import text
 from vacantia.operators.features import extent, prepare
 from vacantia.sources.scratch import checkpoint
@@ -32,11 +32,11 @@ _RIDGE_PENALTY = 0.02
 _PLAUSIBLE = (0.03, 0.99)
 
 
-def _with_features(rows: DataFrame) -> DataFrame:
-    """One indicator per value of each categorical feature and per word of either title."""
-    values = F.array(*(F.expr(f"'{name}=' || lower({name})") for name in CATEGORICAL_FEATURES))
-    title_words = words(F.concat_ws(" ", "business_title", "civil_service_title"))
-    return text.hashed(rows, F.array_union(values, title_words), _DIMENSIONS)
+def _features() -> Column:
+    """One term per value of each categorical feature, and the words of both titles."""
+    values = (F.expr(f"replace('{name}=' || {name}, ' ', '_')") for name in CATEGORICAL_FEATURES)
+    terms = F.concat_ws(" ", *values, "business_title", "civil_service_title")
+    return word_counts(terms, _DIMENSIONS).alias("features")
 
 
 def salary_model(postings: DataFrame) -> text.Predictions:
@@ -50,7 +50,7 @@ def salary_model(postings: DataFrame) -> text.Predictions:
     recent = F.col("days_since_posted") < text.HOLDOUT_DAYS
     rows = rows.withColumn("split", text.split(F.col(PAY) > 0, recent, "unpriced"))
     shown = ("job_id", "posting_date", "split", PAY)
-    rows = checkpoint(_with_features(rows).select(*shown, "features"))
+    rows = checkpoint(rows.select(*shown, _features()))
 
     train = rows.where("split = 'train'")
     quantiles = train.approxQuantile(PAY, [_PLAUSIBLE[0], 0.5, _PLAUSIBLE[1]], 0.001)

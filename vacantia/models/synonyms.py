@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from vacantia.functions.pay import PAY, comparable_mean, valid_pay
 from vacantia.functions.skills import MIN_SUPPORT
 from vacantia.operators.features import prepare
+from vacantia.operators.joins import join_summary
 from vacantia.operators.mentions import skill_mentions
 from vacantia.operators.ranking import ranked
 from vacantia.operators.spelling import commoner_neighbours
 from vacantia.plans.kpis import TOP_SKILLS
-from vacantia.sources.scratch import checkpoint
+from vacantia.sources.scratch import stage
 from vacantia.sources.tables import read_postings
 
 # Words that introduce or connect a skill without changing which one it is.
@@ -59,7 +60,7 @@ def _unversioned(phrases: DataFrame) -> DataFrame:
     phrases = phrases.withColumn("stem", F.regexp_replace("tidy", _NUMBER_AT_END, ""))
     alone = phrases.where("tidy = stem").groupBy("stem").agg(F.lit(True).alias("stands_alone"))
     versioned = F.col("stands_alone") | F.col("tidy").rlike(r"\d\.\d+$")
-    named = phrases.join(alone, "stem", "left").withColumn(
+    named = join_summary(phrases, alone, "stem", "left").withColumn(
         "name", F.when(versioned, F.col("stem")).otherwise(F.col("tidy"))
     )
     return named.withColumn("form", _wording("name"))
@@ -68,7 +69,7 @@ def _unversioned(phrases: DataFrame) -> DataFrame:
 def _misspellings(usage: DataFrame) -> DataFrame:
     """Each misspelled ``form`` with the ``intended`` one."""
     contexts = usage.groupBy("form", "job_category").agg(F.sum("mentions").alias("mentions"))
-    forms = checkpoint(
+    forms = stage(
         contexts.groupBy("form").agg(
             F.sum("mentions").alias("count"), F.expr("sqrt(sum(pow(mentions, 2))) AS norm")
         )
@@ -98,7 +99,7 @@ def _grouped_phrases(postings: DataFrame) -> DataFrame:
         .groupBy("skill", "job_category")
         .agg(F.count("*").alias("mentions"), F.count(pay).alias("paid"), F.sum(pay).alias("pay"))
     )
-    usage = checkpoint(_unversioned(checkpoint(usage)))
+    usage = stage(_unversioned(stage(usage)))
     totals = (F.sum(name).alias(name) for name in ("mentions", "paid", "pay"))
     phrases = usage.groupBy("skill", "tidy", "name", "form").agg(*totals)
     corrected = phrases.join(_misspellings(usage), "form", "left")
@@ -121,8 +122,8 @@ def skill_synonyms(postings: DataFrame) -> DataFrame:
 
     Each phrase comes with its own mentions and mean pay, and with those of its whole group.
     """
-    phrases = checkpoint(_grouped_phrases(postings))
-    return phrases.join(_groups(phrases), "meaning").selectExpr(
+    phrases = stage(_grouped_phrases(postings))
+    return join_summary(phrases, _groups(phrases), "meaning").selectExpr(
         "skill",
         "canonical_skill",
         """CASE WHEN skill = canonical_skill THEN 'same'

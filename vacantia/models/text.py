@@ -3,11 +3,10 @@
 from typing import NamedTuple
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from vacantia.functions.text import words
+from vacantia.functions.vectors import word_counts
 from vacantia.sources.tables import spread
 
 # Models are tested on the data's last year and learn from everything before it.
@@ -38,21 +37,14 @@ def split(labelled: Column, recent: Column, unlabelled: str) -> Column:
     return F.when(labelled & recent, "test").when(labelled, "train").otherwise(unlabelled)
 
 
-def posting_terms() -> Column:
-    """The distinct words of a posting's three texts; those of the title count three times."""
-    title = F.array_distinct(words("business_title"))
-    body = F.array_distinct(words(F.concat_ws(" ", "job_description", "preferred_skills")))
-    return F.concat(F.flatten(F.array_repeat(title, 3)), body)
+def posting_vector(dimensions: int) -> Column:
+    """The hashed word counts of a posting's three texts; the title counts three times."""
+    text = F.concat_ws(" ", "business_title", "business_title", *POSTING_TEXTS)
+    return word_counts(text, dimensions)
 
 
-def hashed(rows: DataFrame, terms: Column, dimensions: int) -> DataFrame:
-    """Add ``features``, the terms counted by hash, which needs no vocabulary to be gathered."""
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=dimensions)
-    return hashing.transform(rows.withColumn("terms", terms)).drop("terms")
-
-
-def classify(rows: DataFrame, terms: Column, label: str) -> DataFrame:
-    """Learn ``label`` from the ``terms`` of the train rows and add ``predicted`` to all rows.
+def classify(rows: DataFrame, features: Column, label: str) -> DataFrame:
+    """Learn ``label`` from the ``features`` of the train rows and add ``predicted`` to all rows.
 
     Multinomial naive Bayes needs a single pass, in which every task sums its own rows first.
     ``predicted`` is null only if there are no train rows.
@@ -64,7 +56,7 @@ def classify(rows: DataFrame, terms: Column, label: str) -> DataFrame:
     if len(classes) < 2:
         return rows.withColumn("predicted", F.lit(next(iter(classes), None)).cast("string"))
 
-    vectors = hashed(spread(rows), terms, HASHED_TERMS)
+    vectors = spread(rows).withColumn("features", features)
     class_no = F.array_position(F.lit(classes), F.col(label)) - 1
     examples = vectors.where(is_train & (class_no >= 0)).select("features", class_no.alias("label"))
     model = NaiveBayes(smoothing=SMOOTHING, rawPredictionCol="", probabilityCol="").fit(examples)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vacantia.functions.text import fingerprint
+from vacantia.operators.joins import join_summary
 
 BLOCK_SIZE = 64
 
@@ -35,7 +36,7 @@ def frequent_pairs(
         .where(F.col("item_weight") >= min_weight)
     )
     tiles = (
-        entries.join(frequent, "item")
+        join_summary(entries, frequent, "item")
         .selectExpr(
             "basket",
             *measures,

@@ -1,40 +1,39 @@
 """Connected components and PageRank over edge tables.
 
-Both cut their lineage with reliable checkpoints, so a lost executor costs a few steps at most.
-Neighbourhoods are reduced by aggregates and met by joins, which adaptive execution splits when
-a hub makes them skewed; no neighbour list is ever collected.
+Both store their state on shared storage as they go, so a lost executor costs a few steps at
+most. Neighbourhoods are reduced by aggregates, and no neighbour list is ever collected.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vacantia.sources.scratch import checkpoint
+from vacantia.operators.joins import join_summary
+from vacantia.operators.ordered import ROWS_PER_TASK
+from vacantia.sources.scratch import stage, stage_measured
 
-_STEPS_PER_CHECKPOINT = 4
+_STEPS_PER_STAGE = 7
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's higher neighbours over to its lowest neighbour."""
-    lowest = edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("lowest"))
-    moved = edges.join(lowest, F.col("low") == F.col("node"), "left")
-    return moved.select("high", F.coalesce("lowest", "low").alias("low")).distinct()
+    lowest = edges.groupBy("high").agg(F.min("low")).toDF("low", "lowest")
+    moved = join_summary(edges, lowest, "low", "left")
+    return moved.select("high", F.coalesce("lowest", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    """Tie each node's lower neighbours to the lowest of them."""
+    """Tie each node and its lower neighbours to the lowest of them."""
     lowest = edges.groupBy("high").agg(F.min("low").alias("lowest"))
-    return edges.join(lowest, "high").selectExpr(
+    return join_summary(edges, lowest, "high").selectExpr(
         "if(low = lowest, high, low) AS high", "lowest AS low"
     )
 
 
 def _only_stars(edges: DataFrame) -> bool:
     """Whether every node that has a lower neighbour has no other neighbour."""
-    ends = edges.selectExpr("stack(2, high, low, low, high) AS (node, neighbour)")
-    nodes = ends.groupBy("node").agg(
-        F.min("neighbour").alias("lowest"), F.max("neighbour").alias("highest")
-    )
-    return nodes.where("lowest < node AND lowest < highest").isEmpty()
+    ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, has_lower)")
+    nodes = ends.groupBy("node").agg(F.expr("bool_or(has_lower) AND count(*) > 1 AS unsettled"))
+    return nodes.where("unsettled").isEmpty()
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -45,10 +44,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    edges = checkpoint(edges.where("high != low").distinct())
+    edges = stage(edges.where("high != low").distinct())
     while not _only_stars(edges):
-        edges = checkpoint(_small_star(_large_star(edges)))
-    return edges.distinct().toDF("node", "root")
+        edges = stage(_small_star(_large_star(edges)).distinct())
+    return edges.toDF("node", "root")
 
 
 def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -57,23 +56,24 @@ def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     ``links`` holds each undirected edge once, as its two nodes and a positive weight. Returns
     ``node``, its ``degree`` and its ``score``; the scores add up to 1.
     """
-    arcs = checkpoint(links.toDF("a", "b", "weight")).selectExpr(
-        "stack(2, a, b, b, a) AS (node, target)", "weight"
-    )
-    nodes = checkpoint(
-        arcs.groupBy("node").agg(F.count("*").alias("degree"), F.sum("weight").alias("strength"))
+    arcs = stage(
+        links.toDF("a", "b", "weight").selectExpr("stack(2, a, b, b, a) AS (node, target)", "weight")
     )
-    shares = checkpoint(
-        arcs.join(nodes, "node").selectExpr("node", "target", "weight / strength AS share")
+    edges = (F.count("*").alias("degree"), F.sum("weight").alias("strength"))
+    nodes, graph = stage_measured(
+        arcs.groupBy("node").agg(*edges), nodes=F.count("*"), widest=F.max("degree")
     )
-    even = 1 / max(nodes.count(), 1)
-    received = (1 - damping) * even + damping * F.expr("sum(score * share)")
-    new_score = (F.count("*").alias("degree"), received.alias("score"))
+    even = 1 / max(graph["nodes"], 1)
+    new_score = (1 - damping) * even + damping * F.expr("sum(score * weight / strength)")
+    updated = (*edges, new_score.alias("score"))
     target = F.col("target").alias("node")
 
-    scores = nodes.select("node", "degree", F.lit(even).alias("score"))
+    # Unless a hub's arcs must be split, the scores stay where they were summed and an iteration
+    # takes one shuffle.
+    join = join_summary if (graph["widest"] or 0) > ROWS_PER_TASK else DataFrame.join
+    scores = nodes.withColumn("score", F.lit(even))
     for done in range(iterations):
-        if done and done % _STEPS_PER_CHECKPOINT == 0:
-            scores = checkpoint(scores)
-        scores = shares.join(scores, "node").groupBy(target).agg(*new_score)
-    return scores
+        if done and done % _STEPS_PER_STAGE == 0:
+            scores = stage(scores)
+        scores = join(arcs, scores, "node").groupBy(target).agg(*updated)
+    return scores.drop("strength")

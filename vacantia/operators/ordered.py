@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from vacantia.sources.scratch import checkpoint, stage
+from vacantia.sources.scratch import stage
 
 # Groups of up to this many rows are sorted within one task.
 ROWS_PER_TASK = 200_000
@@ -105,9 +105,9 @@ def splitting_hot_groups(
     """
     by = list(ordering.by)
     plain = replace(ordering, block=None)
-    hot = checkpoint(rows.groupBy(*by).count().where(F.col("count") > rows_per_task).select(*by))
-    if hot.isEmpty():
+    oversized = rows.groupBy(*by).count().where(F.col("count") > rows_per_task).select(*by)
+    if oversized.isEmpty():
         return compute(rows.repartition(*by), plain)
-    hot = stage(hot)
+    hot = stage(oversized)
     ordinary = compute(rows.join(hot, by, "left_anti").repartition(*by), plain)
-    return ordinary.unionByName(compute(checkpoint(rows.join(hot, by, "left_semi")), ordering))
+    return ordinary.unionByName(compute(stage(rows.join(hot, by, "left_semi")), ordering))

@@ -1,34 +1,74 @@
 """Find which of very many phrases occur in which texts, as whole words.
 
-Wherever a phrase could start, the first characters tell which phrase lengths are worth trying.
-The text is cut at those lengths and the cuts are joined with the phrases. Both steps are
-equi-joins, so neither side has to fit on one machine, and no text is held against every phrase.
+Up to a checked number of phrases are broadcast as one Aho-Corasick automaton, which reads each
+text once where it lies. More phrases than that are met by joins: wherever a phrase could start,
+the first characters tell which lengths are worth trying, and the cuts of those lengths are
+joined with the phrases. Neither way holds a text against every phrase.
 """
 
+import string
+
+import ahocorasick
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vacantia.functions.text import fingerprint
+
+MAX_BROADCAST_PHRASES = 100_000
+
+_WORD_CHARACTERS = frozenset(string.ascii_letters + string.digits)
 _WORD_CHARACTER = "[A-Za-z0-9]"
 
 
-def find_phrases(texts: DataFrame, phrases: DataFrame, shortest: int, longest: int) -> DataFrame:
-    """One row per occurrence of a ``phrase`` in a ``text``, beside the text's other columns.
+def _by_automaton(texts: DataFrame, phrases: list[str]) -> DataFrame:
+    automaton = ahocorasick.Automaton()
+    for phrase in phrases:
+        automaton.add_word(phrase, phrase)
+    automaton.make_automaton()
+    shared = texts.sparkSession.sparkContext.broadcast(automaton)
 
-    An occurrence has no ASCII letter or digit directly before or after it, and may overlap
-    others. The phrases are distinct, have ``shortest`` to ``longest`` characters and do not
-    start with a space.
-    """
-    keep = [column for column in texts.columns if column != "text"]
+    def occurring(text: str | None) -> set[str]:
+        return {
+            phrase
+            for end, phrase in (shared.value.iter(text) if text and shared.value else ())
+            if text[end + 1 : end + 2] not in _WORD_CHARACTERS
+            and (end < len(phrase) or text[end - len(phrase)] not in _WORD_CHARACTERS)
+        }
+
+    @F.arrow_udf("array<string>")
+    def search(batch: pa.Array) -> pa.Array:
+        return pa.array([list(occurring(text)) for text in batch.to_pylist()], pa.list_(pa.string()))
+
+    return texts.withColumn("phrase", F.explode(search("text"))).drop("text")
+
+
+def _by_joins(texts: DataFrame, phrases: DataFrame) -> DataFrame:
+    shortest, longest = phrases.selectExpr("min(length(phrase))", "max(length(phrase))").first()
     ahead = f"(?s)(?<!{_WORD_CHARACTER})(?=([^ ].{{{shortest - 1},{longest}}}))"
-    starts = F.regexp_extract_all("text", F.lit(f"{ahead}(?:{_WORD_CHARACTER}++|.)"), 1)
+    starts = F.regexp_extract_all("text", F.lit(f"{ahead}(?:{_WORD_CHARACTER}+|.)"), 1)
     lengths = phrases.groupBy(F.substring("phrase", 1, shortest).alias("head")).agg(
         F.collect_set(F.length("phrase")).alias("lengths")
     )
-    return (
-        texts.select(*keep, F.explode(starts).alias("ahead"))
+    texts = texts.withColumn("text_id", fingerprint("text"))
+    found = (
+        texts.select("text_id", F.explode(starts).alias("ahead"))
         .join(lengths, F.substring("ahead", 1, shortest) == F.col("head"))
         .withColumn("length", F.explode("lengths"))
-        .where(f"length <= length(ahead) AND substr(ahead, length + 1, 1) NOT RLIKE '{_WORD_CHARACTER}'")
-        .select(*keep, F.left("ahead", "length").alias("phrase"))
+        .where(f"substr(ahead, length + 1, 1) NOT RLIKE '{_WORD_CHARACTER}'")
+        .select("text_id", F.left("ahead", "length").alias("phrase"))
         .join(phrases, "phrase", "left_semi")
     )
+    return texts.join(found.distinct(), "text_id").drop("text", "text_id")
+
+
+def find_phrases(
+    texts: DataFrame, phrases: DataFrame, max_broadcast: int = MAX_BROADCAST_PHRASES
+) -> DataFrame:
+    """One row per row of ``texts`` and ``phrase`` that occurs in its ``text``, which is dropped.
+
+    An occurrence has no ASCII letter or digit directly before or after it, and may overlap
+    others. No phrase may be empty or start with a space.
+    """
+    first = phrases.limit(max_broadcast + 1).toArrow()["phrase"].to_pylist()
+    return _by_automaton(texts, first) if len(first) <= max_broadcast else _by_joins(texts, phrases)

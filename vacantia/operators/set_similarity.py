@@ -1,92 +1,81 @@
 """Find for every set a similar set of another group, exactly and without listing all matches.
 
-Owners are numbered in the order of their groups. If any match of an owner lies in another
-group, then so does its lowest- or its highest-numbered match. Those two are all that is kept
-track of, which turns the search into minima and maxima that aggregate without forming pairs.
-
-* Equal sets are searched once.
-* Short sets list their large subsets. Sharing one with a set of the right size is proof of a
-  match, so a subset that a third of all sets share costs no more than any other.
-* Long sets have too many subsets and are compared with candidates that share one of their
-  rarest elements (prefix filtering, Chaudhuri et al., 2006). Two candidates per element settle
-  families of near copies; only the sets still without a match try all the others.
+Sets are numbered in the order of their groups. If any match of a set lies in another group,
+then so does its lowest- or its highest-numbered match. Keeping track of just those two turns
+the search into minima and maxima, which aggregate without forming pairs.
+
+* Short sets list their large subsets. Sharing one with a set of the right size proves a match,
+  so a subset that a third of all sets share costs no more than any other.
+* Long sets have too many subsets. They are compared with the sets that share one of their
+  rarest elements (prefix filtering, Chaudhuri et al., 2006). Equal sets are searched once, two
+  candidates per element settle families of near copies, and only the sets that are still
+  without a match try all the others.
 """
 
 import math
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vacantia.operators.joins import join_summary
 from vacantia.operators.ordered import Ordering, splitting_hot_groups
-from vacantia.sources.scratch import checkpoint, stage
+from vacantia.sources.scratch import stage, stage_measured
 from vacantia.sources.tables import spread
 
 # Sets of up to this many elements list their subsets: some 800 at most for a threshold of 0.6.
 SHORT_SET = 12
 
 
-def _needed(size: str, threshold: Fraction) -> str:
-    """The fewest elements that a set of this size shares with any match."""
+def _share_of(size: str, threshold: Fraction) -> str:
+    """The threshold's share of a size, rounded up, in exact integer arithmetic."""
     over, under = threshold.as_integer_ratio()
-    return f"(({size} * {over} + {under - 1}) div {under})"
+    return f"((({size}) * {over} + {under - 1}) div {under})"
 
 
-def _short_matches(sets: DataFrame, elements: DataFrame, threshold: Fraction, short: int):
-    """``lowest`` and ``highest`` owner among each short set's short matches."""
+def _short_matches(sets: DataFrame, threshold: Fraction, short: int) -> DataFrame:
+    """Each short ``set`` with its lowest and highest short match as ``other``, and ``similarity``."""
     over, under = threshold.as_integer_ratio()
     most_spare = short - math.ceil(threshold * short)
-    listed = (
-        elements.where(F.col("size") <= short)
-        .groupBy("set")
-        .agg(F.collect_list("element").alias("elements"))
-    )
     subset = " ^ ".join(f"if(getbit(mask, {i}) = 1, elements[{i}], 0)" for i in range(short))
     subsets = (
-        spread(checkpoint(sets.join(listed, "set")))
-        .withColumn("mask", F.expr("explode(sequence(1, shiftleft(1, int(size)) - 1))"))
-        .withColumn("shared", F.bit_count("mask"))
-        .where(f"shared >= {_needed('size', threshold)}")
+        spread(sets)
+        .withColumn("mask", F.expr("explode(sequence(1, shiftleft(1, size(elements)) - 1))"))
+        .selectExpr("*", "size(elements) AS size", "bit_count(mask) AS shared")
+        .where(f"shared >= {_share_of('size', threshold)}")
         .withColumn("subset", F.expr(subset))
     )
 
-    # A subset's extreme owners are kept apart by how many other elements their sets may have.
-    def extremes(function: str, owner: str):
-        within = (
-            f"{function}(if(size - shared <= {spare}, {owner}, null))"
-            for spare in range(most_spare + 1)
-        )
+    def extremes(function: str) -> Column:
+        """A subset's extreme set, among those with at most 0, 1, 2, ... spare elements."""
+        limits = range(most_spare + 1)
+        within = (f"{function}(if(size - shared <= {spare}, set, null))" for spare in limits)
         return F.expr(f"array({', '.join(within)})")
 
     shared_subsets = (
         subsets.groupBy("subset")
-        .agg(extremes("min", "set").alias("lows"), extremes("max", "last").alias("highs"))
+        .agg(extremes("min").alias("lows"), extremes("max").alias("highs"))
         .where(f"lows[{most_spare}] < highs[{most_spare}]")
     )
-    spare = f"least(shared * {under} div {over} - size, {most_spare})"
-    return (
-        subsets.where("group IS NOT NULL")
-        .selectExpr("subset", "set", f"int({spare}) AS spare")
-        .join(shared_subsets.hint("shuffle_hash"), "subset")
-        .selectExpr("set", "lows[spare] AS lowest", "highs[spare] AS highest")
+    tolerated = f"int(least(shared * {under} div {over} - size, {most_spare})) AS spare"
+    probes = subsets.selectExpr("subset", "set", tolerated)
+    # The planner takes the subsets to be as small as the sets; an outer join cannot broadcast them.
+    pairs = (
+        join_summary(probes, shared_subsets, "subset", "left")
+        .groupBy("set")
+        .agg(F.expr("array(min(lows[spare]), max(highs[spare])) AS ends"))
+        .selectExpr("set", "explode(array_remove(ends, set)) AS other")
     )
-
-
-def _with_similarity(pairs: DataFrame, elements: DataFrame) -> DataFrame:
-    """Add the sizes of the intersection and union to distinct rows with a ``set`` and ``other``."""
-    theirs = elements.selectExpr("set AS other", "size AS other_size", "element")
-    common = pairs.join(elements, "set").join(theirs, ["other", "element"])
-    return common.groupBy(*pairs.columns).agg(
-        F.count("*").alias("shared"), F.expr("max(size + other_size) - count(*) AS combined")
+    common = "size(array_intersect(elements, theirs))"
+    return (
+        pairs.join(sets, "set")
+        .join(sets.toDF("other", "theirs"), "other")
+        .selectExpr("set", "other", f"{common} / (size(elements) + size(theirs) - {common})")
+        .toDF("set", "other", "similarity")
     )
 
 
-def _similar(pairs: DataFrame, elements: DataFrame, threshold: Fraction) -> DataFrame:
-    over, under = threshold.as_integer_ratio()
-    return _with_similarity(pairs, elements).where(f"shared * {under} >= combined * {over}")
-
-
 def _prefixes(elements: DataFrame, threshold: Fraction) -> DataFrame:
     """Enough of each set's rarest elements that any two matching sets have one in common."""
     rarity = elements.groupBy("element").agg(F.floor(F.log2(F.count("*"))).alias("rarity"))
@@ -94,43 +83,59 @@ def _prefixes(elements: DataFrame, threshold: Fraction) -> DataFrame:
 
     def rarest(rows: DataFrame, ordering: Ordering) -> DataFrame:
         placed = ordering.running_totals(rows, place=F.lit(1))
-        return placed.where(f"running_place <= size - {_needed('size', threshold)} + 1")
+        return placed.where(f"running_place <= size - {_share_of('size', threshold)} + 1")
 
     ordering = Ordering(["set"], ["rarity", "element"], block)
-    prefixes = splitting_hot_groups(elements.join(rarity, "element", "left"), ordering, rarest)
-    return prefixes.select("set", "element")
+    rated = join_summary(elements, rarity, "element")
+    return splitting_hot_groups(rated, ordering, rarest).select(*elements.columns)
 
 
-def _long_matches(sets: DataFrame, elements: DataFrame, threshold: Fraction, short: int):
-    """``lowest`` and ``highest`` owners of matches in other groups, where either set is long."""
-    elements = elements.where(F.col("size") >= math.ceil(threshold * (short + 1)))
-    prefixes = checkpoint(_prefixes(elements, threshold).join(sets, "set"))
-    seekers = prefixes.where("group IS NOT NULL")
-    offers = prefixes.selectExpr("element", "set AS other", "(size, group) AS kind")
-    may_match = (
-        f"greatest(size, kind.size) > {short} AND NOT group <=> kind.group AND "
-        f"least(size, kind.size) >= {_needed('greatest(size, kind.size)', threshold)}"
+def _confirmed(candidates: DataFrame, elements: DataFrame, threshold: Fraction) -> DataFrame:
+    """Those pairs of a ``set`` and an ``other`` one that do match, with their ``similarity``."""
+    theirs = elements.selectExpr("set AS other", "size AS other_size", "element")
+    return (
+        join_summary(elements, candidates.select("set", "other").distinct(), "set")
+        .join(theirs, ["other", "element"])
+        .groupBy("set", "other")
+        .agg(F.count("*").alias("shared"), F.expr("max(size + other_size) - count(*) AS combined"))
+        .where(f"shared >= {_share_of('combined', threshold)}")
+        .selectExpr("set", "other", "shared / combined AS similarity")
     )
 
-    def confirmed(candidates: DataFrame) -> DataFrame:
-        return _similar(candidates.select("set", "other").distinct(), elements, threshold)
 
+def _long_matches(elements: DataFrame, threshold: Fraction, short: int) -> DataFrame:
+    """Matches across groups in which either set is long, from one row per set and element."""
+    content = "(count(*) AS size, bit_xor(element), bit_xor(xxhash64(element))) AS content"
+    sets = elements.groupBy("set", "group").agg(F.expr(content))
+    firsts = sets.groupBy("group", "content").agg(F.min("set").alias("first"))
+    sets, measured = stage_measured(
+        join_summary(sets, firsts, ["group", "content"]).select("set", "first", "content.size"),
+        shortest_long=F.expr(f"min(if(size > {short}, size, null))"),
+    )
+    searched = sets.where(f"set = first AND size >= {math.ceil(threshold * measured['shortest_long'])}")
+    elements = stage(elements.join(searched.drop("first"), "set"))
+
+    prefixes = stage(_prefixes(elements, threshold))
+    offers = prefixes.selectExpr("element", "set AS other", "(size, group) AS kind")
+    may_match = (
+        f"group != kind.group AND greatest(size, kind.size) > {short} AND "
+        f"least(size, kind.size) >= {_share_of('greatest(size, kind.size)', threshold)}"
+    )
     outermost = (
         offers.where(f"kind.size > {short}")
         .groupBy("element")
         .agg(F.expr("array(min((other, kind)), max((other, kind))) AS ends"))
         .selectExpr("element", "inline(ends)")
     )
-    quick = checkpoint(confirmed(seekers.join(outermost, "element").where(may_match)))
+    likely = join_summary(prefixes, outermost, "element").where(may_match)
+    quick = stage(_confirmed(likely, elements, threshold))
+
     # Meeting the kinds of sets first keeps sets that cannot match from ever being paired.
-    thorough = confirmed(
-        seekers.join(quick, "set", "left_anti")
-        .join(offers.select("element", "kind").distinct(), "element")
-        .where(may_match)
-        .join(offers, ["element", "kind"])
-    )
-    owners = sets.selectExpr("set AS other", "set AS lowest", "last AS highest")
-    return quick.unionByName(thorough).join(owners, "other").select("set", "lowest", "highest")
+    unsettled = prefixes.join(quick, "set", "left_anti")
+    kinds = unsettled.join(offers.select("element", "kind").distinct(), "element").where(may_match)
+    thorough = _confirmed(kinds.join(offers, ["element", "kind"]), elements, threshold)
+    one_each = quick.unionByName(thorough).dropDuplicates(["set"]).withColumnRenamed("set", "first")
+    return join_summary(sets, one_each, "first").select("set", "other", "similarity")
 
 
 def match_across_groups(
@@ -147,50 +152,34 @@ def match_across_groups(
     Returns the owner columns, their counterparts in the struct ``match``, and the Jaccard
     ``similarity``, which is at least ``threshold``. Sets under ``min_size`` take no part.
     """
-    owner = list(owner)
-    members = checkpoint(members.select(*owner, F.xxhash64("element").alias("element")).distinct())
-    content = F.expr("(count(*) AS size, bit_xor(element), bit_xor(xxhash64(element)))")
-    owners = stage(
-        members.groupBy(*owner)
-        .agg(content.alias("content"))
-        .where(F.col("content.size") >= min_size)
+    owner, short = list(owner), max(short, min_size)
+    members = stage(members.select(*owner, F.xxhash64("element").alias("element")).distinct())
+
+    # One element more than a short set has is enough to know a long one, which is never gathered.
+    place = F.row_number().over(Window.partitionBy(*owner).orderBy("element"))
+    size = F.size("elements")
+    sets, measured = stage_measured(
+        members.withColumn("place", place)
+        .where(F.col("place") <= short + 1)
+        .groupBy(*owner)
+        .agg(F.collect_list("element").alias("elements"))
+        .where(size >= min_size)
         .orderBy(group, *owner)
-        .withColumn("number", F.monotonically_increasing_id())
+        .withColumn("set", F.monotonically_increasing_id()),
+        long_sets=F.count_if(size > short),
     )
 
-    # A set is named after its first owner. It has a group only if all its owners share one.
-    own_group = F.xxhash64(group)
-    sets = checkpoint(
-        owners.groupBy("content").agg(
-            F.min("number").alias("set"),
-            F.max("number").alias("last"),
-            F.max("content.size").alias("size"),
-            F.when(F.min(own_group) == F.max(own_group), F.min(own_group)).alias("group"),
-        )
-    )
-    owners = checkpoint(owners.join(sets.select("content", "set", "size"), "content"))
-    firsts = owners.where("number = set")
-    elements = checkpoint(members.join(firsts, owner).select("set", "size", "element"))
-
-    sets = sets.drop("content")
-    found = sets.selectExpr("set", "set AS lowest", "last AS highest")
-    found = found.unionByName(_short_matches(sets, elements, threshold, short))
-    if not sets.where(F.col("size") > short).isEmpty():
-        found = found.unionByName(_long_matches(sets, elements, threshold, short))
-
-    identity = F.struct(*owner).alias("match")
-    extremes = (
-        found.groupBy("set")
-        .agg(F.expr("array(min(lowest), max(highest)) AS ends"))
-        .where("ends[0] < ends[1]")
-        .selectExpr("set", "explode(ends) AS number")
-        .join(owners.select("number", F.col("set").alias("other"), identity), "number")
-    )
-    matches = (
-        owners.select(*owner, "set")
-        .join(_similar(extremes, elements, threshold), "set")
+    pairs = _short_matches(sets.where(size <= short).select("set", "elements"), threshold, short)
+    if measured["long_sets"]:
+        sizable = sets.where(size >= math.ceil(threshold * (short + 1)))
+        elements = members.join(sizable, owner).select("set", F.col(group).alias("group"), "element")
+        pairs = pairs.unionByName(_long_matches(elements, threshold, short))
+
+    best = (
+        pairs.join(sets.select("set", *owner), "set")
+        .join(sets.select(F.col("set").alias("other"), F.struct(*owner).alias("match")), "other")
         .where(F.col(group) != F.col("match")[group])
         .groupBy(*owner)
-        .agg(F.expr("max((shared / combined AS similarity, match)) AS best"))
+        .agg(F.expr("max((similarity, match)) AS best"))
     )
-    return matches.select(*owner, "best.match", "best.similarity")
+    return best.select(*owner, "best.match", "best.similarity")

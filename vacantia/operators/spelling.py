@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vacantia.functions.text import fingerprint
-from vacantia.sources.scratch import checkpoint
+from vacantia.sources.scratch import stage
 from vacantia.sources.tables import spread
 
 
@@ -31,7 +31,7 @@ def commoner_neighbours(counts: DataFrame) -> DataFrame:
 
     Returns ``text``, ``neighbour``, ``count`` and ``neighbour_count``. The lowest text wins a tie.
     """
-    texts = spread(checkpoint(counts.withColumn("id", fingerprint("text"))))
+    texts = spread(stage(counts.withColumn("id", fingerprint("text"))))
     pattern = Window.partitionBy("pattern.high", "pattern.low")
     contested = (
         _patterns(texts)

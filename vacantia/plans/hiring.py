@@ -10,8 +10,8 @@ from vacantia.functions.pay import PAY, valid_pay
 from vacantia.functions.text import clean, fingerprint
 from vacantia.operators.features import prepare
 from vacantia.operators.graphs import connected_components
+from vacantia.operators.joins import join_summary
 from vacantia.plans.kpis import posting_count
-from vacantia.sources.scratch import checkpoint
 from vacantia.sources.tables import read_postings
 
 # Shorter descriptions are placeholders, which unrelated jobs share.
@@ -108,7 +108,7 @@ def _repost_links(postings: DataFrame) -> DataFrame:
     marks = F.explode(F.when(F.isnotnull("agency"), F.array(same_post, same_text)))
     marked = rows.select("job_id", marks.alias("mark")).where("mark IS NOT NULL").distinct()
     lowest = marked.groupBy("mark").agg(F.min("job_id").alias("lowest"), F.count("*").alias("jobs"))
-    return marked.join(lowest.where("jobs > 1"), "mark").select("job_id", "lowest")
+    return join_summary(marked, lowest.where("jobs > 1"), "mark").select("job_id", "lowest")
 
 
 def repost_families(postings: DataFrame) -> DataFrame:
@@ -118,15 +118,16 @@ def repost_families(postings: DataFrame) -> DataFrame:
     ignoring case. A family is named after its lowest job id, compared as text.
     """
     postings = postings.where("job_id IS NOT NULL")
-    reposts = checkpoint(connected_components(_repost_links(postings))).toDF("job_id", "family_id")
+    reposts = connected_components(_repost_links(postings)).toDF("job_id", "family_id")
     sizes = reposts.groupBy("family_id").agg((F.count("*") + 1).alias("family_size"))
-    return (
+    jobs = (
         postings.select("job_id")
         .distinct()
         .join(reposts, "job_id", "left")
         .withColumn("family_id", F.coalesce("family_id", "job_id"))
-        .join(sizes, "family_id", "left")
-        .selectExpr("job_id", "family_id", "coalesce(family_size, 1) AS family_size")
+    )
+    return join_summary(jobs, sizes, "family_id", "left").selectExpr(
+        "job_id", "family_id", "coalesce(family_size, 1) AS family_size"
     )
 
 

@@ -6,12 +6,13 @@ from pyspark.sql.types import StructType
 
 from vacantia.functions.pay import PAY
 from vacantia.operators.features import prepare
+from vacantia.operators.joins import join_summary
 from vacantia.plans.curation import published
 from vacantia.schema import passthrough_name
 from vacantia.sources import delivered_files
 from vacantia.sources.batches import BatchLog
 from vacantia.sources.parquet import write_counted, write_table
-from vacantia.sources.scratch import checkpoint, fresh_folder, stage
+from vacantia.sources.scratch import fresh_folder, stage
 from vacantia.sources.tables import SCHEMAS, read_table, spread
 
 # The curated table gives this many unknown columns a column of their own, commonest first.
@@ -41,7 +42,7 @@ def judge_files(files: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
     Of files with the same text, the original is the one in the ``ledger`` of earlier runs, or
     else the first to have arrived. Only digests of the texts are shuffled.
     """
-    facts = checkpoint(
+    facts = stage(
         delivered_files.with_header(files).select(
             "file_id",
             "arrived_at",
@@ -58,7 +59,7 @@ def judge_files(files: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
     originals = copies.groupBy("digest").agg(
         F.min(F.struct("is_new", "arrived_at", "file_id"))["file_id"].alias("original")
     )
-    verdicts = facts.join(originals, "digest").selectExpr(
+    verdicts = join_summary(facts, originals, "digest").selectExpr(
         "file_id",
         """CASE WHEN empty THEN 'empty'
                 WHEN original != file_id THEN 'duplicate'

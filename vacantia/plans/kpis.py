@@ -16,6 +16,7 @@ from vacantia.operators.cleaning import keep_valid_pay
 from vacantia.operators.features import prepare
 from vacantia.operators.mentions import skill_mentions
 from vacantia.operators.ranking import nulls_last, ranked, ranked_few
+from vacantia.sources.scratch import checkpoint
 from vacantia.sources.tables import read_postings
 
 # The sizes of the two top lists, and the length in days of "the last two years".
@@ -67,9 +68,10 @@ def salary_by_category(
     """
     summary = category_summary(prepared)
     if categories is None:
-        return _rank_category_pay(summary, None)
+        return _rank_category_pay(checkpoint(summary), None)
     if isinstance(categories, DataFrame):
-        return _rank_category_pay(summary.join(categories, "job_category", "left_semi"), None)
+        chosen = summary.join(categories, "job_category", "left_semi")
+        return _rank_category_pay(checkpoint(chosen), None)
     names = list(categories)
     return _rank_category_pay(summary.where(F.col("job_category").isin(names)), len(names))
 

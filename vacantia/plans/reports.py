@@ -4,7 +4,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vacantia.functions.degrees import schooling_step
@@ -13,7 +13,7 @@ from vacantia.operators.features import prepare
 from vacantia.operators.ranking import ranked_few
 from vacantia.plans import kpis
 from vacantia.sources.csv_export import explaining_header_drift, read_export
-from vacantia.sources.scratch import stage
+from vacantia.sources.scratch import stage_measured
 from vacantia.sources.tables import read_postings
 
 # The number of agencies on a leaderboard or chart.
@@ -75,11 +75,10 @@ def kpi_input(postings: DataFrame) -> DataFrame:
 
 def report_on_export(spark: SparkSession, input_folder: str) -> KpiReport:
     """Answer all six questions from a CSV export, which is parsed and cleaned only once."""
-    counted = Observation()
     prepared = kpi_input(read_export(spark, input_folder))
     with explaining_header_drift():
-        prepared = stage(prepared.observe(counted, F.count(valid_pay()).alias("paid")))
-    return KpiReport(kpis.kpi_tables(prepared), counted.get["paid"])
+        prepared, counts = stage_measured(prepared, paid=F.count(valid_pay()))
+    return KpiReport(kpis.kpi_tables(prepared), counts["paid"])
 
 
 def degree_ladder(prepared: DataFrame) -> DataFrame:

@@ -9,13 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vacantia.functions.pay import PAY, comparable_mean, valid_pay
-from vacantia.functions.skills import (
-    MAX_SKILL_LENGTH,
-    MIN_SKILL_LENGTH,
-    MIN_SUPPORT,
-    distinct_skills,
-)
-from vacantia.functions.text import fingerprint
+from vacantia.functions.skills import MIN_SUPPORT, distinct_skills
 from vacantia.operators.cleaning import keep_valid_pay
 from vacantia.operators.cooccurrence import frequent_pairs
 from vacantia.operators.features import latest, prepare
@@ -24,7 +18,7 @@ from vacantia.operators.mentions import listed_skills, skill_mentions
 from vacantia.operators.phrase_search import find_phrases
 from vacantia.operators.set_similarity import match_across_groups
 from vacantia.plans.kpis import RECENT_DAYS, TOP_SKILLS, posting_count
-from vacantia.sources.scratch import checkpoint, stage
+from vacantia.sources.scratch import stage
 from vacantia.sources.tables import read_postings, spread
 
 # Two jobs are comparable if both list this many skills and share this part of all that they list.
@@ -65,13 +59,13 @@ def skill_pairs(postings: DataFrame, min_postings: int = MIN_SUPPORT) -> DataFra
     ``lift`` is how many times more often that happens than if the two were independent.
     """
     pay = valid_pay()
-    baskets = checkpoint(
+    baskets = stage(
         prepare(postings, "preferred_skills", PAY)
         .groupBy(F.sort_array(distinct_skills()).alias("items"))
         .agg(F.count("*").alias("weight"), F.count(pay).alias("paid"), F.sum(pay).alias("pay_sum"))
     ).where("size(items) > 0")
     with_skills = baskets.agg(F.sum("weight")).scalar()
-    return frequent_pairs(baskets, min_postings, sums=["paid", "pay_sum"]).select(
+    return frequent_pairs(spread(baskets), min_postings, sums=["paid", "pay_sum"]).select(
         F.col("a.item").alias("skill_a"),
         F.col("b.item").alias("skill_b"),
         F.col("weight").alias("pair_count"),
@@ -117,7 +111,7 @@ def skills_in_descriptions(postings: DataFrame, min_postings: int = MIN_SUPPORT)
     """For each commonly listed skill, the postings whose description mentions it.
 
     ``unlisted_count`` is the demand that the skills column misses: postings that mention the
-    skill without listing it. Postings with the same description and list are searched once.
+    skill without listing it.
     """
     known = stage(
         listed_skills(postings)
@@ -125,29 +119,15 @@ def skills_in_descriptions(postings: DataFrame, min_postings: int = MIN_SUPPORT)
         .agg(F.count("*").alias("listed_count"))
         .where(F.col("listed_count") >= min_postings)
     )
-    texts = ("job_description", "preferred_skills")
-    documents = (
-        postings.where("job_description IS NOT NULL")
-        .groupBy(*texts)
-        .count()
-        .withColumn("document", fingerprint(*texts))
+    described = spread(postings.select("job_description", "preferred_skills")).select(
+        F.lower("job_description").alias("text"), distinct_skills().alias("listed")
     )
-    mentions = find_phrases(
-        documents.select("document", "count", F.lower("job_description").alias("text")),
-        known.selectExpr("skill AS phrase"),
-        MIN_SKILL_LENGTH,
-        MAX_SKILL_LENGTH,
-    )
-    listings = listed_skills(documents, "document").withColumn("listed", F.lit(True))
     mentioned = (
-        mentions.withColumnRenamed("phrase", "skill")
-        .unionByName(listings, allowMissingColumns=True)
-        .groupBy("document", "skill")
-        .agg(F.max("count").alias("postings"), F.max("listed").alias("listed"))
-        .groupBy("skill")
+        find_phrases(described, known.selectExpr("skill AS phrase"))
+        .groupBy(F.col("phrase").alias("skill"))
         .agg(
-            F.sum("postings").alias("mentioned_count"),
-            F.expr("sum(if(listed, 0, postings)) AS unlisted_count"),
+            F.count("*").alias("mentioned_count"),
+            F.expr("count_if(array_contains(listed, phrase) IS NOT TRUE) AS unlisted_count"),
         )
     )
     return known.join(mentioned, "skill", "left").fillna(0)

@@ -7,7 +7,7 @@ be expired as a whole once the application has ended.
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SETTING = "spark.checkpoint.dir"
 
@@ -29,7 +29,10 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute rows now and cut their lineage: for summaries used twice, and for iterations."""
+    """Compute rows now and cut their lineage, for results that are read more than once.
+
+    A checkpoint keeps the planner's guess at its size, so rows that will be joined are staged.
+    """
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
@@ -45,3 +48,10 @@ def stage(rows: DataFrame) -> DataFrame:
     folder = fresh_folder(spark, "stage")
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def stage_measured(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """Stage rows, and compute some aggregates over them on the way."""
+    observation = Observation()
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    return stage(rows.observe(observation, *named)), observation.get

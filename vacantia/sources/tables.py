@@ -45,20 +45,20 @@ def read_postings_as_stored(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/postings.parquet")
 
 
-def stream_table(
-    spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """Follow a folder into which Parquet files of one table keep arriving."""
+def stream_table(spark: SparkSession, folder: str, name: str, **options) -> DataFrame:
+    """Follow a folder into which Parquet files of one table keep arriving.
+
+    ``options`` are those of Spark's file source, such as ``maxFilesPerTrigger``.
+    """
     reader = spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.options(**options).parquet(folder)
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Share a scan among all cores if it has fewer splits than that, ahead of costly text work.
+def spread(scan: DataFrame, at_least: int = 1) -> DataFrame:
+    """Share a scan among all cores if it has too few splits for them, ahead of costly work.
 
     Large inputs have splits enough and are not shuffled.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    wanted = max(scan.sparkSession.sparkContext.defaultParallelism, at_least)
+    splits = scan.rdd.getNumPartitions()
+    return scan.repartition(wanted) if splits < max(wanted / 2, at_least) else scan
