@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vacantia.operators.joins import join_summary
-from vacantia.operators.ordered import ROWS_PER_TASK
 from vacantia.sources.scratch import stage, stage_measured
 
 _STEPS_PER_STAGE = 7
+_ARCS_PER_TASK = 200_000
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -70,7 +70,7 @@ def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
 
     # Unless a hub's arcs must be split, the scores stay where they were summed and an iteration
     # takes one shuffle.
-    join = join_summary if (graph["widest"] or 0) > ROWS_PER_TASK else DataFrame.join
+    join = join_summary if (graph["widest"] or 0) > _ARCS_PER_TASK else DataFrame.join
     scores = nodes.withColumn("score", F.lit(even))
     for done in range(iterations):
         if done and done % _STEPS_PER_STAGE == 0:

@@ -1,16 +1,30 @@
-"""Joining rows with what was aggregated from them."""
+"""Joins in which a hot key can be split among tasks.
+
+Adaptive execution splits a skewed join only if both sides come straight from a shuffle and
+nothing afterwards relies on how the join is partitioned. An aggregate by the join key, before or
+after, breaks that: Spark reuses the partitioning and sends the whole hot key to one task.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def forget_partitioning(rows: DataFrame) -> DataFrame:
+    """The same rows, rebuilt so that the next step by key gets a shuffle of its own."""
+    return rows.select(F.inline(F.array(F.struct("*"))))
+
+
 def join_summary(
     rows: DataFrame, summary: DataFrame, key: str | list[str], how: str = "inner"
 ) -> DataFrame:
-    """Join rows with an aggregate by the same key, such that a hot key is split among tasks.
+    """Join rows with an aggregate by the same key.
 
-    The aggregate is partitioned by that key already, so Spark would join it in place, where
-    adaptive execution cannot split a skewed partition. Rebuilding its rows makes it a shuffle of
-    its own, which is then broadcast if it measures small and otherwise copied to each split.
+    The aggregate is broadcast if it measures small, and otherwise copied to each split of a
+    skewed partition.
     """
-    return rows.join(summary.select(F.inline(F.array(F.struct("*")))), key, how)
+    return rows.join(forget_partitioning(summary), key, how)
+
+
+def having_keys(rows: DataFrame, others: DataFrame, key: list[str]) -> DataFrame:
+    """The rows whose key occurs among ``others``. It may be hot on both sides."""
+    return forget_partitioning(join_summary(rows, others.select(*key).distinct(), key, "left_semi"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from vacantia.sources.scratch import stage
 
 # Groups of up to this many rows are sorted within one task.
-ROWS_PER_TASK = 200_000
+ROWS_PER_TASK = 10_000
 
 _BLOCKS_PER_DOUBLING = 128
 

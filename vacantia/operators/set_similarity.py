@@ -19,7 +19,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vacantia.operators.joins import join_summary
+from vacantia.operators.joins import forget_partitioning, join_summary
 from vacantia.operators.ordered import Ordering, splitting_hot_groups
 from vacantia.sources.scratch import stage, stage_measured
 from vacantia.sources.tables import spread
@@ -86,7 +86,7 @@ def _prefixes(elements: DataFrame, threshold: Fraction) -> DataFrame:
         return placed.where(f"running_place <= size - {_share_of('size', threshold)} + 1")
 
     ordering = Ordering(["set"], ["rarity", "element"], block)
-    rated = join_summary(elements, rarity, "element")
+    rated = forget_partitioning(join_summary(elements, rarity, "element"))
     return splitting_hot_groups(rated, ordering, rarest).select(*elements.columns)
 
 

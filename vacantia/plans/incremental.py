@@ -9,6 +9,7 @@ from vacantia.functions.pay import PAY, valid_pay
 from vacantia.functions.times import epoch_micros
 from vacantia.operators.cleaning import drop_columns
 from vacantia.operators.features import add_age, prepare
+from vacantia.operators.joins import having_keys, join_summary
 from vacantia.operators.keys import CHANGE_ORDER, has_key, mark_withdrawals
 from vacantia.operators.ranking import last_per_key
 from vacantia.schema import POSTING_KEY
@@ -63,7 +64,7 @@ class PostingTable:
         if not self.deliveries():
             return exported.withColumn("change_id", F.lit(None).cast("bigint"))
         changes = self._changes.read()
-        untouched = exported.join(changes, POSTING_KEY, "left_anti")
+        untouched = join_summary(exported, changes.select(*POSTING_KEY), POSTING_KEY, "left_anti")
         listed = changes.where("NOT withdrawn").drop("changed_at", "withdrawn")
         return untouched.unionByName(listed, allowMissingColumns=True)
 
@@ -85,7 +86,7 @@ class PostingTable:
         signed = moves.where("old IS NULL OR new.order > old.order").selectExpr(
             "stack(2, new, 1, old, -1) AS (change, sign)"
         )
-        replaced = exported.join(moves.where("old IS NULL"), POSTING_KEY, "left_semi")
+        replaced = having_keys(exported, moves.where("old IS NULL"), POSTING_KEY)
         changed = signed.where("NOT change.withdrawn").select("change.row.*", "sign")
         return changed.unionByName(replaced.withColumn("sign", F.lit(-1)))
 

@@ -13,6 +13,7 @@ from vacantia.functions.pay import PAY
 from vacantia.functions.times import epoch_micros
 from vacantia.operators.cleaning import keep_valid_pay
 from vacantia.operators.features import prepare
+from vacantia.operators.joins import having_keys
 from vacantia.operators.keys import CHANGE_ORDER, change_timeline, keyed_changes
 from vacantia.operators.ordered import ROWS_PER_TASK, Ordering, splitting_hot_groups
 from vacantia.operators.ranking import last_per_key
@@ -114,9 +115,7 @@ class PayChangeAlerts(StreamingJob):
 
     def _judge(self, priced: DataFrame, batch: int) -> None:
         self._priced.append(batch, priced.distinct())
-        history = self._priced.read_numbered().join(
-            self._priced.read([batch]), POSTING_KEY, "left_semi"
-        )
+        history = having_keys(self._priced.read_numbered(), self._priced.read([batch]), POSTING_KEY)
 
         def verdicts(changes: DataFrame, timeline: Ordering) -> DataFrame:
             once = changes.groupBy(*priced.columns).agg((F.min(BATCH) == batch).alias("is_new"))
@@ -163,9 +162,8 @@ class InternalToExternal(StreamingJob):
         if self._listings.finished():
             unseen = unseen.join(self._listings.read(), "change_id", "left_anti")
         self._listings.append(batch, unseen)
-        known = self._listings.read_numbered().join(
-            self._listings.read([batch]), "job_id", "left_semi"
-        )
+        arrived = self._listings.read([batch])
+        known = having_keys(self._listings.read_numbered(), arrived, ["job_id"])
         period = f"floor(unix_date(to_date(changed_at)) / {self.days})"
 
         def side(name: str, periods: str) -> DataFrame:
