@@ -17,10 +17,15 @@ MONEY = [
     *("0", "-0", "-52000", ".5", "7.", "\t300\n", "9000000", "TBD", "50K", "12d", "NaN", "1e999"),
 ]
 DATES = [
-    *("2025-06-30", "2025-06-29T23:59:00.000", "2023-07-01", "2023-06-30", "2023-6-29", "2024-02-29"),
-    *("2024-06-30", " 2024-1-5 (revised)", "2022-03-01", "2022-02-28", "1582-10-10", "0001-01-01"),
-    *("2023-02-30", "0000-01-01", "03/04/2024", "soon"),
+    *("2025-06-30", "2025-06-29T23:59:00.000", "2023-07-01", "2023-06-30", "2023-6-29"),
+    *("2024-02-29", "2024-06-30", " 2024-1-5 (revised)", "2022-03-01", "2022-02-28"),
+    *("1582-10-10", "0001-01-01", "2023-02-30", "0000-01-01", "03/04/2024", "soon"),
 ]
+NIGHTS = ["2025-07-02", "2025-7-2", "2025-07-03", "2025-07-09", "2025-07-20", "2025-07-21"]
+AGENCIES = ["Parks", " Parks ", "parks", "Parks\t", "Ørsted", "Water", "𝒜 Board", "ｚ Board"]
+TITLES = ["Clerk", "clerk", "Clerk", "Clark", "Clerks", "lerk", "a", "b", "a🔧", "Clrek"]
+FREQUENCIES = ["Annual"] * 6 + ["Hourly", "DAILY", "Per Day", "Hourly (day shift)", "Yearly"]
+NEW_HEADERS = ["Bonus ($)", "BONUS", "Réf. #", "a.b`c", "???", "job/id", "To Apply", "Salary Band"]
 SKILLS = [
     *("Welding", "welding ", "\twelding", "c++ basics", ".net core", "SQL", "русский язык", "qa🔧🔧"),
     *("first aid", "aid work", "(a+b)*", "night work", "x" * 60, "y" * 61, "?desk", ""),
@@ -34,27 +39,27 @@ PROSE = [
 ]
 CHOICES = {
     "job_id": [*map(str, range(5, 45)), "9999999999", " 7", *["7"] * 15],
-    "agency": ["Parks", "Parks", " Parks ", "parks", "Parks\t", "Ørsted", "Water", "𝒜 Board", "ｚ Board"],
+    "agency": ["Parks", *AGENCIES],
     "posting_type": ["Internal", "External", " Internal ", "External", "internal"] * 2,
     "num_of_positions": ["1", "3 posts", "1.5", "007", "0", "n/a", "2147483647", "2147483648", "٣"],
-    "business_title": ["Clerk", "clerk", "Clerk", "Clark", "Clerks", "lerk", "a", "b", "a🔧", "Clrek"],
+    "business_title": TITLES,
     "civil_service_title": ["CLERK", "CLERK ", "NURSE", "nurse"],
     "title_code": ["0042", " 7"],
     "job_category": ["Care", "Care", "Care ", "Trades", "Unspecified", *"ABCDEFGHIJK"],
     "full_time_part_time_indicator": ["F", "f", "P", "p", " F", "Full-Time"],
     "salary_range_from": MONEY,
     "salary_range_to": MONEY,
-    "salary_frequency": ["Annual"] * 6 + ["Hourly", "DAILY", "Per Day", "Hourly (day shift)", "Yearly"],
+    "salary_frequency": FREQUENCIES,
     "division_work_unit": [f"Team {number}" for number in range(40)],
     "job_description": PROSE,
     "minimum_qual_requirements": [
-        *("Ph.D.", "A master's degree", "A master’s degree", "four-year college", "four\nyear college"),
-        *("60 semester credits", "Managed a team", "MBA"),
+        *("Ph.D.", "A master's degree", "A master’s degree", "four-year college"),
+        *("four\nyear college", "60 semester credits", "Managed a team", "MBA"),
     ],
     "posting_date": DATES,
     "post_until": [*DATES, "9999-12-31", "Until filled"],
     "posting_updated": DATES[:2] + DATES[-1:],
-    "process_date": ["2025-07-02", "2025-7-2", "2025-07-03", "2025-07-09", "2025-07-20", "2025-07-21"],
+    "process_date": NIGHTS,
 }
 
 
@@ -64,7 +69,8 @@ def _posting(rng):
         for column in POSTING_COLUMNS
     }
     listed = rng.choices(SKILLS, k=rng.randrange(9))
-    return row | {"preferred_skills": rng.choice([",", "; ", " • ", "·", "\r\n"]).join(listed) or None}
+    separator = rng.choice([",", "; ", " • ", "·", "\r\n"])
+    return row | {"preferred_skills": separator.join(listed) or None}
 
 
 def _changes(rng):
@@ -73,7 +79,7 @@ def _changes(rng):
         made = JULY + datetime.timedelta(hours=12 * rng.randrange(45))
         sent = made + datetime.timedelta(hours=rng.choice([0, 0, 24, 25, 400]))
         kind = rng.choice(["new", "new", "edit", "edit", "withdraw", "WITHDRAW"])
-        head = {"change_id": number - 5, "change_kind": kind, "changed_at": made, "published_at": sent}
+        head = dict(change_id=number - 5, change_kind=kind, changed_at=made, published_at=sent)
         steady = {"business_title": "Clerk", "salary_range_from": None} if number % 3 == 0 else {}
         changes.append(head | _posting(rng) | steady)
     return changes + rng.choices(changes, k=40)
@@ -82,11 +88,11 @@ def _changes(rng):
 def _csv_file(rng):
     header = list(EXPORT_HEADER)
     rng.shuffle(header)
-    extras = ["Bonus ($)", "BONUS", "Réf. #", "a.b`c", "???", "job/id", "To Apply", "Salary Band", ""]
-    header = header[rng.randrange(2) :] + rng.sample(extras, rng.randrange(3))
+    header = header[rng.randrange(2) :] + rng.sample([*NEW_HEADERS, ""], rng.randrange(3))
     text = io.StringIO()
     quoting = rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
-    writer = csv.writer(text, lineterminator=rng.choice(["\n", "\r\n", "\r", "\n\n"]), quoting=quoting)
+    line_end = rng.choice(["\n", "\r\n", "\r", "\n\n"])
+    writer = csv.writer(text, lineterminator=line_end, quoting=quoting)
     writer.writerow(header)
     for _ in range(rng.randrange(5)):
         row = _posting(rng)
@@ -109,8 +115,8 @@ def _reviews(rng):
     levels = ["PhD", "Master", "Bachelor", "Unspecified", "unsure", "phd", None]
     texts = [*CHOICES["minimum_qual_requirements"], *BLANKS]
     return [
-        (number, "7", rng.choice(texts), rng.choice(levels), JULY - datetime.timedelta(days=5 * number))
-        for number in range(150)
+        (n, "7", rng.choice(texts), rng.choice(levels), JULY - datetime.timedelta(days=5 * n))
+        for n in range(150)
     ]
 
 
@@ -121,7 +127,7 @@ def write_awkward_tables(folder, seed=0):
         "postings": postings + rng.choices(postings, k=60) + [{}],
         "posting_changes": _changes(rng),
         "posting_snapshots": [
-            row | {"process_date": rng.choice([*CHOICES["process_date"], "soon"])}
+            row | {"process_date": rng.choice([*NIGHTS, "soon"])}
             for row in rng.choices(postings[:80], k=500)
         ],
         "posting_files": _files(rng),

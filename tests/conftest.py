@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from tests.awkward import write_awkward_tables, write_empty_tables
 from vacantia.session import create_session
 
 
@@ -12,6 +13,8 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "4g",
+        # The tables are tiny, so the optimising compiler costs more time than it wins.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         # Far from UTC and with daylight saving, so that any reliance on the zone shows.
@@ -27,6 +30,26 @@ def data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("awkward"))
+    write_awkward_tables(folder)
+    return folder
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("empty"))
+    write_empty_tables(folder)
+    return folder
+
+
+@pytest.fixture(scope="module", params=["data_dir", "awkward_dir", "empty_dir"])
+def tables(request):
+    """Each of the three folders of tables in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def setting(spark):
     """Change session settings for one test."""

@@ -85,9 +85,9 @@ def database(data_dir):
     return connection
 
 
-def assert_matches_sql(result, sql, data_dir):
+def assert_matches_sql(columns, rows, sql, data_dir):
     """A result has the column names, types and rows of a DuckDB statement."""
     expected = database(data_dir).sql(sql).to_arrow_table()
-    types = [(field.name, field.dataType.simpleString()) for field in from_arrow_schema(expected.schema, True)]
-    assert result.dtypes == types
-    assert_same_rows(tuples(result), [tuple(row.values()) for row in expected.to_pylist()])
+    schema = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)
+    assert columns == [(field.name, field.dataType.simpleString()) for field in schema]
+    assert_same_rows(rows, [tuple(row.values()) for row in expected.to_pylist()])

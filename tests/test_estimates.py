@@ -14,7 +14,9 @@ def exact(data_dir, sql):
     return database(data_dir).sql(expand(sql)).fetchall()
 
 
-def assert_counts_close(found, expected):
+def assert_counts_close(estimated, counted):
+    """Rows of a key, an exact row count and a number of distinct values agree."""
+    found, expected = ({row[:-2]: row[-2:] for row in rows} for rows in (estimated, counted))
     assert found.keys() == expected.keys()
     for key, (rows, distinct) in expected.items():
         assert found[key][0] == rows
@@ -24,7 +26,7 @@ def assert_counts_close(found, expected):
 def test_column_cardinality(spark, data_dir):
     found = tuples(sketches.approx_column_cardinality_query(spark, data_dir))
     sql = "SELECT column_name, count(*), count(DISTINCT [value]) FROM {{raw_values}} GROUP BY 1"
-    assert_counts_close(*({row[0]: row[1:] for row in rows} for rows in (found, exact(data_dir, sql))))
+    assert_counts_close(found, exact(data_dir, sql))
 
 
 def test_null_empty_and_long_texts_are_values_of_their_own(spark):
@@ -38,10 +40,10 @@ def test_distinct_jobs_per_month_year_and_overall(spark, data_dir):
     found = tuples(sketches.approx_distinct_jobs_query(spark, data_dir))
     sql = """
         SELECT agency, period, count(*), count(DISTINCT job_id)
-        FROM (SELECT *, unnest([strftime(posting_date, '%Y-%m'), posting_year::TEXT, 'all']) AS period
+        FROM (SELECT *, unnest([left(posting_date::TEXT, 7), posting_year::TEXT, 'all']) AS period
               FROM {{prepared postings}} WHERE job_id IS NOT NULL AND posting_date IS NOT NULL)
         GROUP BY ALL"""
-    assert_counts_close(*({row[:2]: row[2:] for row in rows} for rows in (found, exact(data_dir, sql))))
+    assert_counts_close(found, exact(data_dir, sql))
 
 
 def test_salary_quantiles(spark, data_dir):
@@ -90,12 +92,15 @@ def test_every_job_with_a_comparable_one_is_found(spark, data_dir):
         WITH jobs AS (SELECT * FROM {{prepared postings}} WHERE job_id || agency IS NOT NULL),
         members AS (
             SELECT *, count(*) OVER (PARTITION BY job_id, agency) AS size
-            FROM (SELECT DISTINCT job_id, agency, skill FROM {{listed_skills jobs}}) QUALIFY size >= 4
+            FROM (SELECT DISTINCT job_id, agency, skill FROM {{listed_skills jobs}})
+            QUALIFY size >= 4
         )
-        SELECT a.job_id, a.agency, b.job_id, b.agency, count(*) / (a.size + b.size - count(*)) AS share
+        SELECT a.job_id, a.agency, b.job_id, b.agency,
+               count(*) / (a.size + b.size - count(*)) AS share
         FROM members a JOIN members b ON a.skill = b.skill AND a.agency <> b.agency
         GROUP BY 1, 2, 3, 4, a.size, b.size HAVING share >= 0.6"""
     matches = set(exact(data_dir, sql))
-    found = tuples(skills.similar_jobs_by_skills_query(spark, data_dir).drop("salary", "match_salary"))
+    result = skills.similar_jobs_by_skills_query(spark, data_dir)
+    found = tuples(result.drop("salary", "match_salary"))
     assert set(found) <= matches
     assert sorted(row[:2] for row in found) == sorted({row[:2] for row in matches})

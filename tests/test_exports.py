@@ -10,7 +10,7 @@ from vacantia import cli
 from vacantia.plans import curation, daily, reports
 from vacantia.schema import EXPORT_HEADER, HeaderError
 from vacantia.sources.csv_export import read_export
-from vacantia.sources.folders import OverlapError
+from vacantia.sources.folders import UnsafeOutputError
 from vacantia.sources.parquet import VerificationError, write_table
 
 RUN_DATE = datetime.date(2025, 6, 30)
@@ -94,10 +94,18 @@ def test_files_with_different_headers_leave_the_old_table_alone(spark, tmp_path)
 
 
 def test_the_input_is_never_overwritten(spark, tmp_path):
-    with pytest.raises(OverlapError):
+    with pytest.raises(UnsafeOutputError):
         curation.curate_export(spark, write_export(tmp_path / "in"), str(tmp_path))
 
 
+@pytest.mark.parametrize("target", [".", "notes.txt"])
+def test_only_a_parquet_table_is_ever_replaced(spark, tmp_path, target):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(UnsafeOutputError):
+        write_table(spark.range(3), str(tmp_path / target))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_a_table_with_the_wrong_row_count_is_reported(spark, tmp_path):
     with pytest.raises(VerificationError, match="3 rows instead of 4"):
         write_table(spark.range(3), str(tmp_path / "out"), expected_rows=4)
@@ -176,5 +184,5 @@ def test_a_stopped_daily_run_shows_nothing_and_a_restart_finishes_it(spark, tmp_
 def test_the_command_line_reports_success_and_unusable_input(spark, tmp_path, capsys):
     assert cli.main(["curate", write_export(tmp_path / "in"), str(tmp_path / "out")]) == 0
     assert "Rows written and read back: 2" in capsys.readouterr().out
-    assert cli.main(["profile", write_export(tmp_path / "bad", header=["Job ID"])]) == 1
+    assert cli.main(["kpis", write_export(tmp_path / "bad", header=["Job ID"])]) == 1
     assert "lacks required columns" in capsys.readouterr().err

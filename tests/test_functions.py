@@ -32,12 +32,17 @@ CASES = {
         "7.": 7.0,
         "1.7e308": 1.7e308,
     }
-    | dict.fromkeys([None, "", "TBD", "50K", "12d", "0x1p3", "NaN", "Infinity", "1e999", "1 2", "٣"]),
-    to_date: dict.fromkeys(
-        ["2021-03-04", "2021-3-4", "2021-03-04T23:06:07.000", " 2021-03-04 (revised)", "2021-03-045"],
-        MARCH_4,
-    )
-    | dict.fromkeys([None, "", "2021-02-30", "03/04/2021", "0000-01-01", "\t2021-03-04", "2021-03"]),
+    | dict.fromkeys([None, "", "TBD", "50K", "12d", "0x1p3", "1 2", "٣"])
+    | dict.fromkeys(["NaN", "Infinity", "1e999"]),
+    to_date: {
+        "2021-03-04": MARCH_4,
+        "2021-3-4": MARCH_4,
+        "2021-03-04T23:06:07.000": MARCH_4,
+        " 2021-03-04 (revised)": MARCH_4,
+        "2021-03-045": MARCH_4,
+        "2021-03": None,
+    }
+    | dict.fromkeys([None, "", "2021-02-30", "03/04/2021", "0000-01-01", "\t2021-03-04"]),
     to_count: {"5": 5, "3 posts": 3, "1.5": 15, "-4": 4, "0" * 30 + "7": 7, "2147483647": 2**31 - 1}
     | dict.fromkeys([None, "", "n/a", "2147483648", "٣"]),
     to_full_time: {"F": 1, "f": 1, "P": 0, "p": 0} | dict.fromkeys([None, " F", "X", "Full-Time"]),

@@ -16,7 +16,10 @@ EXPORT = [
 DELIVERIES = [
     [change(2, "edit", 5, pay=50, job_category="Trades"), change(3, "withdraw", 5, job_id="3")],
     [change(1, "edit", 5, pay=99, job_category="Care"), change(9, "new", 1, job_id=None)],
-    [change(4, "edit", 4, job_id="3", pay=1), change(5, "new", 0, job_id="4", job_category="Trades")],
+    [
+        change(4, "edit", 4, job_id="3", pay=1),
+        change(5, "new", 0, job_id="4", job_category="Trades"),
+    ],
 ]
 FINAL_STATS = [("Care", 2, 2, 30.0, 20.0, 40.0, -2), ("Trades", 2, 1, 50.0, 50.0, 50.0, 2)]
 

@@ -102,4 +102,4 @@ def test_accepted_and_quarantined_rows_are_exactly_the_input(spark, tmp_path):
     both = result.accepted.union(result.quarantined.drop("reasons"))
     assert_same_rows(tuples(both), tuples(postings))
     failed = {"closes_before_posted": 1, "bad_positions": 1}
-    assert dict(tuples(result.failures)) == dict.fromkeys(quality.CHECKS, 0) | failed
+    assert result.failures == dict.fromkeys(quality.CHECKS, 0) | failed

@@ -11,20 +11,12 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from tests.awkward import write_awkward_tables
 from tests.helpers import assert_same_rows, database, frame, posting, tuples
 from vacantia.models import bands, classifiers, clusters, effects, forecast, salary, synonyms
 from vacantia.sources.tables import read_postings, read_table
 from vacantia.statements import expand
 
 
-@pytest.fixture(scope="module")
-def awkward(tmp_path_factory):
-    folder = tmp_path_factory.mktemp("awkward")
-    write_awkward_tables(folder)
-    return str(folder)
-
-
 def paid(data_dir, columns):
     return database(data_dir).sql(expand(f"SELECT {columns} FROM {{{{paid}}}}")).fetchall()
 
@@ -41,8 +33,8 @@ def direct_bands(amounts):
     return [(n, len(g), g[0], statistics.median_low(g), g[-1]) for n, g in enumerate(groups, 1)]
 
 
-def test_bands_equal_the_direct_iteration(spark, data_dir, awkward):
-    for folder in (data_dir, awkward):
+def test_bands_equal_the_direct_iteration(spark, data_dir, awkward_dir):
+    for folder in (data_dir, awkward_dir):
         expected = direct_bands([pay for (pay,) in paid(folder, "pay")])
         assert tuples(bands.fitted_salary_bands_query(spark, folder)) == expected
 
@@ -63,11 +55,12 @@ def direct_adjustment(rows):
     own = np.linalg.solve(gram, design.T @ (pay - pay.mean()))[: len(sides[0])]
     adjusted = pay.mean() + own - (marks[0] @ own).mean()
     counts = marks[0].sum(axis=0)
-    return list(zip(sides[0], counts.tolist(), (pay @ marks[0] / counts).tolist(), adjusted.tolist()))
+    means = pay @ marks[0] / counts
+    return list(zip(sides[0], counts.tolist(), means.tolist(), adjusted.tolist()))
 
 
-def test_agency_effects_equal_the_direct_solution(spark, data_dir, awkward):
-    for folder in (data_dir, awkward):
+def test_agency_effects_equal_the_direct_solution(spark, data_dir, awkward_dir):
+    for folder in (data_dir, awkward_dir):
         expected = direct_adjustment(paid(folder, "agency, civil_service_title, pay"))
         assert_same_rows(tuples(effects.adjusted_agency_pay_query(spark, folder)), expected)
 
@@ -102,7 +95,8 @@ def test_category_classifier_is_accurate_on_the_last_year(spark, data_dir):
 
 
 def test_degree_classifier_beats_the_rules(spark, data_dir):
-    result = classifiers.degree_classifier(read_table(spark, data_dir, "degree_reviews")).test_result
+    reviews = read_table(spark, data_dir, "degree_reviews")
+    result = classifiers.degree_classifier(reviews).test_result
     assert result.accuracy > 0.9 > result.rule_accuracy
 
 
@@ -121,16 +115,16 @@ def test_the_last_year_is_held_out_and_never_learned(spark):
     assert tuples(untrained, "predicted_category") == [(None,), (None,)]
 
 
-def test_models_answer_for_every_awkward_row(spark, awkward):
-    rows = read_postings(spark, awkward).count()
+def test_models_answer_for_every_awkward_row(spark, awkward_dir):
+    rows = read_postings(spark, awkward_dir).count()
     usable = {
         salary.salary_model_query: "predicted_salary > 0 AND predicted_salary < double('inf')",
         classifiers.category_classifier_query: "predicted_category != 'Unspecified'",
         clusters.role_clusters_query: "cluster_id BETWEEN 0 AND 19",
     }
     for query, condition in usable.items():
-        assert query(spark, awkward).where(condition).count() == rows
-    levels = classifiers.degree_classifier_query(spark, awkward)
+        assert query(spark, awkward_dir).where(condition).count() == rows
+    levels = classifiers.degree_classifier_query(spark, awkward_dir)
     assert levels.where("predicted_level IS NOT NULL").count() == 150
 
 
@@ -186,7 +180,8 @@ def test_synonyms_join_wordings_versions_and_misspellings_but_not_lookalikes(spa
     rows += [posting(90, job_category="Tourism", preferred_skills="resort writing")]
     postings = frame(spark, "postings", rows)
     found = tuples(synonyms.skill_synonyms(postings), "skill", "canonical_skill", "relation")
-    assert {row[0]: row[1:] for row in found} == office | {"resort writing": ("resort writing", "same")}
+    lookalike = {"resort writing": ("resort writing", "same")}
+    assert {row[0]: row[1:] for row in found} == office | lookalike
     assert tuples(synonyms.top_paid_skill_groups(postings, min_mentions=3)) == [
         ("ledgerpro", 40, 3, 3, 1),
         ("report writing", 16, 25, 5, 2),

@@ -10,7 +10,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.awkward import write_awkward_tables
 from tests.helpers import assert_same_rows, frame, tuples
 from vacantia.operators import quantiles
 from vacantia.operators.cooccurrence import frequent_pairs
@@ -41,9 +40,8 @@ def test_blocks_give_the_same_answers_as_plain_windows(spark, rng):
         assert_same_rows(tuples(compute(blocked)), tuples(compute(plain)))
 
 
-def test_splitting_hot_postings_does_not_change_their_history(spark, tmp_path):
-    write_awkward_tables(tmp_path)
-    changes = read_table(spark, str(tmp_path), "posting_changes")
+def test_splitting_hot_postings_does_not_change_their_history(spark, awkward_dir):
+    changes = read_table(spark, awkward_dir, "posting_changes")
     split = posting_history(changes, rows_per_task=4)
     assert_same_rows(tuples(split), tuples(posting_history(changes)))
 
@@ -69,7 +67,8 @@ def test_components_follow_long_shuffled_chains_and_stars(spark, rng):
         merged = families[one] | families[other]
         families |= dict.fromkeys(merged, merged)
     expected = [(node, min(family)) for node, family in families.items() if node != min(family)]
-    assert_same_rows(tuples(connected_components(frame(spark, "a string, b string", links))), expected)
+    table = frame(spark, "a string, b string", links)
+    assert_same_rows(tuples(connected_components(table)), expected)
 
 
 def test_page_rank_equals_the_matrix_iteration(spark, rng):
@@ -119,7 +118,8 @@ def test_every_text_finds_its_commonest_neighbour(spark, rng):
     counts |= {long_text: 2, long_text[:-1]: 1}
     expected = []
     for text, count in counts.items():
-        commoner = [(-n, other) for other, n in counts.items() if n > count and one_edit_apart(text, other)]
+        neighbours = (other for other in counts if one_edit_apart(text, other))
+        commoner = [(-counts[other], other) for other in neighbours if counts[other] > count]
         if commoner:
             expected.append((text, min(commoner)[1], count, -min(commoner)[0]))
     table = frame(spark, "text string, count bigint", list(counts.items()))
@@ -153,7 +153,8 @@ def test_exactly_the_owners_with_a_match_are_matched(spark, rng, short):
     sets = {}
     for number in range(160):
         kept = {element for element in rng.choice(templates) if rng.random() < 0.85}
-        sets[str(number % 120), rng.choice("AAAB")] = kept | {*rng.sample(range(60), rng.randrange(3))}
+        added = set(rng.sample(range(60), rng.randrange(3)))
+        sets[str(number % 120), rng.choice("AAAB")] = kept | added
     sets = {owner: elements for owner, elements in sets.items() if elements}
     matches = {
         (one, other): len(sets[one] & sets[other]) / len(sets[one] | sets[other])

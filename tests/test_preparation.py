@@ -26,6 +26,13 @@ def test_rates_become_annual_midpoints(spark):
     assert [pay for (pay,) in tuples(annual, "salary_mid_annual")] == [60e3, 52e3, 39e3, 150, None]
 
 
+def test_callers_can_name_further_date_formats(spark):
+    rows = frame(spark, "posting_date string", [("2024-3-4",), ("03/04/2024",), ("soon",)])
+    day = datetime.date(2024, 3, 4)
+    parsed = cleaning.parse_dates(rows, other_formats=["MM/dd/yyyy"])
+    assert tuples(parsed) == [(day,), (day,), (None,)]
+
+
 def test_cleaning_twice_equals_cleaning_once(spark, data_dir):
     once = cleaning.clean_labels(read_postings(spark, data_dir))
     assert cleaning.clean_labels(once).exceptAll(once).isEmpty()

@@ -1,12 +1,12 @@
 """Every query that has a DuckDB statement returns what the statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 import vacantia
-from tests.awkward import write_awkward_tables, write_empty_tables
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, tuples
 from vacantia.catalog import batch_queries
 from vacantia.statements import statement
 
@@ -14,21 +14,25 @@ QUERIES = batch_queries()
 STATED = {path.stem for path in Path(vacantia.__file__).parent.glob("*/sql/*.sql")} & {*QUERIES}
 
 
-@pytest.fixture(scope="module", params=["realistic", "awkward", "empty"])
-def tables(request, tmp_path_factory, data_dir):
-    if request.param == "realistic":
-        return data_dir
-    folder = str(tmp_path_factory.mktemp(request.param))
-    {"awkward": write_awkward_tables, "empty": write_empty_tables}[request.param](folder)
-    return folder
+@pytest.fixture(scope="module")
+def results(request, spark, tables):
+    """The selected queries' results. They are too small to fill the cores one at a time."""
+
+    def run(name):
+        result = QUERIES[name](spark, tables)
+        return result.dtypes, tuples(result)
+
+    tests = (test for test in request.session.items if "results" in test.fixturenames)
+    selected = sorted({test.callspec.params["name"] for test in tests})
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in selected}
 
 
 @pytest.mark.parametrize("name", sorted(STATED))
-def test_query_matches_its_statement(spark, tables, name):
-    assert_matches_sql(QUERIES[name](spark, tables), statement(name), tables)
+def test_query_matches_its_statement(results, tables, name):
+    assert_matches_sql(*results[name].result(), statement(name), tables)
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATED - {"approx_column_cardinality"}))
-def test_query_without_a_statement_survives_empty_tables(spark, tmp_path, name):
-    write_empty_tables(tmp_path)
-    assert QUERIES[name](spark, str(tmp_path)).collect() == []
+def test_query_without_a_statement_survives_empty_tables(spark, empty_dir, name):
+    assert QUERIES[name](spark, empty_dir).collect() == []

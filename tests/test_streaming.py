@@ -6,7 +6,6 @@ import random
 import pyarrow.parquet as pq
 import pytest
 
-from tests.awkward import write_awkward_tables
 from tests.helpers import arrow_table, assert_same_rows, change, posting, tuples
 from vacantia.cli import STREAMS
 from vacantia.plans import curation, kpis, reports
@@ -43,17 +42,10 @@ def few_state_stores(setting):
     setting("spark.sql.shuffle.partitions", "2")
 
 
-@pytest.fixture(scope="module")
-def awkward(tmp_path_factory):
-    folder = tmp_path_factory.mktemp("awkward")
-    write_awkward_tables(folder)
-    return folder
-
-
 @pytest.mark.parametrize("name", STREAMS)
-def test_order_batches_and_replays_do_not_matter(spark, tmp_path, awkward, name):
+def test_order_batches_and_replays_do_not_matter(spark, tmp_path, awkward_dir, name):
     kind, table = STREAMS[name]
-    rows = pq.read_table(awkward / f"{table}.parquet").to_pylist()
+    rows = pq.read_table(f"{awkward_dir}/{table}.parquet").to_pylist()
     at_once = tuples(Feed(spark, tmp_path / "whole", table, kind).deliver(*rows))
     random.Random(1).shuffle(rows)
     feed = Feed(spark, tmp_path / "parts", table, kind)
@@ -64,9 +56,9 @@ def test_order_batches_and_replays_do_not_matter(spark, tmp_path, awkward, name)
     assert_same_rows(tuples(feed.deliver(*rows[200:])), at_once)
 
 
-def test_streams_agree_with_their_batch_jobs(spark, tmp_path, awkward):
-    rows = pq.read_table(awkward / "postings.parquet").to_pylist()
-    export = read_postings(spark, str(awkward))
+def test_streams_agree_with_their_batch_jobs(spark, tmp_path, awkward_dir):
+    rows = pq.read_table(f"{awkward_dir}/postings.parquet").to_pylist()
+    export = read_postings(spark, awkward_dir)
     curated = Feed(spark, tmp_path / "a", "postings", postings.Curation).deliver(*rows)
     assert_same_rows(tuples(curated), tuples(curation.curate(export).drop("days_since_posted")))
     summary = Feed(spark, tmp_path / "b", "postings", postings.CategoryPay).deliver(*rows)
@@ -92,7 +84,7 @@ def test_a_late_edit_does_not_revive_a_withdrawn_posting(spark, tmp_path):
 def test_a_late_change_cancels_one_alert_and_raises_another(spark, tmp_path):
     feed = Feed(spark, tmp_path, "posting_changes", changes.PayChangeAlerts, rows_per_task=3)
     shown = ("previous_change_id", "change_id")
-    first = [change(1, "new", 0, pay=100), change(3, "edit", 2, pay=120), change(5, "edit", 4, pay=121)]
+    first = [change(n, "edit", n - 1, pay=pay) for n, pay in {1: 100, 3: 120, 5: 121}.items()]
     assert tuples(feed.deliver(*first), *shown) == [(1, 3)]
     alerts = feed.deliver(change(2, "edit", 1, pay=110), change(4, "edit", 3, pay=109), first[1])
     assert tuples(alerts, *shown) == [(4, 5)]

@@ -39,7 +39,7 @@ def _show(title: str, table: DataFrame, rows: int = 20) -> None:
 
 def profile(spark: SparkSession, export_folder: str) -> None:
     """Print the shape, gaps and first rows of a CSV export."""
-    export = read_export(spark, export_folder)
+    export = read_export(spark, export_folder, required=())
     result = profiles.profile_export(export)
     _show("Columns", result.columns, len(export.columns))
     _show("Preview", result.preview)
@@ -48,7 +48,6 @@ def profile(spark: SparkSession, export_folder: str) -> None:
 def kpis(spark: SparkSession, export_folder: str) -> None:
     """Print the answers to the six hiring and pay questions about a CSV export."""
     report = reports.report_on_export(spark, export_folder)
-    print(f"Rows with valid pay: {report.valid_pay_rows}")
     for name, table in report.tables.items():
         _show(name, table)
 
@@ -63,7 +62,7 @@ def validate(spark: SparkSession, export_folder: str, output_folder: str) -> Non
     """Split a CSV export into accepted and quarantined rows."""
     folders.check_apart(spark, export_folder, output_folder)
     result = quality.validate_postings(read_export(spark, export_folder), output_folder)
-    _show("Failures", result.failures)
+    _show("Quarantined", result.quarantined.select("agency", "business_title", "reasons"))
 
 
 def daily_run(
@@ -152,7 +151,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         with explaining_header_drift():
             command(create_session(master), **arguments)
-    except (HeaderError, VerificationError, folders.OverlapError) as error:
+    except (HeaderError, VerificationError, folders.UnsafeOutputError) as error:
         print(error, file=sys.stderr)
         return 1
     return 0

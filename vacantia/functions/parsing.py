@@ -1,6 +1,7 @@
 """Read typed values from dirty text. Unreadable text gives null, with ANSI mode on or off."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,9 +19,13 @@ def to_money(text: Column | str) -> Column:
     return F.nanvl(amount % math.inf, F.lit(None))
 
 
-def to_date(text: Column | str) -> Column:
-    """The year-month-day that a text starts with; a time or remark after it is ignored."""
-    return F.regexp_extract(text, _LEADING_DATE, 1).try_cast("date")
+def to_date(text: Column | str, other_formats: Sequence[str] = ()) -> Column:
+    """The year-month-day that a text starts with; a time or remark after it is ignored.
+
+    Failing that, the ``other_formats``, such as ``MM/dd/yyyy``, are tried in turn.
+    """
+    leading = F.regexp_extract(text, _LEADING_DATE, 1).try_cast("date")
+    return F.coalesce(leading, *(F.try_to_date(text, pattern) for pattern in other_formats))
 
 
 def to_count(text: Column | str) -> Column:

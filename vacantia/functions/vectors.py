@@ -15,7 +15,9 @@ from vacantia.functions.skills import SEPARATORS
 _SPARSE = 0
 
 
-def word_counts(text: Column | str, dimensions: int, pairs: bool = False, opening: int = 1) -> Column:
+def word_counts(
+    text: Column | str, dimensions: int, pairs: bool = False, opening: int = 1
+) -> Column:
     """Count the lower-cased words of a whole text by hash, so that no vocabulary is gathered.
 
     ``pairs`` counts each word together with the one before it. The first word weighs ``opening``,
@@ -38,7 +40,8 @@ def word_counts(text: Column | str, dimensions: int, pairs: bool = False, openin
         places = np.arange(len(rows)) - rows.searchsorted(np.arange(len(texts)))[rows]
         if pairs:
             terms = terms + np.where(places > 0, np.roll(terms, 1) >> 8, 0)
-        repeated = np.repeat(rows * dimensions + terms % dimensions, np.maximum(opening - places, 1))
+        weights = np.maximum(opening - places, 1)
+        repeated = np.repeat(rows * dimensions + terms % dimensions, weights)
         cells, counts = np.unique(repeated, return_counts=True)
 
         starts = cells.searchsorted(np.arange(len(texts) + 1) * dimensions).astype(np.int32)

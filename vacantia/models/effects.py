@@ -102,8 +102,8 @@ def adjusted_agency_pay(postings: DataFrame, max_local_cells: int = MAX_LOCAL_CE
         .join(solve(equations), agency_node == F.col("node"))
     )
     mean_effect = agencies.selectExpr("sum(effect * posting_count) / sum(posting_count)").scalar()
-    adjusted = mean + F.col("effect") - mean_effect
-    return agencies.select("agency", "posting_count", "avg_salary", adjusted.alias("adjusted_salary"))
+    adjusted = (mean + F.col("effect") - mean_effect).alias("adjusted_salary")
+    return agencies.select("agency", "posting_count", "avg_salary", adjusted)
 
 
 def adjusted_agency_pay_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,7 +49,7 @@ def hiring_forecast(postings: DataFrame, horizon: int = HORIZON) -> DataFrame:
         return f"sum(if(step = {step}, count, 0))"
 
     outcomes = ", ".join(
-        f"({step} AS ahead, {count_at(step)} AS actual_count, {count_at(step - 12)} AS baseline_count)"
+        f"({step} AS ahead, {count_at(step)} AS actual, {count_at(step - 12)} AS baseline)"
         for step in range(1, horizon + 1)
     )
     categories = months.groupBy("job_category", "origin").agg(
@@ -65,8 +65,8 @@ def hiring_forecast(postings: DataFrame, horizon: int = HORIZON) -> DataFrame:
         .selectExpr(
             "job_category",
             "add_months(origin, ahead) AS month_start",
-            "actual_count",
-            "baseline_count",
+            "actual AS actual_count",
+            "baseline AS baseline_count",
             f"if({expected} > ln(2), {expected}, 0) AS forecast_count",
         )
     )

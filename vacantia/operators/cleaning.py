@@ -1,6 +1,6 @@
 """Cleaning steps. Each is one lazy projection, and only the pay filter drops rows."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +19,9 @@ from vacantia.schema import (
 )
 
 
-def _convert(rows: DataFrame, columns: Iterable[str], rule: Callable[[Column], Column]):
+def _convert(
+    rows: DataFrame, columns: Iterable[str], rule: Callable[[Column], Column]
+) -> DataFrame:
     converted = {column: rule(named(column)) for column in columns}
     return rows.withColumns(converted) if converted else rows
 
@@ -46,9 +48,12 @@ def parse_money(rows: DataFrame, columns: Iterable[str] = SALARY_BOUNDS) -> Data
     return _convert(rows, columns, to_money)
 
 
-def parse_dates(rows: DataFrame, columns: Iterable[str] = DATE_COLUMNS) -> DataFrame:
+def parse_dates(
+    rows: DataFrame, columns: Iterable[str] = DATE_COLUMNS, other_formats: Sequence[str] = ()
+) -> DataFrame:
     """Turn date or timestamp text into dates, skipping columns that the input lacks."""
-    return _convert(rows, (column for column in columns if column in rows.columns), to_date)
+    present = [column for column in columns if column in rows.columns]
+    return _convert(rows, present, lambda text: to_date(text, other_formats))
 
 
 def parse_positions(rows: DataFrame) -> DataFrame:

@@ -56,9 +56,8 @@ def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     ``links`` holds each undirected edge once, as its two nodes and a positive weight. Returns
     ``node``, its ``degree`` and its ``score``; the scores add up to 1.
     """
-    arcs = stage(
-        links.toDF("a", "b", "weight").selectExpr("stack(2, a, b, b, a) AS (node, target)", "weight")
-    )
+    both_ways = "stack(2, a, b, b, a) AS (node, target)"
+    arcs = stage(links.toDF("a", "b", "weight").selectExpr(both_ways, "weight"))
     edges = (F.count("*").alias("degree"), F.sum("weight").alias("strength"))
     nodes, graph = stage_measured(
         arcs.groupBy("node").agg(*edges), nodes=F.count("*"), widest=F.max("degree")

@@ -38,7 +38,8 @@ def _by_automaton(texts: DataFrame, phrases: list[str]) -> DataFrame:
 
     @F.arrow_udf("array<string>")
     def search(batch: pa.Array) -> pa.Array:
-        return pa.array([list(occurring(text)) for text in batch.to_pylist()], pa.list_(pa.string()))
+        found = [list(occurring(text)) for text in batch.to_pylist()]
+        return pa.array(found, pa.list_(pa.string()))
 
     return texts.withColumn("phrase", F.explode(search("text"))).drop("text")
 

@@ -35,7 +35,7 @@ def _share_of(size: str, threshold: Fraction) -> str:
 
 
 def _short_matches(sets: DataFrame, threshold: Fraction, short: int) -> DataFrame:
-    """Each short ``set`` with its lowest and highest short match as ``other``, and ``similarity``."""
+    """The ``similarity`` of each short ``set`` to its lowest and highest match, ``other``."""
     over, under = threshold.as_integer_ratio()
     most_spare = short - math.ceil(threshold * short)
     subset = " ^ ".join(f"if(getbit(mask, {i}) = 1, elements[{i}], 0)" for i in range(short))
@@ -112,7 +112,8 @@ def _long_matches(elements: DataFrame, threshold: Fraction, short: int) -> DataF
         join_summary(sets, firsts, ["group", "content"]).select("set", "first", "content.size"),
         shortest_long=F.expr(f"min(if(size > {short}, size, null))"),
     )
-    searched = sets.where(f"set = first AND size >= {math.ceil(threshold * measured['shortest_long'])}")
+    smallest_partner = math.ceil(threshold * measured["shortest_long"])
+    searched = sets.where(f"set = first AND size >= {smallest_partner}")
     elements = stage(elements.join(searched.drop("first"), "set"))
 
     prefixes = stage(_prefixes(elements, threshold))
@@ -172,7 +173,7 @@ def match_across_groups(
     pairs = _short_matches(sets.where(size <= short).select("set", "elements"), threshold, short)
     if measured["long_sets"]:
         sizable = sets.where(size >= math.ceil(threshold * (short + 1)))
-        elements = members.join(sizable, owner).select("set", F.col(group).alias("group"), "element")
+        elements = members.join(sizable, owner).selectExpr("set", f"{group} AS group", "element")
         pairs = pairs.unionByName(_long_matches(elements, threshold, short))
 
     best = (

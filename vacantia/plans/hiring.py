@@ -73,7 +73,8 @@ def open_positions_timeline(postings: DataFrame) -> DataFrame:
 
 def internal_external_gap(postings: DataFrame) -> DataFrame:
     """Per agency, which jobs reach staff, the public or both, how much later and at what pay."""
-    listings = postings.where("job_id IS NOT NULL AND trim(posting_type) IN ('Internal', 'External')")
+    listings = postings.where("job_id IS NOT NULL")
+    listings = listings.where("trim(posting_type) IN ('Internal', 'External')")
     rows = prepare(listings, "agency", "job_id", "posting_type", "posting_date", PAY)
     per_side = []
     for side in ("internal", "external"):

@@ -90,12 +90,12 @@ def degree_salary_correlation(postings: DataFrame) -> DataFrame:
     )
     weights = {name: F.col(name) for name in tallies} | {"pay": F.expr(f"rows * {PAY}")}
 
-    def mean_rank(step: int) -> str:
+    def rank_gap(step: int) -> str:
         below = "".join(f"total_step_{lower} + " for lower in range(1, step))
-        return f"{below}total_step_{step} / 2"
+        return f"{below}total_step_{step} / 2 - total_rows / 2"
 
     mean_step = " + ".join(f"{step} * total_step_{step} / total_rows" for step in steps)
-    per_step = ", ".join(f"{step}, step_{step}, {mean_rank(step)} - total_rows / 2" for step in steps)
+    per_step = ", ".join(f"{step}, step_{step}, {rank_gap(step)}" for step in steps)
     cells = cumulative(amounts, ["job_category"], PAY, **weights).selectExpr(
         "job_category",
         PAY,
@@ -158,17 +158,17 @@ def rolling_agency_salary(postings: DataFrame, days: int = RECENT_DAYS) -> DataF
     Postings with the same span are summed first, and only those sums are copied to each month.
     """
     paid = keep_valid_pay(prepare(postings, "agency", "posting_date", PAY))
-    spans = paid.groupBy(
-        "agency",
-        F.trunc("posting_date", "month").alias("first_month"),
-        F.add_months(F.trunc(F.date_add("posting_date", days + 1), "month"), -1).alias("last_month"),
-    ).agg(F.count("*").alias("rows"), F.sum(PAY).alias("pay_sum"), F.max(PAY).alias("highest"))
-    months = "if(first_month <= last_month, sequence(first_month, last_month, INTERVAL 1 MONTH), null)"
+    first_month = F.trunc("posting_date", "month")
+    expiry_month = F.trunc(F.date_add("posting_date", days + 1), "month")
+    months = F.months_between(expiry_month, first_month).cast("int").alias("months")
+    spans = paid.groupBy("agency", first_month.alias("first_month"), months).agg(
+        F.count("*").alias("rows"), F.sum(PAY).alias("pay_sum"), F.max(PAY).alias("highest")
+    )
     windows = (
-        spans.withColumn("month", F.expr(f"explode({months})"))
-        .groupBy("agency", F.last_day("month").alias("month_end"))
+        spans.withColumn("age", F.expr("explode(array_remove(sequence(0, months), months))"))
+        .groupBy("agency", F.last_day(F.add_months("first_month", "age")).alias("month_end"))
         .agg(
-            F.expr("bool_or(month = first_month) AS posted"),
+            F.expr("bool_or(age = 0) AS posted"),
             F.sum("rows").alias("posting_count"),
             F.expr("sum(pay_sum) / sum(rows) AS avg_salary"),
             F.max("highest").alias("max_salary"),

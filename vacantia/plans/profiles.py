@@ -1,5 +1,6 @@
 """What the raw export looks like before any cleaning."""
 
+import logging
 from fractions import Fraction
 from typing import NamedTuple
 
@@ -13,6 +14,8 @@ from vacantia.sources.parquet import write_table
 from vacantia.sources.scratch import checkpoint, fresh_folder
 from vacantia.sources.tables import read_postings, read_postings_as_stored
 
+log = logging.getLogger(__name__)
+
 # The columns whose distinct values are counted, and those that a preview shows.
 CATEGORICAL_COLUMNS = ("posting_type", "salary_frequency", SCHEDULE_COLUMN, "job_category")
 PREVIEW_COLUMNS = (
@@ -66,8 +69,10 @@ def drop_sparse_columns(
 
 
 def profile_report_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type, missing values and, for categories, distinct values of every raw column."""
-    return profile_export(read_postings_as_stored(spark, data_dir)).columns
+    """Type, missing values and category counts of every raw column; a preview is logged."""
+    profile = profile_export(read_postings_as_stored(spark, data_dir))
+    log.info("Preview: %s", profile.preview.collect())
+    return profile.columns
 
 
 def preview_rows_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Audits of the export: what the cleaning rules lose, and what would distort the figures."""
 
+import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -18,6 +19,8 @@ from vacantia.sources.parquet import write_table
 from vacantia.sources.scratch import fresh_folder, stage
 from vacantia.sources.tables import read_postings, read_table
 
+log = logging.getLogger(__name__)
+
 _KNOWN_FREQUENCIES = "|".join(["annual", *PERIODS_PER_YEAR])
 
 # What is wrong with a prepared posting, by the condition under which it is.
@@ -56,7 +59,7 @@ class Validation(NamedTuple):
 
     accepted: DataFrame
     quarantined: DataFrame
-    failures: DataFrame
+    failures: dict[str, int]
 
 
 def with_reasons(postings: DataFrame) -> DataFrame:
@@ -80,7 +83,9 @@ def validate_postings(postings: DataFrame, output_folder: str) -> Validation:
     stored = write_table(judged, output_folder, partition_by=["outcome"])
     quarantined = stored.where("outcome = 'quarantined'").drop("outcome")
     accepted = stored.where("outcome = 'accepted'").drop("outcome", "reasons")
-    return Validation(accepted, quarantined, failures_per_check(quarantined))
+    failures = dict(failures_per_check(quarantined).collect())
+    log.info("Failures per check: %s", failures)
+    return Validation(accepted, quarantined, failures)
 
 
 def parse_loss_audit(postings: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Report tables assembled from the six questions: one listing, leaderboards and chart data."""
 
+import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
@@ -16,9 +17,22 @@ from vacantia.sources.csv_export import explaining_header_drift, read_export
 from vacantia.sources.scratch import stage_measured
 from vacantia.sources.tables import read_postings
 
+log = logging.getLogger(__name__)
+
 # The number of agencies on a leaderboard or chart.
 BOARD_SIZE = 15
 
+_NEEDED_HEADERS = (
+    "Agency",
+    "Business Title",
+    "Job Category",
+    "Salary Range From",
+    "Salary Range To",
+    "Salary Frequency",
+    "Minimum Qual Requirements",
+    "Posting Date",
+)
+
 # How each question's columns fit into the common columns of the report.
 _REPORT_COLUMNS = {
     "top_categories": ("job_category AS label", "posting_count AS item_count"),
@@ -75,9 +89,10 @@ def kpi_input(postings: DataFrame) -> DataFrame:
 
 def report_on_export(spark: SparkSession, input_folder: str) -> KpiReport:
     """Answer all six questions from a CSV export, which is parsed and cleaned only once."""
-    prepared = kpi_input(read_export(spark, input_folder))
+    prepared = kpi_input(read_export(spark, input_folder, _NEEDED_HEADERS))
     with explaining_header_drift():
         prepared, counts = stage_measured(prepared, paid=F.count(valid_pay()))
+    log.info("Rows with valid pay: %d", counts["paid"])
     return KpiReport(kpis.kpi_tables(prepared), counts["paid"])
 
 

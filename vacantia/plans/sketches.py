@@ -19,7 +19,7 @@ PERCENTILES = (25, 50, 75, 95)
 
 
 def approx_salary_quantiles(postings: DataFrame, rank_error: float = 0.001) -> DataFrame:
-    """Each agency's pay quartiles and 95th percentile, off by ``rank_error`` of its rows at most."""
+    """Each agency's pay quartiles and 95th percentile, to within ``rank_error`` of its rows."""
     fractions = [percent / 100 for percent in PERCENTILES]
     estimates = F.percentile_approx(PAY, fractions, math.ceil(1 / rank_error)).alias("pay")
     paid = keep_valid_pay(prepare(postings, "agency", PAY))

@@ -68,15 +68,14 @@ def snapshot_drift(snapshots: DataFrame, columns: Sequence[str] = DRIFT_COLUMNS)
     totals = counts.groupBy(*profile).agg(
         F.sum("now").alias("row_count"), F.nullifzero(F.sum("before")).alias("rows_before")
     )
+    is_new = F.expr("int(before = 0 AND value IS NOT NULL)")
     return (
         counts.join(F.broadcast(totals), profile)
         .groupBy(*profile, "row_count")
         .agg(
             F.expr("sum(if(value IS NULL, now, 0)) / row_count AS missing_share"),
             F.expr("sum(abs(now / row_count - before / rows_before)) / 2 AS distance"),
-            F.expr(
-                "sum(if(rows_before > 0, int(before = 0 AND value IS NOT NULL), null)) AS new_values"
-            ),
+            F.sum(F.when(F.isnotnull("rows_before"), is_new)).alias("new_values"),
         )
     )
 

@@ -123,6 +123,13 @@ def passthrough_name(name: str) -> str:
     return safe + "_" if safe.lower() in RESERVED_NAMES else safe
 
 
+def library_name(header: str) -> str:
+    """What an export's column is called in the library. Unknown ones keep a name that is free."""
+    if header in COLUMN_OF_HEADER:
+        return COLUMN_OF_HEADER[header]
+    return passthrough_name(header) if header.lower() in RESERVED_NAMES else header
+
+
 def check_names(names: Sequence[str], new_names: Sequence[str]) -> None:
     """Refuse a renaming that leaves a name empty or makes two equal, ignoring case."""
     uses = Counter(new.lower() for new in new_names)
@@ -131,9 +138,11 @@ def check_names(names: Sequence[str], new_names: Sequence[str]) -> None:
         raise HeaderError(f"Column names are empty or clash once made safe: {unusable}")
 
 
-def check_header(header: Sequence[str]) -> None:
+def check_header(header: Sequence[str], required: Sequence[str] = REQUIRED_HEADERS) -> None:
     """Refuse an export header that lacks a required column or has unusable names."""
-    absent = [name for name in REQUIRED_HEADERS if name not in header]
+    if not header:
+        raise HeaderError("The export has no header")
+    absent = [name for name in required if name not in header]
     if absent:
         raise HeaderError(f"The export lacks required columns: {absent}")
     kept = [name for name in header if name not in DROPPED_HEADERS]

@@ -16,6 +16,12 @@ from vacantia.sources import folders
 
 BATCH = "batch"
 
+# Whatever the cluster's defaults, a batch is replaced as a whole and marked when finished.
+_WRITE_OPTIONS = {
+    "partitionOverwriteMode": "static",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+}
+
 
 class BatchLog:
     """A table to which batches are only ever added, each in ``<folder>/batch=<number>``."""
@@ -38,7 +44,7 @@ class BatchLog:
 
     def write(self, number: int, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Write a batch whether or not it is finished, for tables that another one vouches for."""
-        writer = rows.write.option("partitionOverwriteMode", "static")
+        writer = rows.write.options(**_WRITE_OPTIONS)
         writer.parquet(self.folder_of(number), mode="overwrite", partitionBy=list(partition_by))
         self._schema = rows.schema
 

@@ -7,19 +7,20 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from vacantia.schema import (
-    COLUMN_OF_HEADER,
-    RESERVED_NAMES,
-    HeaderError,
-    check_header,
-    passthrough_name,
-)
+from vacantia.schema import REQUIRED_HEADERS, HeaderError, check_header, library_name
 
 # Descriptions hold line breaks and doubled quotes, at which Spark's defaults would cut records.
 DIALECT = {"multiLine": "true", "escape": '"'}
 
 
-def read_export(spark: SparkSession, folder: str, **options: str) -> DataFrame:
+def with_library_names(export: DataFrame) -> DataFrame:
+    """Rename a table that has an export's headers, such as ``Job ID``, for use in the library."""
+    return export.toDF(*map(library_name, export.columns))
+
+
+def read_export(
+    spark: SparkSession, folder: str, required: Sequence[str] = REQUIRED_HEADERS, **options: str
+) -> DataFrame:
     """Read an export as text columns under the library's names; empty fields become null.
 
     Unknown columns pass through. An unusable header raises :class:`HeaderError` at once, and a
@@ -30,15 +31,17 @@ def read_export(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     options = DIALECT | options
     first_record = spark.read.options(**options).csv(folder).head()
     header = [name or "" for name in first_record or ()]
-    check_header(header)
+    check_header(header, required)
 
-    # Spark can compare the files' headers only if no name occurs twice.
+    # Only unpublished columns can share a name by now, but then Spark cannot compare headers.
     comparable = len({name.lower() for name in header}) == len(header)
-    names = _library_names(header)
-    fields = [StructField(name, StringType()) for name in (header if comparable else names)]
+    places = [f"c{place}" for place in range(len(header))]
+    fields = [StructField(name, StringType()) for name in (header if comparable else places)]
     reader = spark.read.schema(StructType(fields)).options(**options)
-    export = reader.csv(folder, header=True, enforceSchema=not comparable).toDF(*names)
-    return export.drop(*(name for place, name in enumerate(names) if _repeats(header, place)))
+    records = reader.csv(folder, header=True, enforceSchema=not comparable).toDF(*places)
+    names = list(dict.fromkeys(header))
+    firsts = records.select(*(places[header.index(name)] for name in names))
+    return with_library_names(firsts.toDF(*names))
 
 
 @contextmanager
@@ -52,19 +55,3 @@ def explaining_header_drift() -> Iterator[None]:
         raise HeaderError(
             "The files of the export do not share one header; ingest them as separate deliveries."
         ) from error
-
-
-def _repeats(header: Sequence[str], place: int) -> bool:
-    return header.index(header[place]) < place
-
-
-def _library_names(header: Sequence[str]) -> list[str]:
-    names = []
-    for place, name in enumerate(header):
-        if _repeats(header, place):
-            names.append(f"repeat of {name} at {place}")
-        elif name in COLUMN_OF_HEADER:
-            names.append(COLUMN_OF_HEADER[name])
-        else:
-            names.append(passthrough_name(name) if name.lower() in RESERVED_NAMES else name)
-    return names

@@ -2,9 +2,12 @@
 
 from pyspark.sql import SparkSession
 
+# What Spark puts into a table's folder: data files, partition folders and hidden bookkeeping.
+_TABLE_ENTRIES = ("part-*.parquet", "*=*", "[._]*")
 
-class OverlapError(ValueError):
-    """A job was asked to replace a folder that holds its own input."""
+
+class UnsafeOutputError(ValueError):
+    """A job was asked to replace a folder that holds more than an earlier output."""
 
 
 def _locate(spark: SparkSession, path: str):
@@ -32,4 +35,15 @@ def check_apart(spark: SparkSession, input_folder: str, output_folder: str) -> N
         return file_system.makeQualified(location).toString().rstrip("/") + "/"
 
     if absolute(input_folder).startswith(absolute(output_folder)):
-        raise OverlapError(f"The input {input_folder} lies within the output {output_folder}")
+        raise UnsafeOutputError(f"The input {input_folder} lies within the output {output_folder}")
+
+
+def check_replaceable(spark: SparkSession, folder: str) -> None:
+    """Refuse an output path unless it is new, empty or a Parquet table, as it may be mistyped."""
+    file_system, location = _locate(spark, folder)
+
+    def count(pattern: str) -> int:
+        return len(file_system.globStatus(location.suffix(f"/{pattern}")) or ())
+
+    if file_system.isFile(location) or count("*") > sum(map(count, _TABLE_ENTRIES)):
+        raise UnsafeOutputError(f"{folder} holds something other than a Parquet table")

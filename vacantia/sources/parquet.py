@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from vacantia.sources.folders import check_replaceable
+
 
 class VerificationError(RuntimeError):
     """A table does not hold the rows that were meant to be written to it."""
@@ -19,7 +21,8 @@ def check_row_count(table: str, found: int, expected: int) -> None:
 def write_counted(
     rows: DataFrame, folder: str, partition_by: Sequence[str] = (), **options: str
 ) -> int:
-    """Replace a folder's content by the rows and return their number, counted on the way."""
+    """Replace a Parquet table by the rows and return their number, counted on the way."""
+    check_replaceable(rows.sparkSession, folder)
     written = Observation()
     writer = rows.observe(written, F.count("*").alias("rows")).write
     writer.option("partitionOverwriteMode", "static").options(**options).parquet(

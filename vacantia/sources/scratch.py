@@ -4,6 +4,7 @@ Everything goes below the application's own folder in ``spark.checkpoint.dir``.
 be expired as a whole once the application has ended.
 """
 
+import atexit
 import tempfile
 import uuid
 
@@ -12,14 +13,20 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 SETTING = "spark.checkpoint.dir"
 
 
+def _local_folder(master: str) -> str:
+    """A new temporary folder that lasts as long as the process, for sessions on one machine."""
+    if not master.startswith("local"):
+        raise RuntimeError(f"Set {SETTING} to a folder that every executor can reach.")
+    folder = tempfile.TemporaryDirectory(prefix="vacantia-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return folder.name
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The application's checkpoint folder. Only a local session may do without the setting."""
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        configured = spark.conf.get(SETTING, None)
-        if not configured and not context.master.startswith("local"):
-            raise RuntimeError(f"Set {SETTING} to a folder that every executor can reach.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="vacantia-"))
+        context.setCheckpointDir(spark.conf.get(SETTING, None) or _local_folder(context.master))
     return context.getCheckpointDir()
 
 

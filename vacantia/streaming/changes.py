@@ -181,5 +181,5 @@ class InternalToExternal(StreamingJob):
             .where(f"greatest(internal_batch, external_batch) = {batch}")
             .where(f"external_at BETWEEN internal_at AND internal_at + INTERVAL {self.days} DAYS")
         )
-        columns = ("internal_change_id", "external_change_id", "job_id", "internal_at", "external_at")
-        self._pairs.append(batch, pairs.select(*columns))
+        ids = ("internal_change_id", "external_change_id", "job_id")
+        self._pairs.append(batch, pairs.select(*ids, "internal_at", "external_at"))
