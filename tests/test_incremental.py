@@ -3,6 +3,7 @@
 import pytest
 
 from tests.helpers import assert_same_rows, change, frame, posting, tuples
+from vacantia.plans.curation import curate
 from vacantia.plans.incremental import CategoryStats, PostingTable, split_deliveries
 from vacantia.sources.batches import BatchLog, UpsertTable
 
@@ -54,6 +55,16 @@ def test_the_summary_catches_up_with_deliveries_that_it_missed(spark, tmp_path):
     assert_same_rows(tuples(stats.read()), FINAL_STATS)
 
 
+def test_the_merged_table_is_what_curating_its_rows_would_give(spark, tmp_path):
+    export = [posting(10, job_id="2", agency=" Parks", posting_date="2025-06-01")]
+    delivery = [change(1, "new", 0, pay="$20", salary_frequency="Daily", posting_date="2025-07-01")]
+    table = PostingTable(spark, str(tmp_path))
+    table.create(frame(spark, "postings", export))
+    table.merge(1, frame(spark, "posting_changes", delivery))
+    rebuilt = curate(frame(spark, "postings", export + delivery))
+    assert_same_rows(tuples(table.curated(), *rebuilt.columns), tuples(rebuilt))
+
+
 def test_deliveries_split_a_backlog_by_time_of_publication(spark):
     backlog = frame(spark, "posting_changes", [change(hour, "new", hour) for hour in (0, 1, 4, 9)])
     parts = [sorted(tuples(part, "change_id")) for part in split_deliveries(backlog, 3)]

@@ -26,7 +26,7 @@ class Feed:
         name = f"{len(list(self.inbox.iterdir()))}.parquet"
         pq.write_table(arrow_table(self.table, rows), self.inbox / name)
         job = self.new_job()
-        job.catch_up(stream_table(self.spark, str(self.inbox), self.table))
+        job.catch_up(stream_table(self.spark, str(self.inbox), self.table), partitions=2)
         return job.read()
 
     def forget_last_commit(self):
@@ -37,11 +37,6 @@ class Feed:
             file.unlink()
 
 
-@pytest.fixture(autouse=True)
-def few_state_stores(setting):
-    setting("spark.sql.shuffle.partitions", "2")
-
-
 @pytest.mark.parametrize("name", STREAMS)
 def test_order_batches_and_replays_do_not_matter(spark, tmp_path, awkward_dir, name):
     kind, table = STREAMS[name]

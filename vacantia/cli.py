@@ -91,15 +91,20 @@ def merge(
 
 
 def stream(
-    spark: SparkSession, job: str, landing_folder: str, output_folder: str, every: str | None
+    spark: SparkSession,
+    job: str,
+    landing_folder: str,
+    output_folder: str,
+    every: str | None,
+    partitions: int | None,
 ) -> None:
     """Let a streaming job catch up with the Parquet files in a landing folder."""
     kind, table = STREAMS[job]
     running, arrivals = kind(spark, output_folder), stream_table(spark, landing_folder, table)
     if every:
-        running.start(arrivals, processingTime=every).awaitTermination()
+        running.start(arrivals, partitions, processingTime=every).awaitTermination()
     else:
-        running.catch_up(arrivals)
+        running.catch_up(arrivals, partitions)
 
 
 def query(spark: SparkSession, name: str, data_dir: str, output: str | None) -> None:
@@ -121,6 +126,7 @@ def _parser() -> argparse.ArgumentParser:
         "name": {"choices": queries, "metavar": "name"},
         "--files": {"type": int, "help": "the number of files to write"},
         "--every": {"help": "keep running, with a batch at this interval, such as '5 minutes'"},
+        "--partitions": {"type": int, "help": "the number of state stores, fixed at first start"},
         "--output": {"help": "a new folder for the whole result, instead of printing its start"},
     }
     parser = argparse.ArgumentParser(prog="vacantia")

@@ -3,9 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vacantia.functions.times import epoch_micros
 from vacantia.operators.features import prepare
-from vacantia.operators.ordered import Ordering
 from vacantia.schema import POSTING_KEY
 
 CHANGE_ORDER = ["changed_at", "change_id"]
@@ -29,8 +27,3 @@ def mark_withdrawals(changes: DataFrame) -> DataFrame:
 def keyed_changes(changes: DataFrame, *columns: str) -> DataFrame:
     """Key, order, ``withdrawn`` and the prepared ``columns`` of the changes that have a key."""
     return keyed(mark_withdrawals(changes), *CHANGE_ORDER, "withdrawn", *columns)
-
-
-def change_timeline() -> Ordering:
-    """Each posting's changes in the order in which they were made, in blocks of a minute."""
-    return Ordering(POSTING_KEY, CHANGE_ORDER, F.floor(epoch_micros("changed_at") / 60_000_000))

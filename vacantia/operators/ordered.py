@@ -12,6 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from vacantia.operators.joins import forget_partitioning
 from vacantia.sources.scratch import stage
 
 # Groups of up to this many rows are sorted within one task.
@@ -92,22 +93,28 @@ def _frames(by: Sequence[str], order: Sequence[Column | str]) -> tuple[WindowSpe
     )
 
 
-def splitting_hot_groups(
+def in_order(
     rows: DataFrame,
-    ordering: Ordering,
+    by: list[str],
+    order: list[str],
     compute: Callable[[DataFrame, Ordering], DataFrame],
     rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
-    """Run ``compute`` with plain windows on ordinary groups and in blocks on oversized ones.
+    """Run ``compute`` on each group's distinct rows, in blocks only where a group is oversized.
 
-    This suits many small groups, for which block summaries would be as large as the data.
-    Group keys must not be null.
+    This suits many small groups, whose block summaries would be as large as the data. The blocks
+    are ranges of about equal size, stored so that they cannot shift. Keys must not be null, and
+    ``compute`` must keep all columns until it has used the ordering.
     """
-    by = list(ordering.by)
-    plain = replace(ordering, block=None)
+
+    def in_one_task(groups: DataFrame) -> DataFrame:
+        return compute(groups.repartition(*by).distinct(), Ordering(by, order))
+
     oversized = rows.groupBy(*by).count().where(F.col("count") > rows_per_task).select(*by)
     if oversized.isEmpty():
-        return compute(rows.repartition(*by), plain)
+        return in_one_task(rows)
     hot = stage(oversized)
-    ordinary = compute(rows.join(hot, by, "left_anti").repartition(*by), plain)
-    return ordinary.unionByName(compute(stage(rows.join(hot, by, "left_semi")), ordering))
+    hot_rows = forget_partitioning(rows.join(hot, by, "left_semi")).distinct()
+    ranges = hot_rows.repartitionByRange(*by, *order).withColumn("range", F.spark_partition_id())
+    in_blocks = compute(stage(ranges), Ordering(by, order, F.col("range")))
+    return in_one_task(rows.join(hot, by, "left_anti")).unionByName(in_blocks)

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vacantia.operators.joins import forget_partitioning, join_summary
-from vacantia.operators.ordered import Ordering, splitting_hot_groups
+from vacantia.operators.ordered import Ordering, in_order
 from vacantia.sources.scratch import stage, stage_measured
 from vacantia.sources.tables import spread
 
@@ -79,15 +79,14 @@ def _short_matches(sets: DataFrame, threshold: Fraction, short: int) -> DataFram
 def _prefixes(elements: DataFrame, threshold: Fraction) -> DataFrame:
     """Enough of each set's rarest elements that any two matching sets have one in common."""
     rarity = elements.groupBy("element").agg(F.floor(F.log2(F.count("*"))).alias("rarity"))
-    block = F.struct("rarity", F.shiftright("element", 54))
 
     def rarest(rows: DataFrame, ordering: Ordering) -> DataFrame:
         placed = ordering.running_totals(rows, place=F.lit(1))
-        return placed.where(f"running_place <= size - {_share_of('size', threshold)} + 1")
+        in_prefix = f"running_place <= size - {_share_of('size', threshold)} + 1"
+        return placed.where(in_prefix).select(*elements.columns)
 
-    ordering = Ordering(["set"], ["rarity", "element"], block)
     rated = forget_partitioning(join_summary(elements, rarity, "element"))
-    return splitting_hot_groups(rated, ordering, rarest).select(*elements.columns)
+    return in_order(rated, ["set"], ["rarity", "element"], rarest)
 
 
 def _confirmed(candidates: DataFrame, elements: DataFrame, threshold: Fraction) -> DataFrame:

@@ -12,6 +12,7 @@ from vacantia.operators.features import add_age, prepare
 from vacantia.operators.joins import having_keys, join_summary
 from vacantia.operators.keys import CHANGE_ORDER, has_key, mark_withdrawals
 from vacantia.operators.ranking import last_per_key
+from vacantia.plans.curation import published
 from vacantia.schema import POSTING_KEY
 from vacantia.sources.batches import BatchLog, UpsertTable
 from vacantia.sources.scratch import fresh_folder
@@ -68,6 +69,10 @@ class PostingTable:
         listed = changes.where("NOT withdrawn").drop("changed_at", "withdrawn")
         return untouched.unionByName(listed, allowMissingColumns=True)
 
+    def curated(self) -> DataFrame:
+        """The current rows with the columns of the curated table, aged to the newest of them."""
+        return published(add_age(self.read()))
+
     def difference(self, after: int, through: int) -> DataFrame:
         """The rows that some deliveries added, with ``sign`` 1, and removed, with ``sign`` -1."""
         exported, applied = self.exported(), self.deliveries()

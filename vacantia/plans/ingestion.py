@@ -36,7 +36,7 @@ def scan_files(files: DataFrame, quarantine_folder: str, **options) -> DataFrame
     return records.drop("rejected_text")
 
 
-def judge_files(files: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
+def triage_files(files: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
     """Give each file a ``status``: empty, duplicate, rejected or loaded, whichever comes first.
 
     Of files with the same text, the original is the one in the ``ledger`` of earlier runs, or
@@ -59,7 +59,7 @@ def judge_files(files: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
     originals = copies.groupBy("digest").agg(
         F.min(F.struct("is_new", "arrived_at", "file_id"))["file_id"].alias("original")
     )
-    verdicts = join_summary(facts, originals, "digest").selectExpr(
+    statuses = join_summary(facts, originals, "digest").selectExpr(
         "file_id",
         """CASE WHEN empty THEN 'empty'
                 WHEN original != file_id THEN 'duplicate'
@@ -70,11 +70,11 @@ def judge_files(files: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
         "digest",
         "unknown_columns",
     )
-    return stage(verdicts)
+    return stage(statuses)
 
 
-def _having_status(files: DataFrame, verdicts: DataFrame, status: str) -> DataFrame:
-    chosen = verdicts.where(F.col("status") == status).select("file_id")
+def _having_status(files: DataFrame, statuses: DataFrame, status: str) -> DataFrame:
+    chosen = statuses.where(F.col("status") == status).select("file_id")
     return files.join(chosen, "file_id", "left_semi")
 
 
@@ -94,11 +94,11 @@ class FileIngestion:
         runs = self._ledger.finished()
         ledger = self._ledger.read(runs) if runs else None
         new_files = files if ledger is None else files.join(ledger, "file_id", "left_anti")
-        verdicts = judge_files(new_files, ledger)
-        if not (runs and verdicts.isEmpty()):
+        statuses = triage_files(new_files, ledger)
+        if not (runs and statuses.isEmpty()):
             run = max(runs, default=0) + 1
-            self._records.write(run, self._sorted_out(files, verdicts), partition_by=["outcome"])
-            self._ledger.append(run, self._counted(verdicts, self._records.read([run])))
+            self._records.write(run, self._sorted_out(files, statuses), partition_by=["outcome"])
+            self._ledger.append(run, self._counted(statuses, self._records.read([run])))
         return self.ledger()
 
     def ledger(self) -> DataFrame:
@@ -119,9 +119,9 @@ class FileIngestion:
         return records.where(F.col("outcome") == outcome).drop("outcome")
 
     @staticmethod
-    def _sorted_out(files: DataFrame, verdicts: DataFrame) -> DataFrame:
-        records = delivered_files.read_records(_having_status(files, verdicts, "loaded"))
-        rejected = _having_status(files, verdicts, "rejected").selectExpr(
+    def _sorted_out(files: DataFrame, statuses: DataFrame) -> DataFrame:
+        records = delivered_files.read_records(_having_status(files, statuses, "loaded"))
+        rejected = _having_status(files, statuses, "rejected").selectExpr(
             "file_id", "false AS well_formed", "csv_text AS rejected_text"
         )
         outcome = F.expr("if(well_formed, 'loaded', 'quarantined')")
@@ -129,17 +129,17 @@ class FileIngestion:
         return both.withColumn("outcome", outcome).drop("well_formed")
 
     @staticmethod
-    def _counted(verdicts: DataFrame, records: DataFrame) -> DataFrame:
+    def _counted(statuses: DataFrame, records: DataFrame) -> DataFrame:
         counts = records.groupBy("file_id").agg(
             F.expr("count_if(outcome = 'loaded') AS loaded_rows"),
             F.expr("count_if(outcome = 'quarantined' AND record_no > 0) AS quarantined_rows"),
         )
-        return verdicts.join(counts, "file_id", "left").fillna(0, counts.columns[1:])
+        return statuses.join(counts, "file_id", "left").fillna(0, counts.columns[1:])
 
 
-def _unknown_names(verdicts: DataFrame) -> list[str]:
+def _unknown_names(statuses: DataFrame) -> list[str]:
     """The safe names of the loaded files' unknown columns, one spelling for all their cases."""
-    names = verdicts.where("status = 'loaded'").select(F.explode("unknown_columns").alias("name"))
+    names = statuses.where("status = 'loaded'").select(F.explode("unknown_columns").alias("name"))
     uses = names.groupBy(F.lower("name")).agg(F.min("name").alias("name"), F.count("*").alias("n"))
     commonest = uses.orderBy(F.desc("n"), "name").limit(MAX_UNKNOWN_COLUMNS)
     return sorted(row.name for row in commonest.collect())
@@ -152,12 +152,12 @@ def curate_drifting_exports(files: DataFrame, output_folder: str) -> DataFrame:
     Unknown columns are added under their safe names, and ``extra_columns`` lists a record's
     unknown fields as ``name=value|...``. Ages are left out, as the next delivery would move them.
     """
-    verdicts = judge_files(files)
-    records = delivered_files.read_records(_having_status(files, verdicts, "loaded"))
+    statuses = triage_files(files)
+    records = delivered_files.read_records(_having_status(files, statuses, "loaded"))
     by_name = "map_from_entries(transform(extra_fields, f -> (lower(f.name), f.value)))"
     unknown = {
         passthrough_name(name): F.expr(f"try_element_at({by_name}, '{name.lower()}')")
-        for name in _unknown_names(verdicts)
+        for name in _unknown_names(statuses)
     }
     listing = "nullif(array_join(transform(extra_fields, f -> f.name || '=' || f.value), '|'), '')"
     postings = (

@@ -69,18 +69,18 @@ def with_reasons(postings: DataFrame) -> DataFrame:
     return checked.selectExpr("raw.*", f"nullif(concat_ws(',', {failed}), '') AS reasons")
 
 
-def failures_per_check(judged: DataFrame) -> DataFrame:
+def failures_per_check(checked: DataFrame) -> DataFrame:
     """How many rows name each check among their ``reasons``, zero included."""
     counts = ", ".join(f"'{name}', count_if(find_in_set('{name}', reasons) > 0)" for name in CHECKS)
-    totals = judged.selectExpr(f"map({counts}) AS failures")
+    totals = checked.selectExpr(f"map({counts}) AS failures")
     return totals.selectExpr("explode(failures) AS (check_name, failed_rows)")
 
 
 def validate_postings(postings: DataFrame, output_folder: str) -> Validation:
     """Split an export, in one pass, into the folders of accepted and of quarantined rows."""
     outcome = F.expr("if(reasons IS NULL, 'accepted', 'quarantined')")
-    judged = with_reasons(postings).withColumn("outcome", outcome)
-    stored = write_table(judged, output_folder, partition_by=["outcome"])
+    checked = with_reasons(postings).withColumn("outcome", outcome)
+    stored = write_table(checked, output_folder, partition_by=["outcome"])
     quarantined = stored.where("outcome = 'quarantined'").drop("outcome")
     accepted = stored.where("outcome = 'accepted'").drop("outcome", "reasons")
     failures = dict(failures_per_check(quarantined).collect())
@@ -171,15 +171,15 @@ def degree_rule_audit(reviews: DataFrame) -> DataFrame:
 def salary_outliers(postings: DataFrame, factor: float = 3, min_rows: int = 5) -> DataFrame:
     """Postings that pay over ``factor`` times more, or less, than their official title's median.
 
-    Titles with fewer than ``min_rows`` paid postings are not judged. The medians are staged, so
+    Titles with fewer than ``min_rows`` paid postings are skipped. The medians are staged, so
     the postings are shuffled only if there are too many titles to broadcast.
     """
     title = "civil_service_title"
     columns = ("job_id", "agency", title, "salary_frequency", PAY)
     paid = keep_valid_pay(prepare(postings, *columns).where(F.isnotnull(title)))
     counts = cumulative(histogram(paid, [title], PAY), [title], PAY)
-    judged = counts.where(F.col("total_rows") >= min_rows)
-    medians = stage(judged.groupBy(title).agg(quantile(PAY, 0.5).alias("title_median")))
+    common = counts.where(F.col("total_rows") >= min_rows)
+    medians = stage(common.groupBy(title).agg(quantile(PAY, 0.5).alias("title_median")))
     pay, median = F.col(PAY), F.col("title_median")
     direction = F.when(pay > factor * median, "high").when(factor * pay < median, "low")
     compared = paid.join(medians, title).select(*columns, median, direction.alias("direction"))

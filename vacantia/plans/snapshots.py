@@ -165,8 +165,8 @@ def feed_reconciliation(snapshots: DataFrame, changes: DataFrame) -> DataFrame:
                       WHEN withdrawn THEN if(listed, 'stale', null)
                       WHEN NOT listed THEN 'missing'
                       WHEN NOT pay_agrees THEN 'pay_differs' END"""
-    judged = compared.selectExpr(NIGHT, *POSTING_KEY, f"{problem} AS problem", "change_id")
-    return judged.where("problem IS NOT NULL")
+    findings = compared.selectExpr(NIGHT, *POSTING_KEY, f"{problem} AS problem", "change_id")
+    return findings.where("problem IS NOT NULL")
 
 
 def snapshot_drift_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vacantia.functions.pay import PAY
-from vacantia.operators.keys import change_timeline, keyed, keyed_changes
-from vacantia.operators.ordered import ROWS_PER_TASK, Ordering, splitting_hot_groups
+from vacantia.operators.keys import CHANGE_ORDER, keyed, keyed_changes
+from vacantia.operators.ordered import ROWS_PER_TASK, Ordering, in_order
 from vacantia.operators.ranking import nulls_last
 from vacantia.schema import POSTING_KEY
 from vacantia.sources.parquet import write_table
@@ -31,7 +31,7 @@ def latest_postings(postings: DataFrame) -> DataFrame:
 
 def _versions(changes: DataFrame, timeline: Ordering) -> DataFrame:
     content = F.when(~F.col("withdrawn"), F.struct("business_title", PAY))
-    steps = timeline.previous(changes.distinct().withColumn("content", content), F.col("content"))
+    steps = timeline.previous(changes.withColumn("content", content), F.col("content"))
     steps = steps.withColumn("differs", F.expr("NOT content <=> previous"))
     steps = timeline.running_totals(steps, versions=F.expr("int(differs AND NOT withdrawn)"))
 
@@ -65,7 +65,7 @@ def posting_history(changes: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> D
     has no ``valid_to``. Redelivered changes count once.
     """
     rows = keyed_changes(changes, "business_title", PAY)
-    return splitting_hot_groups(rows, change_timeline(), _versions, rows_per_task)
+    return in_order(rows, POSTING_KEY, CHANGE_ORDER, _versions, rows_per_task)
 
 
 def latest_postings_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Jobs on the change feed, which redelivers changes and may deliver any of them late.
 
 Since no change is ever too late, what these jobs must remember grows with the feed. Where they
-can, they keep it in Parquet rather than in the executors' state stores, and each batch reads
-only the part that concerns its own postings.
+can, they keep it in narrow Parquet tables rather than in the executors' state stores, and a
+batch reworks only its own postings.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +14,8 @@ from vacantia.functions.times import epoch_micros
 from vacantia.operators.cleaning import keep_valid_pay
 from vacantia.operators.features import prepare
 from vacantia.operators.joins import having_keys
-from vacantia.operators.keys import CHANGE_ORDER, change_timeline, keyed_changes
-from vacantia.operators.ordered import ROWS_PER_TASK, Ordering, splitting_hot_groups
+from vacantia.operators.keys import CHANGE_ORDER, keyed, keyed_changes
+from vacantia.operators.ordered import ROWS_PER_TASK, Ordering, in_order
 from vacantia.operators.ranking import last_per_key
 from vacantia.schema import POSTING_KEY
 from vacantia.sources.batches import BATCH, BatchLog, UpsertTable
@@ -95,7 +95,7 @@ class PayChangeAlerts(StreamingJob):
     """Alert when a posting's annual pay moves by more than one part in ``parts``.
 
     All priced changes are kept. A late one is put in its place among them, and the change after
-    it is judged again, which can raise a new alert or cancel one that stood.
+    it is assessed again, which can raise a new alert or cancel one that stood.
     """
 
     def __init__(
@@ -108,38 +108,41 @@ class PayChangeAlerts(StreamingJob):
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         priced = keep_valid_pay(keyed_changes(stream, PAY).where("NOT withdrawn")).drop("withdrawn")
-        return priced.writeStream.foreachBatch(self._judge)
+        return priced.writeStream.foreachBatch(self._take_in)
 
     def read(self) -> DataFrame:
         return self._alerts.read().where("stands").drop("stands")
 
-    def _judge(self, priced: DataFrame, batch: int) -> None:
+    def _take_in(self, priced: DataFrame, batch: int) -> None:
         self._priced.append(batch, priced.distinct())
         history = having_keys(self._priced.read_numbered(), self._priced.read([batch]), POSTING_KEY)
-
-        def verdicts(changes: DataFrame, timeline: Ordering) -> DataFrame:
-            once = changes.groupBy(*priced.columns).agg((F.min(BATCH) == batch).alias("is_new"))
-            steps = timeline.previous(once, F.struct("change_id", PAY, "is_new"))
-            stands = f"{self.parts} * abs({PAY} - previous.{PAY}) > previous.{PAY}"
-            return steps.where(f"if(is_new, {stands}, previous.is_new)").selectExpr(
-                "change_id",
-                *POSTING_KEY,
-                "changed_at",
-                "previous.change_id AS previous_change_id",
-                f"previous.{PAY} AS old_salary",
-                f"{PAY} AS new_salary",
-                f"{stands} AS stands",
-            )
-
-        judged = splitting_hot_groups(history, change_timeline(), verdicts, self.rows_per_task)
-        self._alerts.upsert(batch, judged)
+        history = history.withColumn("is_new", F.col(BATCH) == batch).drop(BATCH)
+        alerts = in_order(history, POSTING_KEY, CHANGE_ORDER, self._assessed, self.rows_per_task)
+        self._alerts.upsert(batch, alerts)
+
+    def _assessed(self, history: DataFrame, timeline: Ordering) -> DataFrame:
+        """The alerts of new changes, and a fresh look at each change that follows a new one."""
+        deliveries = history.groupBy(*history.drop("is_new").columns)
+        changes = deliveries.agg(F.bool_and("is_new").alias("is_new"))
+        steps = timeline.previous(changes, F.struct("change_id", PAY, "is_new"))
+        stands = f"{self.parts} * abs({PAY} - previous.{PAY}) > previous.{PAY}"
+        return steps.where(f"if(is_new, {stands}, previous.is_new)").selectExpr(
+            "change_id",
+            *POSTING_KEY,
+            "changed_at",
+            "previous.change_id AS previous_change_id",
+            f"previous.{PAY} AS old_salary",
+            f"{PAY} AS new_salary",
+            f"{stands} AS stands",
+        )
 
 
 class InternalToExternal(StreamingJob):
     """Pair each listing for staff with the same job's public listings of the next ``days``.
 
-    A pair is appended by the batch that brings the later of its two changes. Listings meet by
-    job and by period of ``days``, so a job that is listed over and over stays cheap.
+    A pair is appended by the batch that brings the later of its two changes. Time is cut into
+    periods of ``days``, and only neighbouring periods can pair. So a batch reads only those
+    periods of the history, and a job that is listed over and over stays cheap.
     """
 
     def __init__(self, spark: SparkSession, folder: str, days: int = 14):
@@ -149,25 +152,31 @@ class InternalToExternal(StreamingJob):
         self._pairs = BatchLog(spark, f"{folder}/pairs")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        fresh = stream.where("change_kind = 'new' AND job_id IS NOT NULL")
-        listings = prepare(fresh, *POSTING_KEY, *CHANGE_ORDER)
-        listings = listings.where("posting_type IN ('Internal', 'External')")
-        return listings.writeStream.foreachBatch(self._pair)
+        listings = (
+            keyed(stream.where("change_kind = 'new'"), *CHANGE_ORDER)
+            .where("posting_type IN ('Internal', 'External')")
+            .withColumn("period", F.floor(F.unix_date(F.to_date("changed_at")) / self.days))
+        )
+        return listings.writeStream.foreachBatch(self._take_in)
 
     def read(self) -> DataFrame:
         return self._pairs.read()
 
-    def _pair(self, listings: DataFrame, batch: int) -> None:
+    def _take_in(self, listings: DataFrame, batch: int) -> None:
+        nearby = F.col("period").between(
+            *listings.selectExpr("min(period) - 1", "max(period) + 1").first()
+        )
         unseen = listings.distinct()
         if self._listings.finished():
-            unseen = unseen.join(self._listings.read(), "change_id", "left_anti")
+            unseen = unseen.join(self._listings.read().where(nearby), "change_id", "left_anti")
         self._listings.append(batch, unseen)
-        arrived = self._listings.read([batch])
-        known = having_keys(self._listings.read_numbered(), arrived, ["job_id"])
-        period = f"floor(unix_date(to_date(changed_at)) / {self.days})"
+        history = self._listings.read_numbered().where(nearby)
+        concerned = having_keys(history, self._listings.read([batch]), ["job_id"])
+        self._pairs.append(batch, self._completed_by(batch, concerned))
 
+    def _completed_by(self, batch: int, listings: DataFrame) -> DataFrame:
         def side(name: str, periods: str) -> DataFrame:
-            return known.where(F.col("posting_type") == name.capitalize()).selectExpr(
+            return listings.where(F.col("posting_type") == name.capitalize()).selectExpr(
                 "job_id",
                 f"explode(array({periods})) AS period",
                 f"change_id AS {name}_change_id",
@@ -175,11 +184,11 @@ class InternalToExternal(StreamingJob):
                 f"{BATCH} AS {name}_batch",
             )
 
-        pairs = (
-            side("internal", f"{period}, {period} + 1")
-            .join(side("external", period), ["job_id", "period"])
+        ids = ("internal_change_id", "external_change_id", "job_id")
+        return (
+            side("internal", "period, period + 1")
+            .join(side("external", "period"), ["job_id", "period"])
             .where(f"greatest(internal_batch, external_batch) = {batch}")
             .where(f"external_at BETWEEN internal_at AND internal_at + INTERVAL {self.days} DAYS")
+            .select(*ids, "internal_at", "external_at")
         )
-        ids = ("internal_change_id", "external_change_id", "job_id")
-        self._pairs.append(batch, pairs.select(*ids, "internal_at", "external_at"))

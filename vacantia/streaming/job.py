@@ -8,6 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from vacantia.sources.batches import UpsertTable
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 class StreamingJob(ABC):
     """A stream and the table that it maintains, which share one folder on durable storage.
@@ -28,14 +30,23 @@ class StreamingJob(ABC):
     def read(self) -> DataFrame:
         """The stored result as of the last finished batch."""
 
-    def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
-        """Start or resume the job. ``trigger`` is passed to Spark; by default it runs on."""
+    def start(self, stream: DataFrame, partitions: int | None = None, **trigger) -> StreamingQuery:
+        """Start or resume the job. ``trigger`` is passed to Spark; by default the job runs on.
+
+        Spark keeps one state store per shuffle partition, fixed at the first start. ``partitions``
+        sizes them for this job instead of taking the number that suits the session's batch work.
+        """
         writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        usual = self.spark.conf.get(_PARTITIONS)
+        self.spark.conf.set(_PARTITIONS, partitions or usual)
+        try:
+            return (writer.trigger(**trigger) if trigger else writer).start()
+        finally:
+            self.spark.conf.set(_PARTITIONS, usual)
 
-    def catch_up(self, stream: DataFrame) -> None:
+    def catch_up(self, stream: DataFrame, partitions: int | None = None) -> None:
         """Process whatever has arrived since the last run, and stop."""
-        self.start(stream, availableNow=True).awaitTermination()
+        self.start(stream, partitions, availableNow=True).awaitTermination()
 
 
 def upserting(
