@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 _QUOTED_TEXT = '(?>[^"]*)(?:""[^"]*)*+'
 _FIELD = f'(?>(?:"{_QUOTED_TEXT}"?)?[^,\\r\\n]*)'
-_RECORD = rf"(?:\A﻿)?+(?=[^\r\n])({_FIELD}(?:,{_FIELD})*+)"
+_RECORD = rf"(?:\A\ufeff)?+(?=[^\r\n])({_FIELD}(?:,{_FIELD})*+)"
 _QUOTED_FIELD = f'(?s)^"({_QUOTED_TEXT})"?(.*)'
 
 

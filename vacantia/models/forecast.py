@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vacantia.operators.cleaning import keep_dated
 from vacantia.operators.features import latest, prepare
 from vacantia.sources.scratch import checkpoint
 from vacantia.sources.tables import read_postings
@@ -37,10 +38,10 @@ def hiring_forecast(postings: DataFrame, horizon: int = HORIZON) -> DataFrame:
     earlier, is the figure to beat.
     """
     months = checkpoint(
-        prepare(postings, "job_category", "posting_date")
+        keep_dated(prepare(postings, "job_category", "posting_date"))
         .groupBy("job_category", F.trunc("posting_date", "month").alias("month"))
         .count()
-    ).where("month IS NOT NULL")
+    )
     months = months.withColumn("origin", F.add_months(latest(months, "month"), -horizon))
     months = months.withColumn("step", F.months_between("month", "origin").cast("int"))
     informs = f"step BETWEEN {1 - HISTORY} AND 0"

@@ -56,7 +56,7 @@ def salary_model(postings: DataFrame) -> text.Predictions:
     quantiles = train.approxQuantile(PAY, [_PLAUSIBLE[0], 0.5, _PLAUSIBLE[1]], 0.001)
     low, median, high = map(math.log, quantiles or [1, 1, 1])
 
-    def plausible(log_pay):
+    def plausible(log_pay: Column | str) -> Column:
         return F.least(F.greatest(log_pay, F.lit(low)), F.lit(high))
 
     if low < high:

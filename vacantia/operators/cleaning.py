@@ -73,11 +73,20 @@ def sanitize_names(rows: DataFrame, rename: Callable[[str], str] = safe_name) ->
     return rows.toDF(*new_names)
 
 
-def keep_valid_pay(rows: DataFrame) -> DataFrame:
-    """Keep the rows whose annual pay is above zero.
+def _keep(rows: DataFrame, column: str, condition: Column) -> DataFrame:
+    """Filter on a parsed column without parsing it again.
 
-    A plain filter would be pushed below the parsing of the salary text and repeat it.
-    Exploding a list of one valid pay, or of none, filters the parsed value instead.
+    A plain filter would be pushed below the parsing and repeat it. Exploding a list of the one
+    value, or of none, stays above it.
     """
-    pay = F.col(PAY)
-    return rows.withColumn(PAY, F.explode(F.when(pay > 0, F.array(pay))))
+    return rows.withColumn(column, F.explode(F.when(condition, F.array(column))))
+
+
+def keep_valid_pay(rows: DataFrame) -> DataFrame:
+    """Keep the rows whose annual pay is above zero."""
+    return _keep(rows, PAY, F.col(PAY) > 0)
+
+
+def keep_dated(rows: DataFrame, column: str = "posting_date") -> DataFrame:
+    """Keep the rows in which a parsed date is not null."""
+    return _keep(rows, column, F.isnotnull(column))

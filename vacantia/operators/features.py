@@ -1,7 +1,7 @@
 """Features derived from cleaned postings, and the preparation that every analysis starts with."""
 
 import datetime
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +16,7 @@ from vacantia.schema import (
     CALENDAR_COLUMNS,
     DATE_COLUMNS,
     DERIVED_COLUMNS,
+    FEATURE_COLUMNS,
     LABEL_COLUMNS,
     POSTING_COLUMNS,
     SALARY_BOUNDS,
@@ -83,6 +84,26 @@ def add_full_time_flag(rows: DataFrame) -> DataFrame:
     return rows.withColumn("is_full_time", to_full_time(code))
 
 
+def add_features(
+    cleaned: DataFrame,
+    features: Collection[str] = FEATURE_COLUMNS,
+    as_of: datetime.date | None = None,
+) -> DataFrame:
+    """Apply the steps behind all features, or behind the given ones, to typed postings."""
+    steps = (
+        (ANNUAL_COLUMNS, add_annual_salary),
+        (["degree_level"], add_degree_level),
+        (CALENDAR_COLUMNS, add_calendar),
+        (["days_since_posted"], lambda dated: add_age(dated, as_of=as_of)),
+        (["salary_band"], add_salary_band),
+        (["is_full_time"], add_full_time_flag),
+    )
+    for outputs, step in steps:
+        if any(output in features for output in outputs):
+            cleaned = step(cleaned)
+    return cleaned
+
+
 def prepare(
     raw: DataFrame, *columns: str, age: bool = True, as_of: datetime.date | None = None
 ) -> DataFrame:
@@ -93,6 +114,8 @@ def prepare(
     leaves out ``days_since_posted``, the one feature that depends on other rows.
     """
     wanted = set(columns or (*POSTING_COLUMNS, *DERIVED_COLUMNS))
+    if not age:
+        wanted.discard("days_since_posted")
     if "salary_band" in wanted:
         wanted.add(PAY)
     if wanted & {*ANNUAL_COLUMNS}:
@@ -103,16 +126,7 @@ def prepare(
     rows = clean_labels(raw, [column for column in LABEL_COLUMNS if column in wanted])
     rows = parse_money(rows, [column for column in SALARY_BOUNDS if column in wanted])
     rows = parse_dates(rows, [column for column in DATE_COLUMNS if column in wanted])
-    steps = (
-        (["num_positions"], parse_positions),
-        (ANNUAL_COLUMNS, add_annual_salary),
-        (["degree_level"], add_degree_level),
-        (CALENDAR_COLUMNS, add_calendar),
-        (["days_since_posted"] if age else [], lambda dated: add_age(dated, as_of=as_of)),
-        (["salary_band"], add_salary_band),
-        (["is_full_time"], add_full_time_flag),
-    )
-    for outputs, step in steps:
-        if wanted.intersection(outputs):
-            rows = step(rows)
+    if "num_positions" in wanted:
+        rows = parse_positions(rows)
+    rows = add_features(rows, wanted, as_of)
     return rows.select(*columns) if columns else rows

@@ -19,8 +19,8 @@ def join_summary(
 ) -> DataFrame:
     """Join rows with an aggregate by the same key.
 
-    The aggregate is broadcast if it measures small, and otherwise copied to each split of a
-    skewed partition.
+    Spark broadcasts the aggregate if it is within the broadcast threshold, and otherwise copies
+    its part to each split of a skewed partition.
     """
     return rows.join(forget_partitioning(summary), key, how)
 

@@ -60,9 +60,9 @@ def _short_matches(sets: DataFrame, threshold: Fraction, short: int) -> DataFram
     )
     tolerated = f"int(least(shared * {under} div {over} - size, {most_spare})) AS spare"
     probes = subsets.selectExpr("subset", "set", tolerated)
-    # The planner takes the subsets to be as small as the sets; an outer join cannot broadcast them.
+    # The planner takes the subsets to be as small as the sets, and must not broadcast them.
     pairs = (
-        join_summary(probes, shared_subsets, "subset", "left")
+        join_summary(probes, shared_subsets.hint("merge"), "subset")
         .groupBy("set")
         .agg(F.expr("array(min(lows[spare]), max(highs[spare])) AS ends"))
         .selectExpr("set", "explode(array_remove(ends, set)) AS other")

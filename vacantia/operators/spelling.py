@@ -23,7 +23,8 @@ def _patterns(texts: DataFrame) -> DataFrame:
         "left(text, int(slot div 2)) AS before",
         "substr(text, int((slot + 1) div 2) + 1) AS after",
     )
-    return sides.select("id", "count", fingerprint("before", "after").alias("pattern"))
+    patterns = sides.withColumn("pattern", fingerprint("before", "after"))
+    return patterns.select("id", "count", "pattern.*")
 
 
 def commoner_neighbours(counts: DataFrame) -> DataFrame:
@@ -31,8 +32,8 @@ def commoner_neighbours(counts: DataFrame) -> DataFrame:
 
     Returns ``text``, ``neighbour``, ``count`` and ``neighbour_count``. The lowest text wins a tie.
     """
-    texts = spread(stage(counts.withColumn("id", fingerprint("text"))))
-    pattern = Window.partitionBy("pattern.high", "pattern.low")
+    texts = spread(stage(counts.withColumn("id", F.monotonically_increasing_id())))
+    pattern = Window.partitionBy("high", "low")
     contested = (
         _patterns(texts)
         .withColumn("top", F.max("count").over(pattern))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from vacantia.functions.pay import PAY, valid_pay
 from vacantia.functions.text import clean, fingerprint
+from vacantia.operators.cleaning import keep_dated
 from vacantia.operators.features import prepare
 from vacantia.operators.graphs import connected_components
 from vacantia.operators.joins import join_summary
@@ -21,14 +22,13 @@ MIN_TELLING_DESCRIPTION = 100
 def monthly_hiring_trend(postings: DataFrame) -> DataFrame:
     """Postings, vacancies and mean pay per category and month, beside the year before."""
     months = (
-        prepare(postings, "job_category", "posting_date", "num_positions", PAY)
+        keep_dated(prepare(postings, "job_category", "posting_date", "num_positions", PAY))
         .groupBy("job_category", F.trunc("posting_date", "month").alias("month_start"))
         .agg(
             posting_count(),
             F.expr("coalesce(sum(num_positions), 0) AS total_positions"),
             F.avg(valid_pay()).alias("avg_salary"),
         )
-        .where("month_start IS NOT NULL")
     )
     month_no = F.expr("12 * year(month_start) + month(month_start)")
     year_before = Window.partitionBy("job_category").orderBy(month_no).rangeBetween(-12, -12)

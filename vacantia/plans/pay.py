@@ -39,7 +39,8 @@ def salary_percentiles(postings: DataFrame) -> DataFrame:
 def posting_pay_rank(postings: DataFrame) -> DataFrame:
     """Each paid posting's exact rank in its category, and its rank and percentile overall.
 
-    Only the distinct amounts are ranked; the postings then look their amount up.
+    Only the distinct amounts are ranked; the postings then look their amount up. The joins are
+    outer ones, so that only the staged ranks can be broadcast and never the postings.
     """
     paid = keep_valid_pay(prepare(postings, "job_id", "job_category", PAY))
     scopes = _and_overall(histogram(paid, ["job_category"], PAY))
@@ -56,7 +57,7 @@ def posting_pay_rank(postings: DataFrame) -> DataFrame:
     in_market = places.where("job_category IS NULL").selectExpr(
         PAY, "rank AS market_rank", "percentile AS market_percentile"
     )
-    ranked = paid.join(in_category, ["job_category", PAY]).join(in_market, PAY)
+    ranked = paid.join(in_category, ["job_category", PAY], "left").join(in_market, PAY, "left")
     return ranked.select(*paid.columns, "category_rank", "market_rank", "market_percentile")
 
 

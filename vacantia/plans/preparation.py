@@ -12,20 +12,13 @@ from vacantia.schema import (
     CALENDAR_COLUMNS,
     DATE_COLUMNS,
     EXPORT_HEADER,
+    FEATURE_COLUMNS,
     LABEL_COLUMNS,
     SALARY_BOUNDS,
     SCHEDULE_COLUMN,
 )
 from vacantia.sources.tables import read_postings, read_postings_as_stored
 
-FEATURE_COLUMNS = (
-    *ANNUAL_COLUMNS,
-    "degree_level",
-    *CALENDAR_COLUMNS,
-    "days_since_posted",
-    "salary_band",
-    "is_full_time",
-)
 ANALYSIS_COLUMNS = (
     "job_id",
     "agency",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vacantia.functions.pay import PAY
-from vacantia.operators.cleaning import keep_valid_pay
+from vacantia.operators.cleaning import keep_dated, keep_valid_pay
 from vacantia.operators.features import prepare
 from vacantia.operators.mentions import skill_mentions
 from vacantia.operators.profiling import SKETCH_PRECISION, approx_cardinality, merge_group
@@ -59,11 +59,12 @@ def approx_frequent_skills(postings: DataFrame, error: float = 0.001) -> DataFra
 def monthly_job_sketches(postings: DataFrame) -> DataFrame:
     """Per agency and month, the number of rows and a HyperLogLog sketch of their job ids."""
     rows = prepare(postings.where("job_id IS NOT NULL"), "agency", "job_id", "posting_date")
-    months = rows.groupBy("agency", F.trunc("posting_date", "month").alias("month_start")).agg(
+    month = F.trunc("posting_date", "month").alias("month_start")
+    months = keep_dated(rows).groupBy("agency", month)
+    return months.agg(
         F.count("*").alias("row_count"),
         F.hll_sketch_agg(F.xxhash64("job_id"), SKETCH_PRECISION).alias("jobs"),
     )
-    return months.where("month_start IS NOT NULL")
 
 
 def approx_distinct_jobs(sketches: DataFrame) -> DataFrame:

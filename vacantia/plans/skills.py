@@ -5,7 +5,7 @@ Here a posting counts once for each distinct skill that it lists.
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vacantia.functions.pay import PAY, comparable_mean, valid_pay
@@ -53,19 +53,22 @@ def top_skills_by_category(
     )
 
 
+def _skill_lists(postings: DataFrame, *aggregates: Column) -> DataFrame:
+    """Each distinct list of skills as a basket that weighs its number of postings."""
+    lists = postings.groupBy(F.sort_array(distinct_skills()).alias("items"))
+    return stage(lists.agg(F.count("*").alias("weight"), *aggregates)).where("size(items) > 0")
+
+
 def skill_pairs(postings: DataFrame, min_postings: int = MIN_SUPPORT) -> DataFrame:
     """Skills that are listed together, with the mean pay of the postings that list both.
 
     ``lift`` is how many times more often that happens than if the two were independent.
     """
     pay = valid_pay()
-    baskets = stage(
-        prepare(postings, "preferred_skills", PAY)
-        .groupBy(F.sort_array(distinct_skills()).alias("items"))
-        .agg(F.count("*").alias("weight"), F.count(pay).alias("paid"), F.sum(pay).alias("pay_sum"))
-    ).where("size(items) > 0")
+    priced = prepare(postings, "preferred_skills", PAY)
+    baskets = _skill_lists(priced, F.count(pay).alias("paid"), F.sum(pay).alias("pay_sum"))
     with_skills = baskets.agg(F.sum("weight")).scalar()
-    return frequent_pairs(spread(baskets), min_postings, sums=["paid", "pay_sum"]).select(
+    return frequent_pairs(baskets, min_postings, sums=["paid", "pay_sum"]).select(
         F.col("a.item").alias("skill_a"),
         F.col("b.item").alias("skill_b"),
         F.col("weight").alias("pair_count"),
@@ -74,10 +77,11 @@ def skill_pairs(postings: DataFrame, min_postings: int = MIN_SUPPORT) -> DataFra
     )
 
 
-def skill_centrality(postings: DataFrame) -> DataFrame:
+def skill_centrality(postings: DataFrame, min_postings: int = MIN_SUPPORT) -> DataFrame:
     """Each skill's PageRank in the network of skill pairs, weighted by their postings."""
-    pairs = skill_pairs(postings).select("skill_a", "skill_b", "pair_count")
-    return page_rank(pairs).toDF("skill", "neighbour_count", "score")
+    pairs = frequent_pairs(_skill_lists(postings), min_postings)
+    scores = page_rank(pairs.select("a.item", "b.item", "weight"))
+    return scores.toDF("skill", "neighbour_count", "score")
 
 
 def skill_demand_shift(

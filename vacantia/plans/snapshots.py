@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from vacantia.functions.pay import PAY
 from vacantia.functions.text import fingerprint
-from vacantia.operators.cleaning import clean_strings, parse_dates
+from vacantia.operators.cleaning import clean_strings, keep_dated, parse_dates
 from vacantia.operators.keys import CHANGE_ORDER, keyed, keyed_changes
 from vacantia.operators.ranking import last_per_key
 from vacantia.schema import POSTING_KEY
+from vacantia.sources.scratch import stage
 from vacantia.sources.tables import read_table
 
 NIGHT = "process_date"
@@ -24,7 +25,7 @@ DRIFT_COLUMNS = ("agency", "posting_type", "job_category", "salary_frequency")
 
 
 def _dates(snapshots: DataFrame) -> DataFrame:
-    return parse_dates(snapshots.select(NIGHT)).dropna().distinct()
+    return keep_dated(parse_dates(snapshots.select(NIGHT)), NIGHT).distinct()
 
 
 def nights(snapshots: DataFrame) -> DataFrame:
@@ -59,9 +60,10 @@ def snapshot_drift(snapshots: DataFrame, columns: Sequence[str] = DRIFT_COLUMNS)
     """
     cleaned = clean_strings(parse_dates(snapshots, [NIGHT]), columns)
     values = cleaned.unpivot(NIGHT, list(columns), "column_name", "value")
+    values = stage(values.groupBy(*values.columns).count())
     profile = [NIGHT, "column_name"]
     counts = (
-        _now_and_before(values.groupBy(*values.columns).count(), snapshots)
+        _now_and_before(values, values)
         .groupBy(*profile, "value")
         .agg(F.expr("sum(if(now, count, 0)) AS now"), F.expr("sum(if(now, 0, count)) AS before"))
     )

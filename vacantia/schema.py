@@ -89,8 +89,7 @@ SCHEDULE_COLUMN = "full_time_part_time_indicator"
 
 ANNUAL_COLUMNS = ("salary_annual_from", "salary_annual_to", "salary_mid_annual")
 CALENDAR_COLUMNS = ("posting_year", "posting_month", "posting_quarter")
-DERIVED_COLUMNS = (
-    "num_positions",
+FEATURE_COLUMNS = (
     *ANNUAL_COLUMNS,
     "degree_level",
     *CALENDAR_COLUMNS,
@@ -98,6 +97,7 @@ DERIVED_COLUMNS = (
     "salary_band",
     "is_full_time",
 )
+DERIVED_COLUMNS = ("num_positions", *FEATURE_COLUMNS)
 
 # A job is listed once for staff and once for the public; each listing is one posting.
 POSTING_KEY = ["job_id", "posting_type"]

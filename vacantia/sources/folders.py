@@ -27,14 +27,19 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
-def check_apart(spark: SparkSession, input_folder: str, output_folder: str) -> None:
-    """Refuse an output folder whose replacement would take the input with it."""
+def lies_within(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether ``path`` is ``folder`` itself or somewhere below it."""
 
     def absolute(name: str) -> str:
         file_system, location = _locate(spark, name)
         return file_system.makeQualified(location).toString().rstrip("/") + "/"
 
-    if absolute(input_folder).startswith(absolute(output_folder)):
+    return absolute(path).startswith(absolute(folder))
+
+
+def check_apart(spark: SparkSession, input_folder: str, output_folder: str) -> None:
+    """Refuse an output folder whose replacement would take the input with it."""
+    if lies_within(spark, input_folder, output_folder):
         raise UnsafeOutputError(f"The input {input_folder} lies within the output {output_folder}")
 
 

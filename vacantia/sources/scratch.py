@@ -10,6 +10,8 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from vacantia.sources.folders import lies_within
+
 SETTING = "spark.checkpoint.dir"
 
 
@@ -25,8 +27,9 @@ def _local_folder(master: str) -> str:
 def shared_folder(spark: SparkSession) -> str:
     """The application's checkpoint folder. Only a local session may do without the setting."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(spark.conf.get(SETTING, None) or _local_folder(context.master))
+    configured, current = spark.conf.get(SETTING, None), context.getCheckpointDir()
+    if current is None or (configured and not lies_within(spark, current, configured)):
+        context.setCheckpointDir(configured or _local_folder(context.master))
     return context.getCheckpointDir()
 
 
