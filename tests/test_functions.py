@@ -17,6 +17,7 @@ from vacantia.functions.parsing import to_count, to_date, to_full_time, to_money
 from vacantia.functions.pay import pay_band, periods_per_year
 from vacantia.functions.skills import distinct_skills
 from vacantia.functions.text import clean, fingerprint, is_missing
+from vacantia.functions.vectors import word_counts
 
 MARCH_4 = datetime.date(2021, 3, 4)
 
@@ -119,6 +120,21 @@ def test_fingerprints_tell_apart_where_a_value_or_null_stands(spark):
     assert prints.distinct().count() == len(pairs)
 
 
+def test_word_counts_cover_the_whole_text_and_ignore_case_and_punctuation(spark):
+    texts = ["Nurse, NURSE•aide.", "aide nurse\nnurse", "word " * 50_000 + "last", " - ", None]
+    vectors = applied(spark, lambda text: word_counts(text, 1024), texts)
+    assert vectors[texts[0]] == vectors[texts[1]]
+    assert [sorted(vectors[text].values) for text in texts[1:]] == [[1, 2], [1, 50_000], [], []]
+
+
+def test_word_pairs_depend_on_order_but_not_on_the_neighbouring_rows(spark):
+    rows = frame(spark, "text string", [("a b c",), ("c b a",), ("a b c",)]).coalesce(1)
+    counts = word_counts("text", 1024, pairs=True, opening=2)
+    first, turned, again = (vector for (vector,) in rows.select(counts).collect())
+    assert first == again != turned
+    assert sorted(first.values) == [1, 1, 2]
+
+
 def test_safe_name():
     assert safe_name("# Of Positions") == "num_Of_Positions"
     assert safe_name("Full-Time/Part-Time indicator") == "Full_Time_Part_Time_indicator"
@@ -126,7 +142,7 @@ def test_safe_name():
     assert safe_name("???") == ""
 
 
-@settings(max_examples=5, deadline=None, database=None)
+@settings(max_examples=5, deadline=None, derandomize=True)
 @given(st.lists(st.text("aZ0_# .é🔧\n", max_size=8), min_size=50, max_size=50))
 def test_safe_names_are_stable_and_the_same_in_spark(spark, names):
     assert all(safe_name(safe_name(name)) == safe_name(name) for name in names)
@@ -137,7 +153,7 @@ def split_csv(text):
     return F.transform(csv_text.records(text), lambda record: csv_text.fields(record))
 
 
-@settings(max_examples=10, deadline=None, database=None)
+@settings(max_examples=10, deadline=None, derandomize=True)
 @given(st.lists(st.text('a ,""\r\n\\🔧', max_size=14), min_size=60, max_size=60))
 def test_csv_text_is_split_as_the_standard_library_does(spark, texts):
     expected = {

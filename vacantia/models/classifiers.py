@@ -37,9 +37,11 @@ def category_classifier(postings: DataFrame) -> text.Predictions:
 def _qualification_vector() -> Column:
     """All pairs of neighbouring words in a text, the opening ones counted several times.
 
-    The requirement leads the text, whereas degrees named later are mostly alternatives.
+    The requirement leads the text, whereas degrees named later are mostly alternatives. A
+    closing word gives the empty text a term of its own.
     """
-    return word_counts("minimum_qual_requirements", text.HASHED_TERMS, pairs=True, opening=8)
+    closed = F.concat_ws(" ", "minimum_qual_requirements", F.lit("end"))
+    return word_counts(closed, text.HASHED_TERMS, pairs=True, opening=8)
 
 
 def degree_classifier(reviews: DataFrame) -> text.Predictions:

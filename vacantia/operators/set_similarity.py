@@ -73,6 +73,7 @@ def _short_matches(sets: DataFrame, threshold: Fraction, short: int) -> DataFram
         .join(sets.toDF("other", "theirs"), "other")
         .selectExpr("set", "other", f"{common} / (size(elements) + size(theirs) - {common})")
         .toDF("set", "other", "similarity")
+        .where(F.col("similarity") >= float(threshold))
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from vacantia.functions.degrees import SCHOOLING, schooling_step
 from vacantia.functions.pay import BAND_LIMITS, PAY, TOP_BAND, UNKNOWN_BAND, pay_statistics
 from vacantia.operators.cleaning import keep_valid_pay
+from vacantia.operators.correlation import step_correlations
 from vacantia.operators.features import prepare
 from vacantia.operators.quantiles import cumulative, histogram, quantile
 from vacantia.plans.kpis import RECENT_DAYS, posting_count
@@ -15,9 +16,6 @@ from vacantia.sources.tables import read_postings
 PERCENTILES = (10, 25, 50, 75, 90)
 CUBE_DIMENSIONS = ("agency", "job_category", "posting_year")
 
-# Correlations closer to zero than this are rounding noise.
-_NOISE = 1e-9
-
 
 def salary_percentiles(postings: DataFrame) -> DataFrame:
     """Exact percentiles and the sample standard deviation of valid pay in each category."""
@@ -36,6 +34,11 @@ def salary_percentiles(postings: DataFrame) -> DataFrame:
     )
 
 
+def _and_overall(rows: DataFrame) -> DataFrame:
+    """Each row under its category, and again under the null category that stands for all."""
+    return rows.withColumn("job_category", F.expr("explode(array(job_category, null))"))
+
+
 def posting_pay_rank(postings: DataFrame) -> DataFrame:
     """Each paid posting's exact rank in its category, and its rank and percentile overall.
 
@@ -61,59 +64,20 @@ def posting_pay_rank(postings: DataFrame) -> DataFrame:
     return ranked.select(*paid.columns, "category_rank", "market_rank", "market_percentile")
 
 
-def _and_overall(rows: DataFrame) -> DataFrame:
-    """Each row under its category, and again under the null category that stands for all."""
-    return rows.withColumn("job_category", F.expr("explode(array(job_category, null))"))
-
-
-def _correlation(x: str, y: str) -> str:
-    """The correlation of two deviations from their means, over cells of ``rows`` rows each."""
-    spread = f"sqrt(sum(rows * {x} * {x})) * sqrt(sum(rows * {y} * {y}))"
-    value = f"try_divide(sum(rows * {x} * {y}), {spread})"
-    varies = f"min(step) < max(step) AND min({PAY}) < max({PAY})"
-    return f"if({varies}, if(abs({value}) < {_NOISE}, 0, greatest(least({value}, 1), -1)), null)"
-
-
 def degree_salary_correlation(postings: DataFrame) -> DataFrame:
     """Pearson's and Spearman's correlation of schooling with pay, per category and overall.
 
     Schooling scores 1 for high school to 5 for a doctorate; postings that name no level are
     left out. The row with a null category covers all. Tied values share their mean rank.
     """
-    steps = range(1, len(SCHOOLING) + 1)
-    tallies = [f"step_{step}" for step in steps]
-    paid = keep_valid_pay(prepare(postings, "job_category", "degree_level", PAY))
-    amounts = (
-        _and_overall(paid.withColumn("step", schooling_step(F.col("degree_level"))))
-        .groupBy("job_category", PAY)
-        .agg(*(F.expr(f"count_if(step = {step}) AS step_{step}") for step in steps))
-        .withColumn("rows", F.expr(" + ".join(tallies)))
-    )
-    weights = {name: F.col(name) for name in tallies} | {"pay": F.expr(f"rows * {PAY}")}
-
-    def rank_gap(step: int) -> str:
-        below = "".join(f"total_step_{lower} + " for lower in range(1, step))
-        return f"{below}total_step_{step} / 2 - total_rows / 2"
-
-    mean_step = " + ".join(f"{step} * total_step_{step} / total_rows" for step in steps)
-    per_step = ", ".join(f"{step}, step_{step}, {rank_gap(step)}" for step in steps)
-    cells = cumulative(amounts, ["job_category"], PAY, **weights).selectExpr(
+    scored = keep_valid_pay(prepare(postings, "job_category", "degree_level", PAY)).select(
         "job_category",
-        PAY,
-        f"{PAY} - try_divide(total_pay, total_rows) AS pay_gap",
-        "running_rows - rows / 2 - total_rows / 2 AS pay_rank_gap",
-        f"if(total_rows > 0, {mean_step}, null) AS mean_step",
-        f"stack({len(steps)}, {per_step}) AS (step, rows, step_rank_gap)",
-    )
-    return (
-        cells.where("rows > 0")
-        .groupBy("job_category")
-        .agg(
-            F.sum("rows").alias("posting_count"),
-            F.expr(_correlation("(step - mean_step)", "pay_gap")).alias("pearson"),
-            F.expr(_correlation("step_rank_gap", "pay_rank_gap")).alias("spearman"),
-        )
+        schooling_step(F.col("degree_level")).alias("step"),
+        F.col(PAY).alias("amount"),
     )
+    steps = range(1, len(SCHOOLING) + 1)
+    correlations = step_correlations(_and_overall(scored), ["job_category"], steps)
+    return correlations.withColumnRenamed("rows", "posting_count")
 
 
 def salary_band_mix(postings: DataFrame) -> DataFrame:
