@@ -8,7 +8,8 @@ from tests.helpers import JULY, assert_same_rows, frame, posting, tuples
 from vacantia.plans import ingestion, quality
 from vacantia.schema import REQUIRED_HEADERS
 from vacantia.sources.batches import BatchLog
-from vacantia.sources.delivered_files import read_files
+from vacantia.sources.delivered_files import read_files, read_records
+from vacantia.sources.tables import read_table
 
 HEADER = ",".join(REQUIRED_HEADERS)
 GAPS = "," * (len(REQUIRED_HEADERS) - 1)
@@ -30,6 +31,12 @@ def test_malformed_records_are_quarantined_with_their_text(spark, tmp_path):
     assert tuples(spark.read.parquet(str(tmp_path))) == [(1, 2, "cut,off")]
 
 
+def test_sharing_out_large_files_changes_no_record(spark, awkward_dir):
+    delivered = read_table(spark, awkward_dir, "posting_files")
+    shared_out = read_records(delivered, large_bytes=1000)
+    assert_same_rows(tuples(shared_out), tuples(read_records(delivered)))
+
+
 def test_each_file_is_loaded_once_across_runs_and_stops(spark, tmp_path, monkeypatch):
     first = [(1, 5, GOOD), (2, 4, GOOD), (3, 0, ""), (4, 0, "Agency\nParks")]
     later = [(5, 0, GOOD), (6, 9, f"{HEADER}\nFire{GAPS}"), (7, 9, HEADER), (8, 9, "")]

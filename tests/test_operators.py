@@ -126,6 +126,11 @@ def test_every_text_finds_its_commonest_neighbour(spark, rng):
     assert_same_rows(tuples(commoner_neighbours(table)), expected)
 
 
+def test_very_long_repetitive_texts_find_their_neighbour(spark):
+    table = frame(spark, "text string, count bigint", [("a" * 100_000, 1), ("a" * 100_001, 2)])
+    assert tuples(commoner_neighbours(table), F.length("neighbour"), "count") == [(100_001, 1)]
+
+
 @pytest.mark.parametrize("max_broadcast", [10, 1000])
 def test_phrases_are_found_only_as_whole_words(spark, rng, max_broadcast):
     def gibberish(length):

@@ -20,10 +20,12 @@ def test_rates_become_annual_midpoints(spark):
         (100, 200, "Daily"),
         (100, 200, None),
         (100, None, "Annual"),
+        (1e308, -1e308, "Hourly"),
     ]
     schema = "salary_range_from double, salary_range_to double, salary_frequency string"
     annual = features.add_annual_salary(frame(spark, schema, rates))
-    assert [pay for (pay,) in tuples(annual, "salary_mid_annual")] == [60e3, 52e3, 39e3, 150, None]
+    midpoints = [pay for (pay,) in tuples(annual, "salary_mid_annual")]
+    assert midpoints == [60_000, 52_000, 39_000, 150, None, None]
 
 
 def test_callers_can_name_further_date_formats(spark):

@@ -42,7 +42,8 @@ def add_annual_salary(
     """Add both parsed salary bounds as yearly amounts, and the midpoint between them."""
     factor = periods_per_year("salary_frequency", periods)
     low, high = (F.col(bound) * factor for bound in SALARY_BOUNDS)
-    return rows.withColumns(dict(zip(ANNUAL_COLUMNS, (low, high, (low + high) / 2))))
+    midpoint = F.nanvl((low + high) / 2, F.lit(None))
+    return rows.withColumns(dict(zip(ANNUAL_COLUMNS, (low, high, midpoint))))
 
 
 def add_degree_level(rows: DataFrame, phrases: Phrases = DEGREE_PHRASES) -> DataFrame:

@@ -9,22 +9,40 @@ commonest of them matters. A pattern has at most one text per character of the a
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vacantia.functions.text import fingerprint
 from vacantia.sources.scratch import stage
-from vacantia.sources.tables import spread
 
 
 def _patterns(texts: DataFrame) -> DataFrame:
-    """Fingerprints of each text's patterns, so that the shuffle grows linearly with its length."""
-    slots = texts.select("*", F.expr("explode(sequence(0, 2 * length(text))) AS slot"))
-    sides = slots.selectExpr(
-        "id",
-        "count",
-        "left(text, int(slot div 2)) AS before",
-        "substr(text, int((slot + 1) div 2) + 1) AS after",
+    """The two 64-bit hashes ``high`` and ``low`` of each pattern, in time linear in the text.
+
+    A text hashes to the XOR of its characters' hashes, each taken with its place, and of an end
+    mark. A wildcard in place of a character takes that one out again. A wildcard before it moves
+    that one and all later ones up by one place.
+    """
+    characters = F.posexplode(F.array_append(F.split("text", ""), "")).alias("place", "character")
+    backwards = Window.partitionBy("id").orderBy(F.desc("place"))
+    from_here = backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    everywhere = backwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    hashes = {}
+    for half in ("high", "low"):
+        here = F.xxhash64(F.lit(half), "character", "place")
+        moved = F.xxhash64(F.lit(half), "character", F.col("place") + 1)
+        whole = F.bit_xor(here).over(everywhere)
+        shift = F.bit_xor(here.bitwiseXOR(moved)).over(from_here)
+        hashes[f"instead_{half}"] = F.when(F.col("character") != "", whole.bitwiseXOR(here))
+        hashes[f"before_{half}"] = whole.bitwiseXOR(shift)
+
+    # The texts are few bytes but many patterns, so they are shared among all cores first.
+    tasks = max(texts.sparkSession.sparkContext.defaultParallelism, texts.rdd.getNumPartitions())
+    both = "stack(2, instead_high, instead_low, before_high, before_low) AS (high, low)"
+    return (
+        texts.repartition(tasks, "id")
+        .select("id", "count", characters)
+        .withColumns(hashes)
+        .selectExpr("id", "count", both)
+        .where("high IS NOT NULL")
     )
-    patterns = sides.withColumn("pattern", fingerprint("before", "after"))
-    return patterns.select("id", "count", "pattern.*")
 
 
 def commoner_neighbours(counts: DataFrame) -> DataFrame:
@@ -32,23 +50,16 @@ def commoner_neighbours(counts: DataFrame) -> DataFrame:
 
     Returns ``text``, ``neighbour``, ``count`` and ``neighbour_count``. The lowest text wins a tie.
     """
-    texts = spread(stage(counts.withColumn("id", F.monotonically_increasing_id())))
-    pattern = Window.partitionBy("high", "low")
-    contested = (
+    # Numbered in sorted order, the texts can break ties without travelling with their patterns.
+    texts = stage(counts.orderBy("text").withColumn("id", F.monotonically_increasing_id()))
+    leader = F.expr("max((count, -id AS minus_id))").over(Window.partitionBy("high", "low"))
+    best = (
         _patterns(texts)
-        .withColumn("top", F.max("count").over(pattern))
-        .withColumn("bottom", F.min("count").over(pattern))
-        .where("bottom < top")
-        .join(texts.drop("count"), "id")
-    )
-    leader = F.expr("min(if(count = top, text, null))").over(pattern)
-    return (
-        contested.withColumn("leader", leader)
-        .where("count < top")
-        .groupBy("text", "count")
-        .agg(
-            F.expr("min_by(leader, (-top, leader)) AS neighbour"),
-            F.max("top").alias("neighbour_count"),
-        )
-        .select("text", "neighbour", "count", "neighbour_count")
+        .withColumn("leader", leader)
+        .where("count < leader.count")
+        .groupBy("id")
+        .agg(F.expr("-max(leader).minus_id AS neighbour_id"))
     )
+    others = texts.selectExpr("id AS neighbour_id", "text AS neighbour", "count AS neighbour_count")
+    pairs = best.join(texts, "id").join(others, "neighbour_id")
+    return pairs.select("text", "neighbour", "count", "neighbour_count")

@@ -162,9 +162,14 @@ def salary_by_category_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return salary_by_category(prepare(read_postings(spark, data_dir), "job_category", PAY))
 
 
-def salary_of_top_categories_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pay range and mean of the ten busiest job categories."""
-    return salary_of_top_categories(prepare(read_postings(spark, data_dir), "job_category", PAY))
+def salary_of_top_categories_query(
+    spark: SparkSession, data_dir: str, categories: Iterable[str] | None = None
+) -> DataFrame:
+    """The pay range and mean of the ten busiest job categories, or of the given ones."""
+    prepared = prepare(read_postings(spark, data_dir), "job_category", PAY)
+    if categories is None:
+        return salary_of_top_categories(prepared)
+    return salary_by_category(prepared, categories)
 
 
 def salary_by_degree_query(spark: SparkSession, data_dir: str) -> DataFrame:

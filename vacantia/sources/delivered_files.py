@@ -1,7 +1,7 @@
 """CSV files held one per row, each read by its own header.
 
-The input has ``file_id`` and ``csv_text``. Everything here works within a row, so files are
-split where they are scanned and nothing is shuffled.
+The input has ``file_id`` and ``csv_text``. Files are split where they are scanned. Only the
+records of a large file are shuffled, so that one task does not have to parse them all.
 """
 
 from collections.abc import Sequence
@@ -13,6 +13,8 @@ from vacantia.functions import csv_text
 from vacantia.functions.names import safe_name_of
 from vacantia.schema import COLUMN_OF_HEADER, DROPPED_HEADERS, EXPORT_HEADER, REQUIRED_HEADERS
 
+LARGE_FILE_BYTES = 2**20
+
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
     """The UTF-8 files below a landing folder, in the shape of the ``posting_files`` table.
@@ -79,13 +81,8 @@ def header_columns(files: DataFrame) -> DataFrame:
     )
 
 
-def read_records(files: DataFrame, headers: Sequence[str] = EXPORT_HEADER) -> DataFrame:
-    """One row per record after the header, numbered from 1 within its file.
-
-    A record is ``well_formed`` if it has as many fields as the header. It then has the text
-    under each of ``headers``, null if empty or absent, and its other filled fields in
-    ``extra_fields``. A malformed record has only its ``rejected_text``.
-    """
+def _written_records(files: DataFrame, headers: Sequence[str], large_bytes: int) -> DataFrame:
+    """Each record's text with its file's layout: the width, and where the columns stand."""
     places = F.transform(F.lit(list(headers)), lambda name: F.array_position("header", name) - 1)
     layouts = with_header(files).select(
         "file_id",
@@ -95,9 +92,24 @@ def read_records(files: DataFrame, headers: Sequence[str] = EXPORT_HEADER) -> Da
         unknown_columns("header").alias("unknown"),
     )
     numbered = F.posexplode(csv_text.records("csv_text")).alias("record_no", "record")
+    is_large = F.octet_length("csv_text") > large_bytes
+    small, large = (
+        layouts.where(size).select("*", numbered).drop("csv_text") for size in (~is_large, is_large)
+    )
+    return small.unionByName(large.repartition("file_id", "record_no")).where("record_no > 0")
+
+
+def read_records(
+    files: DataFrame, headers: Sequence[str] = EXPORT_HEADER, large_bytes: int = LARGE_FILE_BYTES
+) -> DataFrame:
+    """One row per record after the header, numbered from 1 within its file.
+
+    A record is ``well_formed`` if it has as many fields as the header. It then has the text
+    under each of ``headers``, null if empty or absent, and its other filled fields in
+    ``extra_fields``. A malformed record has only its ``rejected_text``.
+    """
     records = (
-        layouts.select("*", numbered)
-        .where("record_no > 0")
+        _written_records(files, headers, large_bytes)
         .withColumn("fields", csv_text.written_fields("record"))
         .withColumn("well_formed", F.size("fields") == F.col("width"))
     )

@@ -54,11 +54,10 @@ def stream_table(spark: SparkSession, folder: str, name: str, **options) -> Data
     return reader.options(**options).parquet(folder)
 
 
-def spread(scan: DataFrame, at_least: int = 1) -> DataFrame:
-    """Share a scan among all cores if it has too few splits for them, ahead of costly work.
+def spread(scan: DataFrame) -> DataFrame:
+    """Share a scan among all cores if it would leave most of them idle, ahead of costly work.
 
     Large inputs have splits enough and are not shuffled.
     """
-    wanted = max(scan.sparkSession.sparkContext.defaultParallelism, at_least)
-    splits = scan.rdd.getNumPartitions()
-    return scan.repartition(wanted) if splits < max(wanted / 2, at_least) else scan
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores / 2 else scan
