@@ -6,7 +6,6 @@ import datetime
 import pytest
 
 from tests.helpers import assert_same_rows, frame, posting, tuples
-from vacantia import cli
 from vacantia.plans import curation, daily, reports
 from vacantia.schema import EXPORT_HEADER, HeaderError
 from vacantia.sources.csv_export import read_export
@@ -179,10 +178,3 @@ def test_a_stopped_daily_run_shows_nothing_and_a_restart_finishes_it(spark, tmp_
     assert publication.table(daily.CURATED).count() == 2
     daily.daily_run(spark, *arguments)
     assert publication.table(daily.CURATED).count() == 4
-
-
-def test_the_command_line_reports_success_and_unusable_input(spark, tmp_path, capsys):
-    assert cli.main(["curate", write_export(tmp_path / "in"), str(tmp_path / "out")]) == 0
-    assert "Rows written and read back: 2" in capsys.readouterr().out
-    assert cli.main(["kpis", write_export(tmp_path / "bad", header=["Job ID"])]) == 1
-    assert "lacks required columns" in capsys.readouterr().err

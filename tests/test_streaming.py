@@ -96,13 +96,12 @@ def test_listings_pair_up_within_two_weeks_whichever_arrives_first(spark, tmp_pa
     assert sorted(tuples(pairs, "internal_change_id", "external_change_id")) == [(9, 2), (9, 3)]
 
 
-@pytest.mark.parametrize("lateness, counted", [(None, 2), ("10 days", 1)])
-def test_a_change_counts_in_seven_weeks_unless_it_is_too_late(spark, tmp_path, lateness, counted):
-    feed = Feed(spark, tmp_path, "posting_changes", changes.WeeklyActivity, lateness=lateness)
-    feed.deliver(change(1, "new", 0, late_hours=25), change(2, "edit", 60 * 24))
+def test_a_change_counts_once_in_seven_weeks_however_late(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "posting_changes", changes.WeeklyActivity)
+    feed.deliver(change(1, "new", 0, late_hours=25), change(2, "edit", 600 * 24))
     weeks = feed.deliver(change(1, "new", 0, late_hours=25), change(3, "edit", 23.9, late_hours=24))
     july = weeks.where("window_start <= '2025-07-01'")
     starts = [datetime.date(2025, 6, 25) + datetime.timedelta(day) for day in range(7)]
     assert sorted(tuples(july, "window_start", "change_count", "new_count", "late_count")) == [
-        (start, counted, 1, 1) for start in starts
+        (start, 2, 1, 1) for start in starts
     ]

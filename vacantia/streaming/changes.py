@@ -1,8 +1,8 @@
 """Jobs on the change feed, which redelivers changes and may deliver any of them late.
 
-Since no change is ever too late, what these jobs must remember grows with the feed. Where they
-can, they keep it in narrow Parquet tables rather than in the executors' state stores, and a
-batch reworks only its own postings.
+Since no change is ever too late, no watermark could expire what these jobs must remember. They
+keep it in narrow Parquet tables instead of the executors' state stores, where it would grow
+without bound, and a batch reworks only the postings or days that it touches.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from vacantia.functions.pay import PAY
-from vacantia.functions.times import epoch_micros
 from vacantia.operators.cleaning import keep_valid_pay
 from vacantia.operators.features import prepare
 from vacantia.operators.joins import having_keys
@@ -19,7 +18,32 @@ from vacantia.operators.ordered import ROWS_PER_TASK, Ordering, in_order
 from vacantia.operators.ranking import last_per_key
 from vacantia.schema import POSTING_KEY
 from vacantia.sources.batches import BATCH, BatchLog, UpsertTable
-from vacantia.streaming.job import StreamingJob, upserting
+from vacantia.streaming.job import StreamingJob
+
+
+class SeenChanges:
+    """Each change once, stored under the batch that first brought it."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._log = BatchLog(spark, folder)
+
+    def add(self, batch: int, changes: DataFrame, margin: int = 0) -> DataFrame:
+        """Store the unseen changes, and return all from the batch's days and ``margin`` around.
+
+        The result has the ``day`` of each change and whether it ``is_new`` in this batch. A copy
+        is made on the same day as its original, so the rest of the history is skipped unread.
+        """
+        changes = changes.withColumn("day", F.to_date("changed_at"))
+        first, last = changes.agg(F.min("day"), F.max("day")).first()
+        nearby = F.col("day").between(
+            F.date_sub(F.lit(first), margin), F.date_add(F.lit(last), margin)
+        )
+        unseen = changes.distinct()
+        if self._log.finished():
+            unseen = unseen.join(self._log.read().where(nearby), "change_id", "left_anti")
+        self._log.append(batch, unseen)
+        history = self._log.read_numbered().where(nearby)
+        return history.withColumn("is_new", F.col(BATCH) == batch).drop(BATCH)
 
 
 class CurrentPostings(StreamingJob):
@@ -49,47 +73,48 @@ class CurrentPostings(StreamingJob):
 
 
 class WeeklyActivity(StreamingJob):
-    """Count each agency's changes by kind in seven-day windows, one starting every midnight.
+    """Count each agency's changes by kind in seven-day windows, one starting every midnight."""
 
-    By default every change id is remembered, so that no redelivery counts and no change is too
-    late. ``lateness``, such as ``"30 days"``, bounds that state instead: changes made that long
-    before the newest one seen are then ignored.
-    """
+    COUNTS = {
+        "change_count": "count(*)",
+        "new_count": "count_if(change_kind = 'new')",
+        "edit_count": "count_if(change_kind = 'edit')",
+        "withdraw_count": "count_if(change_kind = 'withdraw')",
+        "late_count": "count_if(late)",
+    }
 
-    def __init__(self, spark: SparkSession, folder: str, lateness: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.lateness = lateness
+        self._seen = SeenChanges(spark, f"{folder}/seen")
         self._windows = UpsertTable(spark, f"{folder}/windows", ["agency", "window_start"])
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        # Times have no zone. They are read as UTC, in which Spark's windows start at midnight.
-        changes = prepare(stream, "agency", "change_kind", "published_at", *CHANGE_ORDER).select(
-            "change_id",
-            "agency",
-            "change_kind",
-            F.timestamp_micros(epoch_micros("changed_at")).alias("moment"),
-            F.expr("published_at > changed_at + INTERVAL 24 HOURS AS late"),
-        )
-        if self.lateness:
-            changes = changes.withWatermark("moment", self.lateness)
-        counts = {
-            "change_count": "count(*)",
-            "new_count": "count_if(change_kind = 'new')",
-            "edit_count": "count_if(change_kind = 'edit')",
-            "withdraw_count": "count_if(change_kind = 'withdraw')",
-            "late_count": "count_if(late)",
-        }
-        windows = (
-            changes.dropDuplicates(["change_id", "moment"])
-            .groupBy("agency", F.window("moment", "7 days", "1 day"))
-            .agg(*(F.expr(count).alias(name) for name, count in counts.items()))
-        )
-        first_day = "date_from_unix_date(int(unix_seconds(window.start) div 86400)) AS window_start"
-        return upserting(windows.selectExpr("agency", first_day, *counts), self._windows)
+        marked = stream.withColumn("late", F.expr("published_at > changed_at + INTERVAL 24 HOURS"))
+        changes = prepare(marked, *CHANGE_ORDER, "agency", "change_kind", "late")
+        return changes.writeStream.foreachBatch(self._take_in)
 
     def read(self) -> DataFrame:
         return self._windows.read()
 
+    def _take_in(self, changes: DataFrame, batch: int) -> None:
+        weeks = (
+            self._seen.add(batch, changes)
+            .where("is_new")
+            .groupBy("agency", F.window("changed_at", "7 days", "1 day"))
+            .agg(*(F.expr(count).alias(name) for name, count in self.COUNTS.items()))
+            .select("agency", F.to_date("window.start").alias("window_start"), *self.COUNTS)
+        )
+        if self._windows.finished():
+            both = weeks.withColumn("touched", F.lit(True)).unionByName(
+                self._windows.read(), allowMissingColumns=True
+            )
+            totals = both.groupBy(*self._windows.key).agg(
+                *(F.sum(name).alias(name) for name in self.COUNTS),
+                F.max("touched").alias("touched"),
+            )
+            weeks = totals.where("touched").drop("touched")
+        self._windows.upsert(batch, weeks)
+
 
 class PayChangeAlerts(StreamingJob):
     """Alert when a posting's annual pay moves by more than one part in ``parts``.
@@ -141,54 +166,43 @@ class InternalToExternal(StreamingJob):
     """Pair each listing for staff with the same job's public listings of the next ``days``.
 
     A pair is appended by the batch that brings the later of its two changes. Time is cut into
-    periods of ``days``, and only neighbouring periods can pair. So a batch reads only those
-    periods of the history, and a job that is listed over and over stays cheap.
+    periods of ``days``, and only neighbouring periods meet, so a job that is listed over and
+    over stays cheap.
     """
 
     def __init__(self, spark: SparkSession, folder: str, days: int = 14):
         super().__init__(spark, folder)
         self.days = days
-        self._listings = BatchLog(spark, f"{folder}/listings")
+        self._listings = SeenChanges(spark, f"{folder}/listings")
         self._pairs = BatchLog(spark, f"{folder}/pairs")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        listings = (
-            keyed(stream.where("change_kind = 'new'"), *CHANGE_ORDER)
-            .where("posting_type IN ('Internal', 'External')")
-            .withColumn("period", F.floor(F.unix_date(F.to_date("changed_at")) / self.days))
-        )
+        listings = keyed(stream.where("change_kind = 'new'"), *CHANGE_ORDER)
+        listings = listings.where("posting_type IN ('Internal', 'External')")
         return listings.writeStream.foreachBatch(self._take_in)
 
     def read(self) -> DataFrame:
         return self._pairs.read()
 
     def _take_in(self, listings: DataFrame, batch: int) -> None:
-        nearby = F.col("period").between(
-            *listings.selectExpr("min(period) - 1", "max(period) + 1").first()
-        )
-        unseen = listings.distinct()
-        if self._listings.finished():
-            unseen = unseen.join(self._listings.read().where(nearby), "change_id", "left_anti")
-        self._listings.append(batch, unseen)
-        history = self._listings.read_numbered().where(nearby)
-        concerned = having_keys(history, self._listings.read([batch]), ["job_id"])
-        self._pairs.append(batch, self._completed_by(batch, concerned))
-
-    def _completed_by(self, batch: int, listings: DataFrame) -> DataFrame:
+        nearby = self._listings.add(batch, listings, margin=self.days)
+        concerned = having_keys(nearby, nearby.where("is_new"), ["job_id"])
+        concerned = concerned.withColumn("period", F.floor(F.unix_date("day") / self.days))
+
         def side(name: str, periods: str) -> DataFrame:
-            return listings.where(F.col("posting_type") == name.capitalize()).selectExpr(
+            return concerned.where(F.col("posting_type") == name.capitalize()).selectExpr(
                 "job_id",
                 f"explode(array({periods})) AS period",
                 f"change_id AS {name}_change_id",
                 f"changed_at AS {name}_at",
-                f"{BATCH} AS {name}_batch",
+                f"is_new AS {name}_is_new",
             )
 
-        ids = ("internal_change_id", "external_change_id", "job_id")
-        return (
+        pairs = (
             side("internal", "period, period + 1")
             .join(side("external", "period"), ["job_id", "period"])
-            .where(f"greatest(internal_batch, external_batch) = {batch}")
+            .where("internal_is_new OR external_is_new")
             .where(f"external_at BETWEEN internal_at AND internal_at + INTERVAL {self.days} DAYS")
-            .select(*ids, "internal_at", "external_at")
         )
+        ids = ("internal_change_id", "external_change_id", "job_id")
+        self._pairs.append(batch, pairs.select(*ids, "internal_at", "external_at"))
