@@ -85,10 +85,13 @@ def test_page_rank_equals_the_matrix_iteration(spark, rng):
     assert_same_rows(tuples(page_rank(table, iterations=9)), expected)
 
 
-@pytest.mark.parametrize("block_size", [3, 64])
-def test_frequent_pairs_are_exact_with_any_block_size(spark, rng, block_size):
+@pytest.mark.parametrize("sizes", [[1, 2, 3, 12], [2, 3, 4, 5] * 3 + [9]])
+@pytest.mark.parametrize("block_size, long_basket", [(3, 5), (3, 99), (64, 99)])
+def test_frequent_pairs_are_exact_however_baskets_are_cut(
+    spark, rng, sizes, block_size, long_basket
+):
     baskets = Counter(
-        tuple(sorted(rng.sample("abcdefghijklmnop", rng.choice([1, 2, 3, 12])))) for _ in range(40)
+        tuple(sorted(rng.sample("abcdefghijklmnop", size))) for size in (sizes * 10)[:100]
     )
     items, pairs = Counter(), Counter()
     for basket in baskets.elements():
@@ -96,7 +99,8 @@ def test_frequent_pairs_are_exact_with_any_block_size(spark, rng, block_size):
         pairs.update(itertools.combinations(basket, 2))
     rows = [(",".join(basket), weight) for basket, weight in baskets.items()]
     table = frame(spark, "items string, weight bigint", rows)
-    found = frequent_pairs(table.withColumn("items", F.split("items", ",")), 6, (), block_size)
+    table = table.withColumn("items", F.split("items", ","))
+    found = frequent_pairs(table, 6, (), block_size, long_basket)
     assert_same_rows(
         tuples(found, "a.item", "a.weight", "b.item", "b.weight", "weight"),
         [(a, items[a], b, items[b], count) for (a, b), count in pairs.items() if count >= 6],

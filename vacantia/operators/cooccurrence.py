@@ -1,9 +1,11 @@
-"""Count the items that occur together in baskets often enough.
+"""Count the items that occur together in baskets often enough, forming as few pairs as possible.
 
-Three things keep the number of pairs down and their work even. Equal baskets are counted once,
-with a weight. Items that are too rare to be part of a frequent pair are removed before any pair
-is formed. And a long basket is cut into blocks, each two of which meet in a group of their own,
-so that no task collects or pairs more than two blocks at a time.
+* Equal baskets are counted once, with a weight.
+* Items too rare to be part of a frequent pair are removed before any pair is formed.
+* A very long basket pairs only those items that enough long baskets have. A frequent pair with
+  any other of its items must also occur in a short basket, and is looked up instead.
+* What remains of a basket is cut into blocks, each two of which meet in a group of their own, so
+  no task collects or pairs more than two blocks at a time.
 """
 
 from collections.abc import Sequence
@@ -13,30 +15,20 @@ from pyspark.sql import functions as F
 
 from vacantia.functions.text import fingerprint
 from vacantia.operators.joins import join_summary
+from vacantia.sources.scratch import stage
 
 BLOCK_SIZE = 64
+LONG_BASKET = 256
 
 
-def frequent_pairs(
-    baskets: DataFrame, min_weight: int, sums: Sequence[str] = (), block_size: int = BLOCK_SIZE
-) -> DataFrame:
-    """Pairs of items whose common baskets weigh at least ``min_weight``.
+def _totals(pairs: DataFrame, measures: Sequence[str]) -> DataFrame:
+    return pairs.groupBy("a", "b").agg(*(F.sum(name).alias(name) for name in measures))
 
-    ``baskets`` is read twice and has one row per distinct array of distinct ``items``, with its
-    ``weight``. The result has ``a`` below ``b``, each a struct of the ``item`` and its own
-    ``weight``, then the pair's ``weight`` and the total of each column in ``sums``.
-    """
-    measures = ["weight", *sums]
-    entries = baskets.withColumns(
-        {"basket": fingerprint("items"), "blocks": F.ceil(F.size("items") / block_size)}
-    ).select("basket", "blocks", *measures, F.explode("items").alias("item"))
-    frequent = (
-        entries.groupBy("item")
-        .agg(F.sum("weight").alias("item_weight"))
-        .where(F.col("item_weight") >= min_weight)
-    )
+
+def _paired(entries: DataFrame, measures: Sequence[str], block_size: int) -> DataFrame:
+    """One row per basket and pair of its entries."""
     tiles = (
-        join_summary(entries, frequent, "item")
+        entries.withColumn("blocks", F.ceil(F.col("size") / block_size))
         .selectExpr(
             "basket",
             *measures,
@@ -52,10 +44,57 @@ def frequent_pairs(
         )
     )
     later = "if(low = high, slice(lower, place + 2, size(lower)), upper)"
-    pairs = (
+    return (
         tiles.select("*", F.posexplode("lower").alias("place", "one"))
         .selectExpr(*measures, "one", f"explode({later}) AS other")
         .selectExpr("least(one, other) AS a", "greatest(one, other) AS b", *measures)
     )
-    totals = pairs.groupBy("a", "b").agg(*(F.sum(name).alias(name) for name in measures))
-    return totals.where(F.col("weight") >= min_weight)
+
+
+def _looked_up(known: DataFrame, long_entries: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """One row per known pair and long basket that holds it with an ``unpaired`` item.
+
+    Such an item is in only a few long baskets, so each pair has few places to look.
+    """
+    sides = known.selectExpr("a", "b", "stack(2, a.item, b.item, b.item, a.item) AS (item, other)")
+    return (
+        sides.join(long_entries.where("unpaired"), "item")
+        .join(long_entries.selectExpr("basket", "item AS other"), ["basket", "other"], "left_semi")
+        .select("basket", "a", "b", *measures)
+        .distinct()
+        .drop("basket")
+    )
+
+
+def frequent_pairs(
+    baskets: DataFrame,
+    min_weight: int,
+    sums: Sequence[str] = (),
+    block_size: int = BLOCK_SIZE,
+    long_basket: int = LONG_BASKET,
+) -> DataFrame:
+    """Pairs of items whose common baskets weigh at least ``min_weight``.
+
+    ``baskets`` is read repeatedly and has one row per distinct array of distinct ``items``, with
+    its ``weight``. The result has ``a`` below ``b``, each a struct of the ``item`` and its own
+    ``weight``, then the pair's ``weight`` and the total of each column in ``sums``.
+    """
+    measures = ["weight", *sums]
+    baskets = baskets.withColumns({"basket": fingerprint("items"), "size": F.size("items")})
+    is_long = F.col("size") > long_basket
+    entries = baskets.select("basket", "size", *measures, F.explode("items").alias("item"))
+    items = entries.groupBy("item").agg(
+        F.sum("weight").alias("item_weight"),
+        F.sum(F.when(is_long, F.col("weight"))).alias("long_weight"),
+    )
+    entries = join_summary(entries, items.where(F.col("item_weight") >= min_weight), "item")
+
+    if baskets.where(is_long).isEmpty():
+        pairs = _paired(entries, measures, block_size)
+    else:
+        unpaired = is_long & (F.col("long_weight") < min_weight)
+        entries = stage(entries.withColumn("unpaired", unpaired))
+        formed = _paired(entries.where("NOT unpaired"), measures, block_size)
+        known = stage(_totals(formed, measures))
+        pairs = known.unionByName(_looked_up(known, entries.where(is_long), measures))
+    return _totals(pairs, measures).where(F.col("weight") >= min_weight)

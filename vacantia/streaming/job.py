@@ -1,7 +1,9 @@
 """What all streaming jobs have in common."""
 
+import threading
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -9,6 +11,19 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from vacantia.sources.batches import UpsertTable
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
+_STARTING = threading.Lock()
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Change the setting just while a stream starts and takes its own copy of the session."""
+    with _STARTING:
+        usual = spark.conf.get(_PARTITIONS)
+        spark.conf.set(_PARTITIONS, partitions or usual)
+        try:
+            yield
+        finally:
+            spark.conf.set(_PARTITIONS, usual)
 
 
 class StreamingJob(ABC):
@@ -37,12 +52,8 @@ class StreamingJob(ABC):
         sizes them for this job instead of taking the number that suits the session's batch work.
         """
         writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
-        usual = self.spark.conf.get(_PARTITIONS)
-        self.spark.conf.set(_PARTITIONS, partitions or usual)
-        try:
+        with _shuffle_partitions(self.spark, partitions):
             return (writer.trigger(**trigger) if trigger else writer).start()
-        finally:
-            self.spark.conf.set(_PARTITIONS, usual)
 
     def catch_up(self, stream: DataFrame, partitions: int | None = None) -> None:
         """Process whatever has arrived since the last run, and stop."""
