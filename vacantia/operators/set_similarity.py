@@ -34,19 +34,27 @@ def _share_of(size: str, threshold: Fraction) -> str:
     return f"((({size}) * {over} + {under - 1}) div {under})"
 
 
-def _short_matches(sets: DataFrame, threshold: Fraction, short: int) -> DataFrame:
-    """The ``similarity`` of each short ``set`` to its lowest and highest match, ``other``."""
-    over, under = threshold.as_integer_ratio()
-    most_spare = short - math.ceil(threshold * short)
+def _large_subsets(sets: DataFrame, threshold: Fraction, short: int) -> DataFrame:
+    """The hash of each ``subset`` that a set could have in common with a match, and its size."""
     subset = " ^ ".join(f"if(getbit(mask, {i}) = 1, elements[{i}], 0)" for i in range(short))
-    subsets = (
+    return (
         spread(sets)
         .withColumn("mask", F.expr("explode(sequence(1, shiftleft(1, size(elements)) - 1))"))
         .selectExpr("*", "size(elements) AS size", "bit_count(mask) AS shared")
         .where(f"shared >= {_share_of('size', threshold)}")
-        .withColumn("subset", F.expr(subset))
+        .selectExpr("set", "size", "shared", f"{subset} AS subset")
     )
 
+
+def _short_matches(sets: DataFrame, threshold: Fraction, short: int) -> DataFrame:
+    """The ``similarity`` of each short ``set`` to its lowest and highest match, ``other``.
+
+    A shared subset proves a match if the other set has few enough spare elements beside it.
+    """
+    over, under = threshold.as_integer_ratio()
+    most_spare = short - math.ceil(threshold * short)
+    subsets = _large_subsets(sets, threshold, short)
+
     def extremes(function: str) -> Column:
         """A subset's extreme set, among those with at most 0, 1, 2, ... spare elements."""
         limits = range(most_spare + 1)
@@ -103,19 +111,8 @@ def _confirmed(candidates: DataFrame, elements: DataFrame, threshold: Fraction)
     )
 
 
-def _long_matches(elements: DataFrame, threshold: Fraction, short: int) -> DataFrame:
-    """Matches across groups in which either set is long, from one row per set and element."""
-    content = "(count(*) AS size, bit_xor(element), bit_xor(xxhash64(element))) AS content"
-    sets = elements.groupBy("set", "group").agg(F.expr(content))
-    firsts = sets.groupBy("group", "content").agg(F.min("set").alias("first"))
-    sets, measured = stage_measured(
-        join_summary(sets, firsts, ["group", "content"]).select("set", "first", "content.size"),
-        shortest_long=F.expr(f"min(if(size > {short}, size, null))"),
-    )
-    smallest_partner = math.ceil(threshold * measured["shortest_long"])
-    searched = sets.where(f"set = first AND size >= {smallest_partner}")
-    elements = stage(elements.join(searched.drop("first"), "set"))
-
+def _prefix_matches(elements: DataFrame, threshold: Fraction, short: int) -> DataFrame:
+    """One match in another group for each set that has one, where either of the two is long."""
     prefixes = stage(_prefixes(elements, threshold))
     offers = prefixes.selectExpr("element", "set AS other", "(size, group) AS kind")
     may_match = (
@@ -135,8 +132,23 @@ def _long_matches(elements: DataFrame, threshold: Fraction, short: int) -> DataF
     unsettled = prefixes.join(quick, "set", "left_anti")
     kinds = unsettled.join(offers.select("element", "kind").distinct(), "element").where(may_match)
     thorough = _confirmed(kinds.join(offers, ["element", "kind"]), elements, threshold)
-    one_each = quick.unionByName(thorough).dropDuplicates(["set"]).withColumnRenamed("set", "first")
-    return join_summary(sets, one_each, "first").select("set", "other", "similarity")
+    return quick.unionByName(thorough).dropDuplicates(["set"])
+
+
+def _long_matches(elements: DataFrame, threshold: Fraction, short: int) -> DataFrame:
+    """Search the first of each group's equal sets, and give its match to all of them."""
+    content = "(count(*) AS size, bit_xor(element), bit_xor(xxhash64(element))) AS content"
+    sets = elements.groupBy("set", "group").agg(F.expr(content))
+    firsts = sets.groupBy("group", "content").agg(F.min("set").alias("first"))
+    sets, measured = stage_measured(
+        join_summary(sets, firsts, ["group", "content"]).select("set", "first", "content.size"),
+        shortest_long=F.expr(f"min(if(size > {short}, size, null))"),
+    )
+    smallest_partner = math.ceil(threshold * measured["shortest_long"])
+    searched = sets.where(f"set = first AND size >= {smallest_partner}").drop("first")
+    matches = _prefix_matches(stage(elements.join(searched, "set")), threshold, short)
+    shared_out = join_summary(sets, matches.withColumnRenamed("set", "first"), "first")
+    return shared_out.select("set", "other", "similarity")
 
 
 def match_across_groups(
