@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import tuples
+from tests.helpers import assert_same_rows, tuples
 from vacantia.catalog import batch_queries
 from vacantia.operators.joins import join_summary
 from vacantia.sources import scratch
@@ -73,6 +73,18 @@ def test_a_hot_key_is_split_when_rows_meet_their_summary(spark, setting, final_p
     assert tuples(joined) == [(29_999,)]
 
 
+@pytest.mark.parametrize("name", ["repost_families", "skill_centrality", "salary_by_category"])
+def test_results_survive_the_loss_of_everything_an_executor_holds(spark, awkward_dir, name):
+    result = QUERIES[name](spark, awkward_dir)
+    before = tuples(result)
+    executor = spark._jvm.org.apache.spark.SparkEnv.get()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    for cached in list(spark._jsc.getPersistentRDDs().values()):
+        cached.unpersist(True)
+    assert before
+    assert_same_rows(tuples(result), before)
+
+
 def test_intermediate_results_go_to_the_configured_shared_folder(spark):
     (file,) = scratch.stage(spark.range(3, numPartitions=1)).inputFiles()
     assert spark.conf.get(scratch.SETTING) in file
