@@ -13,11 +13,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from vacantia.operators.joins import forget_partitioning
-from vacantia.sources.scratch import stage
+from vacantia.sources.scratch import stage, stage_measured
 
 # Groups of up to this many rows are sorted within one task.
 ROWS_PER_TASK = 10_000
 
+_MAX_BROADCAST_KEYS = 100_000
 _BLOCKS_PER_DOUBLING = 128
 
 
@@ -113,8 +114,12 @@ def in_order(
     oversized = rows.groupBy(*by).count().where(F.col("count") > rows_per_task).select(*by)
     if oversized.isEmpty():
         return in_one_task(rows)
-    hot = stage(oversized)
-    hot_rows = forget_partitioning(rows.join(hot, by, "left_semi")).distinct()
-    ranges = hot_rows.repartitionByRange(*by, *order).withColumn("range", F.spark_partition_id())
-    in_blocks = compute(stage(ranges), Ordering(by, order, F.col("range")))
-    return in_one_task(rows.join(hot, by, "left_anti")).unionByName(in_blocks)
+    hot, measured = stage_measured(oversized, keys=F.count("*"))
+    hot = F.broadcast(hot) if measured["keys"] <= _MAX_BROADCAST_KEYS else hot
+    hot_rows, ordinary_rows = (
+        forget_partitioning(rows.join(hot, by, how)) for how in ("left_semi", "left_anti")
+    )
+    ranges = hot_rows.distinct().repartitionByRange(*by, *order)
+    ranges = stage(ranges.withColumn("range", F.spark_partition_id()))
+    in_blocks = compute(ranges, Ordering(by, order, F.col("range")))
+    return in_one_task(ordinary_rows).unionByName(in_blocks)

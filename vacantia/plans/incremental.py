@@ -69,9 +69,15 @@ class PostingTable:
         listed = changes.where("NOT withdrawn").drop("changed_at", "withdrawn")
         return untouched.unionByName(listed, allowMissingColumns=True)
 
+    def aged(self) -> DataFrame:
+        """The current rows with ``days_since_posted``, counted to the newest of them."""
+        rows = self.read()
+        # A job of its own, because Spark does not split a skewed join inside a subquery.
+        return add_age(rows, as_of=rows.agg(F.max("posting_date")).first()[0])
+
     def curated(self) -> DataFrame:
-        """The current rows with the columns of the curated table, aged to the newest of them."""
-        return published(add_age(self.read()))
+        """The current rows with the columns and names of the curated table."""
+        return published(self.aged())
 
     def difference(self, after: int, through: int) -> DataFrame:
         """The rows that some deliveries added, with ``sign`` 1, and removed, with ``sign`` -1."""
@@ -165,7 +171,7 @@ def merge_daily_changes_query(spark: SparkSession, data_dir: str, deliveries: in
         table.merge(number, changes)
     labels = ("agency", "business_title", "job_category")
     features = (PAY, "salary_band", "degree_level", "posting_date", "days_since_posted")
-    return add_age(table.read()).select(*POSTING_KEY, *labels, *features, "change_id")
+    return table.aged().select(*POSTING_KEY, *labels, *features, "change_id")
 
 
 def incremental_category_stats_query(
