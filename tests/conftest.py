@@ -5,8 +5,8 @@ import pytest
 from tests.awkward import write_awkward_tables, write_empty_tables
 from vacantia.session import create_session
 
-# The tables are tiny, so a simple compiler and collector are the quickest.
-JVM_OPTIONS = ("-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=512m", "-XX:+UseParallelGC")
+# The tables are tiny, so the optimising compiler would only compete with the tests.
+JVM_OPTIONS = ("-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=512m")
 
 
 @pytest.fixture(scope="session")
@@ -17,7 +17,6 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
-        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.ui.showConsoleProgress": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         # Far from UTC and with daylight saving, so that any reliance on the zone shows.
