@@ -144,8 +144,10 @@ def _long_matches(elements: DataFrame, threshold: Fraction, short: int) -> DataF
         join_summary(sets, firsts, ["group", "content"]).select("set", "first", "content.size"),
         shortest_long=F.expr(f"min(if(size > {short}, size, null))"),
     )
-    smallest_partner = math.ceil(threshold * measured["shortest_long"])
-    searched = sets.where(f"set = first AND size >= {smallest_partner}").drop("first")
+    # A set far smaller than every long one, or far larger than all others, has no match.
+    second_largest = sets.orderBy(F.desc("size")).take(2)[-1]["size"]
+    sizes = math.ceil(threshold * measured["shortest_long"]), math.floor(second_largest / threshold)
+    searched = sets.where("set = first").where(F.col("size").between(*sizes)).drop("first")
     matches = _prefix_matches(stage(elements.join(searched, "set")), threshold, short)
     shared_out = join_summary(sets, matches.withColumnRenamed("set", "first"), "first")
     return shared_out.select("set", "other", "similarity")
