@@ -100,16 +100,21 @@ def in_order(
     order: list[str],
     compute: Callable[[DataFrame, Ordering], DataFrame],
     rows_per_task: int = ROWS_PER_TASK,
+    distinct: bool = True,
 ) -> DataFrame:
-    """Run ``compute`` on each group's distinct rows, in blocks only where a group is oversized.
+    """Run ``compute`` on each group's rows, in blocks only where a group is oversized.
 
     This suits many small groups, whose block summaries would be as large as the data. The blocks
     are ranges of about equal size, stored so that they cannot shift. Keys must not be null, and
-    ``compute`` must keep all columns until it has used the ordering.
+    ``compute`` must keep all columns until it has used the ordering. Repeated rows are removed
+    first, unless ``distinct`` is off because there can be none.
     """
 
+    def unique(groups: DataFrame) -> DataFrame:
+        return groups.distinct() if distinct else groups
+
     def in_one_task(groups: DataFrame) -> DataFrame:
-        return compute(groups.repartition(*by).distinct(), Ordering(by, order))
+        return compute(unique(groups.repartition(*by)), Ordering(by, order))
 
     oversized = rows.groupBy(*by).count().where(F.col("count") > rows_per_task).select(*by)
     if oversized.isEmpty():
@@ -119,7 +124,7 @@ def in_order(
     hot_rows, ordinary_rows = (
         forget_partitioning(rows.join(hot, by, how)) for how in ("left_semi", "left_anti")
     )
-    ranges = hot_rows.distinct().repartitionByRange(*by, *order)
+    ranges = unique(hot_rows).repartitionByRange(*by, *order)
     ranges = stage(ranges.withColumn("range", F.spark_partition_id()))
     in_blocks = compute(ranges, Ordering(by, order, F.col("range")))
     return in_one_task(ordinary_rows).unionByName(in_blocks)
