@@ -1,7 +1,6 @@
 """Find toxic passages and score documents by them.
 
-1. Labelled documents give each word, and each word stem, the log-odds of standing in a toxic
-   rather than a clean document, under an informative Dirichlet prior (Monroe et al., 2008).
+1. Labelled documents give each word its log-odds (:mod:`vacantia.llm.toxic_lexicon`).
 2. A linear scan over a text's log-odds finds all its maximal-scoring passages.
 3. An extreme-value law, fitted on clean documents, says how surprising each passage is in a text
    of that length, so long texts are neither diluted nor suspected for their length.
@@ -11,87 +10,26 @@
 Steps 3 and 4 are fitted on scores from which each example's own words are left out.
 """
 
-import functools
 import math
-import re
-from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from vacantia.llm.arrays import by_size, sigmoid
+from vacantia.llm.arrays import sigmoid
 from vacantia.llm.frames import bounded_sample, lookup_table, whole_text
-from vacantia.llm.segments import Chance, Segment, maximal_segments
+from vacantia.llm.segments import Chance, maximal_segments
+from vacantia.llm.toxic_lexicon import WORD, Lexicon, learn_lexicon
 from vacantia.sources.scratch import stage, stage_measured
 
-_WORD = re.compile(r"\w+")
-_STEM_LENGTHS = (7, 6, 5, 4)
 _PASSAGE = pa.struct(
     {"start": pa.int64(), "end": pa.int64(), "log_odds": pa.float64(), "p_value": pa.float64()}
 )
 _ASSESSMENT = pa.struct({"score": pa.float64(), "passages": pa.list_(_PASSAGE)})
-_ASSESSMENT_DDL = (
-    "score double, passages array<struct<start: long, end: long, log_odds: double, p_value: double>>"
-)
-# The prior shares this many sightings of each term between the classes, in proportion to their size.
-_PRIOR_SIGHTINGS = 1.0
-_MIN_LOG_ODDS = 2.0
-_MIN_DEVIANCE = 20.0
-_MIN_DRIFT = 0.01
-_CACHED_WORDS = 2**18
-
-
-def _terms(word: str) -> list[str]:
-    """A lower-case word and its stems, most specific first."""
-    return [word, *(word[:length] + "-" for length in _STEM_LENGTHS if length < len(word))]
-
-
-class Lexicon(NamedTuple):
-    """In how many (clean, toxic) documents each telling term stands, and those sums over all terms."""
-
-    sightings: dict[str, tuple[int, int]]
-    totals: tuple[int, int]
-
-    def log_odds(self, clean: int, toxic: int) -> float:
-        """How much likelier a term is in toxic documents, by the posterior means of its rates."""
-        prior = _PRIOR_SIGHTINGS / sum(self.totals)
-        return math.log((toxic / self.totals[1] + prior) / (clean / self.totals[0] + prior))
-
-    def scanner(self, left_out: int | None = None) -> Callable[[str], tuple[int, list[Segment]]]:
-        """A function from a text to its number of words and its maximal-scoring passages.
-
-        With the label of a training example as ``left_out``, that example's sightings do not count.
-        """
-        known = self.sightings
-        if left_out is not None:
-            fewer = {term: (c - 1 + left_out, t - left_out) for term, (c, t) in known.items()}
-            known = {term: counts for term, counts in fewer.items() if min(counts) >= 0}
-        telling = {term: counts for term, counts in known.items() if self._tells(*counts)}
-        odds = {term: self.log_odds(*counts) for term, counts in telling.items()}
-        others = np.subtract(self.totals, np.sum([(0, 0), *telling.values()], axis=0))
-        ordinary = min(self.log_odds(*others), -_MIN_DRIFT)
-
-        @functools.lru_cache(_CACHED_WORDS)
-        def word_odds(word: str) -> float:
-            return next((odds[term] for term in _terms(word.lower()) if term in odds), ordinary)
-
-        def scan(text: str) -> tuple[int, list[Segment]]:
-            scores = np.fromiter(map(word_odds, _WORD.findall(text)), float)
-            return len(scores), maximal_segments(scores)
-
-        return scan
-
-    def _tells(self, clean: int, toxic: int) -> bool:
-        """Whether a term leans toxic both strongly and, by a likelihood-ratio test, significantly."""
-        rate = (clean + toxic) / sum(self.totals)
-        observed = zip((clean, toxic), self.totals)
-        deviance = 2 * sum(seen * math.log(seen / (rate * total)) for seen, total in observed if seen)
-        return deviance >= _MIN_DEVIANCE and self.log_odds(clean, toxic) >= _MIN_LOG_ODDS
 
 
 def _evidence(chance: Chance, n_words: int, scores: list[float]) -> float:
@@ -116,10 +54,11 @@ class ToxicityModel:
         have no passages and the lowest score.
         """
 
-        def describe(text: str, n_words: int, segments: list[Segment]) -> dict:
+        def describe(text: str, odds: np.ndarray) -> dict:
+            n_words, segments = len(odds), maximal_segments(odds)
             tested = ((part, self.chance.p_value(part.score, n_words)) for part in segments)
             found = [(part, p_value) for part, p_value in tested if p_value <= significance]
-            spans = [word.span() for word in _WORD.finditer(text)] if found else []
+            spans = [word.span() for word in WORD.finditer(text)] if found else []
             evidence = _evidence(self.chance, n_words, [part.score for part in segments])
             return {
                 "score": float(sigmoid(self.intercept + self.slope * evidence)),
@@ -129,12 +68,12 @@ class ToxicityModel:
                 ],
             }
 
-        @F.arrow_udf(_ASSESSMENT_DDL)
+        @F.arrow_udf(from_arrow_type(_ASSESSMENT))
         def assess_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            scan = self.lexicon.scanner()
+            odds_of = self.lexicon.scorer()
             for batch in batches:
                 texts = (text.as_py() or "" for text in batch)
-                yield pa.array([describe(text, *scan(text)) for text in texts], _ASSESSMENT)
+                yield pa.array([describe(text, odds_of(text)) for text in texts], _ASSESSMENT)
 
         return assess_texts(text)
 
@@ -148,36 +87,12 @@ def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> Dat
     return texts.join(sample, "doc_id").groupBy("text").agg(verdict)
 
 
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in by_size(batches, "text", 2**24):
-        clean, toxic = Counter(), Counter()
-        terms_of = functools.lru_cache(_CACHED_WORDS)(lambda word: _terms(word.lower()))
-        for text, label in zip(batch["text"], batch["toxic"].to_pylist()):
-            words = set(_WORD.findall(text.as_py()))
-            (toxic if label else clean).update(set().union(*map(terms_of, words)))
-        if terms := list(clean.keys() | toxic.keys()):
-            counts = ([seen.get(term, 0) for term in terms] for seen in (clean, toxic))
-            yield pa.record_batch([terms, *counts], ["term", "clean", "toxic"])
-
-
-def _fit_lexicon(examples: DataFrame, max_terms: int) -> Lexicon:
-    sums = {name: F.sum(name).alias(name) for name in ("clean", "toxic")}
-    counts = examples.mapInArrow(_count_terms, "term string, clean long, toxic long")
-    counts, summed = stage_measured(counts.groupBy("term").agg(*sums.values()), **sums)
-    totals = (summed["clean"] or 1, summed["toxic"] or 1)
-    # These include the terms that only tell once a clean example is left out.
-    leaning = F.col("toxic") / totals[1] - math.exp(_MIN_LOG_ODDS) * (F.col("clean") - 1) / totals[0]
-    suspects = counts.where((leaning > 0) & (F.col("toxic") > 1))
-    commonest = suspects.orderBy(F.desc("toxic"), "term").limit(max_terms)
-    return Lexicon({term: (clean, toxic) for term, clean, toxic in commonest.collect()}, totals)
-
-
 def _scan_left_out(examples: DataFrame, lexicon: Lexicon) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scanners = [lexicon.scanner(left_out=label) for label in (0, 1)]
+        odds_of = lexicon.left_out_scorer()
         for batch in batches:
-            labelled = zip(batch["text"], batch["toxic"].to_pylist())
-            found = [scanners[label](text.as_py()) for text, label in labelled]
+            scored = map(odds_of, batch["text"].to_pylist(), batch["toxic"].to_pylist())
+            found = [(len(odds), maximal_segments(odds)) for odds in scored]
             n_words = pa.array([n_words for n_words, _ in found], pa.int64())
             scores = [[segment.score for segment in segments] for _, segments in found]
             columns = [batch["toxic"], n_words, pa.array(scores, pa.list_(pa.float64()))]
@@ -219,7 +134,7 @@ def fit(
     are ignored. Without examples no text has a passage, and all get the same score below 0.5.
     """
     examples = stage(_examples(documents, labels, max_examples))
-    lexicon = _fit_lexicon(examples, max_terms)
+    lexicon = learn_lexicon(examples, max_terms)
 
     def over_clean(amount: str) -> Column:
         return F.expr(f"coalesce(sum(if(toxic = 0, {amount}, 0)), 0)")
