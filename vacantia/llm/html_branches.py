@@ -1,5 +1,6 @@
 """Decide which branches of one page layout carry its article, from their site-wide importance."""
 
+import math
 from typing import NamedTuple
 
 from vacantia.llm.html_outline import ARTICLE, FURNITURE, HEADER
@@ -19,6 +20,7 @@ class Branch(NamedTuple):
     parent: int
     kind: int
     has_headline: bool
+    pages: int
     styles: int
     presentation: float
     content: float
@@ -73,33 +75,53 @@ def _article_root(branches: list[Branch], trunk: list[int], noisy: list[bool]) -
     return [*articles, *(at for at in trunk if headed[at]), 0][0]
 
 
+def _main_node(branches: list[Branch]) -> Branch | None:
+    """The node with the most text that is important and no link; None if none can have any."""
+
+    def weight(branch: Branch) -> float:
+        unlinked = branch.chars * (1 - branch.link_share * _MAX_LINK_SHARE)
+        return odds[branch.place] * unlinked * (branch.content + _BASE_IMPORTANCE)
+
+    odds = _main_text_odds(branches)
+    return max(filter(weight, branches), key=weight, default=None)
+
+
+def _least_importance(branches: list[Branch], main: Branch, threshold: float) -> list[float]:
+    """How important each node has to be.
+
+    A node inside the main one that few of its pages have is no template: if it does not vary, those
+    pages are copies of one article.
+    """
+    within = [False]
+    for branch in branches[1:]:
+        within.append(branch.parent == main.place or within[branch.parent])
+    exempt = (inside and 2 * branch.pages < main.pages for branch, inside in zip(branches, within))
+    return [-math.inf if rare else threshold * main.content for rare in exempt]
+
+
 def kept_branches(branches: list[Branch], threshold: float) -> list[bool]:
     """Whether the text of each node stays. Parents come before their children.
 
-    The node with the most important text is the main one, and the path to it is never cut. Other
-    branches go if they are less than ``threshold`` times as important, are marked as furniture,
-    or lie outside the article. Text that is mostly links goes too.
+    The path to the main node is never cut. Other branches go if they are less than ``threshold``
+    times as important, are marked as furniture, or lie outside the article. Text that is mostly
+    links goes too.
     """
-    weights = [
-        odds * branch.chars * (1 - branch.link_share * _MAX_LINK_SHARE) * (branch.content + _BASE_IMPORTANCE)
-        for branch, odds in zip(branches, _main_text_odds(branches))
-    ]
-    if not any(weights):
+    main = _main_node(branches)
+    if main is None:
         return [False] * len(branches)
-    main = weights.index(max(weights))
-    trunk, least = _lineage(branches, main), threshold * branches[main].content
+    trunk, least = _lineage(branches, main.place), _least_importance(branches, main, threshold)
     on_trunk, importance = set(trunk), _composite_importance(branches)
 
     noisy = [False]
-    for branch in branches[1:]:
+    for at, branch in enumerate(branches[1:], 1):
         heads_article = branch.parent in trunk[:2] and branch.parent != 0
         marked = branch.kind == FURNITURE or (branch.kind == HEADER and not heads_article)
-        cut = branch.place not in on_trunk and (marked or importance[branch.place] < least)
+        cut = at not in on_trunk and (marked or importance[at] < least[at])
         noisy.append(cut or noisy[branch.parent])
 
     root, inside, kept = _article_root(branches, trunk, noisy), [], []
-    for branch in branches:
-        inside.append(branch.place == root or (branch.place > 0 and inside[branch.parent]))
-        telling = branch.content >= least and branch.link_share <= _MAX_LINK_SHARE
-        kept.append(branch.place == main or (inside[-1] and telling and not noisy[branch.place]))
+    for at, branch in enumerate(branches):
+        inside.append(at == root or (at > 0 and inside[branch.parent]))
+        telling = branch.content >= least[at] and branch.link_share <= _MAX_LINK_SHARE
+        kept.append(at == main.place or (inside[at] and telling and not noisy[at]))
     return kept

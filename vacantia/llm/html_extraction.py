@@ -135,7 +135,9 @@ def _verdicts(outlines: DataFrame, threshold: float, use_markup: bool) -> DataFr
     return rated.groupBy("layout").agg(branches).select("layout", decide("branches").alias("kept"))
 
 
-def extract_main_text(pages: DataFrame, threshold: float = 0.4, use_markup: bool = True) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, threshold: float = 0.6, use_markup: bool = True
+) -> DataFrame:
     """The ``page_id``, ``url`` and main ``text`` of each row of ``page_id``, ``url`` and ``html``.
 
     Character references are decoded, white space inside a block becomes one space, and an empty

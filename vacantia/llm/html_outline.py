@@ -1,6 +1,5 @@
 """Reduce a web page to its tree of containers and its blocks of text."""
 
-import contextlib
 import re
 from collections import Counter
 from dataclasses import dataclass, field
@@ -40,7 +39,8 @@ _FURNITURE = frozenset(
 )
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-_NUMBER = re.compile(r"\d+")
+_NUMBER = re.compile(r"\d")
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{99,};?")
 
 PLAIN, ARTICLE, HEADER, FURNITURE = range(4)
 
@@ -179,10 +179,10 @@ def _positions(children: list[_Element]) -> tuple[list[tuple[str, int]], list[in
 
 def outline(host: str, html: str) -> tuple[list[Node], list[tuple[int, str]]]:
     """A page's nodes, parents first, and its blocks in order as (index of the node, text)."""
+    # Unlike browsers, Python's parser fails on a malformed "<![" and on an endless number.
     reader = _Reader()
-    # Python's parser gives up on a malformed "<![", which browsers read as a comment.
-    with contextlib.closing(reader):
-        reader.feed(html.replace("<![", "<! ["))
+    reader.feed(_ENDLESS_REFERENCE.sub("&#xFFFD;", html.replace("<![", "<! [")))
+    reader.close()
 
     nodes: list[Node] = []
     places: dict[int, int] = {}
