@@ -130,12 +130,13 @@ def _estimate_prior(rows: DataFrame, weights: np.ndarray) -> float:
     """Best-bin estimation (Garg et al., 2021).
 
     Above a score that only good documents reach, the corpus's share is the prior times the
-    trusted documents' share. The score with the lowest upper confidence bound on that ratio is used.
+    trusted documents' share. The score with the lowest upper confidence bound on that ratio is
+    used. The bound's margin is doubled, because the scores were fitted on the same documents.
     """
     score = _probability(F.col("features"), tuple(weights.tolist()))
     bins = rows.groupBy(F.floor(score * _SCORE_BINS)).agg(F.count_if("trusted"), F.count("*"))
     _, trusted, corpus = np.array(sorted(bins.collect(), reverse=True)).cumsum(axis=0).T
-    margin = sum(math.sqrt(math.log(40) / (2 * counts[-1])) for counts in (trusted, corpus))
+    margin = 2 * sum(math.sqrt(math.log(40) / (2 * counts[-1])) for counts in (trusted, corpus))
     trusted, corpus = (counts[trusted > 0] / counts[-1] for counts in (trusted, corpus))
     best = np.argmin((corpus + margin) / trusted)
     return min(float(corpus[best] / trusted[best]), _MAX_PRIOR)
