@@ -20,11 +20,16 @@ ROWS_PER_TASK = 10_000
 
 _MAX_BROADCAST_KEYS = 100_000
 _BLOCKS_PER_DOUBLING = 128
+# The smallest positive double is 2 to the power of -1074.
+_LOG_OF_ZERO = -1075
 
 
 def magnitude_block(amount: Column | str) -> Column:
-    """Blocks of positive amounts, about half a percent wide. Doubles span under 270,000."""
-    return F.floor(F.log2(amount) * _BLOCKS_PER_DOUBLING)
+    """Blocks of amounts, about half a percent wide. Doubles span under 270,000.
+
+    Zero has a block of its own, below all positive amounts.
+    """
+    return F.floor(F.coalesce(F.log2(amount), F.lit(_LOG_OF_ZERO)) * _BLOCKS_PER_DOUBLING)
 
 
 @dataclass(frozen=True)

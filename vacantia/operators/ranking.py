@@ -19,10 +19,10 @@ def ranked_few(rows: DataFrame, amount: Column, label: str) -> DataFrame:
 
 
 def ranked(rows: DataFrame, amount: Column, label: str, limit: int | None = None) -> DataFrame:
-    """Sort rows and ``rank`` them from 1: highest positive amount first, then by label, null last.
+    """Sort rows and ``rank`` them from 1: highest amount first, then by label, null last.
 
     With a limit, each task forwards only its own first rows. Without one, the rows are numbered
-    on many tasks, in blocks of similar amounts.
+    on many tasks, in blocks of similar amounts. No amount may be negative.
     """
     order = _highest_first(amount, label)
     if limit is not None:
