@@ -12,7 +12,8 @@ import numpy as np
 import pytest
 
 from tests.helpers import assert_same_rows, database, frame, posting, tuples
-from vacantia.models import bands, classifiers, clusters, effects, forecast, salary, synonyms
+from vacantia.functions.vectors import word_counts
+from vacantia.models import bands, classifiers, clusters, effects, forecast, salary, synonyms, text
 from vacantia.sources.tables import read_postings, read_table
 from vacantia.statements import expand
 
@@ -74,6 +75,22 @@ def test_agency_effects_by_joins_equal_the_direct_solution(spark):
     assert_same_rows(tuples(found), direct_adjustment(rows))
 
 
+@pytest.mark.parametrize("max_local_cells", [0, 100])
+def test_a_solver_that_does_not_converge_says_so(spark, monkeypatch, max_local_cells):
+    monkeypatch.setattr(effects, "MAX_STEPS", 1)
+    raw = [posting(n**2 + 1, agency=str(n % 3), civil_service_title=str(n % 4)) for n in range(9)]
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        effects.adjusted_agency_pay(frame(spark, "postings", raw), max_local_cells)
+
+
+def test_salary_estimates_may_lie_beyond_all_train_pay(spark):
+    known = [(100, "Low", "clerk"), (200, "High", "clerk"), (200, "Low", "chief")] * 20
+    offers = [*known, (None, "High", "chief")]
+    rows = [posting(pay, agency=agency, business_title=title) for pay, agency, title in offers]
+    estimates = salary.salary_model(frame(spark, "postings", rows)).rows
+    assert estimates.where("split = 'unpriced'").first().predicted_salary > 350
+
+
 def test_salary_model_beats_the_median(spark, data_dir):
     postings = read_postings(spark, data_dir)
     estimates, reported = salary.salary_model(postings)
@@ -94,6 +111,22 @@ def test_category_classifier_is_accurate_on_the_last_year(spark, data_dir):
     assert tuple(reported) == pytest.approx((len(tested), accuracy))
 
 
+def test_a_rare_category_is_learned_beside_a_common_one(spark):
+    rows = [posting(business_title="clerk", job_category="Office")] * 200
+    rows += [posting(business_title="nurse", job_category="Care")] * 3
+    found = classifiers.category_classifier(frame(spark, "postings", rows)).rows
+    assert found.where("predicted_category = job_category").count() == 203
+
+
+@pytest.mark.parametrize("classes_per_model", [110, 1000])
+def test_every_one_of_many_classes_is_learned(spark, classes_per_model):
+    rows = [("train", f"class{n}", f"word{n} other{n}") for n in [*range(300), 7]]
+    table = frame(spark, "split string, truth string, text string", [*rows, ("test", "class7", "")])
+    vectors = table.withColumn("features", word_counts("text", 2**12))
+    found = text.classify(vectors, "truth", classes_per_model)
+    assert found.where("predicted = truth").count() == 302
+
+
 def test_degree_classifier_beats_the_rules(spark, data_dir):
     reviews = read_table(spark, data_dir, "degree_reviews")
     result = classifiers.degree_classifier(reviews).test_result
@@ -148,16 +181,28 @@ def test_forecast_beats_last_year(spark, data_dir):
     assert error < 0.9 * sum(abs(row.baseline_count - row.actual_count) for row in rows)
 
 
-def test_forecast_extends_a_trend_without_seeing_the_test_months(spark):
-    def month(category, year, number, count):
-        return [posting(job_category=category, posting_date=f"{year}-{number}-28")] * count
+def month(category, year, number, count):
+    return [posting(job_category=category, posting_date=f"{year}-{number}-28")] * count
+
 
+def test_forecast_extends_a_trend_without_seeing_the_test_months(spark):
     rows = [row for number in range(1, 13) for row in month("Care", 2024, number, number)]
-    rows += month("Gone", 2019, 1, 3) + month("New", 2025, 2, 1) + month("Care", 2025, 6, 99)
+    rows += month("New", 2025, 2, 1) + month("Care", 2025, 6, 99)
     found = sorted(tuples(forecast.hiring_forecast(frame(spark, "postings", [*rows, posting()]))))
     ahead = [(n, datetime.date(2025, n, 1)) for n in range(1, 7)]
-    assert found[:6] == [("Care", day, 99 * (n == 6), n, pytest.approx(12 + n)) for n, day in ahead]
-    assert found[6:] == [("Gone", day, 0, 0, 0) for _, day in ahead]
+    assert found == [("Care", day, 99 * (n == 6), n, pytest.approx(12 + n)) for n, day in ahead]
+
+
+def test_every_earlier_month_informs_the_forecast_by_its_weight(spark):
+    rows = month("Old", 2021, 12, 800) + month("Care", 2024, 12, 900) + month("Care", 2025, 6, 1)
+    steps = np.arange(-36, 1)
+    trend = np.polyfit(steps, [800, *[0] * 35, 900], 1, w=np.sqrt(2 ** (steps / 12)))
+    found = forecast.hiring_forecast(frame(spark, "postings", rows), half_life=12)
+    # Three half-lives make the 800 old postings weigh 100, a tenth of all.
+    assert_same_rows(
+        tuples(found.where("month_start = '2025-02-01'"), "job_category", "forecast_count"),
+        [("Old", 0.1 * np.polyval(trend, 2)), ("Care", 0.9 * np.polyval(trend, 2))],
+    )
 
 
 def test_synonyms_join_wordings_versions_and_misspellings_but_not_lookalikes(spark):

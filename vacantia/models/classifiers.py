@@ -11,7 +11,7 @@ from vacantia.functions.vectors import word_counts
 from vacantia.models import text
 from vacantia.operators.features import extent, prepare
 from vacantia.sources.scratch import checkpoint
-from vacantia.sources.tables import read_postings, read_table
+from vacantia.sources.tables import read_postings, read_table, spread
 
 log = logging.getLogger(__name__)
 
@@ -23,8 +23,10 @@ def category_classifier(postings: DataFrame) -> text.Predictions:
     recent = F.col("days_since_posted") < text.HOLDOUT_DAYS
     rows = prepare(postings, *columns, as_of=extent(postings).newest)
     rows = rows.withColumn("split", text.split(labelled, recent, "unlabelled"))
+    features = text.posting_vector(text.HASHED_TERMS).alias("features")
+    vectors = spread(rows).select("job_id", "split", "job_category", features)
     predictions = checkpoint(
-        text.classify(rows, text.posting_vector(text.HASHED_TERMS), "job_category").selectExpr(
+        text.classify(vectors, "job_category").selectExpr(
             "job_id", "split", "job_category", "predicted AS predicted_category"
         )
     )
@@ -50,16 +52,15 @@ def degree_classifier(reviews: DataFrame) -> text.Predictions:
     newest = reviews.agg(F.max(moment)).first()[0] or 0
     recent = newest - moment < text.HOLDOUT_DAYS * MICROS_PER_DAY
     labelled = F.col("reviewed_level").isin(*DEGREE_LEVELS)
-    rows = reviews.withColumn("split", text.split(labelled, recent, "unlabelled"))
-    predictions = checkpoint(
-        text.classify(rows, _qualification_vector(), "reviewed_level").select(
-            "review_id",
-            "split",
-            "reviewed_level",
-            degree_level("minimum_qual_requirements").alias("rule_level"),
-            F.col("predicted").alias("predicted_level"),
-        )
+    vectors = spread(reviews).select(
+        "review_id",
+        text.split(labelled, recent, "unlabelled").alias("split"),
+        "reviewed_level",
+        degree_level("minimum_qual_requirements").alias("rule_level"),
+        _qualification_vector().alias("features"),
     )
+    predicted = text.classify(vectors, "reviewed_level").drop("features")
+    predictions = checkpoint(predicted.withColumnRenamed("predicted", "predicted_level"))
     result = text.on_test_rows(
         predictions,
         accuracy=text.accuracy("predicted_level", "reviewed_level"),

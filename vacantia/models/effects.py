@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from vacantia.functions.pay import PAY
 from vacantia.operators.cleaning import keep_valid_pay
 from vacantia.operators.features import prepare
-from vacantia.sources.scratch import stage, stage_measured
+from vacantia.sources.scratch import stage_measured
 from vacantia.sources.tables import read_postings
 
 PENALTY = 1.0
@@ -24,6 +24,16 @@ MAX_LOCAL_CELLS = 2_000_000
 
 # Iteration stops when the residual has shrunk to this part of its first size.
 _TOLERANCE = 1e-11
+MAX_STEPS = 1000
+
+
+def _unfinished(errors: list[float]) -> bool:
+    """Whether another step is needed, given the squared residual before and after each so far."""
+    if not errors[-1] > _TOLERANCE**2 * errors[0]:
+        return False
+    if len(errors) > MAX_STEPS:
+        raise ArithmeticError(f"The agency effects did not converge in {MAX_STEPS} steps")
+    return True
 
 
 def _solve_in_memory(cells: DataFrame) -> DataFrame:
@@ -34,17 +44,18 @@ def _solve_in_memory(cells: DataFrame) -> DataFrame:
 
     effects, residual = np.zeros(len(nodes)), np.bincount(ends, np.tile(excess, 2))
     direction = residual / diagonal
-    error = first_error = residual @ direction
-    while error > _TOLERANCE**2 * first_error:
+    errors = [residual @ direction]
+    while _unfinished(errors):
         image = diagonal * direction + np.bincount(ends, weights * direction[opposite])
-        step = error / (direction @ image)
+        step = errors[-1] / (direction @ image)
         effects, residual = effects + step * direction, residual - step * image
-        error, last_error = residual @ (residual / diagonal), error
-        direction = residual / diagonal + error / last_error * direction
+        errors.append(residual @ (residual / diagonal))
+        direction = residual / diagonal + errors[-1] / errors[-2] * direction
     return cells.sparkSession.createDataFrame(pa.table({"node": nodes, "effect": effects}))
 
 
 def _solve_by_joins(cells: DataFrame) -> DataFrame:
+    """Take one job per step, which also measures how the residual depends on the step's length."""
     links = cells.selectExpr("stack(2, agency, title, title, agency) AS (node, opposite)", "*")
     nodes = links.groupBy("node").agg(
         (F.sum("rows") + PENALTY).alias("diagonal"),
@@ -52,28 +63,32 @@ def _solve_by_joins(cells: DataFrame) -> DataFrame:
         F.lit(0.0).alias("effect"),
     )
     downhill, squares = F.expr("residual / diagonal"), F.expr("sum(residual * residual / diagonal)")
-    nodes = stage(nodes.withColumn("direction", downhill))
-    error = first_error = nodes.agg(squares).first()[0]
-    while error > _TOLERANCE**2 * first_error:
+    nodes, sums = stage_measured(nodes.withColumn("direction", downhill), error=squares)
+    errors = [sums["error"]]
+    while _unfinished(errors):
         pulls = (
             links.join(nodes.selectExpr("node AS opposite", "direction"), "opposite")
             .groupBy("node")
             .agg(F.expr("sum(rows * direction) AS pull"))
         )
         image = F.expr("diagonal * direction + pull AS image")
-        nodes, measured = stage_measured(
+        nodes, sums = stage_measured(
             nodes.join(pulls, "node").select(*nodes.columns, image),
+            error=squares,
             curvature=F.expr("sum(direction * image)"),
+            linear=F.expr("sum(2 * residual * image / diagonal)"),
+            quadratic=F.expr("sum(image * image / diagonal)"),
         )
-        step = error / measured["curvature"]
+        step = sums["error"] / sums["curvature"] if sums["error"] else 0.0
+        errors.append(abs(sums["error"] - step * (sums["linear"] - step * sums["quadratic"])))
         nodes = nodes.withColumns(
             {
                 "effect": F.col("effect") + step * F.col("direction"),
                 "residual": F.col("residual") - step * F.col("image"),
             }
         ).drop("image")
-        error, last_error = nodes.agg(squares).first()[0], error
-        nodes = nodes.withColumn("direction", downhill + error / last_error * F.col("direction"))
+        momentum = errors[-1] / errors[-2] * F.col("direction")
+        nodes = nodes.withColumn("direction", downhill + momentum)
     return nodes.select("node", "effect")
 
 

@@ -10,29 +10,37 @@ from vacantia.sources.tables import read_postings
 
 HORIZON = 6
 
-# The market's trend and each category's share of it are taken from this many months.
-HISTORY = 24
+# Every earlier month informs the forecast, with half the weight for each so many months of age.
+HALF_LIFE = 12
 
 
-def _market_trend(known: DataFrame) -> DataFrame:
-    """One row: the least-squares line through the monthly totals, and their sum.
+def _market_trend(known: DataFrame, weight: str) -> DataFrame:
+    """One row: the weighted least-squares line through the monthly totals, and their weighted sum.
 
     Months without postings count as zero from the first month that has any.
     """
     sums = known.selectExpr(
-        "sum(count) AS postings", "sum(count * step) AS moment", "1 - min(step) AS months"
+        f"sum({weight} * count) AS postings",
+        f"sum({weight} * count * step) AS moment",
+        "sequence(min(step), 0) AS steps",
     )
-    centre, spread = "(1 - months) / 2", "months * (months * months - 1) / 12"
-    slope = f"coalesce(try_divide(moment - postings * {centre}, {spread}), 0)"
+    mass, first, second = (
+        f"aggregate(steps, 0d, (total, step) -> total + {weight} * pow(step, {power}))"
+        for power in range(3)
+    )
+    centre = f"({first} / {mass})"
+    slope = f"coalesce(try_divide(moment - postings * {centre}, {second} - {first} * {centre}), 0)"
     return sums.selectExpr(
-        f"(postings, {slope} AS slope, postings / months - {slope} * {centre} AS level)"
+        f"(postings, {slope} AS slope, postings / {mass} - {slope} * {centre} AS level)"
     )
 
 
-def hiring_forecast(postings: DataFrame, horizon: int = HORIZON) -> DataFrame:
-    """Predict the data's last ``horizon`` months from the months before them.
+def hiring_forecast(
+    postings: DataFrame, horizon: int = HORIZON, half_life: float = HALF_LIFE
+) -> DataFrame:
+    """Predict the data's last ``horizon`` months from all months before them, recent ones most.
 
-    Single categories are too noisy for trends of their own, so each gets its recent share of the
+    Single categories are too noisy for trends of their own, so each gets its weighted share of the
     market's linear trend. Under a Poisson model, a category that expects fewer than ln 2
     postings most likely has none, and is forecast so. ``baseline_count``, the same month a year
     earlier, is the figure to beat.
@@ -44,7 +52,7 @@ def hiring_forecast(postings: DataFrame, horizon: int = HORIZON) -> DataFrame:
     )
     months = months.withColumn("origin", F.add_months(latest(months, "month"), -horizon))
     months = months.withColumn("step", F.months_between("month", "origin").cast("int"))
-    informs = f"step BETWEEN {1 - HISTORY} AND 0"
+    weight = f"pow(2, step / {half_life})"
 
     def count_at(step: int) -> str:
         return f"sum(if(step = {step}, count, 0))"
@@ -55,13 +63,13 @@ def hiring_forecast(postings: DataFrame, horizon: int = HORIZON) -> DataFrame:
     )
     categories = months.groupBy("job_category", "origin").agg(
         F.min("step").alias("first_step"),
-        F.expr(f"sum(if({informs}, count, 0)) AS recent"),
+        F.expr(f"sum(if(step <= 0, {weight} * count, 0)) AS known"),
         F.expr(f"array({outcomes}) AS outcomes"),
     )
-    expected = "(market.level + market.slope * ahead) * recent / market.postings"
+    expected = "(market.level + market.slope * ahead) * known / market.postings"
     return (
         categories.where("first_step <= 0")
-        .withColumn("market", _market_trend(months.where(informs)).scalar())
+        .withColumn("market", _market_trend(months.where("step <= 0"), weight).scalar())
         .selectExpr("*", "inline(outcomes)")
         .selectExpr(
             "job_category",

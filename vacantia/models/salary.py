@@ -28,8 +28,15 @@ CATEGORICAL_FEATURES = (
 _DIMENSIONS = 2**14
 _RIDGE_PENALTY = 0.02
 
-# Pay beyond these quantiles is mostly a wrong unit, and is pulled in before the fit.
-_PLAUSIBLE = (0.03, 0.99)
+# Pay beyond these quantiles is mostly stated in a wrong unit.
+PLAUSIBLE_QUANTILES = (0.03, 0.99)
+
+# The exponential of anything larger is no finite double.
+_LARGEST_LOG = 709.0
+
+
+def _between(value: Column | str, low: float, high: float) -> Column:
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
 
 
 def _features() -> Column:
@@ -39,9 +46,14 @@ def _features() -> Column:
     return word_counts(terms, _DIMENSIONS).alias("features")
 
 
-def salary_model(postings: DataFrame) -> text.Predictions:
+def salary_model(
+    postings: DataFrame, plausible: tuple[float, float] = PLAUSIBLE_QUANTILES
+) -> text.Predictions:
     """Fit a ridge regression of log pay to all but the last year, and estimate every posting.
 
+    Train pay beyond the ``plausible`` quantiles is pulled in to them before the fit; ``(0, 1)``
+    leaves it as it is. Estimates may lie beyond them.
+
     The test result holds the median absolute log error of the model, and that of always
     guessing the median pay. With nothing to learn from, every estimate is 1.
     """
@@ -53,19 +65,16 @@ def salary_model(postings: DataFrame) -> text.Predictions:
     rows = checkpoint(rows.select(*shown, _features()))
 
     train = rows.where("split = 'train'")
-    quantiles = train.approxQuantile(PAY, [_PLAUSIBLE[0], 0.5, _PLAUSIBLE[1]], 0.001)
+    quantiles = train.approxQuantile(PAY, [plausible[0], 0.5, plausible[1]], 0.001)
     low, median, high = map(math.log, quantiles or [1, 1, 1])
-
-    def plausible(log_pay: Column | str) -> Column:
-        return F.least(F.greatest(log_pay, F.lit(low)), F.lit(high))
-
     if low < high:
-        examples = train.select("features", plausible(F.log(PAY)).alias("label"))
+        examples = train.select("features", _between(F.log(PAY), low, high).alias("label"))
         regression = LinearRegression(solver="l-bfgs", regParam=_RIDGE_PENALTY, maxIter=20)
         rows = regression.fit(examples).transform(rows)
     else:
         rows = rows.withColumn("prediction", F.lit(median))
-    estimates = rows.select(*shown, F.exp(plausible("prediction")).alias("predicted_salary"))
+    estimate = F.exp(_between("prediction", -_LARGEST_LOG, _LARGEST_LOG))
+    estimates = rows.select(*shown, estimate.alias("predicted_salary"))
 
     result = text.on_test_rows(
         estimates,

@@ -1,29 +1,29 @@
 """What the text models share: terms of a posting, a holdout by time and a classifier."""
 
+import math
 from typing import NamedTuple
 
 from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from vacantia.functions.vectors import word_counts
-from vacantia.sources.tables import spread
+from vacantia.sources.scratch import stage
 
 # Models are tested on the data's last year and learn from everything before it.
 HOLDOUT_DAYS = 365
 
 POSTING_TEXTS = ("business_title", "job_description", "preferred_skills")
 
-# A classifier holds one weight per class and hashed term, so these two bound its size at 32 MB.
+# A model holds one weight per class and hashed term, so these two keep its size near 32 MB.
+# More classes take more models, one after the other.
 HASHED_TERMS = 2**14
-MAX_CLASSES = 256
+CLASSES_PER_MODEL = 256
 
 # Most hashed terms never occur in a class, so the usual smoothing of 1 would drown small classes.
 SMOOTHING = 0.03
 
-# A label is learned if it is at least this common, relative to the commonest one.
-MIN_CLASS_RATIO = 0.02
-
 
 class Predictions(NamedTuple):
     """Every input row with its prediction, and how the model did on the test rows."""
@@ -43,25 +43,41 @@ def posting_vector(dimensions: int) -> Column:
     return word_counts(text, dimensions)
 
 
-def classify(rows: DataFrame, features: Column, label: str) -> DataFrame:
+def _improve_guesses(vectors: DataFrame, examples: DataFrame, label: str) -> DataFrame:
+    """Replace each row's ``best`` guess if one of the examples' classes is likelier."""
+    counts = dict(sorted(examples.groupBy(label).count().collect()))
+    if not counts:
+        return vectors
+    classes = F.lit(list(counts))
+    class_no = (F.array_position(classes, F.col(label)) - 1).alias("label")
+    bayes = NaiveBayes(smoothing=SMOOTHING, predictionCol="", probabilityCol="")
+    scored = bayes.fit(examples.select("features", class_no)).transform(vectors)
+
+    # The model's priors are shares of its own examples; as counts they compare across models.
+    top = F.array_max("scores")
+    guess = F.struct(
+        (top + math.log(sum(counts.values()) + SMOOTHING * len(counts))).alias("score"),
+        F.get(classes, F.array_position("scores", top).cast("int") - 1).alias("label"),
+    )
+    scored = scored.withColumn("scores", vector_to_array("rawPrediction"))
+    return scored.withColumn("best", F.greatest("best", guess)).select(*vectors.columns)
+
+
+def classify(rows: DataFrame, label: str, classes_per_model: int = CLASSES_PER_MODEL) -> DataFrame:
     """Learn ``label`` from the ``features`` of the train rows and add ``predicted`` to all rows.
 
-    Multinomial naive Bayes needs a single pass, in which every task sums its own rows first.
+    Every label is learned, however rare. Multinomial naive Bayes learns each class apart from
+    the others, so fitting them in shares bounds memory and leaves the result as it is.
     ``predicted`` is null only if there are no train rows.
     """
-    is_train = F.col("split") == "train"
-    counts = rows.where(is_train).groupBy(label).count()
-    commonest = counts.orderBy(F.desc("count"), label).limit(MAX_CLASSES).collect()
-    classes = [name for name, count in commonest if count >= MIN_CLASS_RATIO * commonest[0][1]]
-    if len(classes) < 2:
-        return rows.withColumn("predicted", F.lit(next(iter(classes), None)).cast("string"))
-
-    vectors = spread(rows).withColumn("features", features)
-    class_no = F.array_position(F.lit(classes), F.col(label)) - 1
-    examples = vectors.where(is_train & (class_no >= 0)).select("features", class_no.alias("label"))
-    model = NaiveBayes(smoothing=SMOOTHING, rawPredictionCol="", probabilityCol="").fit(examples)
-    predicted = F.get(F.lit(classes), F.col("prediction").cast("int"))
-    return model.transform(vectors).select(*rows.columns, predicted.alias("predicted"))
+    no_guess = F.lit(None).cast("struct<score: double, label: string>")
+    vectors = stage(rows.withColumn("best", no_guess))
+    train = vectors.where("split = 'train'")
+    shares = math.ceil(train.select(label).distinct().count() / classes_per_model)
+    for share in range(shares):
+        examples = train.where(F.pmod(F.xxhash64(label), F.lit(shares)) == share)
+        vectors = _improve_guesses(stage(vectors) if share else vectors, examples, label)
+    return vectors.select(*rows.columns, F.col("best.label").alias("predicted"))
 
 
 def accuracy(guess: str, truth: str) -> Column:
