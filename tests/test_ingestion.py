@@ -93,6 +93,12 @@ def test_unknown_columns_of_all_files_end_up_in_one_table(spark, tmp_path):
     )
 
 
+def test_any_number_of_unknown_columns_is_stored(spark, tmp_path):
+    names = [f"extra{number}" for number in range(503)]
+    wide = files(spark, (1, 0, f"{HEADER},{','.join(names)}\nParks{GAPS},{','.join(names)}"))
+    assert tuples(ingestion.curate_drifting_exports(wide, str(tmp_path)), *names) == [tuple(names)]
+
+
 def test_accepted_and_quarantined_rows_are_exactly_the_input(spark, tmp_path):
     sound = posting(
         "$5",

@@ -15,10 +15,6 @@ from vacantia.sources.parquet import write_counted, write_table
 from vacantia.sources.scratch import fresh_folder, stage
 from vacantia.sources.tables import SCHEMAS, read_table, spread
 
-# The curated table gives this many unknown columns a column of their own, commonest first.
-# All of them, however many, are also listed in ``extra_columns``.
-MAX_UNKNOWN_COLUMNS = 500
-
 _RECORD_SCHEMA = (
     f"file_id bigint, record_no int, {SCHEMAS['postings']}, "
     "extra_fields array<struct<name: string, value: string>>, rejected_text string, outcome string"
@@ -140,29 +136,29 @@ class FileIngestion:
 def _unknown_names(statuses: DataFrame) -> list[str]:
     """The safe names of the loaded files' unknown columns, one spelling for all their cases."""
     names = statuses.where("status = 'loaded'").select(F.explode("unknown_columns").alias("name"))
-    uses = names.groupBy(F.lower("name")).agg(F.min("name").alias("name"), F.count("*").alias("n"))
-    commonest = uses.orderBy(F.desc("n"), "name").limit(MAX_UNKNOWN_COLUMNS)
-    return sorted(row.name for row in commonest.collect())
+    spellings = names.groupBy(F.lower("name")).agg(F.min("name").alias("name"))
+    return sorted(row.name for row in spellings.collect())
 
 
 def curate_drifting_exports(files: DataFrame, output_folder: str) -> DataFrame:
     """Curate all loadable files into one Parquet table and return it as read back.
 
     Columns are matched by name, so their order does not matter and absent ones are null.
-    Unknown columns are added under their safe names, and ``extra_columns`` lists a record's
+    All unknown columns are added under their safe names, and ``extra_columns`` lists a record's
     unknown fields as ``name=value|...``. Ages are left out, as the next delivery would move them.
     """
     statuses = triage_files(files)
     records = delivered_files.read_records(_having_status(files, statuses, "loaded"))
     by_name = "map_from_entries(transform(extra_fields, f -> (lower(f.name), f.value)))"
     unknown = {
-        passthrough_name(name): F.expr(f"try_element_at({by_name}, '{name.lower()}')")
+        passthrough_name(name): F.try_element_at("extra_fields", F.lit(name.lower()))
         for name in _unknown_names(statuses)
     }
     listing = "nullif(array_join(transform(extra_fields, f -> f.name || '=' || f.value), '|'), '')"
     postings = (
         records.where("well_formed")
-        .withColumns(unknown | {"extra_columns": F.expr(listing)})
+        .withColumns({"extra_fields": F.expr(by_name), "extra_columns": F.expr(listing)})
+        .withColumns(unknown)
         .drop("well_formed", "extra_fields", "rejected_text")
     )
     curated = published(prepare(postings, age=False), "file_id", "record_no", "extra_columns")
