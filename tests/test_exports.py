@@ -13,7 +13,7 @@ from vacantia.sources.folders import UnsafeOutputError
 from vacantia.sources.parquet import VerificationError, write_table
 
 RUN_DATE = datetime.date(2025, 6, 30)
-PROSE = 'Runs the "night" desk, then\nreports to a\\b.'
+PROSE = 'Runs the "night" desk, then\nreports\r\nto a\\b.\r\n'
 RECORDS = [
     {
         "Job ID": " 007",
@@ -92,6 +92,52 @@ def test_files_with_different_headers_leave_the_old_table_alone(spark, tmp_path)
     assert spark.read.parquet(folders[1]).count() == 2
 
 
+@pytest.mark.parametrize(
+    "first, second",
+    [
+        ((*EXPORT_HEADER, "To Apply"), ("Agency", "Job ID", *EXPORT_HEADER[2:], "To Apply")),
+        (EXPORT_HEADER, ("Job ID", "AGENCY", *EXPORT_HEADER[2:])),
+        (EXPORT_HEADER, ("JOB ID", *EXPORT_HEADER[1:])),
+        (("Two\nlines", *EXPORT_HEADER), ("Two\nlines", *EXPORT_HEADER[::-1])),
+    ],
+)
+def test_the_header_of_every_file_is_checked_exactly(spark, tmp_path, first, second):
+    write_export(tmp_path, "b.csv", header=second)
+    with pytest.raises(HeaderError):
+        read_export(spark, write_export(tmp_path, header=first))
+
+
+def test_files_may_differ_in_line_ends_marks_and_names_or_be_empty(spark, tmp_path):
+    header = sorted(EXPORT_HEADER, key=lambda name: name == "Job Description")
+    write_export(tmp_path, "b 1, 100%.csv", header, "utf-8-sig", line_end="\r\n")
+    (tmp_path / "c.csv").touch()
+    export = read_export(spark, write_export(tmp_path, header=header))
+    found = tuples(export, "job_id", "job_description")
+    assert_same_rows(found, [(" 007", PROSE), ("8", None)] * 2)
+
+
+def test_lines_may_end_in_a_bare_carriage_return(spark, tmp_path):
+    export = read_export(spark, write_export(tmp_path, line_end="\r"))
+    assert tuples(export, "job_id", "agency") == [(" 007", " Parks "), ("8", "Water")]
+
+
+def test_curation_parses_the_files_once(spark, tmp_path, monkeypatch):
+    parsed = spark.sparkContext.accumulator(0)
+
+    def counting(*arguments):
+        def count(batches):
+            for batch in batches:
+                parsed.add(len(batch))
+                yield batch
+
+        export = read_export(*arguments)
+        return export.mapInArrow(count, export.schema)
+
+    monkeypatch.setattr(curation, "read_export", counting)
+    curation.curate_export(spark, write_export(tmp_path / "in"), str(tmp_path / "out")).collect()
+    assert parsed.value == len(RECORDS)
+
+
 def test_the_input_is_never_overwritten(spark, tmp_path):
     with pytest.raises(UnsafeOutputError):
         curation.curate_export(spark, write_export(tmp_path / "in"), str(tmp_path))

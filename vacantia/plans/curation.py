@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from vacantia.functions.pay import pay_statistics
 from vacantia.operators import profiling
 from vacantia.operators.cleaning import drop_columns, sanitize_names
-from vacantia.operators.features import extent, prepare
+from vacantia.operators.features import add_age, extent, prepare
 from vacantia.schema import CURATED_NAME, DERIVED_COLUMNS, SCHEDULE_COLUMN, passthrough_name
 from vacantia.sources import folders
-from vacantia.sources.csv_export import explaining_header_drift, read_export
+from vacantia.sources.csv_export import read_export
 from vacantia.sources.parquet import check_row_count, read_back, write_counted, write_table
-from vacantia.sources.scratch import fresh_folder
+from vacantia.sources.scratch import fresh_folder, stage_measured
 from vacantia.sources.tables import read_postings_as_stored
 
 # Text that is published as it came, padding included.
@@ -65,10 +65,20 @@ def publish_curated(
 def curate_export(
     spark: SparkSession, input_folder: str, output_folder: str, files: int | None = None
 ) -> DataFrame:
-    """Curate a folder of CSV files into a Parquet folder and return what was written."""
+    """Curate a folder of CSV files into a Parquet folder and return what was written.
+
+    The files are parsed once, into a staged table, before the old one is touched. Only then is the
+    newest posting known, so the ages are filled in on the way from there to the output.
+    """
     folders.check_apart(spark, input_folder, output_folder)
-    with explaining_header_drift():
-        return publish_curated(read_export(spark, input_folder), output_folder, files)
+    posted = CURATED_NAME["posting_date"]
+    staged, measured = stage_measured(
+        curate(read_export(spark, input_folder), as_of=datetime.date.max),
+        rows=F.count("*"),
+        newest=F.max(posted),
+    )
+    aged = add_age(staged, posted, measured["newest"])
+    return write_table(aged, output_folder, files=files, expected_rows=measured["rows"])
 
 
 def rebuild_year(postings: DataFrame, table_folder: str, year: int) -> DataFrame:

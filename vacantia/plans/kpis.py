@@ -76,10 +76,15 @@ def salary_by_category(
     return _rank_category_pay(summary.where(F.col("job_category").isin(names)), len(names))
 
 
+def price_busiest(summary: DataFrame, limit: int = TOP_CATEGORIES) -> DataFrame:
+    """Rank the busiest categories of a :func:`category_summary` by their pay."""
+    busiest = summary.orderBy(F.desc("posting_count"), "job_category").limit(limit)
+    return _rank_category_pay(busiest, limit)
+
+
 def salary_of_top_categories(prepared: DataFrame, limit: int = TOP_CATEGORIES) -> DataFrame:
     """What the busiest categories pay. One aggregate both picks them and prices them."""
-    busiest = category_summary(prepared).orderBy(F.desc("posting_count"), "job_category")
-    return _rank_category_pay(busiest.limit(limit), limit)
+    return price_busiest(category_summary(prepared), limit)
 
 
 def mean_pay(prepared: DataFrame, *by: str) -> DataFrame:
@@ -111,11 +116,8 @@ def daily_agency_pay(prepared: DataFrame, *more: Column) -> DataFrame:
     return days.agg(F.count("*").alias("rows"), F.sum(PAY).alias("pay_sum"), *more)
 
 
-def recent_salary_by_agency(
-    prepared: DataFrame, days: int = RECENT_DAYS, limit: int | None = None
-) -> DataFrame:
-    """Each agency's mean pay over the ``days`` up to the newest posting with valid pay."""
-    daily = daily_agency_pay(prepared)
+def rank_recent_pay(daily: DataFrame, days: int, limit: int | None) -> DataFrame:
+    """Rank the agencies of :func:`daily_agency_pay` by their mean over its last ``days``."""
     # Taking the newest date from whole daily rows lets both uses share one scan and shuffle.
     newest = daily.agg(F.max(F.struct("posting_date", "rows", "pay_sum"))["posting_date"]).scalar()
     recent = F.datediff(newest, "posting_date") <= days
@@ -126,6 +128,13 @@ def recent_salary_by_agency(
     return ranked(agencies.where("posting_count > 0"), comparable_mean(), "agency", limit)
 
 
+def recent_salary_by_agency(
+    prepared: DataFrame, days: int = RECENT_DAYS, limit: int | None = None
+) -> DataFrame:
+    """Each agency's mean pay over the ``days`` up to the newest posting with valid pay."""
+    return rank_recent_pay(daily_agency_pay(prepared), days, limit)
+
+
 def top_paid_skills(
     prepared: DataFrame, min_mentions: int = MIN_SUPPORT, limit: int = TOP_SKILLS
 ) -> DataFrame:

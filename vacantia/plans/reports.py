@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vacantia.functions.degrees import schooling_step
-from vacantia.functions.pay import PAY, valid_pay
+from vacantia.functions.pay import PAY, pay_statistics, valid_pay
 from vacantia.operators.features import prepare
-from vacantia.operators.ranking import ranked_few
+from vacantia.operators.ranking import ranked, ranked_few
 from vacantia.plans import kpis
-from vacantia.sources.csv_export import explaining_header_drift, read_export
-from vacantia.sources.scratch import stage_measured
+from vacantia.sources.csv_export import read_export
+from vacantia.sources.scratch import stage, stage_measured
 from vacantia.sources.tables import read_postings
 
 log = logging.getLogger(__name__)
@@ -90,15 +90,12 @@ def kpi_input(postings: DataFrame) -> DataFrame:
 def report_on_export(spark: SparkSession, input_folder: str) -> KpiReport:
     """Answer all six questions from a CSV export, which is parsed and cleaned only once."""
     prepared = kpi_input(read_export(spark, input_folder, _NEEDED_HEADERS))
-    with explaining_header_drift():
-        prepared, counts = stage_measured(prepared, paid=F.count(valid_pay()))
+    prepared, counts = stage_measured(prepared, paid=F.count(valid_pay()))
     log.info("Rows with valid pay: %d", counts["paid"])
     return KpiReport(kpis.kpi_tables(prepared), counts["paid"])
 
 
-def degree_ladder(prepared: DataFrame) -> DataFrame:
-    """Mean pay in order of schooling, and how far each level lies above the bachelor's."""
-    levels = kpis.mean_pay(prepared, "degree_level")
+def _ladder(levels: DataFrame) -> DataFrame:
     bachelor = F.expr("max(if(degree_level = 'Bachelor', avg_salary, null))")
     premium = F.col("avg_salary") - bachelor.over(Window.partitionBy())
     return ranked_few(levels, -schooling_step(F.col("degree_level")), "degree_level").select(
@@ -110,21 +107,37 @@ def degree_ladder(prepared: DataFrame) -> DataFrame:
     )
 
 
+def degree_ladder(prepared: DataFrame) -> DataFrame:
+    """Mean pay in order of schooling, and how far each level lies above the bachelor's."""
+    return _ladder(kpis.mean_pay(prepared, "degree_level"))
+
+
 def agency_leaderboards(prepared: DataFrame, size: int = BOARD_SIZE) -> DataFrame:
-    """The leading agencies by their best posting and by their recent mean pay."""
-    best = kpis.top_posting_per_agency(prepared, limit=size).selectExpr(
+    """The leading agencies by their best posting and by their recent mean pay, in one scan."""
+    daily = stage(kpis.daily_agency_pay(prepared, kpis.best_offer().alias("best")))
+    best = kpis.top_posting_per_agency(daily.select("agency", "best.*"), limit=size).selectExpr(
         "'best_posting' AS board", "rank", "agency", f"{PAY} AS salary", "business_title"
     )
-    recent = kpis.recent_salary_by_agency(prepared, limit=size).selectExpr(
+    recent = kpis.rank_recent_pay(daily, kpis.RECENT_DAYS, size).selectExpr(
         "'recent_mean' AS board", "rank", "agency", "avg_salary AS salary", "posting_count"
     )
     return stacked([best, recent])
 
 
+def _pay_summaries(prepared: DataFrame, *groupings: list[str]) -> list[DataFrame]:
+    """Postings and pay statistics by each of several disjoint groupings, from one staged scan."""
+    keys = [key for grouping in groupings for key in grouping]
+    which = F.coalesce(*(F.when(F.grouping(first) == 0, first) for first, *_ in groupings))
+    figures = (kpis.posting_count(), *pay_statistics(), F.sum(valid_pay()).alias("pay_sum"))
+    summary = stage(prepared.groupingSets(groupings, *keys).agg(which.alias("by"), *figures))
+    return [summary.where(F.col("by") == first) for first, *_ in groupings]
+
+
 def report_series(prepared: DataFrame) -> DataFrame:
     """One row per bar of the five report charts, ready for any plotting tool.
 
     Pay is in thousands. ``bar_text`` is what the count and education charts print on a bar.
+    The postings are scanned once for the skills and once for all other charts.
     """
 
     def bars(chart: str, table: DataFrame, label: str, series: dict, text: str = "string(null)"):
@@ -141,12 +154,17 @@ def report_series(prepared: DataFrame) -> DataFrame:
     pay_range = {"min": "min_salary / 1000", **mean, "max": "max_salary / 1000"}
     count, count_text = {"count": "posting_count"}, "string(posting_count)"
     pay_text = "format_string('$%.0fk', rint(avg_salary / 1000))"
-    category_pay = kpis.salary_of_top_categories(prepared)
-    agency_pay = kpis.recent_salary_by_agency(prepared, limit=BOARD_SIZE)
+    categories, degrees, days = _pay_summaries(
+        prepared, ["job_category"], ["degree_level"], ["agency", "posting_date"]
+    )
+    busiest = ranked(categories, F.col("posting_count"), "job_category", kpis.TOP_CATEGORIES)
+    ladder = _ladder(degrees.where("valid_pay_rows > 0"))
+    daily = days.where("valid_pay_rows > 0").withColumnRenamed("valid_pay_rows", "rows")
+    agency_pay = kpis.rank_recent_pay(daily, kpis.RECENT_DAYS, BOARD_SIZE)
     charts = [
-        bars("top_categories", kpis.top_categories(prepared), "job_category", count, count_text),
-        bars("salary_of_top_categories", category_pay, "job_category", pay_range),
-        bars("degree_ladder", degree_ladder(prepared), "degree_level", mean, pay_text),
+        bars("top_categories", busiest, "job_category", count, count_text),
+        bars("salary_of_top_categories", kpis.price_busiest(categories), "job_category", pay_range),
+        bars("degree_ladder", ladder, "degree_level", mean, pay_text),
         bars("recent_salary_by_agency", agency_pay, "agency", mean),
         bars("top_paid_skills", kpis.top_paid_skills(prepared), "skill", mean),
     ]

@@ -1,11 +1,12 @@
 """The CSV export: a folder of files that share one header."""
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections import defaultdict
+from collections.abc import Sequence
+from functools import reduce
+from urllib.parse import unquote
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import functions as F
 
 from vacantia.schema import REQUIRED_HEADERS, HeaderError, check_header, library_name
 
@@ -18,40 +19,77 @@ def with_library_names(export: DataFrame) -> DataFrame:
     return export.toDF(*map(library_name, export.columns))
 
 
+def _kinds_of_files(spark: SparkSession, folder: str, options: dict[str, str]) -> DataFrame:
+    """The ``files`` that share a first line and its ``line_end``; empty files are of no kind.
+
+    Executors compare the lines by hash, without parsing any record. A file whose header may go on
+    after that line is a kind of its own.
+    """
+    lines = spark.read.options(**options).option("lineSep", "\n").text(folder)
+    quotes = """octet_length(value) - octet_length(replace(value, '"'))"""
+    facts = {
+        "start": "xxhash64(value)",
+        "goes_on": f"({quotes}) % 2 = 1",
+        "ends_in_cr": "endswith(value, '\r')",
+        "holds_cr": "contains(rtrim('\r', value), '\r')",
+    }
+    described = lines.where("_metadata.file_block_start = 0 AND trim('\r ', value) != ''").select(
+        F.col("_metadata.file_path").alias("file"),
+        F.monotonically_increasing_id().alias("line"),
+        *(F.expr(fact).alias(name) for name, fact in facts.items()),
+    )
+    files = described.groupBy("file").agg(*(F.min_by(name, "line").alias(name) for name in facts))
+    line_end = "CASE WHEN holds_cr THEN '\r' WHEN ends_in_cr THEN '\r\n' ELSE '\n' END AS line_end"
+    kinds = files.groupBy("start", F.expr(line_end), F.when(F.col("goes_on"), F.col("file")))
+    return kinds.agg(F.collect_list("file").alias("files")).select("files", "line_end")
+
+
+def _shared_header(
+    spark: SparkSession, files: Sequence[str], required: Sequence[str], options: dict[str, str]
+) -> list[str]:
+    shared: list[str] = []
+    for file in files:
+        first_record = spark.read.options(**options).csv(unquote(file)).head()
+        header = [name or "" for name in first_record or ()]
+        check_header(header, required)
+        if shared and header != shared:
+            advice = "ingest them as separate deliveries"
+            raise HeaderError(f"{files[0]} and {file} do not share one header; {advice}.")
+        shared = header
+    check_header(shared, required)
+    return shared
+
+
 def read_export(
     spark: SparkSession, folder: str, required: Sequence[str] = REQUIRED_HEADERS, **options: str
 ) -> DataFrame:
     """Read an export as text columns under the library's names; empty fields become null.
 
-    Unknown columns pass through. An unusable header raises :class:`HeaderError` at once, and a
-    file whose header differs from the others fails the scan instead of shifting its columns.
-    A file with multi-line records is read by one task, so large exports need many files.
-    ``options`` are those of Spark's CSV reader.
+    Unknown columns pass through, and quoted line breaks stay as they are. Every file's header is
+    checked first: one that is unusable, or differs from the others even in case or order, raises
+    :class:`HeaderError`. A file with multi-line records is read by one task, so large exports need
+    many files. ``options`` are those of Spark's CSV reader.
     """
     options = DIALECT | options
-    first_record = spark.read.options(**options).csv(folder).head()
-    header = [name or "" for name in first_record or ()]
-    check_header(header, required)
+    kinds = _kinds_of_files(spark, folder, options).collect()
+    header = _shared_header(spark, sorted(min(files) for files, _ in kinds), required, options)
+    by_line_end = defaultdict(list)
+    for files, line_end in kinds:
+        by_line_end[line_end] += files
 
-    # Only unpublished columns can share a name by now, but then Spark cannot compare headers.
-    comparable = len({name.lower() for name in header}) == len(header)
+    # Unpublished columns may share a name, so the columns are read by their place.
     places = [f"c{place}" for place in range(len(header))]
-    fields = [StructField(name, StringType()) for name in (header if comparable else places)]
-    reader = spark.read.schema(StructType(fields)).options(**options)
-    records = reader.csv(folder, header=True, enforceSchema=not comparable).toDF(*places)
+    schema = ", ".join(f"{place} string" for place in places)
+
+    def records(line_end: str) -> DataFrame:
+        """Unless Spark is told the line end, it rewrites it inside quoted fields."""
+        reader = spark.read.schema(schema).option("lineSep", line_end).options(**options)
+        rows = reader.csv(folder, header=True)
+        if len(by_line_end) > 1:
+            rows = rows.where(F.col("_metadata.file_path").isin(by_line_end[line_end]))
+        return rows
+
     names = list(dict.fromkeys(header))
-    firsts = records.select(*(places[header.index(name)] for name in names))
-    return with_library_names(firsts.toDF(*names))
-
-
-@contextmanager
-def explaining_header_drift() -> Iterator[None]:
-    """Turn the failure of a scan over files with different headers into a :class:`HeaderError`."""
-    try:
-        yield
-    except Py4JJavaError as error:
-        if "CSVHeaderChecker" not in str(error):
-            raise
-        raise HeaderError(
-            "The files of the export do not share one header; ingest them as separate deliveries."
-        ) from error
+    firsts = (places[header.index(name)] for name in names)
+    export = reduce(DataFrame.union, map(records, sorted(by_line_end)))
+    return with_library_names(export.select(*firsts).toDF(*names))
