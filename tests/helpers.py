@@ -13,8 +13,10 @@ from vacantia.sources.tables import SCHEMAS
 JULY = datetime.datetime(2025, 7, 1)
 ARROW_TYPES = {
     "string": pa.string(),
+    "int": pa.int32(),
     "bigint": pa.int64(),
     "double": pa.float64(),
+    "array<double>": pa.list_(pa.float64()),
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
 }

@@ -11,12 +11,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, frame, tuples
+from vacantia.functions.pay import comparable_mean
 from vacantia.operators import quantiles
 from vacantia.operators.cooccurrence import frequent_pairs
 from vacantia.operators.graphs import connected_components, page_rank
 from vacantia.operators.ordered import Ordering
 from vacantia.operators.phrase_search import find_phrases
-from vacantia.operators.set_similarity import match_across_groups
+from vacantia.operators.ranking import ranked
+from vacantia.operators.set_similarity import match_across_groups, minhash_buckets
 from vacantia.operators.spelling import commoner_neighbours
 from vacantia.plans.versions import posting_history
 from vacantia.sources.tables import read_table
@@ -40,6 +42,14 @@ def test_blocks_give_the_same_answers_as_plain_windows(spark, rng):
         assert_same_rows(tuples(compute(blocked)), tuples(compute(plain)))
 
 
+@pytest.mark.parametrize("limit", [None, 15])
+def test_a_mean_that_rounds_to_zero_ranks_last(spark, limit):
+    means = [("huge", 1e300), ("high", 90_000.0), ("low", 50_000.0), ("nil", 1e-7), ("tiny", 2e-7)]
+    table = frame(spark, "agency string, avg_salary double", means[::-1])
+    found = tuples(ranked(table, comparable_mean(), "agency", limit), "rank", "agency")
+    assert found == [(rank, agency) for rank, (agency, _) in enumerate(means, 1)]
+
+
 def test_splitting_hot_postings_does_not_change_their_history(spark, awkward_dir):
     changes = read_table(spark, awkward_dir, "posting_changes")
     split = posting_history(changes, rows_per_task=4)
@@ -71,7 +81,8 @@ def test_components_follow_long_shuffled_chains_and_stars(spark, rng):
     assert_same_rows(tuples(connected_components(table)), expected)
 
 
-def test_page_rank_equals_the_matrix_iteration(spark, rng):
+@pytest.mark.parametrize("arcs_per_task", [5, 100])
+def test_page_rank_equals_the_matrix_iteration(spark, rng, arcs_per_task):
     pairs = {(0, node) for node in range(1, 12)} | {(3, 4), (4, 5), (12, 13)}
     links = [(a, b, rng.randint(1, 9)) for a, b in sorted(pairs)]
     weights = np.zeros((14, 14))
@@ -82,7 +93,7 @@ def test_page_rank_equals_the_matrix_iteration(spark, rng):
         scores = 0.15 / 14 + 0.85 * weights @ (scores / weights.sum(axis=0))
     expected = zip(range(14), (weights > 0).sum(axis=0).tolist(), scores.tolist())
     table = frame(spark, "a bigint, b bigint, weight bigint", links)
-    assert_same_rows(tuples(page_rank(table, iterations=9)), expected)
+    assert_same_rows(tuples(page_rank(table, 9, arcs_per_task=arcs_per_task)), expected)
 
 
 @pytest.mark.parametrize("sizes", [[1, 2, 3, 12], [2, 3, 4, 5] * 3 + [9]])
@@ -177,3 +188,22 @@ def test_exactly_the_owners_with_a_match_are_matched(spark, rng, short):
     assert sorted(row[:2] for row in found) == sorted({one for one, _ in matches})
     assert 20 < len(found) < len(sets) - 20
     assert all(matches[(*owner,), (*match,)] == similarity for *owner, match, similarity in found)
+
+
+def test_long_sets_find_a_match_that_is_only_just_similar_enough(spark, rng):
+    rows = []
+    for number in range(200):
+        elements = rng.sample(range(150), 20)
+        rows += [(str(number), "A", element) for element in elements[:16]]
+        rows += [(str(number), "B", element) for element in elements[4:]]
+    members = frame(spark, "id string, team string, element bigint", rows)
+    found = tuples(match_across_groups(members, ["id", "team"], "team", Fraction(3, 5), 4))
+    assert len(found) >= 0.95 * 400
+    assert all(match.id == number and similarity == 0.6 for number, _, match, similarity in found)
+
+
+def test_unrelated_long_sets_have_fewer_candidates_than_there_are_sets(spark, rng):
+    rows = [(n, 14, "A", element) for n in range(2000) for element in rng.sample(range(150), 14)]
+    elements = frame(spark, "set bigint, size bigint, group string, element bigint", rows)
+    sizes = minhash_buckets(elements, Fraction(3, 5)).groupBy("bucket").count()
+    assert sizes.selectExpr("sum(count * (count - 1))").first()[0] < 2000

@@ -5,10 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, tuples
+from tests.helpers import assert_same_rows, frame, posting, tuples
 from vacantia.catalog import batch_queries
 from vacantia.operators.joins import join_summary
+from vacantia.plans import reports, skills
 from vacantia.sources import scratch
+from vacantia.sources.tables import read_postings
 
 QUERIES = batch_queries()
 PAY_TEXT = {"salary_range_from", "salary_range_to", "salary_frequency"}
@@ -56,6 +58,23 @@ def test_one_scan_of_the_needed_columns_and_no_python(spark, data_dir, final_pla
     assert "Python" not in plan
 
 
+@pytest.mark.parametrize(
+    "report, scans",
+    [(reports.agency_leaderboards, 1), (reports.report_series, 2), (skills.skill_demand_shift, 2)],
+)
+def test_reports_share_their_scans_of_the_postings(spark, awkward_dir, report, scans):
+    postings, read = read_postings(spark, awkward_dir), spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    counted = postings.mapInArrow(count, postings.schema)
+    report(counted if report is skills.skill_demand_shift else reports.kpi_input(counted)).collect()
+    assert read.value == scans * postings.count()
+
+
 def test_the_pay_filter_does_not_parse_the_salary_again(spark, data_dir, final_plan):
     plan = final_plan(QUERIES["valid_salary_filter"](spark, data_dir))
     assert plan.count("regexp_extract(") == 2
@@ -73,6 +92,22 @@ def test_a_hot_key_is_split_when_rows_meet_their_summary(spark, setting, final_p
     assert tuples(joined) == [(29_999,)]
 
 
+def test_the_match_that_all_equal_jobs_name_is_split_in_its_joins(spark, setting, final_plan):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    setting("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    template = frame(spark, "postings", [posting(9, preferred_skills="java,perl,ruby,rust")])
+    jobs = template.withColumn("job_id", F.expr("explode(sequence(1, 30000))")).withColumns(
+        {"agency": F.expr("string(job_id % 50)"), "job_id": F.expr("string(job_id)")}
+    )
+    matched = skills.similar_jobs_by_skills(jobs).agg(F.count("match_salary"))
+    plan = final_plan(matched)
+    joins = re.findall(r"SortMergeJoin(\(skew=true\))? \[(content|match_job_id)", plan)
+    assert sorted(joins) == [("(skew=true)", "content"), ("(skew=true)", "match_job_id")]
+    assert tuples(matched) == [(30_000,)]
+
+
 @pytest.mark.parametrize("name", ["repost_families", "skill_centrality", "salary_by_category"])
 def test_results_survive_the_loss_of_everything_an_executor_holds(spark, awkward_dir, name):
     result = QUERIES[name](spark, awkward_dir)

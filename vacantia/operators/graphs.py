@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from vacantia.operators.joins import join_summary
 from vacantia.sources.scratch import stage, stage_measured
 
+# A node with more arcs than this is a hub, whose arcs are split among tasks.
+ARCS_PER_TASK = 200_000
+
 _STEPS_PER_STAGE = 7
-_ARCS_PER_TASK = 200_000
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -50,7 +52,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges.toDF("node", "root")
 
 
-def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+def page_rank(
+    links: DataFrame,
+    iterations: int = 20,
+    damping: float = 0.85,
+    arcs_per_task: int = ARCS_PER_TASK,
+) -> DataFrame:
     """Weighted PageRank after a fixed number of iterations from equal scores.
 
     ``links`` holds each undirected edge once, as its two nodes and a positive weight. Returns
@@ -69,7 +76,7 @@ def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
 
     # Unless a hub's arcs must be split, the scores stay where they were summed and an iteration
     # takes one shuffle.
-    join = join_summary if (graph["widest"] or 0) > _ARCS_PER_TASK else DataFrame.join
+    join = join_summary if (graph["widest"] or 0) > arcs_per_task else DataFrame.join
     scores = nodes.withColumn("score", F.lit(even))
     for done in range(iterations):
         if done and done % _STEPS_PER_STAGE == 0:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vacantia.functions.text import fingerprint
+from vacantia.operators.joins import join_summary
 
 MAX_BROADCAST_PHRASES = 100_000
 
@@ -52,9 +53,9 @@ def _by_joins(texts: DataFrame, phrases: DataFrame) -> DataFrame:
         F.collect_set(F.length("phrase")).alias("lengths")
     )
     texts = texts.withColumn("text_id", fingerprint("text"))
+    places = texts.select("text_id", F.explode(starts).alias("ahead"))
     found = (
-        texts.select("text_id", F.explode(starts).alias("ahead"))
-        .join(lengths, F.substring("ahead", 1, shortest) == F.col("head"))
+        join_summary(places.withColumn("head", F.substring("ahead", 1, shortest)), lengths, "head")
         .withColumn("length", F.explode("lengths"))
         .where(f"substr(ahead, length + 1, 1) NOT RLIKE '{_WORD_CHARACTER}'")
         .select("text_id", F.left("ahead", "length").alias("phrase"))

@@ -1,32 +1,35 @@
-"""Find for every set a similar set of another group, exactly and without listing all matches.
+"""Find for every set a similar set of another group, without listing all matches.
 
 Sets are numbered in the order of their groups. If any match of a set lies in another group,
 then so does its lowest- or its highest-numbered match. Keeping track of just those two turns
-the search into minima and maxima, which aggregate without forming pairs.
+the search into minima and maxima, which aggregate without forming pairs. For the same reason,
+only the lowest and the highest of equal sets are searched, and they answer for the others.
 
 * Short sets list their large subsets. Sharing one with a set of the right size proves a match,
-  so a subset that a third of all sets share costs no more than any other.
-* Long sets have too many subsets. They are compared with the sets that share one of their
-  rarest elements (prefix filtering, Chaudhuri et al., 2006). Equal sets are searched once, two
-  candidates per element settle families of near copies, and only the sets that are still
-  without a match try all the others.
+  so a subset that a third of all sets share costs no more than any other. None is missed.
+* Long sets have too many subsets. They meet in MinHash buckets, which bring a match together with
+  a probability of 99% or more, and are then compared exactly. Two candidates per bucket settle
+  families of near copies, and only the sets that are still without a match try all the others.
 """
 
 import math
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vacantia.operators.joins import forget_partitioning, join_summary
-from vacantia.operators.ordered import Ordering, in_order
 from vacantia.sources.scratch import stage, stage_measured
 from vacantia.sources.tables import spread
 
 # Sets of up to this many elements list their subsets: some 800 at most for a threshold of 0.6.
 SHORT_SET = 12
 
+# Sets share a bucket if this many MinHashes agree. They take as many buckets as the recall needs.
+_HASHES_PER_BAND = 6
+_RECALL = 0.99
+
 
 def _share_of(size: str, threshold: Fraction) -> str:
     """The threshold's share of a size, rounded up, in exact integer arithmetic."""
@@ -77,25 +80,24 @@ def _short_matches(sets: DataFrame, threshold: Fraction, short: int) -> DataFram
     )
     common = "size(array_intersect(elements, theirs))"
     return (
-        pairs.join(sets, "set")
-        .join(sets.toDF("other", "theirs"), "other")
+        forget_partitioning(pairs.join(sets, "set").join(sets.toDF("other", "theirs"), "other"))
         .selectExpr("set", "other", f"{common} / (size(elements) + size(theirs) - {common})")
         .toDF("set", "other", "similarity")
         .where(F.col("similarity") >= float(threshold))
     )
 
 
-def _prefixes(elements: DataFrame, threshold: Fraction) -> DataFrame:
-    """Enough of each set's rarest elements that any two matching sets have one in common."""
-    rarity = elements.groupBy("element").agg(F.floor(F.log2(F.count("*"))).alias("rarity"))
-
-    def rarest(rows: DataFrame, ordering: Ordering) -> DataFrame:
-        placed = ordering.running_totals(rows, place=F.lit(1))
-        in_prefix = f"running_place <= size - {_share_of('size', threshold)} + 1"
-        return placed.where(in_prefix).select(*elements.columns)
-
-    rated = forget_partitioning(join_summary(elements, rarity, "element"))
-    return in_order(rated, ["set"], ["rarity", "element"], rarest)
+def minhash_buckets(elements: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each ``set``, with its ``size`` and ``group``, in one ``bucket`` per band."""
+    miss = 1 - min(float(threshold) ** _HASHES_PER_BAND, _RECALL)
+    bands = math.ceil(math.log(1 - _RECALL) / math.log(miss))
+    minima = (F.min(F.xxhash64("element", "band", F.lit(i))) for i in range(_HASHES_PER_BAND))
+    # The bands multiply the rows, so whole sets go to as many tasks as there are cores at least.
+    tasks = max(elements.sparkSession.sparkContext.defaultParallelism, len(elements.inputFiles()))
+    by_set = elements.repartition(tasks, "set")
+    banded = by_set.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+    buckets = banded.groupBy("set", "size", "group", "band")
+    return buckets.agg(F.xxhash64(*minima).alias("bucket")).drop("band")
 
 
 def _confirmed(candidates: DataFrame, elements: DataFrame, threshold: Fraction) -> DataFrame:
@@ -111,46 +113,59 @@ def _confirmed(candidates: DataFrame, elements: DataFrame, threshold: Fraction)
     )
 
 
-def _prefix_matches(elements: DataFrame, threshold: Fraction, short: int) -> DataFrame:
-    """One match in another group for each set that has one, where either of the two is long."""
-    prefixes = stage(_prefixes(elements, threshold))
-    offers = prefixes.selectExpr("element", "set AS other", "(size, group) AS kind")
+def _bucket_matches(elements: DataFrame, threshold: Fraction, short: int) -> DataFrame:
+    """Matches in other groups for the sets that have any, where either of the two is long."""
+    buckets = stage(minhash_buckets(elements, threshold))
+    offers = buckets.selectExpr("bucket", "set AS other", "(size, group) AS kind")
     may_match = (
         f"group != kind.group AND greatest(size, kind.size) > {short} AND "
         f"least(size, kind.size) >= {_share_of('greatest(size, kind.size)', threshold)}"
     )
     outermost = (
         offers.where(f"kind.size > {short}")
-        .groupBy("element")
-        .agg(F.expr("array(min((other, kind)), max((other, kind))) AS ends"))
-        .selectExpr("element", "inline(ends)")
+        .groupBy("bucket")
+        .agg(F.expr("array_distinct(array(min((other, kind)), max((other, kind)))) AS ends"))
+        .selectExpr("bucket", "inline(ends)")
     )
-    likely = join_summary(prefixes, outermost, "element").where(may_match)
+    likely = join_summary(buckets, outermost, "bucket").where(may_match)
     quick = stage(_confirmed(likely, elements, threshold))
 
     # Meeting the kinds of sets first keeps sets that cannot match from ever being paired.
-    unsettled = prefixes.join(quick, "set", "left_anti")
-    kinds = unsettled.join(offers.select("element", "kind").distinct(), "element").where(may_match)
-    thorough = _confirmed(kinds.join(offers, ["element", "kind"]), elements, threshold)
-    return quick.unionByName(thorough).dropDuplicates(["set"])
-
-
-def _long_matches(elements: DataFrame, threshold: Fraction, short: int) -> DataFrame:
-    """Search the first of each group's equal sets, and give its match to all of them."""
-    content = "(count(*) AS size, bit_xor(element), bit_xor(xxhash64(element))) AS content"
-    sets = elements.groupBy("set", "group").agg(F.expr(content))
-    firsts = sets.groupBy("group", "content").agg(F.min("set").alias("first"))
-    sets, measured = stage_measured(
-        join_summary(sets, firsts, ["group", "content"]).select("set", "first", "content.size"),
-        shortest_long=F.expr(f"min(if(size > {short}, size, null))"),
+    unsettled = buckets.join(quick, "set", "left_anti")
+    kinds = join_summary(unsettled, offers.select("bucket", "kind").distinct(), "bucket")
+    candidates = forget_partitioning(kinds.where(may_match)).join(offers, ["bucket", "kind"])
+    return quick.unionByName(_confirmed(candidates, elements, threshold))
+
+
+def _numbered_sets(members: DataFrame, group: str, min_size: int) -> DataFrame:
+    """Each ``owner`` with its ``set`` number, ``size`` and a ``content`` that equal sets share."""
+    content = "(count(*), bit_xor(element), bit_xor(xxhash64(element))) AS content"
+    sets = members.groupBy("owner").agg(F.count("*").alias("size"), F.expr(content))
+    in_order = sets.where(F.col("size") >= min_size).orderBy(F.col("owner")[group], "owner")
+    return stage(in_order.withColumn("set", F.monotonically_increasing_id()))
+
+
+def _matches(
+    members: DataFrame, searched: DataFrame, group: str, threshold: Fraction, short: int
+) -> DataFrame:
+    """Enough matches (``set``, ``other``, ``similarity``) among the searched sets."""
+    elements = members.join(searched, "owner").select(
+        "set", "size", F.col("owner")[group].alias("group"), "element"
+    )
+    elements, measured = stage_measured(
+        elements, shortest_long=F.expr(f"min(if(size > {short}, size, null))")
     )
-    # A set far smaller than every long one, or far larger than all others, has no match.
-    second_largest = sets.orderBy(F.desc("size")).take(2)[-1]["size"]
+    listed = elements.where(F.col("size") <= short).groupBy("set")
+    pairs = _short_matches(
+        stage(listed.agg(F.collect_list("element").alias("elements"))), threshold, short
+    )
+    if not measured["shortest_long"]:
+        return pairs
+    # A set far smaller than every long one, or far larger than all others, has no long match.
+    second_largest = searched.orderBy(F.desc("size")).take(2)[-1]["size"]
     sizes = math.ceil(threshold * measured["shortest_long"]), math.floor(second_largest / threshold)
-    searched = sets.where("set = first").where(F.col("size").between(*sizes)).drop("first")
-    matches = _prefix_matches(stage(elements.join(searched, "set")), threshold, short)
-    shared_out = join_summary(sets, matches.withColumnRenamed("set", "first"), "first")
-    return shared_out.select("set", "other", "similarity")
+    sizable = elements.where(F.col("size").between(*sizes))
+    return pairs.unionByName(_bucket_matches(sizable, threshold, short))
 
 
 def match_across_groups(
@@ -167,34 +182,23 @@ def match_across_groups(
     Returns the owner columns, their counterparts in the struct ``match``, and the Jaccard
     ``similarity``, which is at least ``threshold``. Sets under ``min_size`` take no part.
     """
-    owner, short = list(owner), max(short, min_size)
-    members = stage(members.select(*owner, F.xxhash64("element").alias("element")).distinct())
-
-    # One element more than a short set has is enough to know a long one, which is never gathered.
-    place = F.row_number().over(Window.partitionBy(*owner).orderBy("element"))
-    size = F.size("elements")
-    sets, measured = stage_measured(
-        members.withColumn("place", place)
-        .where(F.col("place") <= short + 1)
-        .groupBy(*owner)
-        .agg(F.collect_list("element").alias("elements"))
-        .where(size >= min_size)
-        .orderBy(group, *owner)
-        .withColumn("set", F.monotonically_increasing_id()),
-        long_sets=F.count_if(size > short),
-    )
-
-    pairs = _short_matches(sets.where(size <= short).select("set", "elements"), threshold, short)
-    if measured["long_sets"]:
-        sizable = sets.where(size >= math.ceil(threshold * (short + 1)))
-        elements = members.join(sizable, owner).selectExpr("set", f"{group} AS group", "element")
-        pairs = pairs.unionByName(_long_matches(elements, threshold, short))
-
-    best = (
-        pairs.join(sets.select("set", *owner), "set")
-        .join(sets.select(F.col("set").alias("other"), F.struct(*owner).alias("match")), "other")
-        .where(F.col(group) != F.col("match")[group])
-        .groupBy(*owner)
-        .agg(F.expr("max((similarity, match)) AS best"))
+    hashed = members.select(F.struct(*owner).alias("owner"), F.xxhash64("element").alias("element"))
+    members = stage(hashed.distinct())
+    sets = _numbered_sets(members, group, min_size)
+    ends = "array_distinct(array(min((set, owner)), max((set, owner)))) AS ends"
+    equal_sets = sets.groupBy("content", "size").agg(F.expr(ends))
+    searched = stage(equal_sets.selectExpr("content", "size", "inline(ends)"))
+
+    # Many sets can name the same match, so nothing may rely on how that join is partitioned.
+    found = _matches(members, searched, group, threshold, short)
+    found = found.union(searched.selectExpr("set", "set AS other", "1d"))
+    named = forget_partitioning(found.join(searched.selectExpr("set AS other", "owner"), "other"))
+    offers = named.selectExpr("set", "(other, owner AS match, similarity) AS offer")
+    options = (
+        offers.join(searched.select("set", "content"), "set")
+        .groupBy("content")
+        .agg(F.array(F.min("offer"), F.max("offer")).alias("options"))
     )
-    return best.select(*owner, "best.match", "best.similarity")
+    elsewhere = F.filter("options", lambda offer: offer["match"][group] != F.col("owner")[group])
+    answered = join_summary(sets, options, "content")
+    return answered.select("owner.*", F.inline(F.slice(elsewhere, 1, 1))).drop("other")

@@ -93,8 +93,12 @@ def skill_demand_shift(
     does not pass for demand; it is null for a skill that is new.
     """
     rows = prepare(postings, "posting_date", "preferred_skills")
-    rows = rows.withColumn("recent", F.datediff(latest(rows), "posting_date") <= days)
-    earlier_per_recent = rows.selectExpr("try_divide(count_if(NOT recent), count_if(recent))")
+    calendar = stage(rows.groupBy("posting_date").count())
+    recent = F.datediff(latest(calendar), "posting_date") <= days
+    rows, calendar = (table.withColumn("recent", recent) for table in (rows, calendar))
+    earlier_per_recent = calendar.selectExpr(
+        "try_divide(sum(if(NOT recent, count, 0)), sum(if(recent, count, 0)))"
+    )
     skills = (
         listed_skills(rows, "posting_date", "recent")
         .groupBy("skill")
@@ -138,20 +142,21 @@ def skills_in_descriptions(postings: DataFrame, min_postings: int = MIN_SUPPORT)
 
 
 def similar_jobs_by_skills(postings: DataFrame, threshold: Fraction = MIN_SIMILARITY) -> DataFrame:
-    """For every job that has one, a job of another agency with much the same skills.
+    """For the jobs that have one, a job of another agency with much the same skills.
 
-    Both jobs come with their highest valid pay, as a benchmark.
+    Both jobs come with their highest valid pay, as a benchmark. A match between long lists of
+    skills is missed with a probability of 1% at most.
     """
     job = ["job_id", "agency"]
     rows = prepare(postings, *job, "preferred_skills", PAY).dropna(subset=job)
     members = skill_mentions(rows, *job).withColumnRenamed("skill", "element")
     matches = match_across_groups(members, job, "agency", threshold, MIN_COMPARABLE_SKILLS)
-    pay = rows.groupBy(*job).agg(F.max(valid_pay()).alias("salary"))
+    pay = stage(rows.groupBy(*job).agg(F.max(valid_pay()).alias("salary")))
     match_pay = pay.toDF(*(f"match_{column}" for column in pay.columns))
     return (
         matches.selectExpr(*job, *(f"match.{key} AS match_{key}" for key in job), "similarity")
-        .join(pay, job)
         .join(match_pay, [f"match_{key}" for key in job])
+        .join(pay, job)
         .select(*pay.columns, *match_pay.columns, "similarity")
     )
 
