@@ -2,13 +2,17 @@
 
 import datetime
 import random
+import re
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from tests.helpers import arrow_table, assert_same_rows, change, posting, tuples
+from tests.helpers import arrow_table, assert_same_rows, change, frame, posting, tuples
 from vacantia.cli import STREAMS
 from vacantia.plans import curation, kpis, reports
+from vacantia.sources import folders
+from vacantia.sources.partitioned import PartitionedLog
 from vacantia.sources.tables import read_postings, stream_table
 from vacantia.streaming import changes, postings
 
@@ -105,3 +109,44 @@ def test_a_change_counts_once_in_seven_weeks_however_late(spark, tmp_path):
     assert sorted(tuples(july, "window_start", "change_count", "new_count", "late_count")) == [
         (start, 2, 1, 1) for start in starts
     ]
+
+
+def test_after_thirty_batches_a_small_one_reads_only_its_own_compacted_part(spark, tmp_path):
+    def batch_of(*rows):
+        return frame(spark, "change_id bigint, day int", rows).coalesce(1)
+
+    seen = changes.SeenChanges(spark, str(tmp_path), F.col("day"))
+    for batch in range(30):
+        seen.add(batch, batch_of((batch, -1), (100 + batch, batch)))
+    unseen, earlier = seen.add(30, batch_of((5, -1), (999, -1)))
+    assert tuples(unseen, "change_id") == [(999,)]
+    assert sorted(tuples(earlier, "change_id")) == [(number,) for number in range(30)]
+    assert len(earlier.inputFiles()) <= 8 and all("part=-1/" in f for f in earlier.inputFiles())
+
+
+@pytest.mark.parametrize(
+    "kind, most_parts",
+    [(changes.PayChangeAlerts, 1), (changes.WeeklyActivity, 8), (changes.InternalToExternal, 3)],
+)
+def test_one_change_opens_only_the_history_that_it_concerns(
+    spark, tmp_path, monkeypatch, kind, most_parts
+):
+    feed, opened, load = Feed(spark, tmp_path, "posting_changes", kind), [], PartitionedLog._load
+    feed.deliver(*(change(n, "new", n * 240, job_id=str(n), pay=9) for n in range(12)))
+    monkeypatch.setattr(PartitionedLog, "_load", lambda log, at: opened.extend(at) or load(log, at))
+    monkeypatch.setattr(kind, "read", lambda job: None)
+    feed.deliver(change(99, "new", 5 * 240, job_id="5", pay=99))
+    assert 0 < len({re.sub("/batch=.*", "", path) for path in opened}) <= most_parts
+
+
+def test_a_batch_that_was_cut_short_stays_invisible_and_is_redone(spark, tmp_path, monkeypatch):
+    first, second = (frame(spark, "value bigint, part int", [(value, 0)]) for value in (1, 2))
+    log = PartitionedLog(spark, str(tmp_path), first.schema, compact_after=1)
+    log.append(0, first, [0])
+    with monkeypatch.context() as patch:
+        patch.setattr(folders, "touch", lambda *_: None)
+        log.append(1, second, [0])
+    assert tuples(log.read()) == [(1, 0)]
+    for _ in range(2):
+        log.append(1, second, [0])
+    assert sorted(tuples(log.read())) == [(1, 0), (2, 0)]

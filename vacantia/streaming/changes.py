@@ -2,12 +2,14 @@
 
 Since no change is ever too late, no watermark could expire what these jobs must remember. They
 keep it in narrow Parquet tables instead of the executors' state stores, where it would grow
-without bound, and a batch reworks only the postings or days that it touches.
+without bound. The tables are partitioned by day or by posting, and a batch reads only the
+partitions that it touches.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from vacantia.functions.pay import PAY
 from vacantia.operators.cleaning import keep_valid_pay
@@ -17,33 +19,45 @@ from vacantia.operators.keys import CHANGE_ORDER, keyed, keyed_changes
 from vacantia.operators.ordered import ROWS_PER_TASK, Ordering, in_order
 from vacantia.operators.ranking import last_per_key
 from vacantia.schema import POSTING_KEY
-from vacantia.sources.batches import BATCH, BatchLog, UpsertTable
+from vacantia.sources.batches import BatchLog, UpsertTable
+from vacantia.sources.partitioned import PART, PartitionedLog
+from vacantia.sources.scratch import stage
 from vacantia.streaming.job import StreamingJob
 
 
+def _in_parts(rows: DataFrame, part: Column) -> tuple[DataFrame, list[int]]:
+    """The rows with their part, and which parts those are; days or buckets, so they are few."""
+    placed = rows.withColumn(PART, part.cast("int"))
+    return placed, [number for (number,) in placed.select(PART).distinct().collect()]
+
+
+def _with_earlier(changes: DataFrame, earlier: DataFrame, key: list[str]) -> DataFrame:
+    """The changes and the earlier ones that share their key, told apart by ``is_new``."""
+    concerned = having_keys(earlier, changes, key).withColumn("is_new", F.lit(False))
+    return changes.withColumn("is_new", F.lit(True)).unionByName(concerned)
+
+
+def _day() -> Column:
+    return F.unix_date(F.to_date("changed_at"))
+
+
 class SeenChanges:
-    """Each change once, stored under the batch that first brought it."""
+    """Each change once, in the part that its content gives it. A copy falls in the same part."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._log = BatchLog(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, part: Column):
+        self.spark, self.folder, self.part = spark, folder, part
 
-    def add(self, batch: int, changes: DataFrame, margin: int = 0) -> DataFrame:
-        """Store the unseen changes, and return all from the batch's days and ``margin`` around.
+    def add(self, batch: int, changes: DataFrame, margin: int = 0) -> tuple[DataFrame, DataFrame]:
+        """Store a batch. Returns its unseen changes, and the earlier ones of the parts it touches.
 
-        The result has the ``day`` of each change and whether it ``is_new`` in this batch. A copy
-        is made on the same day as its original, so the rest of the history is skipped unread.
+        ``margin`` adds that many neighbouring parts on either side. The others are never listed.
         """
-        changes = changes.withColumn("day", F.to_date("changed_at"))
-        first, last = changes.agg(F.min("day"), F.max("day")).first()
-        nearby = F.col("day").between(
-            F.date_sub(F.lit(first), margin), F.date_add(F.lit(last), margin)
-        )
-        unseen = changes.distinct()
-        if self._log.finished():
-            unseen = unseen.join(self._log.read().where(nearby), "change_id", "left_anti")
-        self._log.append(batch, unseen)
-        history = self._log.read_numbered().where(nearby)
-        return history.withColumn("is_new", F.col(BATCH) == batch).drop(BATCH)
+        changes, parts = _in_parts(changes, self.part)
+        log = PartitionedLog(self.spark, self.folder, changes.schema)
+        unseen = changes.distinct().join(log.read(parts, batch), "change_id", "left_anti")
+        log.append(batch, unseen, parts)
+        nearby = {part + step for part in parts for step in range(-margin, margin + 1)}
+        return log.read_appended(parts, batch), log.read(nearby, batch)
 
 
 class CurrentPostings(StreamingJob):
@@ -85,8 +99,10 @@ class WeeklyActivity(StreamingJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._seen = SeenChanges(spark, f"{folder}/seen")
-        self._windows = UpsertTable(spark, f"{folder}/windows", ["agency", "window_start"])
+        counts = ", ".join(f"{name} bigint" for name in self.COUNTS)
+        schema = StructType.fromDDL(f"agency string, window_start date, {counts}, {PART} int")
+        self._seen = SeenChanges(spark, f"{folder}/seen", _day())
+        self._windows = PartitionedLog(spark, f"{folder}/windows", schema)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         marked = stream.withColumn("late", F.expr("published_at > changed_at + INTERVAL 24 HOURS"))
@@ -94,41 +110,43 @@ class WeeklyActivity(StreamingJob):
         return changes.writeStream.foreachBatch(self._take_in)
 
     def read(self) -> DataFrame:
-        return self._windows.read()
+        return self._windows.read().drop(PART)
 
     def _take_in(self, changes: DataFrame, batch: int) -> None:
+        unseen, _ = self._seen.add(batch, changes)
         weeks = (
-            self._seen.add(batch, changes)
-            .where("is_new")
-            .groupBy("agency", F.window("changed_at", "7 days", "1 day"))
+            unseen.groupBy("agency", F.window("changed_at", "7 days", "1 day"))
             .agg(*(F.expr(count).alias(name) for name, count in self.COUNTS.items()))
             .select("agency", F.to_date("window.start").alias("window_start"), *self.COUNTS)
         )
-        if self._windows.finished():
-            both = weeks.withColumn("touched", F.lit(True)).unionByName(
-                self._windows.read(), allowMissingColumns=True
-            )
-            totals = both.groupBy(*self._windows.key).agg(
-                *(F.sum(name).alias(name) for name in self.COUNTS),
-                F.max("touched").alias("touched"),
-            )
-            weeks = totals.where("touched").drop("touched")
-        self._windows.upsert(batch, weeks)
+        weeks, starts = _in_parts(weeks, F.unix_date("window_start"))
+        both = weeks.unionByName(self._windows.read(starts, batch))
+        totals = both.groupBy("agency", "window_start", PART).agg(
+            *(F.sum(name).alias(name) for name in self.COUNTS)
+        )
+        self._windows.replace(batch, totals)
 
 
 class PayChangeAlerts(StreamingJob):
     """Alert when a posting's annual pay moves by more than one part in ``parts``.
 
     All priced changes are kept. A late one is put in its place among them, and the change after
-    it is assessed again, which can raise a new alert or cancel one that stood.
+    it is assessed again, which can raise a new alert or cancel one that stood. The history is
+    split into ``buckets`` by posting; keep their number once the job has started.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, parts: int = 10, rows_per_task: int = ROWS_PER_TASK
+        self,
+        spark: SparkSession,
+        folder: str,
+        parts: int = 10,
+        rows_per_task: int = ROWS_PER_TASK,
+        buckets: int = 64,
     ):
         super().__init__(spark, folder)
         self.parts, self.rows_per_task = parts, rows_per_task
-        self._priced = BatchLog(spark, f"{folder}/priced-changes")
+        bucket = F.pmod(F.xxhash64(*POSTING_KEY), F.lit(buckets))
+        self._priced = SeenChanges(spark, f"{folder}/priced-changes", bucket)
         self._alerts = UpsertTable(spark, f"{folder}/alerts", ["change_id"])
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -139,17 +157,15 @@ class PayChangeAlerts(StreamingJob):
         return self._alerts.read().where("stands").drop("stands")
 
     def _take_in(self, priced: DataFrame, batch: int) -> None:
-        self._priced.append(batch, priced.distinct())
-        history = having_keys(self._priced.read_numbered(), self._priced.read([batch]), POSTING_KEY)
-        history = history.withColumn("is_new", F.col(BATCH) == batch).drop(BATCH)
-        alerts = in_order(history, POSTING_KEY, CHANGE_ORDER, self._assessed, self.rows_per_task)
+        history = stage(_with_earlier(*self._priced.add(batch, priced), POSTING_KEY))
+        alerts = in_order(
+            history, POSTING_KEY, CHANGE_ORDER, self._assessed, self.rows_per_task, distinct=False
+        )
         self._alerts.upsert(batch, alerts)
 
     def _assessed(self, history: DataFrame, timeline: Ordering) -> DataFrame:
         """The alerts of new changes, and a fresh look at each change that follows a new one."""
-        deliveries = history.groupBy(*history.drop("is_new").columns)
-        changes = deliveries.agg(F.bool_and("is_new").alias("is_new"))
-        steps = timeline.previous(changes, F.struct("change_id", PAY, "is_new"))
+        steps = timeline.previous(history, F.struct("change_id", PAY, "is_new"))
         stands = f"{self.parts} * abs({PAY} - previous.{PAY}) > previous.{PAY}"
         return steps.where(f"if(is_new, {stands}, previous.is_new)").selectExpr(
             "change_id",
@@ -173,7 +189,7 @@ class InternalToExternal(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str, days: int = 14):
         super().__init__(spark, folder)
         self.days = days
-        self._listings = SeenChanges(spark, f"{folder}/listings")
+        self._listings = SeenChanges(spark, f"{folder}/listings", _day())
         self._pairs = BatchLog(spark, f"{folder}/pairs")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -185,9 +201,9 @@ class InternalToExternal(StreamingJob):
         return self._pairs.read()
 
     def _take_in(self, listings: DataFrame, batch: int) -> None:
-        nearby = self._listings.add(batch, listings, margin=self.days)
-        concerned = having_keys(nearby, nearby.where("is_new"), ["job_id"])
-        concerned = concerned.withColumn("period", F.floor(F.unix_date("day") / self.days))
+        unseen, nearby = self._listings.add(batch, listings, margin=self.days)
+        concerned = _with_earlier(unseen, nearby, ["job_id"])
+        concerned = concerned.withColumn("period", F.floor(F.col(PART) / self.days))
 
         def side(name: str, periods: str) -> DataFrame:
             return concerned.where(F.col("posting_type") == name.capitalize()).selectExpr(
