@@ -29,7 +29,10 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    folder = os.environ.get("TEST_DATA_DIR")
+    if not folder:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01.", pytrace=False)
+    return os.path.join(folder, "sf0.01")
 
 
 @pytest.fixture(scope="session")
