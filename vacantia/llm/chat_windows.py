@@ -89,18 +89,20 @@ def _spans(turns: DataFrame, ordering: Ordering, budget: Budget) -> DataFrame:
 
 
 def _with_context(spans: DataFrame, in_blocks: bool, budget: Budget) -> DataFrame:
-    """Add ``context``: the system turn and the last turns of the span before, as far as they fit."""
+    """Add ``context``: the system turn and the last turns of the span before that still fit."""
     new = F.col("new")
     is_first = new[0].place == 0
     opening = F.filter(new, lambda turn: turn.is_system)
     if in_blocks:
         spans = stage(spans)
-        spans = join_summary(spans, spans.where(is_first).select("key", opening.alias("system")), "key")
+        openings = spans.where(is_first).select("key", opening.alias("system"))
+        spans = join_summary(spans, openings, "key")
     else:
         conversation = Window.partitionBy("key").orderBy("span")
         spans = spans.withColumn("system", F.first(opening).over(conversation))
 
-    tail = F.filter(new, lambda turn, at: ~turn.is_system & (at >= F.size(new) - budget.history_turns))
+    tail_start = F.size(new) - budget.history_turns
+    tail = F.filter(new, lambda turn, at: ~turn.is_system & (at >= tail_start))
     block = F.floor(F.col("span") / _SPANS_PER_BLOCK) if in_blocks else None
     spans = Ordering(["key"], ["span"], block).previous(spans, tail)
     previous, system = F.col("previous"), F.col("system")
@@ -108,7 +110,8 @@ def _with_context(spans: DataFrame, in_blocks: bool, budget: Budget) -> DataFram
     history = F.filter(
         previous, lambda _, at: _total_tokens(F.slice(previous, at + 1, F.size(previous))) <= free
     )
-    return spans.withColumn("context", F.when(is_first, F.array()).otherwise(F.concat(system, history)))
+    context = F.when(is_first, F.array()).otherwise(F.concat(system, history))
+    return spans.withColumn("context", context)
 
 
 def _loss_spans(turns: Column, n_context: Column) -> Column:
@@ -183,10 +186,11 @@ def read_back(windows: DataFrame) -> DataFrame:
     def masked(span: Column) -> Column:
         return unescape(F.substring("text", span.start + 1, span.end - span.start))
 
+    new = F.filter(rendered, lambda _, at: at >= F.col("n_context"))
     return windows.select(
         "conv_id",
         "first_turn",
-        F.transform(F.filter(rendered, lambda _, at: at >= F.col("n_context")), parse).alias("turns"),
+        F.transform(new, parse).alias("turns"),
         F.transform("loss_spans", masked).alias("targets"),
         F.length("text").alias("formatted_chars"),
     )
@@ -199,7 +203,9 @@ def digests(windows: DataFrame) -> DataFrame:
     """
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
     part = F.struct(
-        "first_turn", F.array_join(lines, "").alias("said"), F.array_join("targets", "").alias("trained")
+        "first_turn",
+        F.array_join(lines, "").alias("said"),
+        F.array_join("targets", "").alias("trained"),
     )
     whole = read_back(windows).groupBy("conv_id").agg(
         F.sum(F.size("turns")).alias("n_turns"),

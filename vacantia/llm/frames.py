@@ -11,7 +11,7 @@ from vacantia.sources.scratch import stage_measured
 MAX_BROADCAST_ROWS = 500_000
 
 
-def whole_text(column: str = "text") -> Column:
+def whole_text(column: Column | str = "text") -> Column:
     """A text column in which null is the empty text."""
     return F.coalesce(column, F.lit(""))
 

@@ -29,7 +29,7 @@ class Branch(NamedTuple):
 
 
 def _composite_importance(branches: list[Branch]) -> list[float]:
-    """Blend each node's presentation with the importance of its text and branches, by their size."""
+    """Blend each node's presentation with the importance of its text and branches, by size."""
     chars = [branch.chars for branch in branches]
     weighted = [branch.chars * branch.content for branch in branches]
     importance = [0.0] * len(branches)
@@ -61,8 +61,10 @@ def _main_text_odds(branches: list[Branch]) -> list[float]:
         outer = odds[branch.parent]
         if branch.kind in (FURNITURE, HEADER):
             odds.append(min(outer, wraps[branch.place] / _MARKUP_ODDS))
+        elif branch.kind == ARTICLE:
+            odds.append(min(outer, 1) * _MARKUP_ODDS)
         else:
-            odds.append(min(outer * _MARKUP_ODDS, _MARKUP_ODDS) if branch.kind == ARTICLE else outer)
+            odds.append(outer)
     return odds
 
 

@@ -92,8 +92,9 @@ def _merge(outlines: DataFrame) -> DataFrame:
         *sizes,
     )
     blocks = nodes.select("element", F.explode("contents").alias("block"))
-    contents = blocks.groupBy("element", "block").count().groupBy("element")
-    return elements.join(contents.agg(mean_log_count.alias("text_sharing")), "element", "left").select(
+    spreads = blocks.groupBy("element", "block").count()
+    contents = spreads.groupBy("element").agg(mean_log_count.alias("text_sharing"))
+    return elements.join(contents, "element", "left").select(
         "element",
         "pages",
         "styles",

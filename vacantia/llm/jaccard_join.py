@@ -71,10 +71,12 @@ def _shared_signatures(texts: DataFrame, scheme: PartEnum) -> DataFrame:
             columns = [signatures, *repeated, _sightings(signatures)]
             yield pa.record_batch(columns, ["signature", "node", "band", "spare", "sighting"])
 
-    signed = texts.mapInArrow(sign, "signature long, node long, band long, spare long, sighting byte")
+    schema = "signature long, node long, band long, spare long, sighting byte"
+    signed = texts.mapInArrow(sign, schema)
     salt = F.when(F.col("sighting") == _AGAIN, F.col("node"))
     bucket = Window.partitionBy("signature", salt)
-    shared = (F.col("sighting") != _ALONE) | (F.min("node").over(bucket) != F.max("node").over(bucket))
+    has_several = F.min("node").over(bucket) != F.max("node").over(bucket)
+    shared = (F.col("sighting") != _ALONE) | has_several
     return signed.withColumn("shared", shared).where("shared").drop("sighting", "shared").distinct()
 
 
@@ -94,7 +96,7 @@ def _leaders(shared: DataFrame) -> DataFrame:
 
 
 def _candidate_sets(texts: DataFrame, leaders: DataFrame, width: int) -> DataFrame:
-    """The ``shingles`` of each node with a leader, and its ``anchor``: its lowest leader's lowest."""
+    """The ``shingles`` of each node with leaders, and its ``anchor``, the lowest one's lowest."""
 
     @F.arrow_udf("array<long>")
     def shingle_sets(batch: pa.Array) -> pa.Array:
@@ -114,12 +116,12 @@ def _candidate_sets(texts: DataFrame, leaders: DataFrame, width: int) -> DataFra
 
 
 def _families(sets: DataFrame, scheme: PartEnum) -> DataFrame:
-    """Split each anchor's nodes into two families: those ``tied`` to its ``centre``, and the rest."""
+    """Split each anchor's nodes into two families, by whether they are ``tied`` to its centre."""
     central = F.max_by(F.struct("node", "shingles"), F.struct("centrality", "node"))
     compared = join_summary(sets, sets.groupBy("anchor").agg(central.alias("centre")), "anchor")
+    common = F.array_intersect("shingles", "centre.shingles")
     shared, size, centre_size = (
-        F.size(elements).cast("long")
-        for elements in (F.array_intersect("shingles", "centre.shingles"), "shingles", "centre.shingles")
+        F.size(elements).cast("long") for elements in (common, "shingles", "centre.shingles")
     )
     family = F.struct("anchor", scheme.similar(shared, size, centre_size).alias("tied"))
     return compared.select(
@@ -154,7 +156,9 @@ def _visits(
     )
 
 
-def _links(documents: DataFrame, scheme: PartEnum, sets_per_block: int, every_link: bool) -> DataFrame:
+def _links(
+    documents: DataFrame, scheme: PartEnum, sets_per_block: int, every_link: bool
+) -> DataFrame:
     """Links between nodes: all of them, or enough to connect the same nodes."""
     texts = documents.select(_node(), "text").where("node IS NOT NULL")
     leaders = stage(_leaders(stage(_shared_signatures(texts, scheme))))
@@ -165,7 +169,8 @@ def _links(documents: DataFrame, scheme: PartEnum, sets_per_block: int, every_li
     links = tiles.applyInArrow(
         lambda tile: tile_links(tile, scheme, every_link), "node long, other long"
     )
-    return links if every_link else links.union(families.where("family.tied").select("node", "centre"))
+    ties = families.where("family.tied").select("node", "centre")
+    return links if every_link else links.union(ties)
 
 
 def _with_group(rows: DataFrame, links: DataFrame) -> DataFrame:
@@ -224,14 +229,16 @@ def drop_near_duplicates(documents: DataFrame, scheme: PartEnum = PartEnum()) ->
     any one stays. Rows without words all stay.
     """
     links = _links(documents, scheme, SETS_PER_BLOCK, every_link=False)
-    copies = documents.groupBy(_node()).agg(F.min("doc_id").alias("lowest"), F.count("*").alias("rows"))
+    by_text = documents.groupBy(_node())
+    copies = by_text.agg(F.min("doc_id").alias("lowest"), F.count("*").alias("rows"))
     nodes = stage(_with_group(copies.where("node IS NOT NULL"), links))
     best = F.min(F.struct(F.isnull("lowest"), "lowest", "node"))
-    contests = nodes.groupBy("group").agg(best.node.alias("winner"), F.sum("rows").alias("entrants"))
-    contested = join_summary(nodes, contests.where("entrants > 1"), "group")
+    contests = nodes.groupBy("group").agg(best.node.alias("winner"), F.sum("rows").alias("size"))
+    contested = join_summary(nodes, contests.where("size > 1"), "group")
     contested = lookup_table(contested.select("node", "lowest", "winner"))
 
-    rows = documents.select(_node(), F.struct("*").alias("document")).join(contested, "node", "left")
+    packed = documents.select(_node(), F.struct("*").alias("document"))
+    rows = packed.join(contested, "node", "left")
     winners = forget_partitioning(rows.where("node = winner AND document.doc_id <=> lowest"))
     kept = rows.where("winner IS NULL").union(winners.dropDuplicates(["node"]))
     return kept.select("document.*")

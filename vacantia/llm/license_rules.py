@@ -42,15 +42,15 @@ TEXTS = (
     ("ofl", "font", "to any person obtaining a copy of the font software"),
     ("ncsa", "restriction", "to deal with the software without restriction"),
     ("x11", "consortium", "the name of the x consortium shall not be used in advertising"),
-    ("isc", "fee", "distribute this software for any purpose with or without fee is hereby granted"),
+    ("isc", "fee", "distribute this software for any purpose with or without fee is hereby"),
     ("hpnd", "fee", "software and its documentation for any purpose and without fee is hereby"),
     ("bsd-4-clause", "advertising", "all advertising materials mentioning features or use of this"),
-    ("bsd-3-clause", "endorse", "be used to endorse or promote products derived from this software"),
+    ("bsd-3-clause", "endorse", "used to endorse or promote products derived from this software"),
     ("bsd", "redistribution", "redistribution and use in source and binary forms with or without"),
     ("bsd", "redistributions", "redistributions of source code must retain the above copyright"),
     ("apache-2.0", "asf", "licensed to the apache software foundation asf under one or more"),
     ("apache-2.0", "reproduction", "terms and conditions for use reproduction and distribution"),
-    ("agpl", "cooperation", "cooperation with the community in the case of network server software"),
+    ("agpl", "cooperation", "cooperation with the community in the case of network server"),
     ("gpl-3.0", "copyleft", "is a free copyleft license for software and other kinds of works"),
     ("lgpl", "redistribute", "this library is free software you can redistribute it"),
     ("gpl", "redistribute", "this program is free software you can redistribute it"),
@@ -67,7 +67,7 @@ TEXTS = (
     ("php", "php", "this product includes php( software)? freely available from"),
     ("artistic", "perl", "under the same terms as (the )?perl( 5)?( \\w+){0,3} itself"),
     ("blessing", "blessing", "in place of a legal notice here is a blessing"),
-    ("fsfap", "royalty", "with or without modification are permitted in any medium without royalty"),
+    ("fsfap", "royalty", "without modification are permitted in any medium without royalty"),
     ("fsful", "unlimited", "the free software foundation gives unlimited permission to copy"),
     ("proprietary", "unauthorized", "unauthorized copying of this \\w+ via any medium is strictly"),
 )
@@ -279,7 +279,7 @@ STATEMENTS = (
     ("non-commercial", "only", "for (personal (and )?)?non ?commercial (use|purposes) only"),
     ("non-commercial", "commercial", "not for commercial use|commercial use is prohibited"),
     ("no-mining", "mining", "text and data mining (is prohibited|rights (are )?reserved)"),
-    ("no-mining", "train", "may not be used to train (ai|artificial intelligence|machine learning)"),
+    ("no-mining", "train", "not be used to train (ai|artificial intelligence|machine learning)"),
     ("proprietary", "proprietary", "proprietary and confidential|confidential and proprietary"),
     ("proprietary", "agreement", "end user licen[sc]e agreement"),
     ("proprietary", "reproduced", r"no part of this \w+ may be reproduced"),

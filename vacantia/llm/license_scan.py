@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from vacantia.llm.frames import let
+from vacantia.llm.frames import let, whole_text
 from vacantia.llm.license_rules import KINDS
 
 # Digits, small ASCII letters and everything beyond ASCII.
@@ -102,7 +102,11 @@ def _resolve(matches: Column) -> Column:
     """
     longest = F.array_max(F.transform(matches, lambda match: match.end - match.start))
     apart = F.coalesce(longest * F.size(F.array_distinct(matches.priority)), F.lit(0)).cast("int")
-    return let(apart, lambda reach: _unbeaten(_unbeaten(matches, reach, _contains), reach, _outranks))
+
+    def suppress(reach: Column) -> Column:
+        return _unbeaten(_unbeaten(matches, reach, _contains), reach, _outranks)
+
+    return let(apart, suppress)
 
 
 def scan(text: Column | str, rules: Sequence[Rule] = RULES) -> Column:
@@ -113,12 +117,13 @@ def scan(text: Column | str, rules: Sequence[Rule] = RULES) -> Column:
     spans, that of the earlier rule wins. A null or empty text has no words and no matches. As a
     column expression it treats every row alone, repeated or not, and touches no other column.
     """
-    lowered = F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
+    lowered = F.translate(whole_text(text), string.ascii_uppercase, string.ascii_lowercase)
     keywords = F.split(F.lit(" ".join(sorted({rule.keyword for rule in rules}))), " ")
 
     def match(words: Column, present: Column) -> Column:
+        gated = F.filter(_rule_table(rules), lambda rule: F.array_contains(present, rule.keyword))
+
         def run_rules(numbered: Column) -> Column:
-            gated = F.filter(_rule_table(rules), lambda rule: F.array_contains(present, rule.keyword))
             return F.flatten(F.transform(gated, lambda rule: _detections(numbered, rule)))
 
         found = F.when(F.size(present) > 0, let(_numbered(words), run_rules)).otherwise(F.array())
@@ -131,7 +136,7 @@ def scan(text: Column | str, rules: Sequence[Rule] = RULES) -> Column:
             ),
         )
 
-    return let(
-        F.regexp_extract_all(lowered, F.lit(WORD), 0),
-        lambda words: let(F.array_intersect(words, keywords), lambda present: match(words, present)),
-    )
+    def gate(words: Column) -> Column:
+        return let(F.array_intersect(words, keywords), lambda present: match(words, present))
+
+    return let(F.regexp_extract_all(lowered, F.lit(WORD), 0), gate)

@@ -60,13 +60,14 @@ class MultiIndex:
         self._first_probe = offsets(np.bincount(radii))
 
     def probe(self, code: np.ndarray, covered: int, radius: int) -> np.ndarray:
-        """The rows in the buckets that widening from ``covered`` to ``radius`` adds, with repeats."""
+        """The rows of the buckets that widening from ``covered`` to ``radius`` adds; may repeat."""
         probes = slice(self._first_probe[covered + 1], self._first_probe[radius + 1])
         home = code + np.arange(SUBSTRINGS) * _BUCKETS
         buckets = home[self._tables[probes]] ^ self._flips[probes]
         sizes = self._sizes[buckets]
         bounds = offsets(sizes)
-        return self._rows[np.repeat(self._starts[buckets] - bounds[:-1], sizes) + np.arange(bounds[-1])]
+        shifts = np.repeat(self._starts[buckets] - bounds[:-1], sizes)
+        return self._rows[shifts + np.arange(bounds[-1])]
 
     def distances(self, code: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """The Hamming distances between a code and those of some rows."""

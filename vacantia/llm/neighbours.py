@@ -12,12 +12,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from vacantia.llm.arrays import offsets
 from vacantia.llm.frames import bounded_sample
 from vacantia.llm.multi_index import SUBSTRINGS, Shard, encode, learn_rotation
 from vacantia.sources.scratch import stage_measured
 
+_MAX_TASKS = 100_000
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
@@ -113,14 +115,15 @@ class VectorIndex:
             return pa.table([askers, np.concatenate(ids), np.concatenate(scores)], schema=_FOUND)
 
         # Probing costs far more than these rows weigh, so adaptive execution must not merge tasks.
+        tasks = min(2 * counts["shard"] * counts["block"], _MAX_TASKS)
         shards, blocks = (
-            side.repartition(2 * counts["shard"] * counts["block"], *counts).groupBy(*counts)
+            side.repartition(tasks, *counts).groupBy(*counts)
             for side in (
                 _deal(self.rows, "shard", "block", counts),
                 _deal(asked.withColumn("code", _code(self.rotation)), "block", "shard", counts),
             )
         )
-        found = shards.cogroup(blocks).applyInArrow(probe, "query_id long, vec_id long, score double")
+        found = shards.cogroup(blocks).applyInArrow(probe, from_arrow_schema(_FOUND))
         nearest = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         ranked = found.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k)
         return ranked.select("query_id", "rank", "vec_id", "score")

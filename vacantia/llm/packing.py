@@ -2,7 +2,10 @@
 
 The whole corpus is packed as one problem. Spark counts the pieces of each length, those counts
 give a plan (:mod:`vacantia.llm.packing_plan`), and each piece finds its place in the plan from its
-rank among the pieces of its length. Counts and plan are bounded by the capacity.
+rank among the pieces of its length.
+
+The plan is broadcast, and its size is bounded by the capacity C alone: each length splits off at
+most four runs, and a sequence holds at most sqrt(2 C) different lengths.
 """
 
 from collections import Counter
@@ -55,7 +58,8 @@ def pack(
     counts = dict(rows.groupBy(valid).count().collect())
     if None in counts:
         raise ValueError(f"{counts[None]} pieces have no length from 1 to {capacity}")
-    slots = pieces.sparkSession.createDataFrame(_slots(plan(counts, capacity, large_share, n_groups)))
+    runs = plan(counts, capacity, large_share, n_groups)
+    slots = pieces.sparkSession.createDataFrame(_slots(runs))
 
     by_length = Ordering(["length"], ["row"], F.expr(f"row div {_ROWS_PER_BLOCK}"))
     ranked = by_length.running_totals(rows, rank=F.lit(1))
@@ -70,7 +74,7 @@ def pack(
 
 
 def assemble(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its pieces' ``ids`` end to end, with their ``doc_ids`` and ``offsets``."""
+    """One row per sequence: its pieces' ``ids`` end to end, their ``doc_ids`` and ``offsets``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     joined = F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     sequences = packed.groupBy("sequence_id").agg(parts)

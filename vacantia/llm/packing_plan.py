@@ -127,7 +127,8 @@ def plan(counts: Mapping[int, int], capacity: int, large_share: float, n_groups:
     Lengths above ``large_share`` of the capacity are large, and form ``n_groups`` groups. Those
     that fill a sequence alone need no group.
     """
-    large = {length: n for length, n in counts.items() if large_share * capacity < length < capacity}
+    longest_small = large_share * capacity
+    large = {length: n for length, n in counts.items() if longest_small < length < capacity}
     rest = Counter({length: n for length, n in counts.items() if length not in large})
     planned: list[Run] = []
     if groups := _linear_groups(large, n_groups):

@@ -52,7 +52,7 @@ class Signed(NamedTuple):
 
 @dataclass(frozen=True)
 class PartEnum:
-    """Signatures for sets of ``width``-word shingles whose Jaccard similarity reaches ``percent``."""
+    """Signatures for sets of ``width``-word shingles with a Jaccard similarity from ``percent``."""
 
     width: int = 5
     percent: int = 80
@@ -64,7 +64,7 @@ class PartEnum:
             raise ValueError("Need width >= 1, 0 < percent <= 100 and 0 <= omitted < parts")
 
     def similar(self, shared, size, other_size):
-        """Whether sets of two sizes with ``shared`` elements link; for numbers, arrays or columns."""
+        """Whether two sets with ``shared`` elements link; takes numbers, arrays or columns."""
         return 100 * shared >= self.percent * (size + other_size - shared)
 
     def sign(self, elements: np.ndarray) -> Iterator[Signed]:

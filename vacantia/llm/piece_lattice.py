@@ -13,7 +13,6 @@ SentencePiece for both kinds of model.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vacantia.llm.frames import let
 from vacantia.llm.piece_table import NEVER, Vocabulary
 
 # A character without a piece scores this far below the worst piece, as in SentencePiece.
@@ -39,7 +38,8 @@ def _edges(words: DataFrame, pieces: DataFrame, vocabulary: Vocabulary) -> DataF
         *(F.coalesce(side, lone).alias(side) for side in ("heads", "tails")),
     )
     joined = substrings.join(F.broadcast(pieces), "piece", "left")
-    return joined.where("id IS NOT NULL OR end = start + 1").select(*words.columns, edge.alias("edge"))
+    usable = joined.where("id IS NOT NULL OR end = start + 1")
+    return usable.select(*words.columns, edge.alias("edge"))
 
 
 def _would_merge(before: Column, after: Column, edges: Column) -> Column:
@@ -70,22 +70,25 @@ def _best_paths(edges: Column, length: Column, merges: bool) -> Column:
             arrives = edge.end == end
             if not merges:
                 return arrives
-            return arrives & ((edge.start == 0) | ~_would_merge(paths[edge.start].last, edge, edges))
+            before = paths[edge.start].last
+            return arrives & ((edge.start == 0) | ~_would_merge(before, edge, edges))
 
-        arriving = F.filter(edges, admissible)
-        options = F.transform(arriving, lambda edge: state(paths[edge.start].total + edge.score, edge))
+        options = F.transform(
+            F.filter(edges, admissible),
+            lambda edge: state(paths[edge.start].total + edge.score, edge),
+        )
         return F.concat(paths, F.array(F.array_max(options)))
 
     return F.aggregate(F.sequence(F.lit(1), length), F.array(state(F.lit(0.0), edges[0])), extend)
 
 
-def _trace_back(paths: Column, word: Column, byte_ids: tuple[int, ...]) -> Column:
+def _trace_back(paths: Column, word: Column, vocabulary: Vocabulary) -> Column:
     """The ids along the best path to the word's end; bytes stand in for unknown characters."""
 
     def ids_of(edge: Column) -> Column:
         character = F.encode(F.substring(word, edge.end, 1), "UTF-8")
         octets = F.regexp_extract_all(F.hex(character), F.lit(".."), 0)
-        table = F.from_json(F.lit(str(list(byte_ids))), "array<int>")
+        table = F.from_json(F.lit(str(list(vocabulary.byte_ids))), "array<int>")
         fallback = F.transform(octets, lambda octet: table[F.conv(octet, 16, 10).cast("int")])
         return F.when(edge.id.isNull(), fallback).otherwise(F.array(edge.id))
 
@@ -106,7 +109,7 @@ def segment(words: DataFrame, pieces: DataFrame, vocabulary: Vocabulary) -> Data
     If the rows are already partitioned by some of their columns, no edge is shuffled.
     """
     word = F.col("word")
-    lattices = _edges(words, pieces, vocabulary).groupBy(*words.columns)
+    by_word = _edges(words, pieces, vocabulary).groupBy(*words.columns)
+    lattices = by_word.agg(F.collect_list("edge").alias("edges"))
     paths = _best_paths(F.col("edges"), F.length(word), vocabulary.merges)
-    ids = let(paths, lambda best: _trace_back(best, word, vocabulary.byte_ids))
-    return lattices.agg(F.collect_list("edge").alias("edges")).select(*words.columns, ids.alias("ids"))
+    return lattices.select(*words.columns, _trace_back(paths, word, vocabulary).alias("ids"))

@@ -177,7 +177,7 @@ def fit(
         rough, exact = _Risks(prior, *map(len, samples)), _Risks(prior, **sizes)
         start = np.zeros(N_FEATURES)
         if all(map(len, samples)):
-            start = _minimise(lambda at: sum(rough.terms(part, at) for part in sampled), start, ridge)
+            start = _minimise(lambda at: sum(rough.terms(one, at) for one in sampled), start, ridge)
         return _minimise(lambda at: exact.total(rows, at), start, ridge)
 
     prior = _estimate_prior(rows, solve(0.5))

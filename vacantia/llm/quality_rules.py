@@ -91,14 +91,12 @@ def _rejecting_levels(counts: Column) -> Column:
 
 
 def _measure(documents: DataFrame, stratum: str, *carried: Column) -> DataFrame:
+    counted = text_counts(whole_text()).alias("counts")
+    measured = stage(documents.select("doc_id", F.col(stratum).alias("stratum"), counted, *carried))
     counts = F.col("counts")
     repetitive = 100 * counts.n_repeat_words > MAX_REPEAT_PERCENT * counts.n_words
-    measured = documents.select(
-        "doc_id", F.col(stratum).alias("stratum"), text_counts(whole_text()).alias("counts"), *carried
-    )
-    return stage(measured).withColumns(
-        {"base_failed": (counts.n_words < MIN_WORDS) | repetitive, "levels": _rejecting_levels(counts)}
-    )
+    base_failed = (counts.n_words < MIN_WORDS) | repetitive
+    return measured.withColumns({"base_failed": base_failed, "levels": _rejecting_levels(counts)})
 
 
 def _calibrate(measured: DataFrame, labels: DataFrame, guarantee: Guarantee) -> DataFrame:
@@ -123,7 +121,10 @@ def _judge(measured: DataFrame, labels: DataFrame, guarantee: Guarantee) -> Data
 
 
 def cutoffs(
-    documents: DataFrame, labels: DataFrame, stratum: str = "lang", guarantee: Guarantee = Guarantee()
+    documents: DataFrame,
+    labels: DataFrame,
+    stratum: str = "lang",
+    guarantee: Guarantee = Guarantee(),
 ) -> DataFrame:
     """The share above which each rule rejects, per ``stratum``, with its ``n_good`` examples.
 
@@ -138,7 +139,10 @@ def cutoffs(
 
 
 def judge(
-    documents: DataFrame, labels: DataFrame, stratum: str = "lang", guarantee: Guarantee = Guarantee()
+    documents: DataFrame,
+    labels: DataFrame,
+    stratum: str = "lang",
+    guarantee: Guarantee = Guarantee(),
 ) -> DataFrame:
     """Each row's ``doc_id``, its counts, ``base_failed``, ``kept`` and its ``failed_rules``.
 
@@ -156,7 +160,10 @@ def judge(
 
 
 def keep_passing(
-    documents: DataFrame, labels: DataFrame, stratum: str = "lang", guarantee: Guarantee = Guarantee()
+    documents: DataFrame,
+    labels: DataFrame,
+    stratum: str = "lang",
+    guarantee: Guarantee = Guarantee(),
 ) -> DataFrame:
     """The rows that :func:`judge` keeps, with all their columns unchanged, whatever their names."""
     measured = _measure(documents, stratum, F.struct("*").alias("document"))

@@ -115,8 +115,8 @@ def packed_pieces_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_rules_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's counts and verdict, with cutoffs selected per language."""
-    judged = quality_rules.judge(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))
-    return judged.select(
+    documents, labels = (read(spark, data_dir, table) for table in ("documents", "labels"))
+    return quality_rules.judge(documents, labels).select(
         "doc_id",
         "n_words",
         "word_chars",

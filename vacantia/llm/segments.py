@@ -31,7 +31,8 @@ def maximal_segments(scores: np.ndarray) -> list[Segment]:
     segments: list[Segment] = []
     # For each segment, the nearest earlier one that starts at a lower total.
     lower: list[int] = []
-    for at, before, after in zip(*(x.tolist() for x in (places, totals[places], totals[places + 1]))):
+    befores, afters = totals[places].tolist(), totals[places + 1].tolist()
+    for at, before, after in zip(places.tolist(), befores, afters):
         new, earlier = Segment(at, at + 1, before, after), len(segments) - 1
         while True:
             while earlier >= 0 and segments[earlier].before >= new.before:

@@ -27,7 +27,9 @@ def _overlaps(sets: pa.ListArray, left: np.ndarray, right: np.ndarray) -> np.nda
     return shared
 
 
-def _spanning_links(one: np.ndarray, other: np.ndarray, n_sets: int) -> tuple[np.ndarray, np.ndarray]:
+def _spanning_links(
+    one: np.ndarray, other: np.ndarray, n_sets: int
+) -> tuple[np.ndarray, np.ndarray]:
     """At most one link per set, connecting the same sets as the given links."""
     roots = np.arange(n_sets)
     while (apart := roots[one] != roots[other]).any():

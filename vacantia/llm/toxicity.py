@@ -126,7 +126,7 @@ def _fit_curve(scanned: DataFrame, chance: Chance) -> tuple[float, float]:
 def fit(
     documents: DataFrame, labels: DataFrame, max_examples: int = 40_000, max_terms: int = 200_000
 ) -> ToxicityModel:
-    """Learn from ``documents`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``toxic`` 0 or 1).
+    """Learn from ``documents`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``toxic`` 0/1).
 
     The model is fitted on at most ``max_examples`` labelled documents, read whole, and knows at
     most ``max_terms`` toxic terms, the most widespread first. Null labels and ids teach nothing,
