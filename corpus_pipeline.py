@@ -14,7 +14,7 @@ from vacantia.sources.scratch import stage
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that pass the rules, with cutoffs selected from those that are labelled."""
+    """Keep the documents that pass the rules, with cutoffs selected from the labelled ones."""
     return quality_rules.keep_passing(docs, read(spark, sf_dir, "labels"))
 
 
