@@ -28,6 +28,13 @@ def offsets(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def spell_out(words: pa.DictionaryArray, starts: pa.Array, known: pa.Table) -> pa.ListArray:
+    """Join the ``ids`` of each text's words, looked up by ``word``; texts begin at ``starts``."""
+    entries = known["ids"].take(pc.index_in(words.dictionary, known["word"]))
+    by_word = entries.combine_chunks().take(words.indices)
+    return pa.ListArray.from_arrays(by_word.offsets.take(starts), by_word.values)
+
+
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     """The logistic function, without overflow."""
     return np.exp(-np.logaddexp(0, -logits))

@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vacantia.llm.arrays import by_size, offsets, utf8
+from vacantia.llm.arrays import by_size, offsets, spell_out, utf8
 from vacantia.llm.frames import whole_text
 from vacantia.llm.piece_lattice import segment
 from vacantia.llm.piece_table import Vocabulary
@@ -91,7 +91,8 @@ def _rare_words(texts: DataFrame, splitter: _Splitter, common: Broadcast) -> Dat
             places = np.flatnonzero(~is_common[words.indices.to_numpy()])
             owners = batch["text_hash"].take(starts.searchsorted(places, "right") - 1)
             rare = pa.table({"text_hash": owners, "word": words.take(places).dictionary_decode()})
-            yield from rare.group_by(rare.column_names, use_threads=False).aggregate([]).to_batches()
+            distinct = rare.group_by(rare.column_names, use_threads=False).aggregate([])
+            yield from distinct.to_batches()
 
     return texts.select("text_hash", "text").mapInArrow(find, "text_hash long, word string")
 
@@ -101,7 +102,7 @@ def _compress(texts: pa.Array) -> pa.Array:
 
 
 def _put_together(rows: DataFrame, splitter: _Splitter, common: Broadcast) -> DataFrame:
-    """Replace each word of the ``packed`` texts by its ids, from the common or the ``rare`` words."""
+    """Replace each word of the ``packed`` texts by its ids, from the common or ``rare`` words."""
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         expand = zstandard.ZstdDecompressor().decompress
@@ -109,9 +110,7 @@ def _put_together(rows: DataFrame, splitter: _Splitter, common: Broadcast) -> Da
             words, starts = splitter.split([expand(text.as_py()) for text in batch["packed"]])
             rare = pa.Table.from_struct_array(batch["rare"].flatten())
             known = pa.concat_tables([common.value, rare.cast(common.value.schema)])
-            entries = known["ids"].take(pc.index_in(words.dictionary, known["word"]))
-            by_word = entries.combine_chunks().take(words.indices)
-            ids = pa.ListArray.from_arrays(by_word.offsets.take(starts), by_word.values)
+            ids = spell_out(words, pa.array(starts), known)
             yield batch.select(["doc_id", "text_hash"]).append_column("ids", ids)
 
     kept = rows.select("doc_id", "text_hash").schema.toDDL()
@@ -119,7 +118,10 @@ def _put_together(rows: DataFrame, splitter: _Splitter, common: Broadcast) -> Da
 
 
 def encode(
-    documents: DataFrame, vocabulary: Vocabulary, common_words: int = 500_000, sample_rows: int = 50_000
+    documents: DataFrame,
+    vocabulary: Vocabulary,
+    common_words: int = 500_000,
+    sample_rows: int = 50_000,
 ) -> DataFrame:
     """Each row's ``doc_id``, the ``ids`` of its whole ``text``, and that text's ``text_hash``.
 
@@ -136,8 +138,9 @@ def encode(
     texts = texts.withColumn("text_hash", F.xxhash64("text"))
 
     sample = texts.select("text").sample(min(sample_rows / max(texts.count(), 1), 1.0), seed=0)
-    common = _evenly(_common_words(sample, splitter, common_words), "word")
-    common = spark.sparkContext.broadcast(segment(common, pieces, vocabulary).toArrow().combine_chunks())
+    words = _evenly(_common_words(sample, splitter, common_words), "word")
+    segmented = segment(words, pieces, vocabulary).toArrow().combine_chunks()
+    common = spark.sparkContext.broadcast(segmented)
 
     rare = segment(_evenly(_rare_words(texts, splitter, common), "text_hash"), pieces, vocabulary)
     rare = rare.groupBy("text_hash").agg(F.collect_list(F.struct("word", "ids")).alias("rare"))

@@ -4,16 +4,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from vacantia.llm.arrays import by_size, offsets, utf8
+from vacantia.llm.arrays import by_size, offsets, spell_out
 
 # Token ids are stored end to end in this type.
 ID_TYPE = np.dtype("<u4")
 
-_BYTES_PER_SLICE = 2**20
-_CACHED_WORDS = 1_000_000
+_BYTES_PER_SLICE = 2**23
+_CACHED_BYTES = 2**26
 _WORDS_PER_CALL = 256
 _PROBE = " It's  a\tprobe,\n\nof 12 wörds. \r\n"
 
@@ -25,27 +26,37 @@ def _load(definition: str) -> Tokenizer:
     return tokenizer
 
 
-def _encode_texts(tokenizer: Tokenizer, texts: list[bytes]) -> list[bytes]:
-    encodings = tokenizer.encode_batch_fast([text.decode() for text in texts], add_special_tokens=False)
-    return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
+def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
+    ids = (tokenizer.encode(text.as_py(), add_special_tokens=False).ids for text in texts)
+    return pa.array((np.array(one, ID_TYPE) for one in ids), pa.list_(pa.uint32()))
 
 
-def _encode_by_word(tokenizer: Tokenizer, texts: list[bytes], known: dict[bytes, bytes]) -> list[bytes]:
-    """As :func:`_encode_texts` for a tokenizer that drops white space, but each word only once."""
-    if len(known) > _CACHED_WORDS:
-        known.clear()
-    texts_words = [text.split() for text in texts]
-    new = list(set().union(*texts_words).difference(known))
-    for first in range(0, len(new), _WORDS_PER_CALL):
-        words = new[first : first + _WORDS_PER_CALL]
-        encoding = tokenizer.encode(
-            [word.decode() for word in words], is_pretokenized=True, add_special_tokens=False
-        )
-        ids = np.array(encoding.ids, ID_TYPE).tobytes()
-        lengths = np.bincount(np.array(encoding.word_ids, int), minlength=len(words))
-        bounds = (offsets(lengths) * ID_TYPE.itemsize).tolist()
-        known.update(zip(words, (ids[start:end] for start, end in zip(bounds, bounds[1:]))))
-    return [b"".join(map(known.__getitem__, words)) for words in texts_words]
+def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.RecordBatch:
+    ids, lengths = [np.empty(0, ID_TYPE)], [np.empty(0, int)]
+    for first in range(0, len(words), _WORDS_PER_CALL):
+        some = words[first : first + _WORDS_PER_CALL].to_pylist()
+        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+        ids.append(np.array(encoding.ids, ID_TYPE))
+        lengths.append(np.bincount(np.array(encoding.word_ids, int), minlength=len(some)))
+    lists = pa.ListArray.from_arrays(offsets(np.concatenate(lengths)), np.concatenate(ids))
+    return pa.record_batch({"word": words, "ids": lists})
+
+
+def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array, cache: list) -> pa.ListArray:
+    """As :func:`_encode_texts` for a tokenizer that drops white space, but each word only once.
+
+    Batches of encoded words are added to the ``cache`` until it is full.
+    """
+    by_text = pc.ascii_split_whitespace(texts)
+    words = by_text.flatten().dictionary_encode()
+    known = pa.Table.from_batches(cache or [_encode_words(tokenizer, words.dictionary[:0])])
+    hits = known.filter(pc.is_in(known["word"], words.dictionary))
+    missed = words.dictionary.filter(pc.invert(pc.is_in(words.dictionary, hits["word"])))
+    new = _encode_words(tokenizer, missed)
+    if known.nbytes < _CACHED_BYTES:
+        cache.append(new)
+    needed = pa.Table.from_batches([*hits.to_batches(), new])
+    return spell_out(words, by_text.offsets, needed)
 
 
 def cut_pieces(documents: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
@@ -61,22 +72,23 @@ def cut_pieces(documents: DataFrame, tokenizer_file: str, capacity: int, end_id:
     context = documents.sparkSession.sparkContext
     definition = context.broadcast(Tokenizer.from_file(tokenizer_file).to_str())
     # Each Python worker keeps its copy of a broadcast value from one task to the next.
-    known_words = context.broadcast({})
+    known_words = context.broadcast([])
     ending = np.array([end_id], ID_TYPE).tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, probe = _load(definition.value), [_PROBE.encode()]
-        by_word = _encode_by_word(tokenizer, probe, {}) == _encode_texts(tokenizer, probe)
+        tokenizer, probe = _load(definition.value), pa.array([_PROBE])
+        by_word = _encode_by_word(tokenizer, probe, []) == _encode_texts(tokenizer, probe)
         for batch in by_size(batches, "text", _BYTES_PER_SLICE):
-            texts = list(utf8(batch["text"]))
+            texts = batch["text"].fill_null("")
             if by_word:
                 encoded = _encode_by_word(tokenizer, texts, known_words.value)
             else:
                 encoded = _encode_texts(tokenizer, texts)
+            ended = (ids.values.to_numpy().astype(ID_TYPE).tobytes() + ending for ids in encoded)
             step = capacity * ID_TYPE.itemsize
             pieces = [
                 (row, number, ids[at : at + step])
-                for row, ids in enumerate(text_ids + ending for text_ids in encoded)
+                for row, ids in enumerate(ended)
                 for number, at in enumerate(range(0, len(ids), step))
             ]
             rows, numbers, ids = zip(*pieces)
