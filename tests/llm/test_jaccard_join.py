@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,6 +13,7 @@ from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, WORDS, assert_matches_statement, documents, prose
 from vacantia.llm import jaccard_join, queries
 from vacantia.llm.partenum import PartEnum
+from vacantia.llm.tiles import tile_links
 
 
 def edited(rng, text, edits):
@@ -98,6 +100,13 @@ def test_a_large_group_of_close_copies_needs_next_to_no_tiles(spark, rng, monkey
     assert visited[0].count() < 100
 
 
+def test_a_tile_chooses_the_same_links_in_any_order_of_its_rows():
+    rows = [{"node": n, "block": 0, "low": 0, "high": 0, "shingles": [1, 2]} for n in (5, 3, 8)]
+    for order in (rows, rows[::-1]):
+        links = tile_links(pa.Table.from_pylist(order), PartEnum(), every_link=False)
+        assert links.to_pydict() == {"node": [5, 8], "other": [3, 3]}
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark, rng):
     first, second, third, fourth = (prose(rng, 200) for _ in range(4))
     stay = [(2, first), (2, second), (None, third), (9, fourth), (5, None), (5, None), (6, " ")]

@@ -10,7 +10,8 @@ Each distinct text is a ``node``, named by its hash, so exact copies cost one co
    which it shares a leader, and each meeting of two blocks is verified in one task.
 
 No link is lost, up to collisions of 64-bit hashes. Step 3 is quadratic in the number of nodes
-that share rare signatures and yet miss their family's centre, but spreads evenly over tasks.
+that share rare signatures and yet miss their family's centre, but spreads evenly over tasks. The
+documents are read several times and must come in the same order each time, as a stored table does.
 """
 
 from collections.abc import Iterator

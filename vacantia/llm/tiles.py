@@ -47,6 +47,8 @@ def tile_links(tile: pa.Table, scheme: PartEnum, every_link: bool) -> pa.Table:
 
     Unless ``every_link`` is wanted, only enough are returned to connect the same sets.
     """
+    # A task that is run again must choose the same links, in whichever order its rows arrive.
+    tile = tile.sort_by("node")
     nodes, sets = tile["node"].to_numpy(), tile["shingles"].combine_chunks()
     left, right = (pc.equal(tile["block"], tile[side]).to_numpy() for side in ("low", "high"))
     sizes = sets.value_lengths().to_numpy().astype(np.int64)
