@@ -78,6 +78,7 @@ def test_lone_and_odd_pages_are_read_by_their_markup(spark, rng):
         "</script><aside>See also</aside><ul><li>a<li>b</ul><p>End <span hidden>no</span>here"
         f"<form>Sign up</form></article><section id=comments><article>{line(rng, 20)}</article>"
         "</section></main><footer>Legal": "Title\n\nOne two & three!\n\na\n\nb\n\nEnd here",
+        "<article><header>Top</header><div><p class=x>Some text</div>": "Top\n\nSome text",
         "<form><nav>Menu</nav><div><h1>Wrapped</h1>in a form</div></form>": "Wrapped\n\nin a form",
         "<div><a href=/a>A link</a> <a href=/b>more</a></div><div>Plain text</div>": "Plain text",
         "<nav>Only a menu</nav><footer>and a footer</footer>": "",

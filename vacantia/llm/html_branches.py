@@ -114,10 +114,11 @@ def kept_branches(branches: list[Branch], threshold: float) -> list[bool]:
     trunk, least = _lineage(branches, main.place), _least_importance(branches, main, threshold)
     on_trunk, importance = set(trunk), _composite_importance(branches)
 
+    # A header right beside the main text, or in its article element, heads the article.
+    headed = {*trunk[:2], *(at for at in trunk if branches[at].kind == ARTICLE)} - {0}
     noisy = [False]
     for at, branch in enumerate(branches[1:], 1):
-        heads_article = branch.parent in trunk[:2] and branch.parent != 0
-        marked = branch.kind == FURNITURE or (branch.kind == HEADER and not heads_article)
+        marked = branch.kind == FURNITURE or (branch.kind == HEADER and branch.parent not in headed)
         cut = at not in on_trunk and (marked or importance[at] < least[at])
         noisy.append(cut or noisy[branch.parent])
 
