@@ -231,3 +231,12 @@ def test_synonyms_join_wordings_versions_and_misspellings_but_not_lookalikes(spa
         ("ledgerpro", 40, 3, 3, 1),
         ("report writing", 16, 25, 5, 2),
     ]
+
+
+def test_merged_skills_were_filed_under_one_code_by_hand(spark, data_dir):
+    filed = f"""SELECT trim(lower(phrase), ' '), mode(skill_code ORDER BY skill_code)
+        FROM '{data_dir}/skill_reviews.parquet' WHERE skill_code != 'unsure' GROUP BY ALL"""
+    codes = dict(database(data_dir).sql(filed).fetchall())
+    merged = tuples(synonyms.skill_synonyms_query(spark, data_dir), "skill", "canonical_skill")
+    agree = [codes[a] == codes[b] for a, b in merged if a != b and a in codes and b in codes]
+    assert len(agree) > 100 and statistics.mean(agree) > 0.9
