@@ -28,6 +28,11 @@ def offsets(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def entries_for(words: pa.DictionaryArray, known: pa.Table) -> pa.Table:
+    """The rows of a large table whose ``word`` is among a few words."""
+    return known.filter(pc.is_in(known["word"], words.dictionary))
+
+
 def spell_out(words: pa.DictionaryArray, starts: pa.Array, known: pa.Table) -> pa.ListArray:
     """Join the ``ids`` of each text's words, looked up by ``word``; texts begin at ``starts``."""
     entries = known["ids"].take(pc.index_in(words.dictionary, known["word"]))

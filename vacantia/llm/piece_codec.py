@@ -2,8 +2,8 @@
 
 Texts are cut into words wherever no piece could span the cut, so words can be segmented on their
 own by :mod:`vacantia.llm.piece_lattice`. A bounded list of common words is segmented once and
-broadcast. Each text's other words are segmented in the task that then puts the text together, so
-the only large shuffle is that of the compressed texts.
+broadcast. The rare words are segmented once per million documents and then sent to the texts that
+use them, which travel compressed. No row is ever shuffled for each use of a common word.
 """
 
 from collections.abc import Iterator
@@ -17,18 +17,19 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vacantia.llm.arrays import by_size, offsets, spell_out, utf8
+from vacantia.llm.arrays import by_size, entries_for, offsets, spell_out, utf8
 from vacantia.llm.frames import whole_text
 from vacantia.llm.piece_lattice import segment
 from vacantia.llm.piece_table import Vocabulary
-from vacantia.operators.joins import join_summary
-from vacantia.sources.scratch import stage, stage_measured
+from vacantia.sources.scratch import stage
 
 # A lattice spans at most about this many bytes; a longer run without a safe cut is cut anyway.
 LONGEST_WORD = 256
 
 _BYTES_PER_SLICE = 2**22
-_WORDS_PER_TASK = 25_000
+_DOCUMENTS_PER_SHARD = 1_000_000
+# A lattice is far larger than its word, so adaptive execution would give words too few tasks.
+_DOCUMENTS_PER_TASK = 2_500
 
 
 @dataclass(frozen=True)
@@ -63,10 +64,20 @@ class _Splitter:
         return words.dictionary_encode(), cuts.searchsorted(starts)
 
 
-def _evenly(words: DataFrame, key: str) -> DataFrame:
-    """Deal words to tasks by their number, since a lattice is far larger than its word."""
-    words, measured = stage_measured(words, rows=F.count("*"))
-    return words.repartition(measured["rows"] // _WORDS_PER_TASK + 1, key).distinct()
+def _spell(lists: pa.Array, spellings: pa.Array) -> pa.Array:
+    """The bytes that each list of ids stands for."""
+    numbers = lists.flatten().fill_null(-1).to_numpy()
+    known = pa.array(numbers, mask=(numbers < 0) | (numbers >= len(spellings)))
+    bounds = offsets(lists.value_lengths().fill_null(0).to_numpy())
+    parts = spellings.take(known).fill_null(b"")
+    return pc.binary_join(pa.ListArray.from_arrays(bounds, parts), b"")
+
+
+def _decode(lists: pa.Array, spellings: pa.Array) -> Iterator[str]:
+    sized = pa.record_batch({"ids": lists, "length": lists.value_lengths()})
+    for part in by_size([sized], "length", _BYTES_PER_SLICE // 4):
+        for text in _spell(part["ids"], spellings):
+            yield text.as_py().decode(errors="replace").removeprefix(" ")
 
 
 def _common_words(sample: DataFrame, splitter: _Splitter, limit: int) -> DataFrame:
@@ -82,39 +93,43 @@ def _common_words(sample: DataFrame, splitter: _Splitter, limit: int) -> DataFra
 
 
 def _rare_words(texts: DataFrame, splitter: _Splitter, common: Broadcast) -> DataFrame:
-    """The words of each ``text_hash`` that are not among the common ones."""
+    """The words of each text, by its ``owner``, that are not among the common ones."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_size(batches, "text", _BYTES_PER_SLICE):
             words, starts = splitter.split(list(utf8(batch["text"])))
-            is_common = np.asarray(pc.is_in(words.dictionary, common.value["word"]))
-            places = np.flatnonzero(~is_common[words.indices.to_numpy()])
-            owners = batch["text_hash"].take(starts.searchsorted(places, "right") - 1)
-            rare = pa.table({"text_hash": owners, "word": words.take(places).dictionary_decode()})
+            is_common = pc.is_in(words.dictionary, entries_for(words, common.value)["word"])
+            places = np.flatnonzero(~np.asarray(is_common)[words.indices.to_numpy()])
+            owners = batch["owner"].take(starts.searchsorted(places, "right") - 1)
+            rare = pa.table({"owner": owners, "word": words.take(places).dictionary_decode()})
             distinct = rare.group_by(rare.column_names, use_threads=False).aggregate([])
             yield from distinct.to_batches()
 
-    return texts.select("text_hash", "text").mapInArrow(find, "text_hash long, word string")
+    return texts.select("owner", "text").mapInArrow(find, "owner long, word string")
 
 
 def _compress(texts: pa.Array) -> pa.Array:
-    return pa.array(map(zstandard.ZstdCompressor(level=1).compress, utf8(texts)), pa.binary())
+    return pa.array(map(zstandard.ZstdCompressor().compress, utf8(texts)), pa.binary())
 
 
-def _put_together(rows: DataFrame, splitter: _Splitter, common: Broadcast) -> DataFrame:
-    """Replace each word of the ``packed`` texts by its ids, from the common or ``rare`` words."""
+def _put_together(
+    rows: DataFrame, splitter: _Splitter, common: Broadcast, spellings: pa.Array
+) -> DataFrame:
+    """Replace the words of the ``packed`` texts by ids. The ``rare`` ids spell their own words."""
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         expand = zstandard.ZstdDecompressor().decompress
         for batch in by_size(batches, "n_bytes", _BYTES_PER_SLICE):
-            words, starts = splitter.split([expand(text.as_py()) for text in batch["packed"]])
-            rare = pa.Table.from_struct_array(batch["rare"].flatten())
-            known = pa.concat_tables([common.value, rare.cast(common.value.schema)])
-            ids = spell_out(words, pa.array(starts), known)
-            yield batch.select(["doc_id", "text_hash"]).append_column("ids", ids)
+            texts, rare_ids = list(map(expand, utf8(batch["packed"]))), batch["rare"].flatten()
+            words, starts = splitter.split(texts)
+            usual = entries_for(words, common.value)
+            rare = pa.table([_spell(rare_ids, spellings), rare_ids], schema=usual.schema)
+            ids = spell_out(words, pa.array(starts), pa.concat_tables([usual, rare]))
+            same = [text == back.encode() for text, back in zip(texts, _decode(ids, spellings))]
+            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids, "round_trip": same})
 
-    kept = rows.select("doc_id", "text_hash").schema.toDDL()
-    return rows.mapInArrow(assemble, f"{kept}, ids array<int>")
+    id_type = rows.schema["doc_id"].dataType.simpleString()
+    return rows.mapInArrow(assemble, f"doc_id {id_type}, ids array<int>, round_trip boolean")
 
 
 def encode(
@@ -123,34 +138,44 @@ def encode(
     common_words: int = 500_000,
     sample_rows: int = 50_000,
 ) -> DataFrame:
-    """Each row's ``doc_id``, the ``ids`` of its whole ``text``, and that text's ``text_hash``.
+    """Each row's ``doc_id``, the ``ids`` of its whole ``text``, and if they make a ``round_trip``.
 
     Up to ``common_words`` are picked from about ``sample_rows`` documents; neither changes the ids.
     They are SentencePiece's own, except within runs of over ``LONGEST_WORD`` bytes that offer no
     safe cut, and for U+2581, which is spelt in bytes because it would come back as a space.
 
     A null or empty text has no ids. Repeated rows and null ids each get their result, other columns
-    are ignored, and an empty table gives an empty result. The hash is Spark's ``xxhash64``.
+    are ignored, and an empty table gives an empty result.
     """
     spark, splitter = documents.sparkSession, _Splitter.of(vocabulary)
     pieces = stage(spark.createDataFrame(vocabulary.table()))
-    texts = documents.select("doc_id", whole_text().alias("text"))
-    texts = texts.withColumn("text_hash", F.xxhash64("text"))
+    owner = F.xxhash64("doc_id", "text").alias("owner")
+    texts = documents.select("doc_id", owner, whole_text().alias("text"))
+    n_rows = texts.count()
 
-    sample = texts.select("text").sample(min(sample_rows / max(texts.count(), 1), 1.0), seed=0)
-    words = _evenly(_common_words(sample, splitter, common_words), "word")
+    sample = texts.select("text").sample(min(sample_rows / max(n_rows, 1), 1.0), seed=0)
+    tasks = min(n_rows, sample_rows) // _DOCUMENTS_PER_TASK + spark.sparkContext.defaultParallelism
+    words = _common_words(sample, splitter, common_words).repartition(tasks, "word")
     segmented = segment(words, pieces, vocabulary).toArrow().combine_chunks()
     common = spark.sparkContext.broadcast(segmented)
 
-    rare = segment(_evenly(_rare_words(texts, splitter, common), "text_hash"), pieces, vocabulary)
-    rare = rare.groupBy("text_hash").agg(F.collect_list(F.struct("word", "ids")).alias("rare"))
+    users = (
+        _rare_words(texts, splitter, common)
+        .withColumn("shard", F.pmod("owner", F.lit(n_rows // _DOCUMENTS_PER_SHARD + 1)))
+        .repartition(n_rows // _DOCUMENTS_PER_TASK + 1, "word", "shard")
+        .groupBy("word", "shard")
+        .agg(F.collect_set("owner").alias("owners"))
+    )
+    sent = segment(users, pieces, vocabulary).select("ids", F.explode("owners").alias("owner"))
+    rare = sent.groupBy("owner").agg(F.collect_list("ids").alias("rare"))
     packed = texts.select(
         "doc_id",
-        "text_hash",
+        "owner",
         F.octet_length("text").alias("n_bytes"),
         F.arrow_udf(_compress, "binary")("text").alias("packed"),
     )
-    return _put_together(join_summary(packed, rare, "text_hash", "left"), splitter, common)
+    met = packed.join(rare, "owner", "left")
+    return _put_together(met, splitter, common, vocabulary.spellings())
 
 
 def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -158,16 +183,11 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
 
     Null, control and unknown ids stand for nothing, and broken UTF-8 becomes U+FFFD.
     """
-    spellings = pa.array([*vocabulary.spellings(), b""], pa.large_binary())
+    spellings = vocabulary.spellings()
 
     @F.arrow_udf("string")
-    def spell(lists: pa.Array) -> pa.Array:
-        numbers = lists.flatten().fill_null(-1).to_numpy()
-        nothing = len(spellings) - 1
-        parts = spellings.take(np.where((numbers >= 0) & (numbers < nothing), numbers, nothing))
-        bounds = offsets(lists.value_lengths().fill_null(0).to_numpy())
-        joined = pc.binary_join(pa.LargeListArray.from_arrays(bounds, parts), spellings[-1])
-        texts = [text.as_py().decode(errors="replace").removeprefix(" ") for text in joined]
+    def decode_lists(lists: pa.Array) -> pa.Array:
+        texts = list(_decode(lists, spellings))
         return pa.array(texts, pa.string(), mask=np.asarray(lists.is_null()))
 
-    return spell(ids)
+    return decode_lists(ids)

@@ -2,7 +2,7 @@
 
 A word's substrings up to the longest piece are joined with the piece table, which gives the edges
 of its lattice. They are grouped by word, and a higher-order ``aggregate`` folds Viterbi's
-recurrence over the word's positions.
+recurrence over them.
 
 For a unigram model the best path has the highest total score. For a BPE model a path is what
 merging produces exactly if no two neighbouring pieces would have been merged across their border.
@@ -31,8 +31,8 @@ def _edges(words: DataFrame, pieces: DataFrame, vocabulary: Vocabulary) -> DataF
     )
     lone = F.expr(f"array(named_struct('born', -1, 'dies', {NEVER}, 'peak', {NEVER}))")
     edge = F.struct(
-        "start",
         "end",
+        "start",
         "id",
         F.coalesce("score", F.lit(worst - _UNKNOWN_PENALTY)).alias("score"),
         *(F.coalesce(side, lone).alias(side) for side in ("heads", "tails")),
@@ -59,27 +59,31 @@ def _would_merge(before: Column, after: Column, edges: Column) -> Column:
     return F.exists(edges, merges).eqNullSafe(True)
 
 
-def _best_paths(edges: Column, length: Column, merges: bool) -> Column:
-    """For each position from 0 on, the ``total`` score and the ``last`` edge of the best path."""
+def _best_paths(edges: Column, merges: bool) -> Column:
+    """For each position from 0 on, the ``total`` score and the ``last`` edge of the best path.
 
-    def state(total: Column, last: Column) -> Column:
-        return F.struct(total.alias("total"), (-last.start).alias("reach"), last.alias("last"))
+    The edges come by their end, longest first, and each may replace the path to that end.
+    """
 
-    def extend(paths: Column, end: Column) -> Column:
-        def admissible(edge: Column) -> Column:
-            arrives = edge.end == end
-            if not merges:
-                return arrives
-            before = paths[edge.start].last
-            return arrives & ((edge.start == 0) | ~_would_merge(before, edge, edges))
+    def path(total: Column, step: Column) -> Column:
+        return F.struct(total.alias("total"), step.edge.alias("last"), step.place.alias("place"))
 
-        options = F.transform(
-            F.filter(edges, admissible),
-            lambda edge: state(paths[edge.start].total + edge.score, edge),
-        )
-        return F.concat(paths, F.array(F.array_max(options)))
+    def relax(paths: Column, step: Column) -> Column:
+        edge = step.edge
+        origin, unreached = paths[edge.start], F.size(paths) == edge.end
+        total = origin.total + edge.score
+        if merges:
+            # Exactly one edge to each position is admissible, so the last one needs no test.
+            certain = (edge.start == 0) | (edge.start + 1 == edge.end)
+            between = F.slice(edges, origin.place + 1, step.place - origin.place)
+            better = unreached & (certain | ~_would_merge(origin.last, edge, between))
+        else:
+            better = unreached | (total > F.get(paths, edge.end).total)
+        extended = F.concat(F.slice(paths, 1, edge.end), F.array(path(total, step)))
+        return F.when(better, extended).otherwise(paths)
 
-    return F.aggregate(F.sequence(F.lit(1), length), F.array(state(F.lit(0.0), edges[0])), extend)
+    steps = F.transform(edges, lambda edge, at: F.struct(edge.alias("edge"), at.alias("place")))
+    return F.aggregate(steps, F.array(path(F.lit(0.0), steps[0])), relax)
 
 
 def _trace_back(paths: Column, word: Column, vocabulary: Vocabulary) -> Column:
@@ -110,6 +114,6 @@ def segment(words: DataFrame, pieces: DataFrame, vocabulary: Vocabulary) -> Data
     """
     word = F.col("word")
     by_word = _edges(words, pieces, vocabulary).groupBy(*words.columns)
-    lattices = by_word.agg(F.collect_list("edge").alias("edges"))
-    paths = _best_paths(F.col("edges"), F.length(word), vocabulary.merges)
+    lattices = by_word.agg(F.sort_array(F.collect_list("edge")).alias("edges"))
+    paths = _best_paths(F.col("edges"), vocabulary.merges)
     return lattices.select(*words.columns, _trace_back(paths, word, vocabulary).alias("ids"))

@@ -91,8 +91,8 @@ class Vocabulary:
             ]
         return pa.Table.from_pylist([dict(zip(_TABLE.names, row)) for row in rows], _TABLE)
 
-    def spellings(self) -> list[bytes]:
+    def spellings(self) -> pa.Array:
         """The bytes that each id stands for; none for control ids."""
         known = {number: piece.encode() for piece, (number, _) in self.pieces.items()}
         known |= {number: bytes([byte]) for byte, number in enumerate(self.byte_ids)}
-        return [known.get(number, b"") for number in range(max(known) + 1)]
+        return pa.array([known.get(number, b"") for number in range(max(known) + 1)])

@@ -139,10 +139,5 @@ def piece_round_trip_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SentencePiece ids, and whether decoding them gives back its text."""
     vocabulary = Vocabulary.load(tokenizer_file("piece_bpe_32k.model"))
     encoded = piece_codec.encode(read(spark, data_dir, "documents"), vocabulary)
-    decoded = piece_codec.decode("ids", vocabulary)
-    return encoded.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        "ids",
-        (F.xxhash64(decoded) == F.col("text_hash")).alias("round_trip"),
-    )
+    n_tokens = F.size("ids").cast("long").alias("n_tokens")
+    return encoded.select("doc_id", n_tokens, "ids", "round_trip")

@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from vacantia.llm.arrays import by_size, offsets, spell_out
+from vacantia.llm.arrays import by_size, entries_for, offsets, spell_out
 
 # Token ids are stored end to end in this type.
 ID_TYPE = np.dtype("<u4")
@@ -50,7 +50,7 @@ def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array, cache: list) -> pa.Li
     by_text = pc.ascii_split_whitespace(texts)
     words = by_text.flatten().dictionary_encode()
     known = pa.Table.from_batches(cache or [_encode_words(tokenizer, words.dictionary[:0])])
-    hits = known.filter(pc.is_in(known["word"], words.dictionary))
+    hits = entries_for(words, known)
     missed = words.dictionary.filter(pc.invert(pc.is_in(words.dictionary, hits["word"])))
     new = _encode_words(tokenizer, missed)
     if known.nbytes < _CACHED_BYTES:
