@@ -2,7 +2,7 @@
 
 Two base rules are fixed. The others limit shares of symbols, capitals, repeats and the like, with
 cutoffs selected per stratum from labelled documents by :mod:`vacantia.llm.risk_control`.
-Everything is a built-in Spark function, each text is measured once, and no text is shuffled.
+Everything is a built-in Spark function, and each text is measured where it is read.
 """
 
 import math
@@ -10,7 +10,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vacantia.llm.frames import let, whole_text
+from vacantia.llm.frames import let, lookup_table, whole_text
 from vacantia.llm.risk_control import LEVELS, Guarantee, select_levels
 from vacantia.operators.joins import join_summary
 from vacantia.sources.scratch import stage
@@ -90,34 +90,50 @@ def _rejecting_levels(counts: Column) -> Column:
     return F.array(*(level(*rule) for rule in RULES.values()))
 
 
-def _measure(documents: DataFrame, stratum: str, *carried: Column) -> DataFrame:
-    counted = text_counts(whole_text()).alias("counts")
-    measured = stage(documents.select("doc_id", F.col(stratum).alias("stratum"), counted, *carried))
-    counts = F.col("counts")
+def _base_failed(counts: Column) -> Column:
     repetitive = 100 * counts.n_repeat_words > MAX_REPEAT_PERCENT * counts.n_words
-    base_failed = (counts.n_words < MIN_WORDS) | repetitive
-    return measured.withColumns({"base_failed": base_failed, "levels": _rejecting_levels(counts)})
+    return (counts.n_words < MIN_WORDS) | repetitive
 
 
-def _calibrate(measured: DataFrame, labels: DataFrame, guarantee: Guarantee) -> DataFrame:
+def _failed_rules(counts: Column, chosen: Column) -> Column:
+    verdicts = F.zip_with(_rejecting_levels(counts), chosen, lambda first, level: first <= level)
+    return let(verdicts, lambda rejects: F.filter(F.lit(list(RULES)), lambda _, at: rejects[at]))
+
+
+def _passes(counts: Column) -> Column:
+    return ~_base_failed(counts) & (F.size(_failed_rules(counts, F.col("chosen"))) == 0)
+
+
+def _measure(documents: DataFrame, stratum: str) -> DataFrame:
+    counts = text_counts(whole_text()).alias("counts")
+    return stage(documents.select("doc_id", F.col(stratum).alias("stratum"), counts))
+
+
+def _is_good(labels: DataFrame) -> DataFrame:
     known = labels.where(F.col("quality").isin(0, 1))
-    verdicts = known.groupBy("doc_id").agg((F.max("quality") == 1).alias("good"))
-    holdout = join_summary(measured.where("NOT base_failed"), verdicts, "doc_id")
-    return stage(select_levels(holdout, guarantee))
+    return known.groupBy("doc_id").agg((F.max("quality") == 1).alias("good"))
+
+
+def _calibrate(measured: DataFrame, labels: DataFrame, guarantee: Guarantee) -> DataFrame:
+    counts = F.col("counts")
+    ranked = measured.where(~_base_failed(counts)).withColumn("levels", _rejecting_levels(counts))
+    return stage(select_levels(join_summary(ranked, _is_good(labels), "doc_id"), guarantee))
+
+
+def _calibrate_apart(
+    documents: DataFrame, labels: DataFrame, stratum: str, guarantee: Guarantee
+) -> DataFrame:
+    """Select levels by measuring just the labelled documents."""
+    labelled = documents.join(lookup_table(_is_good(labels)), "doc_id", "left_semi")
+    return _calibrate(_measure(labelled, stratum), labels, guarantee)
 
 
-def _judge(measured: DataFrame, labels: DataFrame, guarantee: Guarantee) -> DataFrame:
-    selected = _calibrate(measured, labels, guarantee).select("stratum", "chosen")
+def _with_chosen(rows: DataFrame, selected: DataFrame) -> DataFrame:
+    """Add the levels ``chosen`` for each row's stratum, or else those for the pool."""
     pool = selected.where("stratum IS NULL").first()
     chosen = F.coalesce("chosen", F.lit(pool.chosen if pool else [0] * len(RULES)))
-    failures = (
-        F.when(F.col("levels")[rule] <= chosen[rule], name) for rule, name in enumerate(RULES)
-    )
-    return (
-        measured.join(selected, "stratum", "left")
-        .withColumn("failed_rules", F.array_compact(F.array(*failures)))
-        .withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))
-    )
+    own = rows.join(selected.select("stratum", "chosen"), "stratum", "left")
+    return own.withColumn("chosen", chosen)
 
 
 def cutoffs(
@@ -130,7 +146,7 @@ def cutoffs(
 
     The null stratum stands for all that are too small for their own cutoffs.
     """
-    selected = _calibrate(_measure(documents, stratum), labels, guarantee)
+    selected = _calibrate_apart(documents, labels, stratum, guarantee)
     shares = (
         F.pow(strictest, F.col("chosen")[rule] / LEVELS).alias(name)
         for rule, (name, (_, _, strictest)) in enumerate(RULES.items())
@@ -155,8 +171,14 @@ def judge(
     labels certify nothing, only the base rules reject. Other columns are ignored, and an empty
     table gives an empty result.
     """
-    judged = _judge(_measure(documents, stratum), labels, guarantee)
-    return judged.select("doc_id", "counts.*", "base_failed", "kept", "failed_rules")
+    measured, counts = _measure(documents, stratum), F.col("counts")
+    return _with_chosen(measured, _calibrate(measured, labels, guarantee)).select(
+        "doc_id",
+        "counts.*",
+        _base_failed(counts).alias("base_failed"),
+        _passes(counts).alias("kept"),
+        _failed_rules(counts, F.col("chosen")).alias("failed_rules"),
+    )
 
 
 def keep_passing(
@@ -165,6 +187,11 @@ def keep_passing(
     stratum: str = "lang",
     guarantee: Guarantee = Guarantee(),
 ) -> DataFrame:
-    """The rows that :func:`judge` keeps, with all their columns unchanged, whatever their names."""
-    measured = _measure(documents, stratum, F.struct("*").alias("document"))
-    return _judge(measured, labels, guarantee).where("kept").select("document.*")
+    """The rows that :func:`judge` keeps, with all their columns unchanged, whatever their names.
+
+    Once the cutoffs are selected this is a filter, which stores no copy of the documents.
+    """
+    selected = _calibrate_apart(documents, labels, stratum, guarantee)
+    rows = documents.select(F.col(stratum).alias("stratum"), F.struct("*").alias("document"))
+    passes = let(text_counts(whole_text("document.text")), _passes)
+    return _with_chosen(rows, selected).where(passes).select("document.*")
