@@ -23,8 +23,8 @@ def word_counts(
     ``pairs`` counts each word together with the one before it. The first word weighs ``opening``,
     and each next one less by one, down to 1. Null text gives the zero vector.
 
-    This works on Arrow batches and hashes each distinct word of a batch once, which is several
-    times faster than Spark's tokenizer and ``HashingTF``, which convert every word twice.
+    This works on Arrow batches and hashes each distinct word of a batch once, which is over twice
+    as fast as Spark's tokenizer and ``HashingTF``, which convert every word twice.
     """
 
     @F.arrow_udf(VectorUDT())
