@@ -65,6 +65,16 @@ def test_recall_holds_over_shards_with_unequal_lengths_and_a_common_vector(spark
     assert recall(found, vectors, range(0, 1500, 10), 10) >= 0.95
 
 
+def test_the_index_measures_the_recall_that_brute_force_does(spark):
+    vectors = dict(enumerate(np.random.default_rng(0).normal(size=(600, 32)).tolist()))
+    table = frame(spark, EMBEDDINGS, list(vectors.items()))
+    index, asked = VectorIndex.build(table), table.where("vec_id % 20 = 0")
+    expected = recall(index.search(asked, 10, margin=-1), vectors, range(0, 600, 20), 10)
+    assert 0 < expected < 0.95
+    assert index.recall(asked, 10, margin=-1) == pytest.approx(expected)
+    assert index.recall(asked.limit(0), 10) == 1
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [(0, [1.0, 0.0]), (3, [2.0, 5.0]), (2, [2.0]), (1, [-1.0, 0.0]), (1, [9.0, 9.0])]

@@ -19,6 +19,8 @@ from vacantia.llm.frames import bounded_sample
 from vacantia.llm.multi_index import SUBSTRINGS, Shard, encode, learn_rotation
 from vacantia.sources.scratch import stage_measured
 
+MARGIN = 1.5
+
 _MAX_TASKS = 100_000
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
@@ -83,7 +85,7 @@ class VectorIndex:
         return cls(rows.withColumn("code", _code(rotation)), measured["rows"], rotation)
 
     def search(
-        self, queries: DataFrame, k: int, margin: float = 1.5, values_per_shard: int = 2**20
+        self, queries: DataFrame, k: int, margin: float = MARGIN, values_per_shard: int = 2**20
     ) -> DataFrame:
         """Each query's ``k`` nearest found: ``query_id``, ``rank`` from 1, ``vec_id``, ``score``.
 
@@ -127,3 +129,14 @@ class VectorIndex:
         nearest = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         ranked = found.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k)
         return ranked.select("query_id", "rank", "vec_id", "score")
+
+    def recall(self, queries: DataFrame, k: int, margin: float = MARGIN) -> float:
+        """The share of the queries' true ``k`` nearest that :meth:`search` finds with ``margin``.
+
+        The truth comes from scoring every indexed vector, so a few queries are enough to choose a
+        margin for new data. If there is nothing to find, the recall is 1.
+        """
+        pair = ["query_id", "vec_id"]
+        found = self.search(queries, k, margin).select(*pair, F.lit(True).alias("found"))
+        nearest = self.search(queries, k, float("inf")).join(found, pair, "left")
+        return nearest.selectExpr("coalesce(try_divide(count(found), count(*)), 1d)").first()[0]
