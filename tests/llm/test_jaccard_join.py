@@ -1,6 +1,7 @@
 """The signatures against their guarantee, and the join against a comparison of all pairs."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -85,6 +86,21 @@ def test_every_link_between_different_texts_is_listed_once(spark, texts):
     assert sorted(tuples(links)) == sorted(expected)
 
 
+def test_link_counts_equal_brute_force(spark, texts):
+    pairs = brute_force.linked_pairs([brute_force.shingle_set(text, 5) for text in texts], 80)
+    expected = Counter(end for pair in pairs for end in pair)
+    ids = [at % 100 or None for at in range(len(texts))]
+    table = frame(spark, "doc_id bigint, text string, copies string", list(zip(ids, texts)))
+    assert_same_rows(
+        tuples(jaccard_join.link_counts(table, sets_per_block=6)),
+        [(doc_id, expected[at]) for at, doc_id in enumerate(ids)],
+    )
+
+
+def test_an_empty_table_has_no_link_counts(spark):
+    assert jaccard_join.link_counts(documents(spark, [])).collect() == []
+
+
 def test_a_large_group_of_close_copies_needs_next_to_no_tiles(spark, rng, monkeypatch):
     base, visited = prose(rng, 300), []
     visits = jaccard_join._visits

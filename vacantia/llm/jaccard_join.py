@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from vacantia.llm.arrays import by_size, offsets, utf8
 from vacantia.llm.frames import lookup_table, whole_text
 from vacantia.llm.partenum import PartEnum, shingles
-from vacantia.llm.tiles import tile_links
+from vacantia.llm.tiles import tile_links, tile_partners
 from vacantia.operators.graphs import connected_components
 from vacantia.operators.joins import forget_partitioning, join_summary
 from vacantia.sources.scratch import stage
@@ -157,20 +157,27 @@ def _visits(
     )
 
 
-def _links(
+def _tiles(
     documents: DataFrame, scheme: PartEnum, sets_per_block: int, every_link: bool
-) -> DataFrame:
-    """Links between nodes: all of them, or enough to connect the same nodes."""
+) -> tuple[DataFrame, DataFrame]:
+    """The sets that each tile has to compare, and the links of tied nodes to their centres."""
     texts = documents.select(_node(), "text").where("node IS NOT NULL")
     leaders = stage(_leaders(stage(_shared_signatures(texts, scheme))))
     sets = stage(_candidate_sets(texts, leaders, scheme.width))
     families = stage(_families(sets, scheme))
     visits = _visits(leaders, families, sets_per_block, every_link)
-    tiles = visits.join(sets.select("node", "shingles"), "node").groupBy("low", "high")
-    links = tiles.applyInArrow(
+    ties = families.where("family.tied").select("node", "centre")
+    return visits.join(sets.select("node", "shingles"), "node"), ties
+
+
+def _links(
+    documents: DataFrame, scheme: PartEnum, sets_per_block: int, every_link: bool
+) -> DataFrame:
+    """Links between nodes: all of them, or enough to connect the same nodes."""
+    tiles, ties = _tiles(documents, scheme, sets_per_block, every_link)
+    links = tiles.groupBy("low", "high").applyInArrow(
         lambda tile: tile_links(tile, scheme, every_link), "node long, other long"
     )
-    ties = families.where("family.tied").select("node", "centre")
     return links if every_link else links.union(ties)
 
 
@@ -202,6 +209,30 @@ def similar_pairs(
     )
 
 
+def link_counts(
+    documents: DataFrame, scheme: PartEnum = PartEnum(), sets_per_block: int = SETS_PER_BLOCK
+) -> DataFrame:
+    """Each row's ``doc_id`` and ``n_links``, the number of other rows that it links with.
+
+    Links are summed inside each tile, so no pair becomes a row. Exact copies cost nothing, but
+    unlike in :func:`components`, every pair of different close copies has to be compared.
+
+    A null or wordless text has no links, and long texts are compared whole. Repeated rows and null
+    ids count like any others. Other columns are ignored, and an empty table gives an empty result.
+    """
+    rows = stage(documents.select("doc_id", _node()))
+    copies = rows.where("node IS NOT NULL").groupBy("node").agg(F.count("*").alias("copies"))
+    tiles, _ = _tiles(documents, scheme, sets_per_block, every_link=True)
+    weighted = tiles.join(copies, "node").groupBy("low", "high")
+    others = weighted.applyInArrow(
+        lambda tile: tile_partners(tile, scheme), "node long, partners long"
+    )
+    partners = others.union(copies.selectExpr("node", "copies - 1"))
+    totals = partners.groupBy("node").agg(F.sum("partners").alias("partners"))
+    counted = join_summary(rows, totals, "node", "left")
+    return counted.selectExpr("doc_id", "coalesce(partners, 0) AS n_links")
+
+
 def components(
     documents: DataFrame, scheme: PartEnum = PartEnum(), sets_per_block: int = SETS_PER_BLOCK
 ) -> DataFrame:

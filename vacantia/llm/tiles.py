@@ -42,6 +42,18 @@ def _spanning_links(
     return followers, roots[followers]
 
 
+def _linked_rows(tile: pa.Table, scheme: PartEnum) -> tuple[np.ndarray, np.ndarray]:
+    """Both ends of each link between a tile's ``low`` and ``high`` block, as row numbers."""
+    sets = tile["shingles"].combine_chunks()
+    left, right = (pc.equal(tile["block"], tile[side]).to_numpy() for side in ("low", "high"))
+    sizes = sets.value_lengths().to_numpy().astype(np.int64)
+    linked = scheme.similar(_overlaps(sets, left, right), sizes[left, None], sizes[right])
+    if (left & right).any():
+        linked = np.triu(linked, 1)
+    one, other = np.nonzero(linked)
+    return np.flatnonzero(left)[one], np.flatnonzero(right)[other]
+
+
 def tile_links(tile: pa.Table, scheme: PartEnum, every_link: bool) -> pa.Table:
     """The links (``node``, ``other``) between the sets of a tile's ``low`` and ``high`` block.
 
@@ -49,13 +61,17 @@ def tile_links(tile: pa.Table, scheme: PartEnum, every_link: bool) -> pa.Table:
     """
     # A task that is run again must choose the same links, in whichever order its rows arrive.
     tile = tile.sort_by("node")
-    nodes, sets = tile["node"].to_numpy(), tile["shingles"].combine_chunks()
-    left, right = (pc.equal(tile["block"], tile[side]).to_numpy() for side in ("low", "high"))
-    sizes = sets.value_lengths().to_numpy().astype(np.int64)
-    linked = scheme.similar(_overlaps(sets, left, right), sizes[left, None], sizes[right])
-    if (left & right).any():
-        linked = np.triu(linked, 1)
-    one, other = (np.flatnonzero(side)[at] for side, at in zip((left, right), np.nonzero(linked)))
+    nodes = tile["node"].to_numpy()
+    one, other = _linked_rows(tile, scheme)
     if not every_link:
         one, other = _spanning_links(one, other, len(nodes))
     return pa.table({"node": nodes[one], "other": nodes[other]})
+
+
+def tile_partners(tile: pa.Table, scheme: PartEnum) -> pa.Table:
+    """Each linked ``node`` with its ``partners``: the summed ``copies`` of those it links with."""
+    one, other = _linked_rows(tile, scheme)
+    copies, partners = tile["copies"].to_numpy(), np.zeros(len(tile), np.int64)
+    np.add.at(partners, one, copies[other])
+    np.add.at(partners, other, copies[one])
+    return pa.table({"node": tile["node"], "partners": partners}).filter(partners > 0)
