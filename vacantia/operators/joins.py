@@ -14,6 +14,15 @@ def forget_partitioning(rows: DataFrame) -> DataFrame:
     return rows.select(F.inline(F.array(F.struct("*"))))
 
 
+def computed_once(summary: DataFrame) -> DataFrame:
+    """An aggregate whose scan and shuffle serve every branch of a query that reads it.
+
+    Spark reuses a shuffle only where the plans below it are equal. Rebuilding the rows keeps each
+    branch's own filters and choice of columns from being pushed down into that plan.
+    """
+    return forget_partitioning(summary)
+
+
 def join_summary(
     rows: DataFrame, summary: DataFrame, key: str | list[str], how: str = "inner"
 ) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from vacantia.functions.degrees import schooling_step
 from vacantia.functions.pay import PAY, pay_statistics, valid_pay
 from vacantia.operators.features import prepare
+from vacantia.operators.joins import computed_once
 from vacantia.operators.ranking import ranked, ranked_few
 from vacantia.plans import kpis
 from vacantia.sources.csv_export import read_export
@@ -114,7 +115,7 @@ def degree_ladder(prepared: DataFrame) -> DataFrame:
 
 def agency_leaderboards(prepared: DataFrame, size: int = BOARD_SIZE) -> DataFrame:
     """The leading agencies by their best posting and by their recent mean pay, in one scan."""
-    daily = stage(kpis.daily_agency_pay(prepared, kpis.best_offer().alias("best")))
+    daily = computed_once(kpis.daily_agency_pay(prepared, kpis.best_offer().alias("best")))
     best = kpis.top_posting_per_agency(daily.select("agency", "best.*"), limit=size).selectExpr(
         "'best_posting' AS board", "rank", "agency", f"{PAY} AS salary", "business_title"
     )
