@@ -116,6 +116,31 @@ def test_a_large_group_of_close_copies_needs_next_to_no_tiles(spark, rng, monkey
     assert visited[0].count() < 100
 
 
+def test_copies_that_differ_by_words_of_their_own_are_not_all_compared(spark, rng, monkeypatch):
+    form, visited = prose(rng, 150).split(), []
+    visits = jaccard_join._visits
+
+    def recording(*arguments):
+        visited.append(visits(*arguments))
+        return visited[0]
+
+    def filled_in(number, fields):
+        places = rng.sample(range(len(form)), fields)
+        return " ".join(f"entry{number}" if at in places else word for at, word in enumerate(form))
+
+    monkeypatch.setattr(jaccard_join, "_visits", recording)
+    copies = [filled_in(number, number % 9) for number in range(900)]
+    # Far from the form, yet linked: by the entries that they share, and by being short.
+    copies += [f"{text} signed" for text in copies[8:45:9]]
+    copies += [" ".join(form[:110]), " ".join(form[:110] + [f"note{n}" for n in range(24)])]
+    found = jaccard_join.components(documents(spark, copies), sets_per_block=16)
+    assert_same_rows(
+        tuples(found, "doc_id", "n_shingles", "component_id"),
+        brute_force.jaccard_components(list(enumerate(copies)), 5, 80),
+    )
+    assert visited[0].count() < 4 * len(copies)
+
+
 def test_a_tile_chooses_the_same_links_in_any_order_of_its_rows():
     rows = [{"node": n, "block": 0, "low": 0, "high": 0, "shingles": [1, 2]} for n in (5, 3, 8)]
     for order in (rows, rows[::-1]):

@@ -4,14 +4,16 @@ Each distinct text is a ``node``, named by its hash, so exact copies cost one co
 
 1. PartEnum signatures bring together every pair that can be similar. Nodes with a signature in
    common get a common ``leader``; no bucket is ever collected or expanded into pairs.
-2. Neighbouring nodes form a family and are compared with its most central member. Those that
+2. Neighbouring nodes elect an ``anchor`` and are compared with its most central node. Those that
    link with it are connected already, so a large group of close copies takes linear work.
-3. Families are cut into blocks of bounded size. A node visits the blocks of the families with
-   which it shares a leader, and each meeting of two blocks is verified in one task.
-
-No link is lost, up to collisions of 64-bit hashes. Step 3 is quadratic in the number of nodes
-that share rare signatures and yet miss their family's centre, but spreads evenly over tasks. The
-documents are read several times and must come in the same order each time, as a stored table does.
+3. An anchor's nodes are cut into blocks of bounded size. A node visits those with which it has
+   enough shingles to share, so copies that differ by words of their own are never compared. Of
+   other anchors it visits the blocks with which it shares a leader. Each meeting of two blocks is
+   verified in one task.
+
+No link is lost, up to collisions of 64-bit hashes. Step 3 is quadratic where many nodes miss their
+centre and also share what they add to it, but spreads evenly over tasks. The documents are read
+several times and must come in the same order each time, as a stored table does.
 """
 
 from collections.abc import Iterator
@@ -96,64 +98,110 @@ def _leaders(shared: DataFrame) -> DataFrame:
     return telling.groupBy("node", "leader").agg(F.sum("holders").alias("centrality"))
 
 
-def _candidate_sets(texts: DataFrame, leaders: DataFrame, width: int) -> DataFrame:
-    """The ``shingles`` of each node with leaders, and its ``anchor``, the lowest one's lowest."""
+def _anchors(leaders: DataFrame) -> DataFrame:
+    """Each node's ``centrality`` and an ``anchor`` that a whole group of near copies agrees on.
+
+    A node's ``favourite`` is its most followed leader, and its anchor the commonest favourite of
+    that leader's followers. So a group stays whole, and a stray node cannot merge two groups.
+    """
+    followed = leaders.groupBy("leader").agg(F.count("*").alias("followers"))
+    favourite = F.max_by("leader", F.struct("followers", "leader")).alias("favourite")
+    by_node = join_summary(leaders, followed, "leader").groupBy("node")
+    nodes = stage(by_node.agg(favourite, F.sum("centrality").alias("centrality")))
+    votes = leaders.join(nodes, "node").groupBy("leader", "favourite").count()
+    elected = votes.groupBy("leader").agg(F.max_by("favourite", F.struct("count", "favourite")))
+    return join_summary(nodes, elected.toDF("favourite", "anchor"), "favourite").drop("favourite")
+
+
+def _candidate_sets(texts: DataFrame, anchors: DataFrame, width: int) -> DataFrame:
+    """The ``shingles`` of each node that has an anchor."""
 
     @F.arrow_udf("array<long>")
     def shingle_sets(batch: pa.Array) -> pa.Array:
         sets = [shingles(text, width).view(np.int64) for text in utf8(batch)]
         return pa.ListArray.from_arrays(offsets([len(one) for one in sets]), np.concatenate(sets))
 
-    lowest = leaders.groupBy("node").agg(
-        F.min("leader").alias("leader"), F.sum("centrality").alias("centrality")
-    )
-    onward = lowest.selectExpr("node AS leader", "leader AS anchor")
-    anchors = join_summary(lowest, onward, "leader", "left").selectExpr(
-        "node", "coalesce(anchor, leader) AS anchor", "centrality"
-    )
     candidates = forget_partitioning(texts.join(lookup_table(anchors), "node"))
     once = candidates.dropDuplicates(["node"])
     return once.select("node", "anchor", "centrality", shingle_sets("text").alias("shingles"))
 
 
-def _families(sets: DataFrame, scheme: PartEnum) -> DataFrame:
-    """Split each anchor's nodes into two families, by whether they are ``tied`` to its centre."""
-    central = F.max_by(F.struct("node", "shingles"), F.struct("centrality", "node"))
-    compared = join_summary(sets, sets.groupBy("anchor").agg(central.alias("centre")), "anchor")
-    common = F.array_intersect("shingles", "centre.shingles")
-    shared, size, centre_size = (
-        F.size(elements).cast("long") for elements in (common, "shingles", "centre.shingles")
+def _blocks_needed(size: Column | str, sets_per_block: int) -> Column:
+    """The aggregate number of blocks that some sets fill."""
+    return F.ceil(F.greatest(F.count("*") / sets_per_block, F.sum(size) / _SHINGLES_PER_BLOCK))
+
+
+def _against_centres(sets: DataFrame, scheme: PartEnum, sets_per_block: int) -> DataFrame:
+    """Each node's ``size``, its anchor's ``centre``, and whether a link has ``tied`` it to that.
+
+    Where an anchor fills several blocks, its nodes also get the shingles that they have ``added``
+    to the centre's, and the ``usual_size`` that nearly all of them reach.
+    """
+    size, centre_size = (F.size(one).cast("long") for one in ("shingles", "centre.shingles"))
+    centres = sets.groupBy("anchor").agg(
+        F.max_by(F.struct("node", "shingles"), F.struct("centrality", "node")).alias("centre"),
+        F.percentile_approx(size, 0.01).alias("usual_size"),
+        (_blocks_needed(size, sets_per_block) > 1).alias("crowded"),
     )
-    family = F.struct("anchor", scheme.similar(shared, size, centre_size).alias("tied"))
-    return compared.select(
-        "node", size.alias("size"), family.alias("family"), F.col("centre.node").alias("centre")
+    added = F.array_except("shingles", "centre.shingles")
+    return join_summary(sets, centres, "anchor").select(
+        "node",
+        "anchor",
+        size.alias("size"),
+        F.col("centre.node").alias("centre"),
+        scheme.similar(size - F.size(added), size, centre_size).alias("tied"),
+        F.when(F.col("crowded"), added).alias("added"),
+        F.when(F.col("crowded"), F.col("usual_size")).otherwise(0).alias("usual_size"),
     )
 
 
-def _visits(
-    leaders: DataFrame, families: DataFrame, sets_per_block: int, every_link: bool
-) -> DataFrame:
-    """For each node, its own ``block`` and the tiles (``low``, ``high``) in which it is needed."""
-    needed = F.greatest(F.count("*") / sets_per_block, F.sum("size") / _SHINGLES_PER_BLOCK)
-    blocks = families.groupBy("family").agg(F.ceil(needed).alias("blocks"))
-    members = join_summary(families, blocks, "family").join(leaders, "node")
-    members = stage(members.select("leader", "node", "family", "blocks"))
+def _in_blocks(nodes: DataFrame, scheme: PartEnum, sets_per_block: int) -> DataFrame:
+    """Each node's ``block``, and at most how many shingles are ``shareable`` within its anchor.
+
+    Unusually short sets get blocks of their own, and so do those that could link only with such.
+    """
+    additions = nodes.select("anchor", "node", F.explode("added").alias("shingle"))
+    holders = additions.groupBy("anchor", "shingle").agg(
+        F.min("node").alias("node"), F.count("*").alias("holders")
+    )
+    unique = holders.where("holders = 1").groupBy("node").agg(F.count("*").alias("unshared"))
+    shareable, size, usual_size = F.col("shareable"), F.col("size"), F.col("usual_size")
+    within_reach = scheme.similar(shareable, size, usual_size)
+    grouped = (
+        nodes.join(unique, "node", "left")
+        .withColumn("shareable", F.expr("size - coalesce(unshared, 0)"))
+        .withColumn("family", F.xxhash64("anchor", "tied", size < usual_size, within_reach))
+    )
+    kept = ("node", "anchor", "tied", "size", "shareable")
+    grouped = stage(grouped.select(*kept, "family"))
+    families = grouped.groupBy("family").agg(_blocks_needed("size", sets_per_block).alias("blocks"))
+    block = F.xxhash64("family", F.pmod("node", "blocks"))
+    return join_summary(grouped, families, "family").select(*kept, block.alias("block"))
+
 
-    hosts = members.selectExpr("leader", "family AS host", "blocks AS host_blocks").distinct()
-    met = join_summary(members, hosts, "leader").drop("leader")
+def _visits(leaders: DataFrame, nodes: DataFrame, scheme: PartEnum, every_link: bool) -> DataFrame:
+    """For each node, its own ``block`` and the tiles (``low``, ``high``) in which it is needed."""
+    blocks = nodes.groupBy("anchor", F.col("block").alias("host")).agg(
+        F.bool_and("tied").alias("all_tied"),
+        F.min("size").alias("least_size"),
+        F.max("shareable").alias("most_shareable"),
+    )
+    best_overlap = F.least("shareable", "most_shareable")
+    may_link = scheme.similar(best_overlap, F.col("size"), F.col("least_size"))
+    within = join_summary(nodes, blocks, "anchor").where(may_link)
     if not every_link:
-        met = met.where("family != host OR NOT family.tied")
-    own = F.xxhash64("family", F.pmod("node", "blocks"))
-    visited = F.xxhash64("host", "host_block")
-    return (
-        met.distinct()
-        .withColumn("host_block", F.explode(F.expr("sequence(0L, host_blocks - 1)")))
-        .select(
-            "node",
-            own.alias("block"),
-            F.least(own, visited).alias("low"),
-            F.greatest(own, visited).alias("high"),
-        )
+        within = within.where("NOT (tied AND all_tied)")
+
+    members = stage(nodes.join(leaders, "node").select("leader", "node", "anchor", "block"))
+    hosts = members.selectExpr("leader", "anchor AS host_anchor", "block AS host").distinct()
+    guests = members.select("leader", "anchor").distinct()
+    foreign = join_summary(guests, hosts, "leader").where("anchor != host_anchor")
+    across = join_summary(members, foreign, ["leader", "anchor"])
+
+    visit = ("node", "block", "host")
+    visits = within.select(*visit).union(across.select(*visit).distinct())
+    return visits.selectExpr(
+        "node", "block", "least(block, host) AS low", "greatest(block, host) AS high"
     )
 
 
@@ -163,10 +211,11 @@ def _tiles(
     """The sets that each tile has to compare, and the links of tied nodes to their centres."""
     texts = documents.select(_node(), "text").where("node IS NOT NULL")
     leaders = stage(_leaders(stage(_shared_signatures(texts, scheme))))
-    sets = stage(_candidate_sets(texts, leaders, scheme.width))
-    families = stage(_families(sets, scheme))
-    visits = _visits(leaders, families, sets_per_block, every_link)
-    ties = families.where("family.tied").select("node", "centre")
+    sets = stage(_candidate_sets(texts, _anchors(leaders), scheme.width))
+    compared = stage(_against_centres(sets, scheme, sets_per_block))
+    nodes = stage(_in_blocks(compared, scheme, sets_per_block))
+    visits = _visits(leaders, nodes, scheme, every_link)
+    ties = compared.where("tied").select("node", "centre")
     return visits.join(sets.select("node", "shingles"), "node"), ties
 
 
