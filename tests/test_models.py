@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, database, frame, posting, tuples
 from vacantia.functions.vectors import word_counts
@@ -175,6 +176,15 @@ def test_clusters_line_up_with_categories(spark, data_dir):
     assert agreeing > 0.5 * sum(counts.total() for counts in members.values())
 
 
+def test_more_text_is_clustered_by_more_tasks_instead_of_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(clusters, "_TEXT_BYTES_PER_TASK", 50_000, raising=False)
+    rows = 150 * spark.sparkContext.defaultParallelism
+    raw = [posting(job_description=f"duty{n % 7} ".ljust(1000, "x")) for n in range(rows)]
+    found = clusters.role_clusters(frame(spark, "postings", raw).coalesce(1), iterations=2)
+    shares = tuples(found.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(share for (share,) in shares) == rows and max(shares) <= (50,)
+
+
 def test_forecast_beats_last_year(spark, data_dir):
     rows = forecast.hiring_forecast_query(spark, data_dir).collect()
     error = sum(abs(row.forecast_count - row.actual_count) for row in rows)

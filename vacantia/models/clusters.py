@@ -8,18 +8,21 @@ from pyspark.sql import functions as F
 from vacantia.models.text import POSTING_TEXTS, posting_vector
 from vacantia.operators.features import prepare
 from vacantia.sources.scratch import checkpoint
-from vacantia.sources.tables import read_postings, spread
+from vacantia.sources.tables import read_postings, spread_by_size
 
 # Every task holds the dense centres, so the vectors are kept shorter than a classifier's.
 _DIMENSIONS = 2**12
 
+# K-means caches a task's vectors as one block, about as large as the text that they come from.
+_TEXT_BYTES_PER_TASK = 2**26
+
 
 def role_clusters(
     postings: DataFrame, clusters: int = 20, iterations: int = 10, seed: int = 0
 ) -> DataFrame:
     """Give every posting a ``cluster_id`` by k-means over unit-length TF-IDF vectors."""
     shown = ("job_id", "job_category")
-    rows = spread(prepare(postings, *shown, *POSTING_TEXTS))
+    rows = spread_by_size(prepare(postings, *shown, *POSTING_TEXTS), _TEXT_BYTES_PER_TASK)
     counts = checkpoint(rows.select(*shown, posting_vector(_DIMENSIONS).alias("features")))
     if counts.isEmpty():
         return counts.select(*shown, F.lit(0).alias("cluster_id"))

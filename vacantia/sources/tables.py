@@ -1,8 +1,10 @@
 """The five input tables, each stored as ``<data_dir>/<name>.parquet``."""
 
+import math
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vacantia.schema import POSTING_COLUMNS
 
@@ -61,3 +63,17 @@ def spread(scan: DataFrame) -> DataFrame:
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores / 2 else scan
+
+
+def spread_by_size(scan: DataFrame, bytes_per_task: int) -> DataFrame:
+    """Like :func:`spread`, but no task keeps much more than ``bytes_per_task`` of text.
+
+    A split of a compressed table can hold many times its size, so the rows are measured first.
+    """
+    size = F.octet_length(F.concat_ws(" ", *scan.columns))
+    splits = scan.groupBy(F.spark_partition_id()).agg(F.sum(size).alias("bytes"))
+    total, largest = splits.agg(F.sum("bytes"), F.max("bytes")).first()
+    if (largest or 0) <= bytes_per_task:
+        return spread(scan)
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores * math.ceil(total / bytes_per_task / cores))
