@@ -10,6 +10,8 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, database, frame, posting, tuples
@@ -128,6 +130,24 @@ def test_every_one_of_many_classes_is_learned(spark, classes_per_model):
     assert found.where("predicted = truth").count() == 302
 
 
+def test_batch_scoring_replaces_sparks_own_with_the_same_predictions(spark, monkeypatch):
+    counts = np.random.default_rng(4).poisson(0.4, (60, 50)).astype(float)
+    sparse = [Vectors.sparse(50, {at: row[at] for at in row.nonzero()[0]}) for row in counts]
+    # The last ten classes repeat the first ten, so they tie.
+    rows = [("train", f"{n:02}", sparse[n % 30]) for n in range(40)]
+    unseen = [*sparse[30:], *map(Vectors.dense, counts), Vectors.sparse(50, {})]
+    rows += [("test", "00", vector) for vector in unseen]
+    table = spark.createDataFrame(rows, ["split", "truth", "features"])
+    train = table.where("split = 'train'").withColumn("label", F.col("truth").cast("int"))
+    expected = NaiveBayes(smoothing=text.SMOOTHING).fit(train).transform(table)
+
+    monkeypatch.setattr(NaiveBayesModel, "transform", lambda *_: pytest.fail("scored by class"))
+    assert_same_rows(
+        tuples(text.classify(table, "truth"), "features", F.col("predicted").cast("int")),
+        tuples(expected, "features", F.col("prediction").cast("int")),
+    )
+
+
 def test_degree_classifier_beats_the_rules(spark, data_dir):
     reviews = read_table(spark, data_dir, "degree_reviews")
     result = classifiers.degree_classifier(reviews).test_result

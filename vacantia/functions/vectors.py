@@ -1,11 +1,13 @@
 """Texts as sparse vectors for Spark's models."""
 
+import itertools
 import string
 import zlib
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -54,3 +56,29 @@ def word_counts(
         return pa.record_batch(parts).to_struct_array()
 
     return count_words(F.coalesce(text, F.lit("")))
+
+
+def best_class(vector: Column | str, weights: Broadcast, intercepts: np.ndarray) -> Column:
+    """A linear model's highest ``score`` for a vector, and the first ``class_no`` that has it.
+
+    ``weights`` holds a row per term and a column per class, so a vector reads only the rows of its
+    own terms, each in one piece. Spark's models keep a row per class and fetch each weight from
+    another place in memory, which is several times slower once there are hundreds of classes.
+    """
+
+    @F.arrow_udf("struct<score: double, class_no: int>")
+    def score_classes(indices: pa.Array, values: pa.Array) -> pa.Array:
+        by_term = weights.value
+        terms, counts = indices.flatten().to_numpy(), values.flatten().to_numpy()
+        ends = np.cumsum(values.value_lengths().to_numpy()).tolist()
+        tops, class_nos = np.empty(len(values)), np.empty(len(values), np.int32)
+        for row, (start, end) in enumerate(itertools.pairwise([0, *ends])):
+            # Unlike a BLAS product, this rounds alike for all classes, so that ties stay ties.
+            scores = np.einsum("t,tc", counts[start:end], by_term[terms[start:end]]) + intercepts
+            class_nos[row] = scores.argmax()
+            tops[row] = scores[class_nos[row]]
+        return pa.record_batch({"score": tops, "class_no": class_nos}).to_struct_array()
+
+    parts = F.unwrap_udt(vector)
+    every_term = F.sequence(F.lit(0), F.size(parts["values"]) - 1)
+    return score_classes(F.coalesce(parts["indices"], every_term), parts["values"])

@@ -3,12 +3,12 @@
 import math
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from vacantia.functions.vectors import word_counts
+from vacantia.functions.vectors import best_class, word_counts
 from vacantia.sources.scratch import stage
 
 # Models are tested on the data's last year and learn from everything before it.
@@ -50,16 +50,17 @@ def _improve_guesses(vectors: DataFrame, examples: DataFrame, label: str) -> Dat
         return vectors
     classes = F.lit(list(counts))
     class_no = (F.array_position(classes, F.col(label)) - 1).alias("label")
-    bayes = NaiveBayes(smoothing=SMOOTHING, predictionCol="", probabilityCol="")
-    scored = bayes.fit(examples.select("features", class_no)).transform(vectors)
+    model = NaiveBayes(smoothing=SMOOTHING).fit(examples.select("features", class_no))
+    by_term = np.ascontiguousarray(model.theta.toArray().T)
+    weights = vectors.sparkSession.sparkContext.broadcast(by_term)
+    scored = vectors.withColumn("top", best_class("features", weights, model.pi.toArray()))
 
     # The model's priors are shares of its own examples; as counts they compare across models.
-    top = F.array_max("scores")
+    to_counts = math.log(sum(counts.values()) + SMOOTHING * len(counts))
     guess = F.struct(
-        (top + math.log(sum(counts.values()) + SMOOTHING * len(counts))).alias("score"),
-        F.get(classes, F.array_position("scores", top).cast("int") - 1).alias("label"),
+        (F.col("top.score") + to_counts).alias("score"),
+        F.get(classes, F.col("top.class_no")).alias("label"),
     )
-    scored = scored.withColumn("scores", vector_to_array("rawPrediction"))
     return scored.withColumn("best", F.greatest("best", guess)).select(*vectors.columns)
 
 
