@@ -97,6 +97,21 @@ def test_merges_are_followed_even_with_tied_and_unordered_ranks(spark, rng, n_ra
     assert found == {word: merged(word) for word in words}
 
 
+def test_a_step_of_the_fold_compares_a_few_numbers_and_searches_no_other_edges(spark, vocabulary):
+    pieces = spark.createDataFrame(vocabulary.table())
+    assert {kind for _, kind in pieces.drop("piece").dtypes} <= {"int", "double"}
+    lattice = segment(frame(spark, "word string", [(" word",)]), pieces, vocabulary)
+    plan = lattice._jdf.queryExecution().analyzed().toString()
+    assert "aggregate(" in plan and "exists(" not in plan
+
+
+def test_characters_without_a_piece_of_their_own_still_merge(spark):
+    pieces = {"a": (0, -9.0), "xa": (1, -1.0), "ax": (2, -2.0), "xay": (3, -3.0), "yyy": (4, 0.0)}
+    found = segmented(spark, ["axa", "axay", "axz", "yyy"], Vocabulary(pieces, BYTE_IDS, True))
+    y, z = BYTE_IDS[ord("y")], BYTE_IDS[ord("z")]
+    assert found == {"axa": [0, 1], "axay": [0, 3], "axz": [2, z], "yyy": [y, y, y]}
+
+
 def test_decoding_forgives_ids_that_spell_nothing(spark, vocabulary):
     word, broken = vocabulary.pieces[" the"][0], vocabulary.byte_ids[0xC3]
     lists = F.expr(f"explode(array(array(1, {word}, null, -5, 99999, {broken}), array(), null))")

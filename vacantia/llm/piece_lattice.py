@@ -4,16 +4,16 @@ A word's substrings up to the longest piece are joined with the piece table, whi
 of its lattice. They are grouped by word, and a higher-order ``aggregate`` folds Viterbi's
 recurrence over them.
 
-For a unigram model the best path has the highest total score. For a BPE model a path is what
-merging produces exactly if no two neighbouring pieces would have been merged across their border.
-The fold admits only such steps, which leaves one path to each position, so the ids equal those of
-SentencePiece for both kinds of model.
+For a unigram model the best path has the highest total score. For a BPE model the path to a
+position ends in the longest piece that merging forms there, and the piece table tells by one range
+whether it does. The fold admits only such steps, which leaves one path to each position, so the ids
+equal those of SentencePiece for both kinds of model.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vacantia.llm.piece_table import NEVER, Vocabulary
+from vacantia.llm.piece_table import Vocabulary
 
 # A character without a piece scores this far below the worst piece, as in SentencePiece.
 _UNKNOWN_PENALTY = 10.0
@@ -22,68 +22,41 @@ _UNKNOWN_PENALTY = 10.0
 def _edges(words: DataFrame, pieces: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """A row per piece in a word; a single character is an edge even without a piece."""
     longest = max(map(len, vocabulary.pieces))
-    worst = min(score for _, score in vocabulary.pieces.values())
     start, end = F.col("start"), F.col("end")
     substrings = (
         words.withColumn("end", F.explode(F.sequence(F.lit(1), F.length("word"))))
         .withColumn("start", F.explode(F.sequence(F.greatest(end - longest, F.lit(0)), end - 1)))
         .withColumn("piece", F.substring("word", start + 1, end - start))
     )
-    lone = F.expr(f"array(named_struct('born', -1, 'dies', {NEVER}, 'peak', {NEVER}))")
-    edge = F.struct(
-        "end",
-        "start",
-        "id",
-        F.coalesce("score", F.lit(worst - _UNKNOWN_PENALTY)).alias("score"),
-        *(F.coalesce(side, lone).alias(side) for side in ("heads", "tails")),
-    )
+    if vocabulary.merges:
+        place = F.coalesce("place", F.lit(-1)).alias("place")
+        facts = [place, (start + F.col("seam")).alias("seam"), "low", "high"]
+    else:
+        worst = min(score for _, score in vocabulary.pieces.values())
+        facts = [F.coalesce("score", F.lit(worst - _UNKNOWN_PENALTY)).alias("score")]
     joined = substrings.join(F.broadcast(pieces), "piece", "left")
     usable = joined.where("id IS NOT NULL OR end = start + 1")
-    return usable.select(*words.columns, edge.alias("edge"))
-
-
-def _would_merge(before: Column, after: Column, edges: Column) -> Column:
-    """Whether BPE merges across the border of two pieces before it has finished them.
-
-    That takes an edge made of a last symbol of one and a first symbol of the other, which exist at
-    the same time, and whose merge comes before those that end them. Ties go to the left.
-    """
-
-    def merges(edge: Column) -> Column:
-        tail = F.get(before.tails, after.start - edge.start - 1)
-        head = F.get(after.heads, edge.end - after.start - 1)
-        sooner = (-edge.score < tail.peak) & (-edge.score <= head.peak)
-        together = (tail.born <= head.dies) & (head.born < tail.dies)
-        return F.when((edge.start < after.start) & (edge.end > after.start), sooner & together)
-
-    return F.exists(edges, merges).eqNullSafe(True)
+    return usable.select(*words.columns, F.struct("end", "start", "id", *facts).alias("edge"))
 
 
 def _best_paths(edges: Column, merges: bool) -> Column:
-    """For each position from 0 on, the ``total`` score and the ``last`` edge of the best path.
+    """For each position from 1 on, the last edge of the best path; a ``score`` is the path's total.
 
-    The edges come by their end, longest first, and each may replace the path to that end.
+    The edges come by their end, longest first, and each may settle the path to that end.
     """
 
-    def path(total: Column, step: Column) -> Column:
-        return F.struct(total.alias("total"), step.edge.alias("last"), step.place.alias("place"))
-
-    def relax(paths: Column, step: Column) -> Column:
-        edge = step.edge
-        origin, unreached = paths[edge.start], F.size(paths) == edge.end
-        total = origin.total + edge.score
-        if merges:
-            # Exactly one edge to each position is admissible, so the last one needs no test.
-            certain = (edge.start == 0) | (edge.start + 1 == edge.end)
-            between = F.slice(edges, origin.place + 1, step.place - origin.place)
-            better = unreached & (certain | ~_would_merge(origin.last, edge, between))
-        else:
-            better = unreached | (total > F.get(paths, edge.end).total)
-        extended = F.concat(F.slice(paths, 1, edge.end), F.array(path(total, step)))
+    def relax_by_merges(paths: Column, edge: Column) -> Column:
+        formed = edge.seam.isNull() | paths[edge.seam].place.between(edge.low, edge.high)
+        admitted = (F.size(paths) == edge.end) & formed
+        return F.when(admitted, F.concat(paths, F.array(edge))).otherwise(paths)
+
+    def relax_by_score(paths: Column, edge: Column) -> Column:
+        total = F.when(edge.start > 0, paths[edge.start].score).otherwise(0.0) + edge.score
+        better = (F.size(paths) == edge.end) | (total > F.get(paths, edge.end).score)
+        extended = F.concat(F.slice(paths, 1, edge.end), F.array(edge.withField("score", total)))
         return F.when(better, extended).otherwise(paths)
 
-    steps = F.transform(edges, lambda edge, at: F.struct(edge.alias("edge"), at.alias("place")))
-    return F.aggregate(steps, F.array(path(F.lit(0.0), steps[0])), relax)
+    return F.aggregate(edges, F.slice(edges, 1, 1), relax_by_merges if merges else relax_by_score)
 
 
 def _trace_back(paths: Column, word: Column, vocabulary: Vocabulary) -> Column:
@@ -99,9 +72,9 @@ def _trace_back(paths: Column, word: Column, vocabulary: Vocabulary) -> Column:
     def trail(position: Column, ids: Column) -> Column:
         return F.struct(position.alias("position"), ids.alias("ids"))
 
-    def step_back(found: Column, path: Column) -> Column:
-        earlier = trail(path.last.start, F.concat(ids_of(path.last), found.ids))
-        return F.when(path.last.end == found.position, earlier).otherwise(found)
+    def step_back(found: Column, edge: Column) -> Column:
+        earlier = trail(edge.start, F.concat(ids_of(edge), found.ids))
+        return F.when(edge.end == found.position, earlier).otherwise(found)
 
     start = trail(F.length(word), F.array().cast("array<int>"))
     return F.aggregate(F.reverse(paths), start, step_back, lambda found: found.ids)

@@ -1,51 +1,76 @@
 """A SentencePiece vocabulary as a table that words can be joined with."""
 
+import bisect
+import functools
+import itertools
+import math
 from dataclasses import dataclass
 
 import pyarrow as pa
 import sentencepiece
 
-# Later than any merge.
-NEVER = 2**30
-
 _SPACE_MARK = "▁"
-_LIFE = pa.struct({"born": pa.int32(), "dies": pa.int32(), "peak": pa.int32()})
 _TABLE = pa.schema(
     {
         "piece": pa.string(),
         "id": pa.int32(),
         "score": pa.float64(),
-        "heads": pa.list_(_LIFE),
-        "tails": pa.list_(_LIFE),
+        "place": pa.int32(),
+        "seam": pa.int32(),
+        "low": pa.int32(),
+        "high": pa.int32(),
     }
 )
 _PROBE = " ﬁ  Ａ\t"
 
 
-def _end_symbols(piece: str, ranks: dict[str, int]) -> tuple[list, list] | None:
-    """Merge a piece's characters by rank and record the lives of its first and last symbols.
+def _last_merge(piece: str, ranks: dict[str, int]) -> tuple[str, str, int] | None:
+    """Merge a piece's characters by rank: its two parts, and the highest rank merged on the way.
 
-    Entry n - 1 of either list is about the symbol of n characters, if there ever is one: the
-    highest rank merged by the time it is ``born`` and by the time it ``dies``, and the ``peak``
-    rank merged during its life. None if merging never arrives at the piece.
+    None for a single character, and if merging never arrives at the piece.
     """
-    symbols, clock = list(piece), -1
-    lives = [[None] * len(piece), [None] * len(piece)]
-    current = [{"born": clock, "peak": -1}, {"born": clock, "peak": -1}]
-    while True:
-        pairs = enumerate(zip(symbols, symbols[1:]))
-        rank, at = min(((ranks.get(a + b, NEVER), at) for at, (a, b) in pairs), default=(NEVER, 0))
-        if rank == NEVER and len(symbols) > 1:
+    symbols, peak = list(piece), -1
+    while len(symbols) > 2:
+        pairs = enumerate(itertools.pairwise(symbols))
+        rank, at = min((ranks.get(a + b, math.inf), at) for at, (a, b) in pairs)
+        if rank == math.inf:
             return None
-        clock = max(clock, rank)
-        for side, ends in ((0, at == 0), (-1, at >= len(symbols) - 2)):
-            current[side]["peak"] = max(current[side]["peak"], rank)
-            if ends:
-                lives[side][len(symbols[side]) - 1] = current[side] | {"dies": clock}
-                current[side] = {"born": clock, "peak": -1}
-        if len(symbols) == 1:
-            return lives[0], lives[-1]
+        peak = max(peak, rank)
         symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
+    return (*symbols, max(peak, ranks[piece])) if len(symbols) == 2 else None
+
+
+def _merge_rules(ranks: dict[str, int]) -> dict[str, dict[str, int]]:
+    """The ``place`` of each character and reachable piece, and when merging forms that piece.
+
+    A piece's two parts meet at its ``seam``. It forms at the end of a text exactly if the text up
+    to the seam, merged on its own, ends in the left part, or in a piece that swallows the left part
+    too late to forestall it. Each symbol is placed just ahead of those that swallow it from the
+    left, the latest first, so these endings are the places from ``low`` to ``high``.
+    """
+    merges = {piece: merge for piece in ranks if (merge := _last_merge(piece, ranks))}
+
+    def waits(piece: str) -> tuple[int, int]:
+        """The highest rank merged while either part is ready and free. Ties go to the left."""
+        *parts, _ = merges[piece]
+        left, right = (merges[part][2] if part in merges else -1 for part in parts)
+        rank = ranks[piece]
+        return (max(rank, right), rank) if left <= right else (rank, max(rank, left))
+
+    @functools.cache
+    def growth(symbol: str) -> tuple:
+        """How a symbol grows leftwards from its last character, as a key to sort by."""
+        if symbol not in merges:
+            return (symbol,)
+        left, right, _ = merges[symbol]
+        return (*growth(right), -waits(symbol)[1], left)
+
+    symbols = sorted({*"".join(ranks), *merges}, key=growth)
+    rules = {symbol: {"place": place} for place, symbol in enumerate(symbols)}
+    for piece, (left, _, _) in merges.items():
+        too_soon = bisect.bisect_left(symbols, (*growth(left), -waits(piece)[0]), key=growth)
+        rules[piece] |= {"seam": len(left), "low": rules[left]["place"], "high": too_soon - 1}
+    return rules
 
 
 @dataclass(frozen=True)
@@ -77,19 +102,21 @@ class Vocabulary:
         return cls(pieces, byte_ids, all(score.is_integer() for _, score in pieces.values()))
 
     def table(self) -> pa.Table:
-        """A row per usable piece. Under ``merges``, the score is minus the piece's rank."""
-        if not self.merges:
-            rows = [(piece, *entry, [], []) for piece, entry in self.pieces.items()]
-        else:
+        """A row per usable piece. Under ``merges`` it also says when merging forms the piece.
+
+        Characters that occur only inside pieces then have a row too, without ``id`` or ``score``.
+        """
+        rules = {piece: {} for piece in self.pieces}
+        if self.merges:
             scores = sorted({score for _, score in self.pieces.values()}, reverse=True)
             rank_of = {score: rank for rank, score in enumerate(scores)}
             ranks = {piece: rank_of[score] for piece, (_, score) in self.pieces.items()}
-            rows = [
-                (piece, number, -ranks[piece], *lives)
-                for piece, (number, _) in self.pieces.items()
-                if (lives := _end_symbols(piece, ranks))
-            ]
-        return pa.Table.from_pylist([dict(zip(_TABLE.names, row)) for row in rows], _TABLE)
+            rules = _merge_rules(ranks)
+        rows = [
+            dict(zip(("id", "score"), self.pieces.get(piece, ())), piece=piece, **rule)
+            for piece, rule in rules.items()
+        ]
+        return pa.Table.from_pylist(rows, _TABLE)
 
     def spellings(self) -> pa.Array:
         """The bytes that each id stands for; none for control ids."""
