@@ -9,10 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vacantia.schema import REQUIRED_HEADERS, HeaderError, check_header, library_name
+from vacantia.sources.csv_parts import write_parts
 
 # Descriptions hold line breaks and doubled quotes, at which Spark's defaults would cut records.
 DIALECT = {"multiLine": "true", "escape": '"'}
 
+# One task parses a whole file, so larger ones are first cut into parts.
+LARGEST_FILE = 2**27
+
+_FILE_OPTIONS = {"pathglobfilter", "recursivefilelookup", "modifiedbefore", "modifiedafter"}
+
 
 def with_library_names(export: DataFrame) -> DataFrame:
     """Rename a table that has an export's headers, such as ``Job ID``, for use in the library."""
@@ -23,7 +29,7 @@ def _kinds_of_files(spark: SparkSession, folder: str, options: dict[str, str]) -
     """The ``files`` that share a first line and its ``line_end``; empty files are of no kind.
 
     Executors compare the lines by hash, without parsing any record. A file whose header may go on
-    after that line is a kind of its own.
+    after that line is a kind of its own. ``size`` is that of a kind's largest file.
     """
     lines = spark.read.options(**options).option("lineSep", "\n").text(folder)
     quotes = """octet_length(value) - octet_length(replace(value, '"'))"""
@@ -32,6 +38,7 @@ def _kinds_of_files(spark: SparkSession, folder: str, options: dict[str, str]) -
         "goes_on": f"({quotes}) % 2 = 1",
         "ends_in_cr": "endswith(value, '\r')",
         "holds_cr": "contains(rtrim('\r', value), '\r')",
+        "size": "_metadata.file_size",
     }
     described = lines.where("_metadata.file_block_start = 0 AND trim('\r ', value) != ''").select(
         F.col("_metadata.file_path").alias("file"),
@@ -41,7 +48,8 @@ def _kinds_of_files(spark: SparkSession, folder: str, options: dict[str, str]) -
     files = described.groupBy("file").agg(*(F.min_by(name, "line").alias(name) for name in facts))
     line_end = "CASE WHEN holds_cr THEN '\r' WHEN ends_in_cr THEN '\r\n' ELSE '\n' END AS line_end"
     kinds = files.groupBy("start", F.expr(line_end), F.when(F.col("goes_on"), F.col("file")))
-    return kinds.agg(F.collect_list("file").alias("files")).select("files", "line_end")
+    listed = kinds.agg(F.collect_list("file").alias("files"), F.max("size").alias("size"))
+    return listed.select("files", "line_end", "size")
 
 
 def _shared_header(
@@ -67,28 +75,43 @@ def read_export(
 
     Unknown columns pass through, and quoted line breaks stay as they are. Every file's header is
     checked first: one that is unusable, or differs from the others even in case or order, raises
-    :class:`HeaderError`. A file with multi-line records is read by one task, so large exports need
-    many files. ``options`` are those of Spark's CSV reader.
+    :class:`HeaderError`. Files of over ``LARGEST_FILE`` bytes are shared among many tasks.
+
+    ``options`` are those of Spark's CSV reader. Any that do more than choose files could change
+    where a record ends, so with them each file is read by one task.
     """
+    can_cut = set(map(str.lower, options)) <= _FILE_OPTIONS
     options = DIALECT | options
     kinds = _kinds_of_files(spark, folder, options).collect()
-    header = _shared_header(spark, sorted(min(files) for files, _ in kinds), required, options)
+    header = _shared_header(spark, sorted(min(files) for files, *_ in kinds), required, options)
     by_line_end = defaultdict(list)
-    for files, line_end in kinds:
+    for files, line_end, _ in kinds:
         by_line_end[line_end] += files
+    to_cut = {line_end for _, line_end, size in kinds if can_cut and size > LARGEST_FILE}
 
     # Unpublished columns may share a name, so the columns are read by their place.
     places = [f"c{place}" for place in range(len(header))]
     schema = ", ".join(f"{place} string" for place in places)
 
-    def records(line_end: str) -> DataFrame:
-        """Unless Spark is told the line end, it rewrites it inside quoted fields."""
-        reader = spark.read.schema(schema).option("lineSep", line_end).options(**options)
-        rows = reader.csv(folder, header=True)
+    def having(line_end: str, rows: DataFrame) -> DataFrame:
         if len(by_line_end) > 1:
             rows = rows.where(F.col("_metadata.file_path").isin(by_line_end[line_end]))
         return rows
 
+    def parse(path: str, line_end: str, options: dict[str, str], header: bool) -> DataFrame:
+        """Unless Spark is told the line end, it rewrites it inside quoted fields."""
+        reader = spark.read.schema(schema).option("lineSep", line_end).options(**options)
+        return reader.csv(path, header=header)
+
+    def records(line_end: str) -> DataFrame:
+        rows = having(line_end, parse(folder, line_end, options, header=True))
+        if line_end not in to_cut:
+            return rows
+        large = F.col("_metadata.file_size") > LARGEST_FILE
+        lines = spark.read.options(**options).text(folder, lineSep=line_end)
+        parts = write_parts(having(line_end, lines).where(large), line_end)
+        return rows.where(~large).union(parse(parts, line_end, DIALECT, header=False))
+
     names = list(dict.fromkeys(header))
     firsts = (places[header.index(name)] for name in names)
     export = reduce(DataFrame.union, map(records, sorted(by_line_end)))
