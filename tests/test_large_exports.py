@@ -1,13 +1,14 @@
 """CSV files that are too large for one task. Their postings are made up for the tests."""
 
 import csv
+import datetime
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, tuples
-from vacantia.plans import curation
+from vacantia.plans import curation, daily
 from vacantia.schema import EXPORT_HEADER
 from vacantia.sources import csv_export, csv_parts
 from vacantia.sources.csv_export import read_export
@@ -54,6 +55,29 @@ def test_one_large_file_is_curated_by_many_tasks(spark, tmp_path, one_large_file
     assert_same_rows(tuples(curated, "Job_ID", "salary_mid_annual"), expected)
 
 
+def exports_read_by(job, monkeypatch):
+    """A list that receives every export that a job's module reads."""
+    exports = []
+
+    def read(*arguments):
+        exports.append(read_export(*arguments))
+        return exports[-1]
+
+    monkeypatch.setattr(job, "read_export", read)
+    return exports
+
+
+def most_rows_in_a_task(export):
+    return max(rows for _, rows in tuples(export.groupBy(F.spark_partition_id()).count()))
+
+
+def test_one_large_file_is_published_by_many_tasks(spark, tmp_path, monkeypatch, one_large_file):
+    exports, day = exports_read_by(daily, monkeypatch), datetime.date(2025, 6, 30)
+    manifest = daily.daily_run(spark, one_large_file, str(tmp_path / "out"), day)
+    assert (daily.CURATED, day, POSTINGS, 100.0 * POSTINGS) in tuples(manifest)
+    assert most_rows_in_a_task(*exports) < POSTINGS / 4
+
+
 @pytest.mark.parametrize("chunk_bytes", [1, 200])
 def test_cutting_files_changes_no_row(spark, tmp_path, shrink_limits, chunk_bytes):
     # The text is made up and deliberately corrupted: stray and unclosed quotes, and broken UTF-8.
