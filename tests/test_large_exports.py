@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, tuples
-from vacantia.plans import curation, daily
+from vacantia.plans import curation, daily, reports
 from vacantia.schema import EXPORT_HEADER
 from vacantia.sources import csv_export, csv_parts
 from vacantia.sources.csv_export import read_export
@@ -78,6 +78,15 @@ def test_one_large_file_is_published_by_many_tasks(spark, tmp_path, monkeypatch,
     assert most_rows_in_a_task(*exports) < POSTINGS / 4
 
 
+def test_one_large_file_is_reported_on_by_many_tasks(spark, monkeypatch, one_large_file):
+    exports = exports_read_by(reports, monkeypatch)
+    report = reports.report_on_export(spark, one_large_file)
+    assert report.valid_pay_rows == POSTINGS
+    skills = tuples(report.tables["top_paid_skills"], "skill", "mention_count")
+    assert_same_rows(skills, [("java", POSTINGS), ("python", POSTINGS)])
+    assert most_rows_in_a_task(*exports) < POSTINGS / 4
+
+
 @pytest.mark.parametrize("chunk_bytes", [1, 200])
 def test_cutting_files_changes_no_row(spark, tmp_path, shrink_limits, chunk_bytes):
     # The text is made up and deliberately corrupted: stray and unclosed quotes, and broken UTF-8.
