daily_run: prepare the questions' input once

Symptom: The daily run stored its export as raw text, so five questions each parsed the pay again before they could aggregate.
Evidence: On 593,644 postings the six question scans took 15.6 of the 65.8 CPU seconds of all tasks, against 6.2 in kpi_report, which stores prepared rows.
Fix: The pass that parses the CSV now stores the questions' cleaned and typed columns beside the raw ones, and the questions read those.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1279 -> 888 s, shuffle 0.09 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 14.33 -> 7.88 GB, longest task 25 -> 19 s, peak JVM execution memory of a task 101 -> 84 MB; at 6 GB of input CPU 4381 -> 3217 s, shuffle 0.41 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 86.08 -> 47.32 GB, longest task 32 -> 26 s, peak JVM execution memory of a task 134 -> 134 MB; with hot keys, at 1 GB of input CPU 1049 -> 822 s, shuffle 0.09 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 14.35 -> 7.89 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 101 -> 84 MB.

@@ -9,9 +9,10 @@ import datetime
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vacantia.functions.names import named
 from vacantia.functions.pay import PAY
 from vacantia.functions.text import is_missing
 from vacantia.operators.features import extent
@@ -41,6 +42,9 @@ CONTROL_COLUMNS = {
 
 _ONLY_PROFILED = set(DROPPED_COLUMNS) - {"minimum_qual_requirements", "preferred_skills"}
 
+# These are profiled and curated alike whether raw or prepared, so they are stored only once.
+_STORED_ONCE = {"agency", "business_title", "preferred_skills"}
+
 
 class Publication:
     """The tables published for one run date."""
@@ -91,26 +95,43 @@ class Publication:
         )
 
 
-def _land(export: DataFrame) -> DataFrame:
-    """Parse the CSV once into Parquet. Of prose that is only profiled, a mark is enough."""
-    marks = {
-        column: F.when(~is_missing(F.col(column)), "filled")
-        for column in export.columns
-        if column in _ONLY_PROFILED
-    }
-    return stage(export.withColumns(marks))
+def _raw_names(export: DataFrame) -> dict[str, str]:
+    """Unused names under which the raw columns can stand beside the prepared ones."""
+    prefix = "raw_"
+    while any(column.lower().startswith(prefix) for column in export.columns):
+        prefix = f"_{prefix}"
+    columns = (column for column in export.columns if column not in _STORED_ONCE)
+    return {column: f"{prefix}{place}" for place, column in enumerate(columns)}
+
+
+def _land(export: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Parse the CSV once into one Parquet table; return its postings and the questions' input.
+
+    That input is stored prepared, or each question would parse the pay again. Of prose that is
+    only profiled, a mark is enough.
+    """
+
+    def raw(column: str) -> Column:
+        text = named(column)
+        return F.when(~is_missing(text), "filled") if column in _ONLY_PROFILED else text
+
+    names = _raw_names(export)
+    copies = {name: raw(column) for column, name in names.items()}
+    landed = stage(kpi_input(export.withColumns(copies), *copies))
+    postings = landed.select(*(names.get(column, column) for column in export.columns))
+    return postings.toDF(*export.columns), landed.drop(*copies)
 
 
 def daily_run(
     spark: SparkSession, input_folder: str, output_folder: str, run_date: datetime.date
 ) -> DataFrame:
     """Publish the profile, the curated table and the six KPI tables; return the manifest."""
-    postings = _land(read_export(spark, input_folder))
+    postings, prepared = _land(read_export(spark, input_folder))
     input_rows, newest = extent(postings)
     tables = {
         CURATED: curate(postings, as_of=newest),
         "profile_report": profile_export(postings).columns,
-        **kpi_tables(kpi_input(postings)),
+        **kpi_tables(prepared),
     }
     publication = Publication(spark, output_folder, run_date)
     publication.publish(tables, input_rows)

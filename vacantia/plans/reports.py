@@ -81,11 +81,14 @@ class KpiReport:
         return stacked(parts).select("kpi", "rank", "label", "business_title", *figures)
 
 
-def kpi_input(postings: DataFrame) -> DataFrame:
-    """The seven prepared columns that the questions read. An export need not list skills."""
+def kpi_input(postings: DataFrame, *keep: str) -> DataFrame:
+    """The seven prepared columns that the questions read, and those in ``keep``.
+
+    An export need not list skills.
+    """
     if "preferred_skills" not in postings.columns:
         postings = postings.withColumn("preferred_skills", F.lit(None).cast("string"))
-    return prepare(postings, *kpis.KPI_COLUMNS)
+    return prepare(postings, *kpis.KPI_COLUMNS, *keep)
 
 
 def report_on_export(spark: SparkSession, input_folder: str) -> KpiReport:
