@@ -2,6 +2,7 @@
 
 import csv
 import datetime
+import gzip
 
 import pytest
 
@@ -116,6 +117,43 @@ def test_files_may_differ_in_line_ends_marks_and_names_or_be_empty(spark, tmp_pa
     assert_same_rows(found, [(" 007", PROSE), ("8", None)] * 2)
 
 
+def test_the_header_check_reads_only_the_beginnings_of_the_files(spark, tmp_path, setting):
+    def bytes_read():
+        statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics()
+        return statistics.get("file").getLong("bytesRead")
+
+    setting("spark.sql.files.maxPartitionBytes", "6m")
+    setting("spark.sql.files.openCostInBytes", "1")
+    for number, records in enumerate([100_000] + [10_000] * 16):
+        (tmp_path / f"{number}.csv").write_text("A,B\n" + f"1,{'x' * 97}\n" * records)
+    assert read_export(spark, str(tmp_path), required=()).count() == 260_000
+    before = bytes_read()
+    read_export(spark, str(tmp_path), required=())
+    assert bytes_read() - before < sum(file.stat().st_size for file in tmp_path.iterdir()) / 4
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == "1"
+
+
+@pytest.fixture(params=[1, 1000])
+def most_tasks(spark, request):
+    """Make all files share one task, and then let each have its own."""
+    spark.conf.set("spark.sql.files.maxPartitionNum", request.param)
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionNum")
+
+
+def test_no_file_escapes_the_header_check_whichever_task_has_it(spark, tmp_path, most_tasks):
+    (tmp_path / "blank.csv").write_bytes(b" \r\n" * 100)
+    (tmp_path / "empty.csv").touch()
+    (tmp_path / "no rows.csv").write_bytes(b"A,B")
+    (tmp_path / "late.csv").write_bytes(b"\n" * 50 + b"A,B\n1,\n1,\n,\n")
+    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(b'A,B\r\n2,"x\r\ny"\r\n'))
+    found = tuples(read_export(spark, str(tmp_path), required=()))
+    assert_same_rows(found, [("1", None), ("1", None), (None, None), ("2", "x\r\ny")])
+    (tmp_path / "swapped.csv").write_bytes(b"\nB,A\n")
+    with pytest.raises(HeaderError, match="do not share one header"):
+        read_export(spark, str(tmp_path), required=())
+
+
 def test_lines_may_end_in_a_bare_carriage_return(spark, tmp_path):
     export = read_export(spark, write_export(tmp_path, line_end="\r"))
     assert tuples(export, "job_id", "agency") == [(" 007", " Parks "), ("8", "Water")]

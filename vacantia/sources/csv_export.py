curate_postings: check headers without reading whole files

Symptom: Every export was read twice, because the header check went through all lines of all files to find the first line of each.
Evidence: On 593,644 postings that pass read 2,187,581 lines (610 MB) and took 11.2 of the 42.3 CPU seconds of all tasks.
Fix: Each file split gets its own task, which stops at its first line; a file that this misses is scanned as before, so every header is still compared on the executors.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 780 -> 675 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 13.35 -> 7.26 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 34 -> 0 MB; at 6 GB of input CPU 3496 -> 2558 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 80.24 -> 43.64 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 34 -> 0 MB; with hot keys, at 1 GB of input CPU 793 -> 672 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 13.37 -> 7.27 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 34 -> 0 MB.

@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from vacantia.schema import REQUIRED_HEADERS, HeaderError, check_header, library_name
 from vacantia.sources.csv_parts import write_parts
+from vacantia.sources.splits import first_row_per_task, one_split_per_task
 
 # Descriptions hold line breaks and doubled quotes, at which Spark's defaults would cut records.
 DIALECT = {"multiLine": "true", "escape": '"'}
@@ -25,10 +26,17 @@ def with_library_names(export: DataFrame) -> DataFrame:
     return export.toDF(*map(library_name, export.columns))
 
 
-def _kinds_of_files(spark: SparkSession, folder: str, options: dict[str, str]) -> DataFrame:
+def _kinds(first_lines: DataFrame) -> list[Row]:
+    line_end = "CASE WHEN holds_cr THEN '\r' WHEN ends_in_cr THEN '\r\n' ELSE '\n' END AS line_end"
+    kinds = first_lines.groupBy("start", F.expr(line_end), F.when(F.col("goes_on"), F.col("file")))
+    listed = kinds.agg(F.collect_list("file").alias("files"), F.max("size").alias("size"))
+    return listed.select("files", "line_end", "size").collect()
+
+
+def _kinds_of_files(spark: SparkSession, folder: str, options: dict[str, str]) -> list[Row]:
     """The ``files`` that share a first line and its ``line_end``; empty files are of no kind.
 
-    Executors compare the lines by hash, without parsing any record. A file whose header may go on
+    Executors read no further than that line, and compare by hash. A file whose header may go on
     after that line is a kind of its own. ``size`` is that of a kind's largest file.
     """
     lines = spark.read.options(**options).option("lineSep", "\n").text(folder)
@@ -40,16 +48,22 @@ def _kinds_of_files(spark: SparkSession, folder: str, options: dict[str, str]) -
         "holds_cr": "contains(rtrim('\r', value), '\r')",
         "size": "_metadata.file_size",
     }
-    described = lines.where("_metadata.file_block_start = 0 AND trim('\r ', value) != ''").select(
+    # Later splits of a file keep their lines for now, so that their tasks stop at once too.
+    described = lines.where("_metadata.file_block_start > 0 OR trim('\r ', value) != ''").select(
         F.col("_metadata.file_path").alias("file"),
-        F.monotonically_increasing_id().alias("line"),
+        F.col("_metadata.file_block_start").alias("block"),
         *(F.expr(fact).alias(name) for name, fact in facts.items()),
     )
-    files = described.groupBy("file").agg(*(F.min_by(name, "line").alias(name) for name in facts))
-    line_end = "CASE WHEN holds_cr THEN '\r' WHEN ends_in_cr THEN '\r\n' ELSE '\n' END AS line_end"
-    kinds = files.groupBy("start", F.expr(line_end), F.when(F.col("goes_on"), F.col("file")))
-    listed = kinds.agg(F.collect_list("file").alias("files"), F.max("size").alias("size"))
-    return listed.select("files", "line_end", "size")
+    with one_split_per_task(spark):
+        kinds = _kinds(first_row_per_task(described).where("block = 0"))
+    seen = [file for kind in kinds for file in kind.files]
+    if len(seen) == len(lines.inputFiles()):
+        return kinds
+
+    # The other files are blank, or had to share a task because the number of tasks is limited.
+    others = described.where("block = 0").where(~F.col("file").isin(seen))
+    files = others.withColumn("line", F.monotonically_increasing_id()).groupBy("file")
+    return kinds + _kinds(files.agg(*(F.min_by(name, "line").alias(name) for name in facts)))
 
 
 def _shared_header(
@@ -82,7 +96,7 @@ def read_export(
     """
     can_cut = set(map(str.lower, options)) <= _FILE_OPTIONS
     options = DIALECT | options
-    kinds = _kinds_of_files(spark, folder, options).collect()
+    kinds = _kinds_of_files(spark, folder, options)
     header = _shared_header(spark, sorted(min(files) for files, *_ in kinds), required, options)
     by_line_end = defaultdict(list)
     for files, line_end, _ in kinds:
