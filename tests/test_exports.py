@@ -7,7 +7,7 @@ import gzip
 import pytest
 
 from tests.helpers import assert_same_rows, frame, posting, tuples
-from vacantia.plans import curation, daily, reports
+from vacantia.plans import curation, daily, kpis, reports
 from vacantia.schema import EXPORT_HEADER, HeaderError
 from vacantia.sources.csv_export import read_export
 from vacantia.sources.folders import UnsafeOutputError
@@ -233,6 +233,28 @@ def test_the_report_answers_all_questions_from_one_export(spark, tmp_path):
     )
 
 
+@pytest.mark.parametrize("job", ["report", "daily run"])
+def test_the_six_questions_share_three_scans(spark, tmp_path, monkeypatch, job):
+    read, kpi_tables = spark.sparkContext.accumulator(0), kpis.kpi_tables
+
+    def count(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    def counting(prepared, *arguments):
+        return kpi_tables(prepared.mapInArrow(count, prepared.schema), *arguments)
+
+    export = write_export(tmp_path / "in")
+    if job == "report":
+        monkeypatch.setattr(kpis, "kpi_tables", counting)
+        reports.report_on_export(spark, export).listing().collect()
+    else:
+        monkeypatch.setattr(daily, "kpi_tables", counting)
+        daily.daily_run(spark, export, str(tmp_path / "out"), RUN_DATE)
+    assert read.value == 3 * len(RECORDS)
+
+
 def test_a_stopped_daily_run_shows_nothing_and_a_restart_finishes_it(spark, tmp_path, monkeypatch):
     arguments = (write_export(tmp_path / "in"), str(tmp_path / "out"), RUN_DATE)
     publication = daily.Publication(spark, *arguments[1:])

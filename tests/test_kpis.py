@@ -100,3 +100,32 @@ def test_every_mention_of_a_skill_counts(prepared):
     )
     assert tuples(kpis.top_paid_skills(rows)) == [("java", 20, 5, 1)]
     assert tuples(kpis.top_paid_skills(rows, min_mentions=1), "skill") == [("java",), ("rust",)]
+
+
+def paid_on(day, pay, agency="A", **columns):
+    return posting(pay, job_id="1", posting_date=day, agency=agency, **columns)
+
+
+@pytest.mark.parametrize(
+    "rows",
+    [
+        [
+            *[paid_on("2024-06-01", 10, job_category="Care", preferred_skills="java")] * 5,
+            paid_on("2022-06-02", 40, minimum_qual_requirements="masters"),
+            paid_on("2022-06-01", 1000),
+            paid_on("2022-06-01", 5, "Only old"),
+            paid_on("2023-01-01", 7, None),
+            paid_on("2023-01-01", -3, "Unpaid", minimum_qual_requirements="phd"),
+            paid_on("2030-01-01", 0, job_category="Unpaid"),
+            paid_on("soon", 9),
+            {},
+        ],
+        [paid_on(None, 10), paid_on("2024-06-01", None)],
+        [],
+    ],
+)
+def test_questions_asked_together_get_the_answers_that_they_get_alone(prepared, rows):
+    postings = prepared(rows)
+    for name, table in kpis.kpi_tables(postings).items():
+        alone = getattr(kpis, name)(postings)
+        assert (table.dtypes, tuples(table)) == (alone.dtypes, tuples(alone))

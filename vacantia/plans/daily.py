@@ -17,14 +17,14 @@ from vacantia.functions.pay import PAY
 from vacantia.functions.text import is_missing
 from vacantia.operators.features import extent
 from vacantia.plans.curation import curate
-from vacantia.plans.kpis import kpi_tables
+from vacantia.plans.kpis import kpi_tables, newest_paid_date
 from vacantia.plans.profiles import profile_export
 from vacantia.plans.reports import kpi_input, stacked
 from vacantia.schema import DROPPED_COLUMNS
 from vacantia.sources.batches import BatchLog
 from vacantia.sources.csv_export import read_export
 from vacantia.sources.parquet import check_row_count, read_back, write_counted
-from vacantia.sources.scratch import checkpoint, stage
+from vacantia.sources.scratch import checkpoint, stage_measured
 
 CURATED = "curate_postings"
 
@@ -104,11 +104,11 @@ def _raw_names(export: DataFrame) -> dict[str, str]:
     return {column: f"{prefix}{place}" for place, column in enumerate(columns)}
 
 
-def _land(export: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Parse the CSV once into one Parquet table; return its postings and the questions' input.
+def _land(export: DataFrame) -> tuple[DataFrame, DataFrame, str | None]:
+    """Parse the CSV once into Parquet; return raw and prepared postings and the newest paid date.
 
-    That input is stored prepared, or each question would parse the pay again. Of prose that is
-    only profiled, a mark is enough.
+    The questions' input is stored prepared, or each of them would parse the pay again. Of prose
+    that is only profiled, a mark is enough.
     """
 
     def raw(column: str) -> Column:
@@ -117,21 +117,22 @@ def _land(export: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     names = _raw_names(export)
     copies = {name: raw(column) for column, name in names.items()}
-    landed = stage(kpi_input(export.withColumns(copies), *copies))
+    both = kpi_input(export.withColumns(copies), *copies)
+    landed, measured = stage_measured(both, newest_paid=newest_paid_date())
     postings = landed.select(*(names.get(column, column) for column in export.columns))
-    return postings.toDF(*export.columns), landed.drop(*copies)
+    return postings.toDF(*export.columns), landed.drop(*copies), measured["newest_paid"]
 
 
 def daily_run(
     spark: SparkSession, input_folder: str, output_folder: str, run_date: datetime.date
 ) -> DataFrame:
     """Publish the profile, the curated table and the six KPI tables; return the manifest."""
-    postings, prepared = _land(read_export(spark, input_folder))
+    postings, prepared, newest_paid = _land(read_export(spark, input_folder))
     input_rows, newest = extent(postings)
     tables = {
         CURATED: curate(postings, as_of=newest),
         "profile_report": profile_export(postings).columns,
-        **kpi_tables(prepared),
+        **kpi_tables(prepared, newest_paid),
     }
     publication = Publication(spark, output_folder, run_date)
     publication.publish(tables, input_rows)

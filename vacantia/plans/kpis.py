kpi_report: answer four questions from one summary

Symptom: Each of the six questions scanned all prepared postings, and recent pay shuffled a row per agency and day because the window's end was not yet known.
Evidence: On 593,644 postings the six scans were 3,561,864 of the 4,749,210 rows read, and the daily totals 5.0 of the 9.9 MB shuffled.
Fix: The newest paid date is measured while the postings are stored, and one grouped summary then serves both category questions, pay by degree and recent pay; daily_run uses it too.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 679 -> 493 s, shuffle 0.07 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 13.24 -> 7.09 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 101 -> 84 MB; at 6 GB of input CPU 2652 -> 1822 s, shuffle 0.29 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 79.53 -> 42.57 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 639 -> 495 s, shuffle 0.07 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 13.26 -> 7.10 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 101 -> 84 MB.

@@ -3,20 +3,23 @@
 Each function takes prepared postings (see ``prepare``) and returns a sorted, ranked table.
 Demand counts every row; pay figures use the rows whose annual pay is above zero. All of them
 aggregate before they shuffle, so a dominant agency, category or skill burdens no single task.
+
+The questions on categories, degrees and recent pay also take their groups' figures from
+:func:`pay_summaries` in place of the postings, which lets them share one scan.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vacantia.functions.pay import PAY, comparable_mean, pay_statistics
+from vacantia.functions.pay import PAY, comparable_mean, pay_statistics, valid_pay
 from vacantia.functions.skills import MIN_SUPPORT
 from vacantia.operators.cleaning import keep_valid_pay
 from vacantia.operators.features import prepare
 from vacantia.operators.mentions import skill_mentions
 from vacantia.operators.ranking import nulls_last, ranked, ranked_few
-from vacantia.sources.scratch import checkpoint
+from vacantia.sources.scratch import checkpoint, stage
 from vacantia.sources.tables import read_postings
 
 # The sizes of the two top lists, and the length in days of "the last two years".
@@ -34,20 +37,48 @@ KPI_COLUMNS = (
     PAY,
 )
 
+_FIGURES = ("posting_count", "valid_pay_rows", "avg_salary", "min_salary", "max_salary", "pay_sum")
+
 
 def posting_count() -> Column:
     """The aggregate ``posting_count``: rows, repeats included."""
     return F.count("*").alias("posting_count")
 
 
+def newest_paid_date() -> Column:
+    """The aggregate of the newest date with valid pay, as text, which Python passes on exactly."""
+    return F.max(F.when(F.isnotnull(valid_pay()), F.col("posting_date"))).cast("string")
+
+
+def pay_summaries(
+    prepared: DataFrame, *groupings: list[str], store: Callable[[DataFrame], DataFrame] = stage
+) -> list[DataFrame]:
+    """Postings and pay statistics by each of several disjoint groupings, from one stored scan."""
+    keys = [key for grouping in groupings for key in grouping]
+    which = F.coalesce(*(F.when(F.grouping(first) == 0, first) for first, *_ in groupings))
+    figures = (posting_count(), *pay_statistics(), F.sum(valid_pay()).alias("pay_sum"))
+    summary = store(prepared.groupingSets(groupings, *keys).agg(which.alias("by"), *figures))
+    return [summary.where(F.col("by") == by[0]).select(*by, *_FIGURES) for by in groupings]
+
+
+def _is_summary(rows: DataFrame, *by: str) -> bool:
+    """Whether the rows are one of the :func:`pay_summaries`, by exactly these columns."""
+    return rows.columns == [*by, *_FIGURES]
+
+
 def top_categories(prepared: DataFrame, limit: int = TOP_CATEGORIES) -> DataFrame:
     """The job categories with the most postings, paid or not."""
-    counts = prepared.groupBy("job_category").agg(posting_count())
+    if _is_summary(prepared, "job_category"):
+        counts = prepared.select("job_category", "posting_count")
+    else:
+        counts = prepared.groupBy("job_category").agg(posting_count())
     return ranked(counts, F.col("posting_count"), "job_category", limit)
 
 
 def category_summary(prepared: DataFrame) -> DataFrame:
     """Each category's number of postings and the statistics of its valid pay."""
+    if _is_summary(prepared, "job_category"):
+        return prepared.drop("pay_sum")
     return prepared.groupBy("job_category").agg(posting_count(), *pay_statistics())
 
 
@@ -89,6 +120,9 @@ def salary_of_top_categories(prepared: DataFrame, limit: int = TOP_CATEGORIES) -
 
 def mean_pay(prepared: DataFrame, *by: str) -> DataFrame:
     """``avg_salary`` and ``posting_count`` of each group's rows with valid pay."""
+    if _is_summary(prepared, *by):
+        count = F.col("valid_pay_rows")
+        return prepared.where(count > 0).select(*by, "avg_salary", count.alias("posting_count"))
     paid = keep_valid_pay(prepared)
     return paid.groupBy(*by).agg(F.avg(PAY).alias("avg_salary"), posting_count())
 
@@ -112,14 +146,25 @@ def top_posting_per_agency(prepared: DataFrame, limit: int | None = None) -> Dat
 
 def daily_agency_pay(prepared: DataFrame, *more: Column) -> DataFrame:
     """``rows`` with valid pay and their ``pay_sum`` per agency and posting date."""
-    days = keep_valid_pay(prepared).groupBy("agency", "posting_date")
+    by = ("agency", "posting_date")
+    if _is_summary(prepared, *by):
+        count = F.col("valid_pay_rows")
+        return prepared.where(count > 0).select(*by, count.alias("rows"), "pay_sum", *more)
+    days = keep_valid_pay(prepared).groupBy(*by)
     return days.agg(F.count("*").alias("rows"), F.sum(PAY).alias("pay_sum"), *more)
 
 
-def rank_recent_pay(daily: DataFrame, days: int, limit: int | None) -> DataFrame:
-    """Rank the agencies of :func:`daily_agency_pay` by their mean over its last ``days``."""
-    # Taking the newest date from whole daily rows lets both uses share one scan and shuffle.
-    newest = daily.agg(F.max(F.struct("posting_date", "rows", "pay_sum"))["posting_date"]).scalar()
+def rank_recent_pay(
+    daily: DataFrame, days: int, limit: int | None, newest: Column | None = None
+) -> DataFrame:
+    """Rank the agencies of :func:`daily_agency_pay` by their mean over its last ``days``.
+
+    Its ``newest`` date is looked up unless the caller knows it.
+    """
+    if newest is None:
+        # Taking the newest date from whole daily rows lets both uses share one scan and shuffle.
+        last = F.max(F.struct("posting_date", "rows", "pay_sum"))
+        newest = daily.agg(last["posting_date"]).scalar()
     recent = F.datediff(newest, "posting_date") <= days
     rows, pay_sum = (F.sum(F.when(recent, F.col(name))) for name in ("rows", "pay_sum"))
     agencies = daily.groupBy("agency").agg(
@@ -129,10 +174,13 @@ def rank_recent_pay(daily: DataFrame, days: int, limit: int | None) -> DataFrame
 
 
 def recent_salary_by_agency(
-    prepared: DataFrame, days: int = RECENT_DAYS, limit: int | None = None
+    prepared: DataFrame,
+    days: int = RECENT_DAYS,
+    limit: int | None = None,
+    newest: Column | None = None,
 ) -> DataFrame:
     """Each agency's mean pay over the ``days`` up to the newest posting with valid pay."""
-    return rank_recent_pay(daily_agency_pay(prepared), days, limit)
+    return rank_recent_pay(daily_agency_pay(prepared), days, limit, newest)
 
 
 def top_paid_skills(
@@ -148,17 +196,29 @@ def top_paid_skills(
     return ranked(common, comparable_mean(), "skill", limit)
 
 
-def kpi_tables(prepared: DataFrame) -> dict[str, DataFrame]:
-    """All six answers by name."""
-    questions = (
-        top_categories,
-        salary_of_top_categories,
-        salary_by_degree,
-        top_posting_per_agency,
-        recent_salary_by_agency,
-        top_paid_skills,
+def kpi_tables(prepared: DataFrame, newest_paid: str | None = None) -> dict[str, DataFrame]:
+    """All six answers by name, from three scans, of which the shared one runs at once.
+
+    It takes a fourth to find the :func:`newest_paid_date`, unless the caller has measured it.
+    """
+    newest = F.lit(newest_paid or prepared.agg(newest_paid_date()).first()[0]).cast("date")
+    # All recent days count alike, so an agency needs two groups instead of one for each day.
+    period = F.when(F.datediff(newest, "posting_date") <= RECENT_DAYS, newest)
+    categories, degrees, agencies = pay_summaries(
+        prepared.withColumn("posting_date", period),
+        ["job_category"],
+        ["degree_level"],
+        ["agency", "posting_date"],
+        store=checkpoint,
     )
-    return {question.__name__: question(prepared) for question in questions}
+    return {
+        "top_categories": top_categories(categories),
+        "salary_of_top_categories": salary_of_top_categories(categories),
+        "salary_by_degree": salary_by_degree(degrees),
+        "top_posting_per_agency": top_posting_per_agency(prepared),
+        "recent_salary_by_agency": recent_salary_by_agency(agencies, newest=newest),
+        "top_paid_skills": top_paid_skills(prepared),
+    }
 
 
 def top_categories_query(spark: SparkSession, data_dir: str) -> DataFrame:

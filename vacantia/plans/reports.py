@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vacantia.functions.degrees import schooling_step
-from vacantia.functions.pay import PAY, pay_statistics, valid_pay
+from vacantia.functions.pay import PAY, valid_pay
 from vacantia.operators.features import prepare
 from vacantia.operators.joins import computed_once
 from vacantia.operators.ranking import ranked, ranked_few
 from vacantia.plans import kpis
 from vacantia.sources.csv_export import read_export
-from vacantia.sources.scratch import stage, stage_measured
+from vacantia.sources.scratch import stage_measured
 from vacantia.sources.tables import read_postings
 
 log = logging.getLogger(__name__)
@@ -94,9 +94,11 @@ def kpi_input(postings: DataFrame, *keep: str) -> DataFrame:
 def report_on_export(spark: SparkSession, input_folder: str) -> KpiReport:
     """Answer all six questions from a CSV export, which is parsed and cleaned only once."""
     prepared = kpi_input(read_export(spark, input_folder, _NEEDED_HEADERS))
-    prepared, counts = stage_measured(prepared, paid=F.count(valid_pay()))
-    log.info("Rows with valid pay: %d", counts["paid"])
-    return KpiReport(kpis.kpi_tables(prepared), counts["paid"])
+    prepared, measured = stage_measured(
+        prepared, paid=F.count(valid_pay()), newest_paid=kpis.newest_paid_date()
+    )
+    log.info("Rows with valid pay: %d", measured["paid"])
+    return KpiReport(kpis.kpi_tables(prepared, measured["newest_paid"]), measured["paid"])
 
 
 def _ladder(levels: DataFrame) -> DataFrame:
@@ -128,15 +130,6 @@ def agency_leaderboards(prepared: DataFrame, size: int = BOARD_SIZE) -> DataFram
     return stacked([best, recent])
 
 
-def _pay_summaries(prepared: DataFrame, *groupings: list[str]) -> list[DataFrame]:
-    """Postings and pay statistics by each of several disjoint groupings, from one staged scan."""
-    keys = [key for grouping in groupings for key in grouping]
-    which = F.coalesce(*(F.when(F.grouping(first) == 0, first) for first, *_ in groupings))
-    figures = (kpis.posting_count(), *pay_statistics(), F.sum(valid_pay()).alias("pay_sum"))
-    summary = stage(prepared.groupingSets(groupings, *keys).agg(which.alias("by"), *figures))
-    return [summary.where(F.col("by") == first) for first, *_ in groupings]
-
-
 def report_series(prepared: DataFrame) -> DataFrame:
     """One row per bar of the five report charts, ready for any plotting tool.
 
@@ -158,7 +151,7 @@ def report_series(prepared: DataFrame) -> DataFrame:
     pay_range = {"min": "min_salary / 1000", **mean, "max": "max_salary / 1000"}
     count, count_text = {"count": "posting_count"}, "string(posting_count)"
     pay_text = "format_string('$%.0fk', rint(avg_salary / 1000))"
-    categories, degrees, days = _pay_summaries(
+    categories, degrees, days = kpis.pay_summaries(
         prepared, ["job_category"], ["degree_level"], ["agency", "posting_date"]
     )
     busiest = ranked(categories, F.col("posting_count"), "job_category", kpis.TOP_CATEGORIES)
